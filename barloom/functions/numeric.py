@@ -12,9 +12,12 @@ def as_column(value: Column | str) -> Column:
 
 
 def finite(value: Column | str) -> Column:
-    """Null in place of NaN and infinities. Spark orders NaN above infinity, so one comparison finds all three."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    """Null in place of NaN and infinities.
+
+    The remainder by infinity is NaN for those and leaves any other number as it is. Unlike a conditional, it
+    evaluates a costly ``value`` only once.
+    """
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
 def growth(later: Column | str, earlier: Column | str) -> Column:

@@ -6,37 +6,33 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import as_column, finite
 
 # A signed ASCII decimal with optional exponent and outer spaces. A bare cast would also take "1d" and "NaN".
-NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_MANTISSA = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+NUMBER_PATTERN = rf"\A *{_MANTISSA}(?:[eE][+-]?[0-9]+)? *\z"
+
+# The same with an exponent below 1000: rescaling "1e-999999999" as a decimal would stall its task.
+_SHORT_EXPONENT_PATTERN = rf"\A *{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})? *\z"
 
 # The accepted date layouts, each with the positions of its year, month and day: yyyyMMdd, yyyy-MM-dd, MM/dd/yyyy.
 DATE_LAYOUTS = (
-    (r"\A[0-9]{8}\z", 1, 5, 7),
-    (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 1, 6, 9),
-    (r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z", 7, 1, 4),
+    (r"\A(?!0000)[0-9]{8}\z", 1, 5, 7),
+    (r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 1, 6, 9),
+    (r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z", 7, 1, 4),
 )
 
-_LARGEST_EXACT_DOUBLE = 2.0**53
-
 
 def parse_number(text: Column | str) -> Column:
     """The finite double that ``text`` spells; null for letter codes, placeholders and malformed numbers."""
     text = as_column(text)
-    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
 
 
 def parse_whole(text: Column | str, whole_type: str = "bigint") -> Column:
     """The whole number that ``text`` spells, "3.0" included; null if it has a fraction or doesn't fit the type."""
     text = as_column(text)
-    number = text.try_cast("double")
-    # Doubles lose digits beyond 2**53, so only such identifiers pay for decimal arithmetic.
-    exact = text.try_cast("decimal(38, 18)")
-    whole = F.when(F.abs(number) < _LARGEST_EXACT_DOUBLE, _if_whole(number, whole_type))
-    return F.when(text.rlike(NUMBER_PATTERN), whole.otherwise(_if_whole(exact, whole_type)))
-
-
-def _if_whole(number: Column, whole_type: str) -> Column:
-    truncated = number.try_cast(whole_type)
-    return F.when(truncated == number, truncated)
+    # A decimal keeps the digits beyond 2**53 that a double would lose. Plain digits don't need its cost.
+    nearest = text.try_cast("decimal(20, 0)").try_cast(whole_type)
+    is_whole = text.rlike(_SHORT_EXPONENT_PATTERN) & (nearest == text.try_cast("double"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(whole_type)).when(is_whole, nearest)
 
 
 def parse_date(text: Column | str) -> Column:
@@ -46,8 +42,7 @@ def parse_date(text: Column | str) -> Column:
         F.when(text.rlike(pattern), F.concat_ws("-", text.substr(year, 4), text.substr(month, 2), text.substr(day, 2)))
         for pattern, year, month, day in DATE_LAYOUTS
     ]
-    parsed = F.coalesce(*candidates).try_cast("date")
-    return F.when(F.year(parsed) > 0, parsed)
+    return F.coalesce(*candidates).try_cast("date")
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.operators.splits import TRAIN
+
 # An input with a smaller deviation is constant but for rounding noise, and is only centred.
 SMALLEST_DEVIATION = 1e-12
 
@@ -21,7 +23,7 @@ class Scaler:
     def columns(self) -> dict[str, Column]:
         """Each input, centred and scaled."""
         statistics = zip(self.inputs, self.means, self.deviations, strict=True)
-        return {name: F.expr(f"(`{name}` - {mean!r}D) / {deviation!r}D") for name, mean, deviation in statistics}
+        return {name: (F.col(name) - mean) / deviation for name, mean, deviation in statistics}
 
 
 @dataclass(frozen=True)
@@ -36,15 +38,8 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, inputs: Sequence[str]) -> "TrainingSet":
         """Measure ``rows``, which have the ``inputs`` and a ``target``."""
-        n_rows, n_up, means, deviations = rows.agg(
-            F.count("*"),
-            F.count_if(F.col("target") == 1),
-            F.array(*map(F.avg, inputs)),
-            F.array(*map(F.stddev_pop, inputs)),
-        ).first()
-        means = tuple(mean or 0.0 for mean in means)
-        deviations = tuple(value if value and value >= SMALLEST_DEVIATION else 1.0 for value in deviations)
-        return cls(rows, n_rows, n_up, Scaler(tuple(inputs), means, deviations))
+        n_rows, n_up, *moments = rows.agg(F.count("*"), F.count_if(F.col("target") == 1), *_moments(inputs)).first()
+        return cls(rows, n_rows, n_up, _scaler(inputs, *moments))
 
     @property
     def has_both_classes(self) -> bool:
@@ -54,10 +49,19 @@ class TrainingSet:
 
 def training_set(dataset: DataFrame, inputs: Sequence[str]) -> TrainingSet:
     """The ``TrainingSet`` of a split dataset."""
-    return TrainingSet.of(dataset.where("split = 'train'"), inputs)
+    return TrainingSet.of(dataset.where(F.col("split") == TRAIN), inputs)
 
 
 def standardize(dataset: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Scale the inputs of a split dataset by its training rows. Without any, there is no scale and so no row."""
-    training = training_set(dataset, inputs)
-    return dataset.withColumns(training.scaler.columns()).where(F.lit(training.n_rows > 0))
+    n_rows, *moments = dataset.where(F.col("split") == TRAIN).agg(F.count("*"), *_moments(inputs)).first()
+    return dataset.withColumns(_scaler(inputs, *moments).columns()).where(F.lit(n_rows > 0))
+
+
+def _moments(inputs: Sequence[str]) -> tuple[Column, Column]:
+    return F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))
+
+
+def _scaler(inputs: Sequence[str], means: Sequence[float | None], deviations: Sequence[float | None]) -> Scaler:
+    usable = (value if value and value >= SMALLEST_DEVIATION else 1.0 for value in deviations)
+    return Scaler(tuple(inputs), tuple(mean or 0.0 for mean in means), tuple(usable))

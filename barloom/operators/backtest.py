@@ -44,8 +44,9 @@ def _period_start(strategy: Strategy, counts: Column) -> Column:
     return F.when(counts, strategy.timeline.carried(F.when(counts & on_weekday(time, strategy.weekday), time)))
 
 
-def _period_return() -> Column:
-    return (F.product(1 + F.coalesce("ret", F.lit(0.0))) - 1).alias("period_return")
+def _growth_factor() -> Column:
+    """A missing return counts as zero."""
+    return F.product(1 + F.coalesce("ret", F.lit(0.0)))
 
 
 def holding_periods(panel: DataFrame, strategy: Strategy = WEEKLY_QUINTILES) -> DataFrame:
@@ -58,7 +59,7 @@ def holding_periods(panel: DataFrame, strategy: Strategy = WEEKLY_QUINTILES) ->
         panel.withColumn("rebalance_date", _period_start(strategy, F.lit(True)))
         .where(F.isnotnull("rebalance_date"))
         .groupBy(key, "rebalance_date")
-        .agg(F.max(time).alias("last_date"), F.count("*").alias("n_bars"), _period_return())
+        .agg(F.max(time).alias("last_date"), F.count("*").alias("n_bars"), (_growth_factor() - 1).alias("period_return"))
     )
 
 
@@ -72,15 +73,25 @@ def signal_periods(
     """
     key, time = strategy.timeline.key, strategy.timeline.time
     slots = {name: f"_signal_{position}" for position, name in enumerate(signals)}
-    values = panel.select(key, time, "ret", *(as_column(signals[name]).cast("double").alias(slots[name]) for name in slots))
-    starts = {f"{slot}_start": _period_start(strategy, finite(slot).isNotNull()) for slot in slots.values()}
+    values = {slot: as_column(signals[name]).cast("double") for name, slot in slots.items()}
+    starts = {f"{slot}_start": _period_start(strategy, finite(slot).isNotNull()) for slot in values}
     cases = {name: {"signal": slot, "rebalance_date": f"{slot}_start"} for name, slot in slots.items()}
+    # Days that lie in the same period for all signals are compounded before they are copied for each signal.
+    stretches = (
+        panel.withColumns(values)
+        .withColumns(starts)
+        .groupBy(key, *starts)
+        .agg(
+            F.min(time).alias("first_day"),
+            _growth_factor().alias("factor"),
+            *(F.min_by(slot, time).alias(slot) for slot in values),
+        )
+    )
     return (
-        values.withColumns(starts)
-        .select(key, time, "ret", one_row_each("signal_name", cases))
+        stretches.select(key, "first_day", "factor", one_row_each("signal_name", cases))
         .where(F.isnotnull("rebalance_date"))
         .groupBy(key, "signal_name", "rebalance_date")
-        .agg(F.min_by("signal", time).alias("signal"), _period_return())
+        .agg(F.min_by("signal", "first_day").alias("signal"), (F.product("factor") - 1).alias("period_return"))
     )
 
 
@@ -92,8 +103,8 @@ def positions(periods: DataFrame, strategy: Strategy = WEEKLY_QUINTILES, books:
     """
     key = strategy.timeline.key
     candidates = periods.select(*books, key, "rebalance_date", "signal", "period_return")
-    sections = rank_cross_sections(candidates, "signal", [*books, "rebalance_date"], strategy.max_rows_per_window)
-    history = Window.partitionBy(*books, key).orderBy("rebalance_date")
+    sections = rank_cross_sections(candidates, "signal", ["rebalance_date", *books], strategy.max_rows_per_window)
+    history = Window.partitionBy(key, *books).orderBy("rebalance_date")
     turnovers = {
         f"_traded_{weight}": F.abs(F.col(weight) - F.lag(weight, 1, 0.0).over(history))
         for weight in QUANTILE_SCHEMES.values()

@@ -16,20 +16,42 @@ from barloom.operators.panels import latest_versions, null_non_finite, one_row_e
 QUOTE_KINDS = ("BID", "ASK", "MIDPOINT")
 
 
-def trade_bars(ticks: DataFrame, bar_size: str, regular_hours: bool = True) -> DataFrame:
-    """One bar per contract and interval with a trade. ``ticks`` may be a batch or a stream."""
+def trades_by_interval(ticks: DataFrame, bar_size: str, regular_hours: bool = True) -> DataFrame:
+    """The ticks that have a trade price, with the ``bar_start`` of their interval. Resent ticks are still among them."""
     trades = ticks.where(_is_usable("trade_px")).select("tick_id", "con_id", "tick_time", "trade_px", "trade_size")
-    return (
-        _in_intervals(trades, bar_size, regular_hours)
-        .groupBy("con_id", "bar_start")
-        .agg(
-            *_price_summary("trade_px"),
-            F.coalesce(F.sum("trade_size"), F.lit(0)).alias("volume"),
-            F.count("*").alias("n_trades"),
-        )
+    return _with_interval(trades, bar_size, regular_hours)
+
+
+def partial_trade_bars(trades: DataFrame) -> DataFrame:
+    """Bars of distinct ``trades_by_interval`` that remember their first and last tick, so that they can be merged."""
+    order = F.struct("tick_time", "tick_id")
+    return trades.groupBy("con_id", "bar_start").agg(
+        *(price.alias(name) for name, price in _prices(F.col("trade_px"), order).items()),
+        F.coalesce(F.sum("trade_size"), F.lit(0)).alias("volume"),
+        F.count("*").alias("n_trades"),
+        F.min(order).alias("first_tick"),
+        F.max(order).alias("last_tick"),
+    )
+
+
+def merge_trade_bars(parts: DataFrame) -> DataFrame:
+    """Whole bars from ``partial_trade_bars`` of sets of trades that don't overlap."""
+    return parts.groupBy("con_id", "bar_start").agg(
+        F.min_by("open_px", "first_tick").alias("open_px"),
+        F.max("high_px").alias("high_px"),
+        F.min("low_px").alias("low_px"),
+        F.max_by("close_px", "last_tick").alias("close_px"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_trades").alias("n_trades"),
     )
 
 
+def trade_bars(ticks: DataFrame, bar_size: str, regular_hours: bool = True) -> DataFrame:
+    """One bar per contract and interval with a trade. Trades at the same instant are ordered by tick id."""
+    trades = trades_by_interval(ticks, bar_size, regular_hours).dropDuplicates(["tick_id"])
+    return partial_trade_bars(trades).drop("first_tick", "last_tick")
+
+
 def quote_bars(
     ticks: DataFrame, bar_size: str, kinds: Sequence[str] = QUOTE_KINDS, regular_hours: bool = True
 ) -> DataFrame:
@@ -40,13 +62,21 @@ def quote_bars(
     bid, ask = F.when(has_bid, F.col("bid_px")), F.when(has_ask, F.col("ask_px"))
     prices = {"BID": bid, "ASK": ask, "MIDPOINT": (bid + ask) / 2}
     quotes = ticks.where(has_bid | has_ask).select("tick_id", "con_id", "tick_time", "bid_px", "ask_px")
-    by_kind = one_row_each("what_to_show", {kind: {"price": prices[kind]} for kind in kinds})
+
+    def bar_of(price: Column) -> Column:
+        summary = _prices(price, F.when(price.isNotNull(), F.struct("tick_time", "tick_id")))
+        return F.struct(*(value.alias(name) for name, value in summary.items()), F.count(price).alias("n_ticks"))
+
+    # The kinds stay side by side in one row until the ticks have become bars.
     return (
-        _in_intervals(quotes, bar_size, regular_hours)
-        .select("tick_id", "con_id", "tick_time", "bar_start", by_kind)
-        .where(F.col("price").isNotNull())
-        .groupBy("con_id", "what_to_show", "bar_start")
-        .agg(*_price_summary("price"), F.count("*").alias("n_ticks"))
+        _with_interval(quotes, bar_size, regular_hours)
+        .dropDuplicates(["tick_id"])
+        .withColumns(prices)
+        .groupBy("con_id", "bar_start")
+        .agg(*(bar_of(F.col(kind)).alias(kind) for kind in QUOTE_KINDS))
+        .select("con_id", "bar_start", one_row_each("what_to_show", {kind: {"bar": kind} for kind in kinds}))
+        .where("bar.n_ticks > 0")
+        .select("con_id", "what_to_show", "bar_start", "bar.*")
     )
 
 
@@ -77,21 +107,19 @@ def roll_up_bars(contract_bars: DataFrame, from_size: str, to_size: str) -> Data
 
 def _is_usable(price: str) -> Column:
     """Feeds send NaN, 0 or -1 where they have no price."""
-    return (F.col(price) > 0) & finite(price).isNotNull()
+    return finite(price) > 0
 
 
-def _in_intervals(ticks: DataFrame, bar_size: str, regular_hours: bool) -> DataFrame:
-    """Each tick once, with the start of its bar."""
+def _with_interval(ticks: DataFrame, bar_size: str, regular_hours: bool) -> DataFrame:
     if regular_hours:
         ticks = ticks.where(in_regular_hours("tick_time"))
-    return ticks.dropDuplicates(["tick_id"]).withColumn("bar_start", interval_start("tick_time", bar_length(bar_size)))
+    return ticks.withColumn("bar_start", interval_start("tick_time", bar_length(bar_size)))
 
 
-def _price_summary(price: str) -> list[Column]:
-    order = F.struct("tick_time", "tick_id")
-    return [
-        F.min_by(price, order).alias("open_px"),
-        F.max(price).alias("high_px"),
-        F.min(price).alias("low_px"),
-        F.max_by(price, order).alias("close_px"),
-    ]
+def _prices(price: Column, order: Column) -> dict[str, Column]:
+    return {
+        "open_px": F.min_by(price, order),
+        "high_px": F.max(price),
+        "low_px": F.min(price),
+        "close_px": F.max_by(price, order),
+    }

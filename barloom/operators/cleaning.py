@@ -32,9 +32,9 @@ def first_distinct_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def has_price(prices: Sequence[str] = PRICES) -> Column:
+def has_price() -> Column:
     """Whether a bar has any price."""
-    return F.coalesce(*prices).isNotNull()
+    return F.coalesce(*PRICES).isNotNull()
 
 
 def forward_fill(panel: DataFrame, columns: Sequence[str] = PRICES, timeline: Timeline = TICKER_DAYS) -> DataFrame:
@@ -42,10 +42,10 @@ def forward_fill(panel: DataFrame, columns: Sequence[str] = PRICES, timeline: Ti
     return panel.withColumns({name: timeline.carried(name) for name in columns})
 
 
-def drop_empty_tickers(panel: DataFrame, prices: Sequence[str] = PRICES, timeline: Timeline = TICKER_DAYS) -> DataFrame:
-    """Remove tickers that have no price on any row."""
-    priced = timeline.overall(F.bool_or(has_price(prices)))
-    return panel.withColumn("_priced", priced).where("_priced").drop("_priced")
+def drop_empty_tickers(panel: DataFrame, is_priced: Column | str | None = None) -> DataFrame:
+    """Remove tickers that have no price on any row. Pass ``is_priced`` if each row already tells whether it has one."""
+    ever_priced = TICKER_DAYS.overall(F.bool_or(has_price() if is_priced is None else is_priced))
+    return panel.withColumn("_ever_priced", ever_priced).where("_ever_priced").drop("_ever_priced")
 
 
 def add_returns(panel: DataFrame, outlier_return: float = OUTLIER_RETURN, timeline: Timeline = TICKER_DAYS) -> DataFrame:
@@ -53,29 +53,32 @@ def add_returns(panel: DataFrame, outlier_return: float = OUTLIER_RETURN, timeli
 
     A move away from a zero close has no return, but is an outlier all the same.
     """
-    leaves_zero = (F.col("_previous_close") == 0) & (F.col("close_px") != 0)
+    ret = growth("close_px", "_previous_close")
+    leaves_zero = F.expr("_previous_close = 0 AND close_px <> 0")
     return (
         panel.withColumn("_previous_close", timeline.earlier("close_px"))
-        .withColumn("ret", growth("close_px", "_previous_close"))
-        .withColumn("is_outlier", F.coalesce(F.abs("ret") > outlier_return, leaves_zero, F.lit(False)))
+        .withColumns({"ret": ret, "is_outlier": F.coalesce(F.abs(ret) > outlier_return, leaves_zero, F.lit(False))})
         .drop("_previous_close")
     )
 
 
-def clean_history(bars: DataFrame, prices: Sequence[str] = PRICES) -> DataFrame:
-    """Fill prices, add returns and drop empty tickers in a panel that already has one bar per ticker and day."""
-    return drop_empty_tickers(add_returns(forward_fill(bars, prices)), prices)
+def clean_history(bars: DataFrame) -> DataFrame:
+    """Fill prices, drop empty tickers and add returns in a panel that already has one bar per ticker and day."""
+    return add_returns(drop_empty_tickers(forward_fill(bars)))
 
 
 def clean_bars(landed: DataFrame) -> DataFrame:
     """Every cleaning step, starting from bars with repeats and revisions."""
-    return clean_history(latest_bars(landed))
+    # With the flag set at the scan, prices that the caller doesn't select never enter a shuffle.
+    flagged = null_non_finite(landed).withColumn("_is_priced", has_price())
+    bars = latest_versions(flagged, ["ticker", "trade_date"])
+    return add_returns(drop_empty_tickers(forward_fill(bars), "_is_priced")).drop("fetched_at", "_is_priced")
 
 
 def clean_closes(landed: DataFrame) -> DataFrame:
-    """``clean_bars`` for work that needs a close: no other price is read, and tickers without a close are dropped."""
-    closes = landed.select("ticker", "trade_date", "close_px", "volume", "fetched_at")
-    return clean_history(latest_bars(closes), ["close_px"])
+    """``clean_bars`` for work that ignores rows without a close: no other price is read, and empty tickers stay."""
+    closes = latest_bars(landed.select("ticker", "trade_date", "close_px", "volume", "fetched_at"))
+    return add_returns(forward_fill(closes, ["close_px"]))
 
 
 def trace_cleaning(landed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A feature family is a dict from column name to definition. Combine families with
 ``add_features``, which computes them all on the panel's existing shuffle and sort.
 """
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 
@@ -94,11 +95,13 @@ def mean_reversion(windows: Sequence[int] = (MONTH, 50)) -> Features:
 def add_features(
     panel: DataFrame, features: Mapping[str, Column | Rolling], timeline: Timeline = TICKER_DAYS
 ) -> DataFrame:
-    """Append ``features`` in their order, replacing older values. An expression may refer to a rolling feature."""
+    """Append ``features``, replacing older values. An expression may refer to a rolling feature listed before it."""
     rolling = {name: feature for name, feature in features.items() if isinstance(feature, Rolling)}
+    # Spark folds the leading expressions into the window pass that computed the returns.
+    leading = dict(itertools.takewhile(lambda feature: feature[0] not in rolling, features.items()))
+    trailing = {name: feature for name, feature in features.items() if name not in rolling | leading}
     kept = [name for name in panel.columns if name not in features]
-    added = [name if name in rolling else feature.alias(name) for name, feature in features.items()]
-    return add_rolling(panel, rolling, timeline).select(*kept, *added)
+    return add_rolling(panel.withColumns(leading), rolling, timeline).withColumns(trailing).select(*kept, *features)
 
 
 def add_daily_features(panel: DataFrame) -> DataFrame:

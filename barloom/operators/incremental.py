@@ -70,11 +70,11 @@ def first_delivered_bars(deliveries: DataFrame, marks: DataFrame) -> DataFrame:
     ``high_water_marks`` of those before. Revisions and late gap fillers are dropped.
     """
     landed = deliveries.withColumn("delivery_date", day_of("fetched_at"))
-    delivery_no = F.unix_date("delivery_date")
-    # Only its first delivery can bring a day, so the window below sees one row per ticker and day.
-    earliest_delivery_latest_fetch = F.struct(-delivery_no, "fetched_at")
-    bars = latest_versions(landed, ["ticker", "trade_date"], earliest_delivery_latest_fetch)
-    earlier = Window.partitionBy("ticker").orderBy(delivery_no).rangeBetween(Window.unboundedPreceding, -1)
+    # Only its first delivery can bring a day, so the window below sees one row per ticker and day. The order is one
+    # number, time of day minus days since the epoch, because ordering by a struct would force a sort.
+    early_day_late_hour = F.expr("(fetched_at - delivery_date) - (delivery_date - DATE '1970-01-01')")
+    bars = latest_versions(landed, ["ticker", "trade_date"], early_day_late_hour)
+    earlier = Window.partitionBy("ticker").orderBy(F.unix_date("delivery_date")).rangeBetween(Window.unboundedPreceding, -1)
     return (
         null_non_finite(bars)
         .withColumn("_batch_mark", F.max("trade_date").over(earlier))

@@ -85,7 +85,7 @@ def backfill_findings(landed: DataFrame, members: DataFrame) -> DataFrame:
         "duplicates": _count_warning("n_rows - n_bars"),
         "return_outlier": _count_warning("n_outliers"),
     }
-    expected = members.select("ticker").distinct().join(per_ticker, "ticker", "left")
+    expected = _distinct_tickers(members).join(per_ticker, "ticker", "left")
     return _as_findings(expected, "ticker", checks).select("check_name", "ticker", "severity", "n")
 
 
@@ -195,7 +195,7 @@ def strict_verdicts(bars: DataFrame, expected: DataFrame | None = None) -> DataF
         F.coalesce(*(F.when(F.bool_or(is_broken), name) for name, is_broken in rules.items())).alias("first_error"),
     )
     if expected is not None:
-        verdicts = verdicts.join(expected.select("ticker").distinct(), "ticker", "full").fillna(0)
+        verdicts = verdicts.join(_distinct_tickers(expected), "ticker", "full").fillna(0)
     first_error = F.when(F.col("n_bars") == 0, "empty").otherwise(F.col("first_error"))
     return verdicts.withColumn("first_error", first_error).withColumn("is_valid", F.isnull("first_error"))
 
@@ -235,6 +235,10 @@ def _tally_days(landed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _distinct_tickers(listed: DataFrame) -> DataFrame:
+    return listed.select("ticker").dropna().distinct()
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 

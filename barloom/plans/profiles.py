@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import profiling
-from barloom.operators.cleaning import clean_bars, clean_closes
-from barloom.operators.features import WEEK, add_close_features, add_daily_features, forward_return
+from barloom.operators.cleaning import clean_bars
+from barloom.operators.features import WEEK, add_daily_features, forward_return
 from barloom.operators.ordering import preview
 from barloom.plans.ingestion import macro_group_ingest
 from barloom.schemas import SECURITY_FIELDS, SECURITY_NUMERIC_FIELDS
@@ -96,5 +96,4 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_future_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = add_close_features(clean_closes(read_landed(spark, data_dir, "daily_bars")))
-    return panel.withColumn("future_return_5d", forward_return(WEEK))
+    return add_daily_features(_cleaned(spark, data_dir)).withColumn("future_return_5d", forward_return(WEEK))

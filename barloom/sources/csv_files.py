@@ -6,6 +6,7 @@ LOSSLESS_CSV = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": "true",
     "multiLine": "true",
     "lineSep": "\n",

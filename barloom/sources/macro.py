@@ -49,7 +49,7 @@ def fetch_report(landed: DataFrame, groups: DataFrame) -> DataFrame:
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
     )
-    return groups.join(arrived, "series_id", "left").selectExpr(
+    return groups.distinct().join(arrived, "series_id", "left").selectExpr(
         "group_name",
         "series_id",
         "if(n_dates IS NULL, 'failed', 'fetched') AS status",

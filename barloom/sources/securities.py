@@ -63,9 +63,12 @@ def security_panel(security_days: DataFrame) -> DataFrame:
     Extracts overlap and carry no fetch time, so rows of one day merge to their greatest values. Only the price is
     carried forward. ``ret`` stays the vendor's total return, which includes dividends.
     """
+    # Filtering on an aggregate keeps Spark from moving the filter below the parsing, which would then run twice.
+    is_keyed = F.expr("bool_and(permno IS NOT NULL AND trade_date IS NOT NULL) AS is_keyed")
     merged = (
         security_days.groupBy("permno", "trade_date")
-        .agg(F.max("prc").alias("close_px"), F.max("vol").alias("volume"), F.max("ret").alias("ret"))
-        .where("permno IS NOT NULL AND trade_date IS NOT NULL")
+        .agg(F.max("prc").alias("close_px"), F.max("vol").alias("volume"), F.max("ret").alias("ret"), is_keyed)
+        .where("is_keyed")
+        .drop("is_keyed")
     )
     return forward_fill(merged, ["close_px"], SECURITY_DAYS)

@@ -6,6 +6,7 @@ reads what it replaces. So every write goes to a new numbered subfolder, which c
 expire old versions with the storage system's own rules. A table takes one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from barloom.errors import MissingTableError
 from barloom.operators.panels import latest_versions
 from barloom.reporting import small_frame
 
+log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"v([0-9]+)(?:_(.+))?")
 
 
@@ -58,6 +61,7 @@ class VersionedFolder:
         number = 1 + max((version.number for version in self._attempts()), default=0)
         path = f"{self.path}/v{number:08d}" + (f"_{label}" if label else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, mode="errorifexists")
+        log.info("Wrote %s", path)
         return path
 
     def _children(self, path: str) -> list[str]:
@@ -122,9 +126,9 @@ class BatchTable(VersionedFolder):
         stamped = frame.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         return self._read_parquet([self.save(stamped.write.format("parquet"), str(batch_id))], self.schema)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read_parquet(self._batch_folders(), self.schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a given one."""
+        return self._read_parquet(self._batch_folders(before), self.schema)
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame:
         """For a table of updates: the row of the latest batch that had each key."""
@@ -136,8 +140,8 @@ class BatchTable(VersionedFolder):
         previous = next((version for version in self.versions() if int(version.label) < batch_id), None)
         return self._read_parquet([previous.path] if previous else [], self.schema)
 
-    def _batch_folders(self) -> list[str]:
-        folders: dict[str, str] = {}
+    def _batch_folders(self, before: int | None = None) -> list[str]:
+        folders: dict[int, str] = {}
         for version in self.versions():
-            folders.setdefault(version.label, version.path)
-        return list(folders.values())
+            folders.setdefault(int(version.label), version.path)
+        return [path for batch_id, path in folders.items() if before is None or batch_id < before]

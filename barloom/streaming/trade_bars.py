@@ -1,27 +1,33 @@
 """Trade bars from a tick stream with late and resent ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.operators.bars import trade_bars
+from barloom.operators.bars import merge_trade_bars, partial_trade_bars, trades_by_interval
 from barloom.schemas import TICKS
 from barloom.sources.tables import BatchTable
 from barloom.streaming.base import LandingStream
 
-_BARS = (
+_TRADES = (
+    "tick_id bigint, con_id bigint, tick_time timestamp_ntz, trade_px double, trade_size bigint, "
+    "bar_start timestamp_ntz, epoch_hour int"
+)
+_TICK = "struct<tick_time: timestamp_ntz, tick_id: bigint>"
+_PARTIAL_BARS = (
     "con_id bigint, bar_start timestamp_ntz, open_px double, high_px double, low_px double, close_px double, "
-    "volume bigint, n_trades bigint"
+    f"volume bigint, n_trades bigint, first_tick {_TICK}, last_tick {_TICK}"
 )
 
 
 class TradeBarsStream(LandingStream):
-    """The batch operator ``trade_bars`` as a stateful stream. Each batch writes only the bars that it changed.
+    """Each batch adds its unseen trades to a trade table, and their partial bars to the bar table.
 
-    There is no watermark, so that a tick corrects its bar however late it comes. The price is state that holds every
-    trade's id; start a new landing and output folder per month or quarter to bound it.
+    A tick must correct its bar however late it comes, so no watermark could ever clear stream state, which would
+    grow with every trade. The trade table remembers them instead. A resent tick keeps its time, so a batch is compared
+    only with the stored trades of the hours that it touches.
     """
 
     schema = TICKS
-    output_mode = "update"
 
     def __init__(
         self,
@@ -35,16 +41,21 @@ class TradeBarsStream(LandingStream):
         super().__init__(spark, landing_dir, output_dir, max_files_per_batch)
         self.bar_size = bar_size
         self.regular_hours = regular_hours
-        self.bars = BatchTable(spark, f"{output_dir}/bars", _BARS)
+        self.trades = BatchTable(spark, f"{output_dir}/trades", _TRADES)
+        self.bars = BatchTable(spark, f"{output_dir}/bars", _PARTIAL_BARS)
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        """Drop the ticks seen before, and fold the others into their bars."""
-        return trade_bars(landed, self.bar_size, self.regular_hours)
+        """The trades, with their interval and their hour."""
+        epoch_hour = F.expr("24 * unix_date(date(tick_time)) + hour(tick_time)")
+        return trades_by_interval(landed, self.bar_size, self.regular_hours).withColumn("epoch_hour", epoch_hour)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the changed bars."""
-        self.bars.write(batch, batch_id)
+        """Only earlier batches count as seen, so a repeated batch finds the same new trades again."""
+        hours = [hour for (hour,) in batch.select("epoch_hour").distinct().collect()]
+        seen = self.trades.read(before=batch_id).where(F.col("epoch_hour").isin(hours))
+        unseen = batch.dropDuplicates(["tick_id"]).join(seen.select("tick_id"), "tick_id", "left_anti")
+        self.bars.write(partial_trade_bars(self.trades.write(unseen, batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        """The latest state of every bar."""
-        return self.bars.read_latest(["con_id", "bar_start"])
+        """Every bar, with all the trades that have arrived for it."""
+        return merge_trade_bars(self.bars.read())

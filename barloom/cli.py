@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. Run ``python -m barloom --help``, or hand ``__main__.py`` to spark-submit."""
+"""The command line, with one subcommand per job. See ``python -m barloom --help``."""
 
 import argparse
 import datetime as dt
@@ -68,7 +68,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> int:
 def _daily_update(spark: SparkSession, args: Arguments) -> int:
     """Add a day's bars to a universe's production table and recompute its features."""
     landed = read_landed(spark, args.data, "daily_bars")
-    run = run_daily_update(landed, _universes(spark, args), args.store, args.universe, args.as_of, args.per_ticker_marks)
+    universes = _universes(spark, args)
+    run = run_daily_update(landed, universes, args.store, args.universe, args.as_of, args.per_ticker_marks)
     return BLOCKED if run.blocked_by else SUCCESS
 
 
@@ -120,7 +121,8 @@ def _backtest(spark: SparkSession, args: Arguments) -> None:
 def _study(spark: SparkSession, args: Arguments) -> None:
     """Fit a direction classifier and show its training and test scorecard."""
     landed = read_landed(spark, args.data, "daily_bars")
-    study = research.run_direction_study(landed, forecasts.MODELS[args.model], args.features, args.horizon, args.test_share)
+    classifier = forecasts.MODELS[args.model]
+    study = research.run_direction_study(landed, classifier, args.features, args.horizon, args.test_share)
     study.scorecard.orderBy(F.desc("split")).show()
 
 

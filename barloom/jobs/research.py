@@ -42,10 +42,12 @@ def run_backtest(
     if signal_lag < 0:
         raise ValueError("A negative lag would trade on future values")
     if signal_lag:
-        panel, signal = panel.withColumn("_unlagged", as_column(signal)), strategy.timeline.earlier("_unlagged", signal_lag)
+        panel = panel.withColumn("_unlagged", as_column(signal))
+        signal = strategy.timeline.earlier("_unlagged", signal_lag)
     returns = checkpoint(long_short_returns(panel, signal, strategy))
     for row in summarize_exposures(returns).collect():
-        log.info("Mean %s weight sums: net %s, long %s, short %s", row.scheme, row.mean_net, row.mean_long, row.mean_short)
+        sums = (row.mean_net, row.mean_long, row.mean_short)
+        log.info("Mean %s weight sums: net %s, long %s, short %s", row.scheme, *sums)
     return Backtest(returns, performance(returns))
 
 
@@ -70,7 +72,7 @@ def run_direction_study(
     Logs the rows dropped, the class balance and, for a logistic model, the coefficients by size.
     """
     dataset = build_dataset(add_daily_features(clean_bars(landed)), inputs, horizon)
-    log.info("Class balance: %(n_up)d up, %(n_down)d down, up ratio %(up_ratio)s", class_balance(dataset).first().asDict())
+    log.info("Class balance: %d down, %d up, up ratio %s", *class_balance(dataset).first())
     dataset = split_dataset(dataset, test_share, split_method)
     model = fit_model(dataset, classifier, inputs)
     if isinstance(model, Logistic):

@@ -20,6 +20,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +50,20 @@ class Classifier(ABC):
         """A copy of this classifier, fitted to every row of ``training``."""
         if not training.has_both_classes:
             raise ValueError("Training rows must include both up and down labels")
+        spark = training.rows.sparkSession
         # Tree ensembles cut their own lineage once the session has a checkpoint folder.
-        shared_folder(training.rows.sparkSession)
+        shared_folder(spark)
         scaled = dataclasses.replace(self, scaler=training.scaler)
         # Declaring the sizes saves MLlib the passes in which it would find them out.
         examples = training.rows.select(
             scaled._vector().alias("features", metadata={"ml_attr": {"num_attrs": len(training.scaler.inputs)}}),
             F.col("target").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         )
-        fitted = dataclasses.replace(scaled, model=self.estimator(training).fit(examples))
+        model = self.estimator(training).fit(examples)
+        fitted = scaled._with_model(model)
+        if isinstance(model, HasTrainingSummary):
+            # The summary holds the session, which would travel with every scoring task and is not always serialisable.
+            model._java_obj.setSummary(spark._jvm.scala.Option.empty())
         log.info("Fitted %r on %d rows", self, training.n_rows)
         return fitted
 
@@ -73,6 +79,9 @@ class Classifier(ABC):
         """Whether a probability counts as a forecast of an up move."""
         return probability > 0.5
 
+    def _with_model(self, model: Model) -> Self:
+        return dataclasses.replace(self, model=model)
+
     def _fitted_model(self) -> Model:
         if self.model is None:
             raise NotFittedError(f"{type(self).__name__} has not been fitted; use the classifier that fit() returns")
@@ -144,8 +153,10 @@ class RandomForest(TreeEnsemble):
     """Bagged trees that try the square root of the number of inputs at each split."""
 
     def estimator(self, training: TrainingSet) -> Estimator:
-        """All trees grow together, one pass over the rows per level."""
-        return RandomForestClassifier(numTrees=self.trees, featureSubsetStrategy="sqrt", **self._tree_settings())
+        """All trees grow together, one pass per level. Rows remember their nodes instead of descending again."""
+        return RandomForestClassifier(
+            numTrees=self.trees, featureSubsetStrategy="sqrt", cacheNodeIds=True, **self._tree_settings()
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -171,6 +182,7 @@ class NeuralNet(Classifier):
     max_iterations: int = 100
     tolerance: float = 1e-6
     seed: int = SEED
+    losses: tuple[float, ...] = field(default=(), repr=False)
 
     def estimator(self, training: TrainingSet) -> Estimator:
         """The output layer is a softmax over down and up."""
@@ -185,4 +197,9 @@ class NeuralNet(Classifier):
 
     def loss_history(self) -> list[float]:
         """The mean training log loss after each iteration."""
-        return list(self._fitted_model().summary().objectiveHistory[1:])
+        self._fitted_model()
+        return list(self.losses)
+
+    def _with_model(self, model: Model) -> Self:
+        # MLlib's history opens with the loss of the untrained network.
+        return dataclasses.replace(self, model=model, losses=tuple(model.summary().objectiveHistory[1:]))

@@ -109,7 +109,7 @@ def walk_forward_scores(
 
 
 def fold_scorecards(scores: DataFrame) -> DataFrame:
-    """One scorecard per fold of ``walk_forward_scores``, with the mean and spread of accuracy and AUC over the folds."""
+    """One scorecard per fold of ``walk_forward_scores``, with the mean and spread of their accuracy and AUC."""
     fold = ["fold", "train_start", "test_start", "test_end", "n_train"]
     cards = checkpoint(scorecard(scores, fold))
     spread = F.struct(

@@ -13,10 +13,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.timeline import TICKER_DAYS, Timeline
 from barloom.models.scaling import SMALLEST_DEVIATION
 from barloom.operators.features import MODEL_INPUTS
-from barloom.operators.splits import TRAIN, own_history_split
+from barloom.operators.splits import TRAIN
 
 # The functions below travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,46 +27,44 @@ _CONVERGED_GAIN = 1e-12
 def per_ticker_scores(
     dataset: DataFrame,
     inputs: Sequence[str] = MODEL_INPUTS,
-    test_share: float = 0.2,
     c: float = 1.0,
-    timeline: Timeline = TICKER_DAYS,
+    by: Sequence[str] = ("ticker",),
+    time: str = "trade_date",
 ) -> DataFrame:
-    """Score each row with a ridge logistic model fitted to, and scaled by, its ticker's earliest rows.
+    """Score each row of a split dataset with a ridge logistic model fitted to, and scaled by, its own training rows.
 
-    A ticker whose training rows lack a class is left out and doesn't affect the others.
+    There is one model for each value of ``by``. A group whose training rows lack a class is left out, and doesn't
+    affect the others.
     """
     if not 0 < c < np.inf:
         raise ValueError("c must be positive and finite: short histories are often separable")
-    key, time, names = timeline.key, timeline.time, list(inputs)
-    kept = [key, time, "split", "target"]
+    kept, names = [*by, time, "split", "target"], list(inputs)
 
-    def score_ticker(history: pa.Table) -> pa.Table:
+    def score_history(history: pa.Table) -> pa.Table:
         values = np.column_stack([history[name].to_numpy() for name in names])
-        is_training = history["is_training"].to_numpy()
+        is_training = history["split"].to_numpy() == TRAIN
         probability = _fit_and_predict(values, history["target"].to_numpy(), is_training, c)
         return history.select(kept).append_column("probability", pa.array(probability, from_pandas=True))
 
-    rows = own_history_split(dataset, test_share, timeline).withColumn("is_training", F.col("split") == TRAIN)
-    training_target = F.when(F.col("is_training"), F.col("target"))
-    has_both_classes = timeline.overall(F.min(training_target)) < timeline.overall(F.max(training_target))
     return (
-        rows.withColumn("has_both_classes", has_both_classes)
-        .where("has_both_classes")
-        .select(*kept, "is_training", *names)
-        .groupBy(key)
-        .applyInArrow(score_ticker, f"{rows.select(*kept).schema.toNullable().toDDL()}, probability double")
+        dataset.select(*kept, *names)
+        .groupBy(*by)
+        .applyInArrow(score_history, dataset.select(*kept).schema.toNullable().add("probability", "double"))
         .where(F.isnotnull("probability"))
         .withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
     )
 
 
 def _fit_and_predict(values: np.ndarray, target: np.ndarray, is_training: np.ndarray, c: float) -> np.ndarray:
-    """The probability of every row; all NaN for a history whose numbers overflow."""
+    """The probability of every row; all NaN if a class is absent from training or the numbers overflow."""
+    unknown = np.full(len(values), np.nan)
+    if len(np.unique(target[is_training])) < 2:
+        return unknown
     with np.errstate(over="ignore", invalid="ignore"):
         deviation = values[is_training].std(axis=0)
         scaled = (values - values[is_training].mean(axis=0)) / np.where(deviation < SMALLEST_DEVIATION, 1, deviation)
     if not np.isfinite(scaled).all():
-        return np.full(len(values), np.nan)
+        return unknown
     design = np.column_stack([np.ones(len(scaled)), scaled])
     return _sigmoid(design @ _ridge_logistic(design[is_training], target[is_training], c))
 

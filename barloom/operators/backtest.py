@@ -59,7 +59,11 @@ def holding_periods(panel: DataFrame, strategy: Strategy = WEEKLY_QUINTILES) ->
         panel.withColumn("rebalance_date", _period_start(strategy, F.lit(True)))
         .where(F.isnotnull("rebalance_date"))
         .groupBy(key, "rebalance_date")
-        .agg(F.max(time).alias("last_date"), F.count("*").alias("n_bars"), (_growth_factor() - 1).alias("period_return"))
+        .agg(
+            F.max(time).alias("last_date"),
+            F.count("*").alias("n_bars"),
+            (_growth_factor() - 1).alias("period_return"),
+        )
     )
 
 

@@ -17,7 +17,7 @@ QUOTE_KINDS = ("BID", "ASK", "MIDPOINT")
 
 
 def trades_by_interval(ticks: DataFrame, bar_size: str, regular_hours: bool = True) -> DataFrame:
-    """The ticks that have a trade price, with the ``bar_start`` of their interval. Resent ticks are still among them."""
+    """The ticks that have a trade price, resent ones included, with the ``bar_start`` of their interval."""
     trades = ticks.where(_is_usable("trade_px")).select("tick_id", "con_id", "tick_time", "trade_px", "trade_size")
     return _with_interval(trades, bar_size, regular_hours)
 

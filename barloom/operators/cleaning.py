@@ -1,5 +1,6 @@
 """From landed bars to a panel with one bar per ticker and day, gap-free prices, returns and outlier flags."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from barloom.functions.numeric import growth
 from barloom.functions.timeline import TICKER_DAYS, Timeline
 from barloom.operators.panels import latest_versions, null_non_finite
 from barloom.schemas import BAR_COLUMNS, BAR_VALUES, PRICES
+from barloom.workspace import checkpoint, observed
+
+log = logging.getLogger(__name__)
 
 OUTLIER_RETURN = 0.5
 
@@ -48,7 +52,9 @@ def drop_empty_tickers(panel: DataFrame, is_priced: Column | str | None = None)
     return panel.withColumn("_ever_priced", ever_priced).where("_ever_priced").drop("_ever_priced")
 
 
-def add_returns(panel: DataFrame, outlier_return: float = OUTLIER_RETURN, timeline: Timeline = TICKER_DAYS) -> DataFrame:
+def add_returns(
+    panel: DataFrame, outlier_return: float = OUTLIER_RETURN, timeline: Timeline = TICKER_DAYS
+) -> DataFrame:
     """Add the one-bar return ``ret`` and ``is_outlier``. Outliers are flagged, never removed.
 
     A move away from a zero close has no return, but is an outlier all the same.
@@ -81,38 +87,46 @@ def clean_closes(landed: DataFrame) -> DataFrame:
     return add_returns(forward_fill(closes, ["close_px"]))
 
 
-def trace_cleaning(landed: DataFrame) -> DataFrame:
-    """Cleaned bars that still tell what was done to them, empty tickers included.
-
-    Compute it once; ``cleaned_rows`` then gives the panel and ``cleaning_counts`` the account of it.
-    """
-    null_prices = sum(F.isnull(price).cast("int") for price in PRICES)
-    bars = landed.groupBy("ticker", "trade_date").agg(
-        *(F.max_by(name, "fetched_at").alias(name) for name in BAR_VALUES), F.count("*").alias("n_landed")
-    )
-    filled = forward_fill(null_non_finite(bars).withColumn("nulls_before", null_prices))
-    return add_returns(filled).withColumns(
-        {"nulls_after": null_prices, "is_kept": TICKER_DAYS.overall(F.bool_or(has_price()))}
-    )
+def cleaning_counts(landed: DataFrame) -> DataFrame:
+    """One row that accounts for what each step of ``clean_bars`` does."""
+    return _trace(landed).agg(*_account())
 
 
-def cleaned_rows(trace: DataFrame) -> DataFrame:
-    """The cleaned panel within a ``trace_cleaning`` result."""
-    return trace.where("is_kept").select(*BAR_COLUMNS, "ret", "is_outlier")
-
-
-def cleaning_counts(trace: DataFrame) -> DataFrame:
-    """One row that accounts for each step of a ``trace_cleaning`` result."""
-    kept = F.bool_or("is_kept")
-    counts = {
-        "rows_in": F.sum("n_landed"),
-        "duplicates_dropped": F.sum("n_landed") - F.count("*"),
-        "prices_filled": F.sum("nulls_before") - F.sum("nulls_after"),
-        "prices_unfilled": F.sum("nulls_after"),
-        "tickers_dropped": (~kept).cast("int"),
-        "rows_out": F.count_if("is_kept"),
-        "tickers_out": kept.cast("int"),
-        "outliers": F.count_if("is_outlier"),
+def clean_and_report(landed: DataFrame) -> DataFrame:
+    """``clean_bars``, checkpointed, with its ``cleaning_counts`` gathered on the way and logged."""
+    cleaned = _trace(landed).observe("cleaning", *_account()).where("is_kept").select(*BAR_COLUMNS, "ret", "is_outlier")
+    stored = checkpoint(cleaned)
+    log.info(
+        "Cleaned %(rows_in)d rows: %(duplicates_dropped)d repeats dropped, %(prices_filled)d prices filled and "
+        "%(prices_unfilled)d left, %(tickers_dropped)d empty tickers dropped, %(outliers)d outliers flagged; "
+        "%(rows_out)d rows of %(tickers_out)d tickers remain",
+        observed(cleaned, "cleaning"),
+    )
+    return stored
+
+
+def _trace(landed: DataFrame) -> DataFrame:
+    """Cleaned bars that still tell what was done to them, empty tickers included."""
+    latest = (F.max_by(name, "fetched_at").alias(name) for name in BAR_VALUES)
+    bars = null_non_finite(landed.groupBy("ticker", "trade_date").agg(*latest, F.count("*").alias("n_landed")))
+    null_prices = F.expr(" + ".join(f"int({price} IS NULL)" for price in PRICES))
+    before = {
+        "nulls_before": null_prices,
+        "is_first": F.row_number().over(TICKER_DAYS.window) == 1,
+        "is_kept": TICKER_DAYS.overall(F.bool_or(has_price())),
+    }
+    return add_returns(forward_fill(bars.withColumns(before))).withColumn("nulls_after", null_prices)
+
+
+def _account() -> list[Column]:
+    per_bar = {
+        "rows_in": "n_landed",
+        "duplicates_dropped": "n_landed - 1",
+        "prices_filled": "nulls_before - nulls_after",
+        "prices_unfilled": "nulls_after",
+        "tickers_dropped": "is_first AND NOT is_kept",
+        "rows_out": "is_kept",
+        "tickers_out": "is_first AND is_kept",
+        "outliers": "is_outlier",
     }
-    per_ticker = trace.groupBy("ticker").agg(*(count.alias(name) for name, count in counts.items()))
-    return per_ticker.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    return [F.expr(f"coalesce(sum(bigint({count})), 0)").alias(name) for name, count in per_bar.items()]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barloom.functions.timeline import TICKER_DAYS, Timeline
 from barloom.operators.features import MODEL_INPUTS, forward_return
 from barloom.operators.panels import drop_incomplete
-from barloom.workspace import checkpoint
+from barloom.workspace import checkpoint, observed
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,11 @@ def add_target(
     return panel.withColumn("forward_return", forward_return(horizon, timeline)).withColumn("target", target)
 
 
+def complete_examples(labelled: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """The rows of an ``add_target`` result that have every input and a target."""
+    return drop_incomplete(labelled, [*inputs, "target"])
+
+
 def build_dataset(
     panel: DataFrame,
     inputs: Sequence[str] = MODEL_INPUTS,
@@ -43,17 +48,18 @@ def build_dataset(
     unknown_as_down: bool = False,
     timeline: Timeline = TICKER_DAYS,
 ) -> DataFrame:
-    """The rows of a feature panel that have every input and a target. Logs how many were removed and remain.
+    """The ``complete_examples`` of a feature panel. Logs how many rows were removed and remain.
 
     The result is checkpointed, as splitting, scaling, fitting and scoring each read it.
     """
     labelled = add_target(panel, horizon, target_type, unknown_as_down, timeline)
-    labelled = checkpoint(labelled.select(timeline.key, timeline.time, *inputs, "forward_return", "target"))
-    needed = [*inputs, "target"]
-    is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in needed))
-    total, remaining = labelled.agg(F.count("*"), F.count_if(is_complete)).first()
-    log.info("Dataset with a %s target: %d incomplete rows removed, %d remain", target_type, total - remaining, remaining)
-    return drop_incomplete(labelled, needed)
+    labelled = labelled.select(timeline.key, timeline.time, *inputs, "forward_return", "target")
+    rows = F.count("*").alias("rows")
+    examples = complete_examples(labelled.observe("labelled", rows), inputs).observe("complete", rows)
+    dataset = checkpoint(examples)
+    total, remaining = (observed(examples, step)["rows"] for step in ("labelled", "complete"))
+    log.info("Dataset: %d incomplete rows removed, %d remain", total - remaining, remaining)
+    return dataset
 
 
 def class_balance(dataset: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -74,7 +74,8 @@ def first_delivered_bars(deliveries: DataFrame, marks: DataFrame) -> DataFrame:
     # number, time of day minus days since the epoch, because ordering by a struct would force a sort.
     early_day_late_hour = F.expr("(fetched_at - delivery_date) - (delivery_date - DATE '1970-01-01')")
     bars = latest_versions(landed, ["ticker", "trade_date"], early_day_late_hour)
-    earlier = Window.partitionBy("ticker").orderBy(F.unix_date("delivery_date")).rangeBetween(Window.unboundedPreceding, -1)
+    by_delivery = Window.partitionBy("ticker").orderBy(F.unix_date("delivery_date"))
+    earlier = by_delivery.rangeBetween(Window.unboundedPreceding, -1)
     return (
         null_non_finite(bars)
         .withColumn("_batch_mark", F.max("trade_date").over(earlier))

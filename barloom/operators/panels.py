@@ -50,6 +50,11 @@ def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.dropna(subset=list(columns))
 
 
+def order_panel(panel: DataFrame) -> DataFrame:
+    """Put each partition in ticker and date order for writing. This costs nothing after a window along time."""
+    return panel.sortWithinPartitions("ticker", "trade_date")
+
+
 def restrict_to_members(frame: DataFrame, members: DataFrame, key: str = "ticker") -> DataFrame:
     """Rows whose key is among ``members``.
 

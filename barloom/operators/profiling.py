@@ -47,10 +47,9 @@ def summarize_panel(panel: DataFrame, distinct: Mapping[str, str], time: str = "
 
 
 def ticker_coverage(panel: DataFrame) -> DataFrame:
-    """Per ticker: ``n_obs`` rows with a close, ``n_null`` without, and ``coverage_pct`` of the greatest, ``max_obs``."""
-    counts = checkpoint(
-        panel.groupBy("ticker").agg(F.count("close_px").alias("n_obs"), F.count_if(F.isnull("close_px")).alias("n_null"))
-    )
+    """Per ticker: ``n_obs`` rows with a close, ``n_null`` without, and ``coverage_pct`` of the most, ``max_obs``."""
+    closes = F.count("close_px")
+    counts = checkpoint(panel.groupBy("ticker").agg(closes.alias("n_obs"), (F.count("*") - closes).alias("n_null")))
     longest = counts.agg(F.max("n_obs")).scalar()
     return counts.withColumn("max_obs", longest).withColumn("coverage_pct", percent("n_obs", "max_obs"))
 

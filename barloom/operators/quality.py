@@ -51,8 +51,8 @@ def report_findings(findings: DataFrame, subject: str) -> tuple[str, ...]:
     summary = findings.groupBy("check_name", "severity").agg(F.count("*").alias("findings"), F.sum("n").alias("n"))
     rows = sorted(summary.collect())
     levels = {OK: logging.INFO, WARNING: logging.WARNING, CRITICAL: logging.CRITICAL}
-    for row in rows:
-        log.log(levels[row.severity], "%s: %d x %s %s (n = %d)", subject, row.findings, row.severity, row.check_name, row.n)
+    for check_name, severity, count, n in rows:
+        log.log(levels[severity], "%s: %d x %s %s (n = %d)", subject, count, severity, check_name, n)
     warnings, criticals = (sum(row.findings for row in rows if row.severity == level) for level in (WARNING, CRITICAL))
     log.info("%s: %d warnings and %d critical findings", subject, warnings, criticals)
     return tuple(row.check_name for row in rows if row.severity == CRITICAL)
@@ -119,6 +119,7 @@ def tally_run(landed: DataFrame, members: DataFrame, run_date: dt.date | None) -
 def daily_findings(tallies: DataFrame, strict_bounds: bool = False) -> DataFrame:
     """Grade each row of ``tally_runs``. Coverage is always reported, unless the run is empty."""
     has_rows = F.col("n_rows") > 0
+    lacks_date = F.expr("run_date IS NOT NULL AND n_current = 0")
     grade = coverage_severity(F.col("n_tickers"), F.col("n_expected"), strict_bounds)
     checks = {
         "empty": _finding(~has_rows, F.lit(0), F.lit(CRITICAL)),
@@ -126,7 +127,7 @@ def daily_findings(tallies: DataFrame, strict_bounds: bool = False) -> DataFrame
         **{name: _count_warning(name) for name in _NEGATIVE_CHECKS},
         "all_null_rows": _count_warning("n_all_null"),
         "duplicates": _count_warning("n_rows - n_bars"),
-        "expected_date": _finding(has_rows & F.expr("run_date IS NOT NULL AND n_current = 0"), F.lit(0), F.lit(CRITICAL)),
+        "expected_date": _finding(has_rows & lacks_date, F.lit(0), F.lit(CRITICAL)),
     }
     return _as_findings(tallies, "run_date", checks)
 
@@ -146,7 +147,8 @@ def coverage_severity(present: Column, expected: Column, strict_bounds: bool = F
 def coverage_history(landed: DataFrame, memberships: DataFrame) -> DataFrame:
     """Grade every universe on every date that has any bar. ``memberships`` has one row per universe and ticker."""
     ticker_days = landed.select("ticker", "trade_date").distinct()
-    present = ticker_days.join(memberships, "ticker").groupBy("universe", "trade_date").agg(F.count("*").alias("n_present"))
+    member_days = ticker_days.join(memberships, "ticker")
+    present = member_days.groupBy("universe", "trade_date").agg(F.count("*").alias("n_present"))
     calendar = landed.agg(F.collect_set("trade_date")).scalar()
     return (
         memberships.groupBy("universe")
@@ -165,7 +167,8 @@ def duplicate_days(landed: DataFrame) -> DataFrame:
     day = ["ticker", "trade_date"]
     # Copies collapse first. What remains of a day is one row per fetch, so one more shuffle serves all that follows.
     fetches = null_non_finite(landed).groupBy(*day, "fetched_at", *BAR_VALUES).agg(F.count("*").alias("n_rows"))
-    versions = fetches.repartition(*day).groupBy(*day, *BAR_VALUES).agg(*_sums("n_rows"), F.count("*").alias("n_fetches"))
+    by_version = fetches.repartition(*day).groupBy(*day, *BAR_VALUES)
+    versions = by_version.agg(*_sums("n_rows"), F.count("*").alias("n_fetches"))
     return (
         versions.groupBy(*day)
         .agg((F.sum("n_rows") - 1).alias("n_extra"), *_sums("n_fetches"), F.count("*").alias("n_versions"))
@@ -216,7 +219,8 @@ def time_range_coverage(landed: DataFrame, start: dt.date, end: dt.date, min_cov
     return (
         landed.groupBy("ticker")
         .agg(F.count_distinct("trade_date").alias("n_days"))
-        .withColumns({"expected_days": F.lit(expected_days), "coverage": coverage, "is_sufficient": coverage >= min_coverage})
+        .withColumns({"expected_days": F.lit(expected_days), "coverage": coverage})
+        .withColumn("is_sufficient", F.col("coverage") >= min_coverage)
     )
 
 

@@ -16,6 +16,7 @@ from barloom.operators.panels import drop_incomplete
 from barloom.workspace import checkpoint
 
 MAX_ROWS_PER_WINDOW = 250_000
+MAX_BROADCAST_GROUPS = 200_000
 QUINTILES = 5
 
 # A percentile this close to a band's edge lies on the edge.
@@ -46,6 +47,10 @@ class CrossSections:
         section = Window.partitionBy(*self.by)
         return self.with_columns(**{name: total.over(section) for name, total in aggregates.items()})
 
+    def where(self, condition: Column) -> "CrossSections":
+        """Keep whole cross-sections, by a condition on the columns ``by``."""
+        return dataclasses.replace(self, rows=self.rows.where(condition))
+
     def without(self, *names: str) -> "CrossSections":
         """Drop columns."""
         return dataclasses.replace(self, rows=self.rows.drop(*names))
@@ -91,12 +96,15 @@ def _place_by_sort(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 def _attach(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join per-group ``totals`` to their rows, null keys included.
 
-    Spark broadcasts the totals if they measure small. Otherwise it splits the tasks of a hot group, which it can
-    only do when the other side is a plain shuffle: hence the checkpoint.
+    The totals are counted, and broadcast if they are few. Otherwise Spark splits the join tasks of a hot group, which
+    it can do because the checkpoint has made the other side a plain shuffle, and the result is kept for later steps.
     """
-    totals = checkpoint(totals.withColumnsRenamed({key: f"_of_{key}" for key in keys}))
-    same_group = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-    return rows.join(totals, same_group, "left").drop(*(f"_of_{key}" for key in keys))
+    renamed = {key: f"_of_{key}" for key in keys}
+    totals = checkpoint(totals.withColumnsRenamed(renamed))
+    same_group = [F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys]
+    if totals.count() <= MAX_BROADCAST_GROUPS:
+        return rows.join(F.broadcast(totals), same_group, "left").drop(*renamed.values())
+    return checkpoint(rows.join(totals, same_group, "left").drop(*renamed.values()))
 
 
 def centred_rank() -> Column:

@@ -94,7 +94,8 @@ def _with_pieces(frame: DataFrame, windows: Iterable[list[_Piece]], timeline: Ti
     """Bring every piece's summary to the current row. Spark prunes the summaries that no statistic reads."""
 
     def lagged(value: str, back: int) -> str:
-        return f"lag({value}, {back}) OVER (PARTITION BY `{timeline.key}` ORDER BY `{timeline.time}`)" if back else value
+        series = f"PARTITION BY `{timeline.key}` ORDER BY `{timeline.time}`"
+        return f"lag({value}, {back}) OVER ({series})" if back else value
 
     columns = []
     for piece in dict.fromkeys(piece for window in windows for piece in window):

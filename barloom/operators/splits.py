@@ -8,7 +8,7 @@ Shares are taken as exact decimals: in floating point, ``1 - 0.6 - 0.1`` would m
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,11 @@ _RANDOM_LEVELS = 2**32
 
 
 def split_dataset(
-    dataset: DataFrame, test_share: float = 0.2, method: str = "time", seed: int = SEED, timeline: Timeline = TICKER_DAYS
+    dataset: DataFrame,
+    test_share: float = 0.2,
+    method: str = "time",
+    seed: int = SEED,
+    timeline: Timeline = TICKER_DAYS,
 ) -> DataFrame:
     """Add ``split`` by the method "time" or "random"."""
     if method == "time":
@@ -45,16 +49,14 @@ def time_split(dataset: DataFrame, test_share: float = 0.2, timeline: Timeline =
 
 def own_history_split(dataset: DataFrame, test_share: float = 0.2, timeline: Timeline = TICKER_DAYS) -> DataFrame:
     """``time_split`` for each instrument on its own rows, for models that are fitted per instrument."""
-    train_share = 1 - _exact(test_share)
-    position = F.row_number().over(timeline.window).cast("bigint")
-    is_training = position * train_share.denominator <= timeline.overall(F.count("*")) * train_share.numerator
-    return _with_split(dataset, is_training)
+    is_training = F.col("_position") < _rows_in(1 - _exact(test_share))
+    return _with_split(_number_own_rows(dataset, timeline), is_training).drop("_position", "_length")
 
 
 def random_split(
     dataset: DataFrame, test_share: float = 0.2, seed: int = SEED, timeline: Timeline = TICKER_DAYS
 ) -> DataFrame:
-    """Test on about ``test_share`` of the rows, chosen by a hash of their key so that layout and retries don't matter."""
+    """Test on about ``test_share`` of the rows. A hash of their key picks them, so layout and retries don't matter."""
     log.warning("A random split looks ahead in time: it trains on days later than those it tests on")
     draw = F.pmod(F.xxhash64(F.lit(seed), timeline.key, timeline.time), F.lit(_RANDOM_LEVELS))
     return _with_split(dataset, draw >= int(_exact(test_share) * _RANDOM_LEVELS))
@@ -89,20 +91,17 @@ def walk_forward_folds(
     The dates that one fold leaves over are divided into ``n_folds`` steps, so test periods may overlap and the
     latest dates are in no fold.
     """
-    train, test = _exact(train_share), _exact(test_share)
-    if n_folds < 1 or train + test > 1:
-        raise ValueError("Walk-forward needs at least one fold and shares that add up to at most 1")
+    train, test, step = _fold_shares(n_folds, train_share, test_share)
     dates = _calendar(dataset, timeline)
     n_train, n_test = int(len(dates) * train), int(len(dates) * test)
     if not n_train:
         return []
-    step = len(dates) * (1 - train - test) / n_folds
     folds = []
     for index in range(n_folds):
-        span = dates[int(index * step) :][: n_train + n_test]
+        span = dates[int(index * step * len(dates)) :][: n_train + n_test]
         test_bounds = (span[n_train], span[-1]) if n_test else (None, None)
         folds.append(Fold(index + 1, span[0], span[n_train - 1], *test_bounds))
-        log.info("Fold %d trains on %s to %s and tests on %s to %s", *vars(folds[-1]).values())
+        log.info("Fold %d trains on %s to %s and tests on %s to %s", *astuple(folds[-1]))
     return folds
 
 
@@ -114,6 +113,42 @@ def assign_folds(dataset: DataFrame, folds: Sequence[Fold], timeline: Timeline =
     return dataset.select("*", one_row_each("fold", roles)).where(F.isnotnull("split"))
 
 
+def own_history_folds(
+    dataset: DataFrame,
+    n_folds: int = 5,
+    train_share: float = 0.6,
+    test_share: float = 0.1,
+    timeline: Timeline = TICKER_DAYS,
+) -> DataFrame:
+    """``assign_folds`` with each instrument's folds cut from its own rows, for models fitted per instrument."""
+    train, test, step = _fold_shares(n_folds, train_share, test_share)
+    roles = {}
+    for index in range(n_folds):
+        place = F.col("_position") - _rows_in(index * step)
+        role = F.when(place < _rows_in(train), TRAIN).when(place < _rows_in(train) + _rows_in(test), TEST)
+        roles[index + 1] = {"split": F.when(place >= 0, role)}
+    numbered = _number_own_rows(dataset, timeline)
+    return numbered.select(*dataset.columns, one_row_each("fold", roles)).where(F.isnotnull("split"))
+
+
+def _fold_shares(n_folds: int, train_share: float, test_share: float) -> tuple[Fraction, Fraction, Fraction]:
+    """The shares that a fold trains on, tests on, and starts later than the one before."""
+    train, test = _exact(train_share), _exact(test_share)
+    if n_folds < 1 or train + test > 1:
+        raise ValueError("Walk-forward needs at least one fold and shares that add up to at most 1")
+    return train, test, (1 - train - test) / n_folds
+
+
+def _number_own_rows(dataset: DataFrame, timeline: Timeline) -> DataFrame:
+    position = F.row_number().over(timeline.window) - 1
+    return dataset.withColumns({"_position": position, "_length": timeline.overall(F.count("*"))})
+
+
+def _rows_in(share: Fraction) -> Column:
+    """That share of a history numbered by ``_number_own_rows``, in whole rows."""
+    return F.expr(f"_length * {share.numerator} div {share.denominator}")
+
+
 def _exact(share: float) -> Fraction:
     if not 0 < share < 1:
         raise ValueError(f"A share must lie strictly between 0 and 1, not {share}")

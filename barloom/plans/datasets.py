@@ -5,45 +5,44 @@ from pyspark.sql import functions as F
 
 from barloom.models.scaling import standardize
 from barloom.operators import datasets, splits
-from barloom.operators.cleaning import clean_closes
-from barloom.operators.features import MODEL_INPUTS, WEEK, add_close_features
+from barloom.operators.features import MODEL_INPUTS, WEEK
 from barloom.operators.metrics import scorecard
-from barloom.sources.landed import read_landed
+from barloom.plans.inputs import close_panel, examples
+from barloom.workspace import checkpoint
 
 SPLIT_COLUMNS = ("ticker", "trade_date", "split", "target")
 
 
 def labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten features per ticker and day, labelled by whether the next close is higher."""
-    return datasets.build_dataset(_model_panel(spark, data_dir))
+    return datasets.build_dataset(close_panel(spark, data_dir))
 
 
 def continuous_target_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten features per ticker and day, with the next five days' return as the target."""
-    dataset = datasets.build_dataset(_model_panel(spark, data_dir), horizon=WEEK, target_type="continuous")
+    dataset = datasets.build_dataset(close_panel(spark, data_dir), horizon=WEEK, target_type="continuous")
     return dataset.drop("forward_return")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up and down labels per ticker, next to the up share of the whole dataset."""
-    dataset = labelled_dataset(spark, data_dir)
-    overall = datasets.class_balance(dataset).select("up_ratio").scalar()
-    return datasets.class_balance(dataset, by=["ticker"]).withColumn("overall_up_ratio", overall)
+    tickers = checkpoint(datasets.class_balance(_labels(spark, data_dir), by=["ticker"]))
+    return tickers.withColumn("overall_up_ratio", tickers.selectExpr("sum(n_up) / sum(n_up + n_down)").scalar())
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows, training on the first 80% of the dates and testing on the rest."""
-    return splits.split_dataset(labelled_dataset(spark, data_dir), method="time").select(*SPLIT_COLUMNS)
+    return splits.split_dataset(checkpoint(_labels(spark, data_dir)), method="time").select(*SPLIT_COLUMNS)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows, with a repeatable random fifth of them for testing."""
-    return splits.split_dataset(labelled_dataset(spark, data_dir), method="random").select(*SPLIT_COLUMNS)
+    return splits.split_dataset(_labels(spark, data_dir), method="random").select(*SPLIT_COLUMNS)
 
 
 def walk_forward_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows in five rolling folds, each training on 60% of the dates and testing on the next 10%."""
-    dataset = labelled_dataset(spark, data_dir)
+    dataset = checkpoint(_labels(spark, data_dir))
     return splits.assign_folds(dataset, splits.walk_forward_folds(dataset)).select("fold", *SPLIT_COLUMNS)
 
 
@@ -56,9 +55,10 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard of a rule that needs no fitting: a down week is followed by an up day."""
     score = -F.col("mom_5d")
-    dataset = splits.time_split(labelled_dataset(spark, data_dir))
+    dataset = splits.time_split(checkpoint(_labels(spark, data_dir, "mom_5d")))
     return scorecard(dataset.withColumns({"score": score, "predicted": (score > 0).cast("int")}), score="score")
 
 
-def _model_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_close_features(clean_closes(read_landed(spark, data_dir, "daily_bars")))
+def _labels(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:
+    """The rows of ``labelled_dataset`` without the inputs that the caller has no use for."""
+    return examples(spark, data_dir).select("ticker", "trade_date", "target", *shown)

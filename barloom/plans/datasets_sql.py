@@ -18,7 +18,8 @@ LABELLED_DATASET = f"SELECT *, (forward_return > 0)::INTEGER AS target FROM ({_w
 CONTINUOUS_TARGET_DATASET = _with_future(5, "target")
 
 CLASS_BALANCE = f"""
-SELECT ticker, count(*) FILTER (target = 0) AS n_down, count(*) FILTER (target = 1) AS n_up, n_up / count(*) AS up_ratio,
+SELECT ticker, count(*) FILTER (target = 0) AS n_down, count(*) FILTER (target = 1) AS n_up,
+       n_up / count(*) AS up_ratio,
        sum(sum(target)) OVER () / sum(count(*)) OVER () AS overall_up_ratio
 FROM ({LABELLED_DATASET})
 GROUP BY ticker
@@ -29,13 +30,18 @@ SELECT *, dense_rank() OVER (ORDER BY trade_date) - 1 AS date_no, count(DISTINCT
 FROM ({LABELLED_DATASET})
 """
 
-_SPLIT_DATASET = f"SELECT *, CASE WHEN date_no < 4 * n // 5 THEN 'train' ELSE 'test' END AS split FROM ({_NUMBERED_DATES})"
+_SPLIT_DATASET = f"""
+SELECT *, CASE WHEN date_no < 4 * n // 5 THEN 'train' ELSE 'test' END AS split FROM ({_NUMBERED_DATES})
+"""
 
 TIME_SPLIT = f"SELECT ticker, trade_date, split, target FROM ({_SPLIT_DATASET})"
 
 WALK_FORWARD_SPLITS = f"""
 SELECT fold, ticker, trade_date, CASE WHEN place < 3 * n // 5 THEN 'train' ELSE 'test' END AS split, target
-FROM (SELECT *, date_no - 3 * (fold - 1) * n // 50 AS place FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fold FROM ({_NUMBERED_DATES})))
+FROM (
+    SELECT *, date_no - 3 * (fold - 1) * n // 50 AS place
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fold FROM ({_NUMBERED_DATES}))
+)
 WHERE place >= 0 AND place < 3 * n // 5 + n // 10
 """
 
@@ -54,14 +60,16 @@ QUALIFY bool_or(split = 'train') OVER ()
 CLASSIFICATION_METRICS = f"""
 WITH ranked AS (
     SELECT split, target = 1 AS is_up, -mom_5d > 0 AS called_up,
-           rank() OVER (PARTITION BY split ORDER BY -mom_5d) + (count(*) OVER (PARTITION BY split, mom_5d) - 1) / 2 AS place
+           rank() OVER (PARTITION BY split ORDER BY -mom_5d)
+               + (count(*) OVER (PARTITION BY split, mom_5d) - 1) / 2 AS place
     FROM ({_SPLIT_DATASET})
 )
 SELECT split, count(*) AS n_samples, avg((is_up = called_up)::INTEGER) AS accuracy,
        coalesce(avg(is_up::INTEGER) FILTER (called_up), 0) AS precision_up,
        coalesce(avg(called_up::INTEGER) FILTER (is_up), 0) AS recall_up,
        coalesce(2 * precision_up * recall_up / nullif(precision_up + recall_up, 0), 0) AS f1,
-       (avg(place) FILTER (is_up) - (count(*) FILTER (is_up) + 1) / 2) / nullif(count(*) FILTER (NOT is_up), 0) AS roc_auc,
+       (avg(place) FILTER (is_up) - (count(*) FILTER (is_up) + 1) / 2)
+           / nullif(count(*) FILTER (NOT is_up), 0) AS roc_auc,
        avg(called_up::INTEGER) AS pct_predicted_up, avg(is_up::INTEGER) AS pct_actual_up
 FROM ranked
 GROUP BY split

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.jobs.research import LASSO, run_direction_study
 from barloom.models import evaluation
@@ -11,6 +12,7 @@ from barloom.models.per_ticker import per_ticker_scores
 from barloom.operators import splits
 from barloom.operators.metrics import scorecard
 from barloom.plans.datasets import SPLIT_COLUMNS, labelled_dataset
+from barloom.plans.inputs import examples
 from barloom.sources.landed import read_landed
 
 MODELS = {
@@ -70,13 +72,14 @@ def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features by their importance in two forests and in boosted trees."""
-    ensembles = evaluation.fit_models(_split_dataset(spark, data_dir), _models("forest_d5", "forest_d3", "boosting_100"))
+    models = _models("forest_d5", "forest_d3", "boosting_100")
+    ensembles = evaluation.fit_models(_split_dataset(spark, data_dir), models)
     return evaluation.importance_ranking(spark, ensembles)
 
 
 def per_ticker_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row scored by a logistic model of its own ticker."""
-    return per_ticker_scores(labelled_dataset(spark, data_dir))
+    return per_ticker_scores(splits.own_history_split(examples(spark, data_dir)))
 
 
 def per_ticker_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +87,13 @@ def per_ticker_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(per_ticker_models(spark, data_dir), ["ticker", "split"])
 
 
+def per_ticker_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-sample scorecards of each ticker's own model over five rolling folds of its own history."""
+    folds = splits.own_history_folds(examples(spark, data_dir))
+    scores = per_ticker_scores(folds, by=["ticker", "fold"])
+    return scorecard(scores.where(F.col("split") == splits.TEST), ["ticker", "fold"])
+
+
 def compare_logistic_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised, lasso and elastic-net logistic models on one time split."""
     models = _models("unpenalised", "lasso_strong", "elastic_even", "lasso_weak", "elastic_ridge")

@@ -43,7 +43,8 @@ GROUP BY con_id, what_to_show, bar_start
 """
 
 SESSION_BARS_FROM_TICKS = f"""
-SELECT con_id, {INSTRUMENT_KEY} AS ticker, bar_start::DATE AS trade_date, open_px, high_px, low_px, close_px, volume, n_trades
+SELECT con_id, {INSTRUMENT_KEY} AS ticker, bar_start::DATE AS trade_date,
+       open_px, high_px, low_px, close_px, volume, n_trades
 FROM ({trade_bars("1 day", REGULAR_HOURS)}) JOIN instruments USING (con_id)
 """
 

@@ -11,7 +11,8 @@ _STORED_AND_NEW = f"""
 WITH stored AS (SELECT * EXCLUDE (ret, is_outlier, in_production) FROM ({BACKFILL_UNIVERSE}) WHERE in_production),
 fresh AS (
     SELECT * FROM ({latest_bars("daily_bars")})
-    WHERE ticker IN ({MEMBERS}) AND trade_date > (SELECT max(trade_date) FROM stored) AND trade_date <= DATE '2026-03-17'
+    WHERE ticker IN ({MEMBERS})
+      AND trade_date > (SELECT max(trade_date) FROM stored) AND trade_date <= DATE '2026-03-17'
 )
 SELECT * FROM (FROM stored UNION ALL FROM fresh)
 WHERE trade_date >= DATE '2024-03-17'
@@ -24,7 +25,9 @@ DAILY_UPDATE = with_features(cleaned(_STORED_AND_NEW))
 DAILY_RUN_LOG = f"""
 WITH RECURSIVE
 members AS ({MEMBERS}),
-runs AS (SELECT run_no::INTEGER AS run_no, DATE '2026-03-09' + least(run_no, 8)::INTEGER AS as_of FROM range(1, 10) r(run_no)),
+runs AS (
+    SELECT run_no::INTEGER AS run_no, DATE '2026-03-09' + least(run_no, 8)::INTEGER AS as_of FROM range(1, 10) r(run_no)
+),
 first_mark AS (SELECT max(trade_date) AS mark FROM ({BACKFILL_UNIVERSE}) WHERE in_production),
 marks AS (SELECT mark FROM first_mark UNION SELECT as_of FROM runs),
 outcomes AS (
@@ -61,7 +64,10 @@ QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at D
 
 ROWS_AFTER_HIGH_WATER = f"""
 WITH marks AS (
-    SELECT ticker, max(trade_date) AS ticker_mark FROM daily_bars WHERE fetched_at < TIMESTAMP '2026-03-12' GROUP BY ticker
+    SELECT ticker, max(trade_date) AS ticker_mark
+    FROM daily_bars
+    WHERE fetched_at < TIMESTAMP '2026-03-12'
+    GROUP BY ticker
 )
 SELECT ticker, trade_date, {FINITE_BAR}, fetched_at, ticker_mark,
        coalesce(trade_date > (SELECT max(ticker_mark) FROM marks), true) AS after_table_mark

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.timeline import SECURITY_DAYS
-from barloom.jobs.loads import clean_and_report, screen_and_build_features
+from barloom.jobs.loads import screen_and_build_features
 from barloom.operators import cleaning, features
+from barloom.plans.inputs import cleaned_panel, vendor_days
 from barloom.sources import macro, securities
 from barloom.sources.landed import read_landed, read_landed_strictly
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars without repeats, gaps in prices or empty tickers, with returns and outlier flags."""
-    return clean_and_report(read_landed(spark, data_dir, "daily_bars"))
+    return cleaning.clean_and_report(read_landed(spark, data_dir, "daily_bars"))
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning step did to the landed daily bars."""
-    return cleaning.cleaning_counts(cleaning.trace_cleaning(read_landed(spark, data_dir, "daily_bars")))
+    return cleaning.cleaning_counts(read_landed(spark, data_dir, "daily_bars"))
 
 
 def distinct_value_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def mean_reversion_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research panel: cleaned bars with all fifteen features."""
-    return features.add_daily_features(cleaning.clean_bars(read_landed(spark, data_dir, "daily_bars")))
+    return features.add_daily_features(cleaned_panel(spark, data_dir))
 
 
 def download_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def download_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs on the research vendor's file, where a change of symbol doesn't break a history."""
-    panel = securities.security_panel(securities.parse_security_days(read_landed(spark, data_dir, "security_days")))
+    panel = securities.security_panel(vendor_days(spark, data_dir))
     return features.add_close_features(panel, SECURITY_DAYS).select(
         "permno", "trade_date", F.col("close_px").alias("prc"), "ret", *features.MODEL_INPUTS
     )
@@ -69,5 +70,5 @@ def macro_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _family(spark: SparkSession, data_dir: str, family: features.Features, *shown: str) -> DataFrame:
-    panel = cleaning.clean_bars(read_landed(spark, data_dir, "daily_bars"))
+    panel = cleaned_panel(spark, data_dir)
     return features.add_features(panel, family).select("ticker", "trade_date", *shown, *family)

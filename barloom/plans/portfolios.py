@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.dates import on_weekday
 from barloom.functions.timeline import SECURITY_DAYS, TICKER_DAYS
 from barloom.jobs.research import add_out_of_sample_probability, run_backtest
 from barloom.models.classifiers import Logistic
 from barloom.operators import backtest, ranking, weighting
 from barloom.operators.backtest import Strategy
-from barloom.operators.cleaning import clean_bars, clean_closes
-from barloom.operators.features import MODEL_INPUTS, add_close_features, add_features, skip_momentum
+from barloom.operators.cleaning import clean_closes
+from barloom.operators.features import MODEL_INPUTS, add_features, skip_momentum
 from barloom.operators.panels import rebalance_rows
+from barloom.plans.inputs import cleaned_panel, close_panel, vendor_days
 from barloom.sources.catalogues import memberships
 from barloom.sources.landed import read_landed
-from barloom.sources.securities import parse_security_days, security_panel
+from barloom.sources.securities import security_panel
 
 MOMENTUM, LAST_MONTH = "mom_21_252", "mom_1_21"
 WEEKLY_COLUMNS = ("scheme", "rebalance_date", "n_long", "n_short", "gross_return", "turnover", "net_return")
@@ -55,7 +57,7 @@ def rank_weighted_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the four weightings is market neutral, with half a unit on either side."""
     days = _daily_ranks(spark, data_dir)
-    tuesdays = ranking.CrossSections(rebalance_rows(days.rows), days.by, days.is_wide)
+    tuesdays = days.where(on_weekday("trade_date"))
     by_quintile = weighting.weights_by_scheme(weighting.quantile_book(days), weighting.QUANTILE_SCHEMES)
     by_band = weighting.weights_by_scheme(weighting.band_book(tuesdays), weighting.BAND_SCHEMES)
     dates = by_quintile.unionByName(by_band).groupBy("scheme", "trade_date").agg(*weighting.exposure_totals())
@@ -64,7 +66,7 @@ def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's daily returns compounded into periods that start on Tuesdays."""
-    return backtest.holding_periods(clean_bars(read_landed(spark, data_dir, "daily_bars")))
+    return backtest.holding_periods(cleaned_panel(spark, data_dir))
 
 
 def turnover_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def signal_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Signals that use their own day's bar are taken from the day before.
     """
-    panel = add_close_features(clean_closes(read_landed(spark, data_dir, "daily_bars")))
+    panel = close_panel(spark, data_dir)
     signals = {name: name if name in (MOMENTUM, LAST_MONTH) else TICKER_DAYS.earlier(name) for name in MODEL_INPUTS}
     periods = backtest.signal_periods(panel, signals).withColumn("signal", F.round("signal", SIGNAL_DECIMALS))
     books = ["signal_name"]
@@ -120,14 +122,14 @@ def universe_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The momentum strategy on the research vendor's total returns, delisted securities included."""
-    panel = security_panel(parse_security_days(read_landed(spark, data_dir, "security_days")))
+    panel = security_panel(vendor_days(spark, data_dir))
     panel = add_features(panel, skip_momentum(timeline=SECURITY_DAYS), SECURITY_DAYS)
     return run_backtest(panel, MOMENTUM, Strategy(timeline=SECURITY_DAYS)).returns.select(*WEEKLY_COLUMNS)
 
 
 def model_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly net returns and equity of trading the previous bar's out-of-sample logistic probability."""
-    panel = add_close_features(clean_closes(read_landed(spark, data_dir, "daily_bars")))
+    panel = close_panel(spark, data_dir)
     result = run_backtest(add_out_of_sample_probability(panel, Logistic()), "probability", signal_lag=1)
     return backtest.with_equity(result.returns).select(*WEEKLY_COLUMNS, "equity")
 

@@ -79,7 +79,8 @@ def _positions(signals: str, direction: int = 1) -> str:
                {direction} * side AS side, {direction} * weight + 0 AS weight
         FROM weights UNPIVOT (weight FOR scheme IN (w_eq AS equal, w_stdz AS zscore))
     )
-    SELECT *, abs(weight - lag(weight, 1, 0) OVER (PARTITION BY book, scheme, ticker ORDER BY rebalance_date)) AS turnover
+    SELECT *,
+           abs(weight - lag(weight, 1, 0) OVER (PARTITION BY book, scheme, ticker ORDER BY rebalance_date)) AS turnover
     FROM held JOIN ({_periods("FROM signalled")}) USING (book, ticker, rebalance_date)
     """
 
@@ -97,7 +98,8 @@ def _weekly(signals: str, direction: int = 1) -> str:
 def _performance(signals: str, direction: int = 1) -> str:
     return f"""
     SELECT book, scheme, count(*) AS n_periods, product(1 + net_return) - 1 AS total_return,
-           CASE WHEN product(1 + net_return) >= 0 THEN pow(product(1 + net_return), 52 / n_periods) - 1 END AS annual_return,
+           CASE WHEN product(1 + net_return) >= 0
+                THEN pow(product(1 + net_return), 52 / n_periods) - 1 END AS annual_return,
            stddev_samp(net_return) * sqrt(52) AS annual_vol, annual_return / nullif(annual_vol, 0) AS sharpe
     FROM ({_weekly(signals, direction)})
     GROUP BY book, scheme
@@ -106,7 +108,10 @@ def _performance(signals: str, direction: int = 1) -> str:
 
 _MOMENTUM = f"SELECT '' AS book, ticker, trade_date, mom_21_252 AS signal, ret FROM ({FEATURE_PANEL})"
 _LAST_MONTH = f"SELECT '' AS book, ticker, trade_date, mom_1_21 AS signal, ret FROM ({FEATURE_PANEL})"
-_SECURITY_MOMENTUM = f"SELECT '' AS book, permno AS ticker, trade_date, mom_21_252 AS signal, ret FROM ({SECURITY_FEATURES})"
+
+_SECURITY_MOMENTUM = f"""
+SELECT '' AS book, permno AS ticker, trade_date, mom_21_252 AS signal, ret FROM ({SECURITY_FEATURES})
+"""
 
 _UNIVERSE_MOMENTUM = f"""
 SELECT universe AS book, ticker, trade_date, signal, ret
@@ -131,7 +136,9 @@ LONG_SHORT_WEIGHTS = f"SELECT ticker, trade_date, side, w_eq, w_stdz FROM ({_wei
 
 RANK_WEIGHTED_BOOK = f"""
 WITH tuesdays AS (
-    SELECT *, min(pct_rank) OVER () AS lo, max(pct_rank) OVER () AS hi FROM ({SIGNAL_RANKS}) WHERE isodow(trade_date) = 2
+    SELECT *, min(pct_rank) OVER () AS lo, max(pct_rank) OVER () AS hi
+    FROM ({SIGNAL_RANKS})
+    WHERE isodow(trade_date) = 2
 ),
 banded AS (
     SELECT *, CASE WHEN lo = hi THEN 2
@@ -180,7 +187,8 @@ MOMENTUM_BACKTEST = f"SELECT * EXCLUDE (book) FROM ({_weekly(_MOMENTUM)})"
 PERFORMANCE_SUMMARY = f"SELECT * EXCLUDE (book) FROM ({_performance(_MOMENTUM)})"
 
 EQUITY_CURVE = f"""
-SELECT scheme, rebalance_date, net_return, product(1 + net_return) OVER (PARTITION BY scheme ORDER BY rebalance_date) AS equity
+SELECT scheme, rebalance_date, net_return,
+       product(1 + net_return) OVER (PARTITION BY scheme ORDER BY rebalance_date) AS equity
 FROM ({MOMENTUM_BACKTEST})
 """
 

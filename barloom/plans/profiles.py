@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import profiling
-from barloom.operators.cleaning import clean_bars
 from barloom.operators.features import WEEK, add_daily_features, forward_return
 from barloom.operators.ordering import preview
 from barloom.plans.ingestion import macro_group_ingest
+from barloom.plans.inputs import cleaned_panel, vendor_days
 from barloom.schemas import SECURITY_FIELDS, SECURITY_NUMERIC_FIELDS
 from barloom.sources.landed import read_landed
-from barloom.sources.securities import parse_security_days
 
 CORRELATED = ("mom_21d", "mom_63d", "vol_21d", "dist_from_ma_21d", "future_return_5d")
 SECURITY_MEASURES = ("prc", "ret", "dlret", "vol", "shrout")
@@ -17,27 +16,27 @@ SECURITY_MEASURES = ("prc", "ret", "dlret", "vol", "shrout")
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tickers, date range and years of history of each universe's cleaned panel."""
-    return profiling.summarize_universes(_cleaned(spark, data_dir), read_landed(spark, data_dir, "universes"))
+    return profiling.summarize_universes(cleaned_panel(spark, data_dir), read_landed(spark, data_dir, "universes"))
 
 
 def observation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How observations, missing closes and coverage are distributed over the tickers."""
-    return profiling.coverage_profile(profiling.ticker_coverage(_cleaned(spark, data_dir)))
+    return profiling.coverage_profile(profiling.ticker_coverage(cleaned_panel(spark, data_dir)))
 
 
 def coverage_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickers have the full, nearly the full and under half of the longest history."""
-    return profiling.coverage_bands(profiling.ticker_coverage(_cleaned(spark, data_dir)))
+    return profiling.coverage_bands(profiling.ticker_coverage(cleaned_panel(spark, data_dir)))
 
 
 def thinnest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers with under half of the longest history, thinnest first."""
-    return profiling.thinnest_tickers(profiling.ticker_coverage(_cleaned(spark, data_dir)))
+    return profiling.thinnest_tickers(profiling.ticker_coverage(cleaned_panel(spark, data_dir)))
 
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five rows of the cleaned panel."""
-    return preview(_cleaned(spark, data_dir))
+    return preview(cleaned_panel(spark, data_dir))
 
 
 def sector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def ticker_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every feature over the whole panel, with estimated quartiles."""
-    cleaned = _cleaned(spark, data_dir)
+    cleaned = cleaned_panel(spark, data_dir)
     panel = add_daily_features(cleaned)
     profile = profiling.approximate_profile(panel, [name for name in panel.columns if name not in cleaned.columns])
     return profile.withColumnRenamed("column_name", "feature")
@@ -72,13 +71,13 @@ def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct symbols and securities, and date range of the cleaned vendor file."""
-    days = parse_security_days(read_landed(spark, data_dir, "security_days"))
+    days = vendor_days(spark, data_dir)
     return profiling.summarize_panel(days, distinct={"n_tickers": "ticker", "n_permnos": "permno"})
 
 
 def security_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values in each measure of the cleaned vendor file."""
-    return profiling.null_rates(parse_security_days(read_landed(spark, data_dir, "security_days")), SECURITY_MEASURES)
+    return profiling.null_rates(vendor_days(spark, data_dir), SECURITY_MEASURES)
 
 
 def non_numeric_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +90,5 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_distinct_counts(read_landed(spark, data_dir, "security_days"), SECURITY_FIELDS)
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_bars(read_landed(spark, data_dir, "daily_bars"))
-
-
 def _with_future_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_daily_features(_cleaned(spark, data_dir)).withColumn("future_return_5d", forward_return(WEEK))
+    return add_daily_features(cleaned_panel(spark, data_dir)).withColumn("future_return_5d", forward_return(WEEK))

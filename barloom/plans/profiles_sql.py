@@ -30,7 +30,8 @@ OBSERVATION_PROFILE = f"WITH coverage AS ({_COVERAGE}) " + " UNION ALL ".join(
 
 COVERAGE_BANDS = f"""
 SELECT count(*) AS n_tickers, coalesce(max(n_obs), 0) AS max_obs, count(*) FILTER (n_obs = longest) AS n_full,
-       count(*) FILTER (20 * n_obs >= 19 * longest) AS n_at_least_95, count(*) FILTER (2 * n_obs < longest) AS n_below_50
+       count(*) FILTER (20 * n_obs >= 19 * longest) AS n_at_least_95,
+       count(*) FILTER (2 * n_obs < longest) AS n_below_50
 FROM ({_COVERAGE})
 """
 

@@ -21,8 +21,10 @@ warnings (check_name, ticker, n) AS (
     UNION ALL {_negative_prices("ticker")}
     UNION ALL SELECT 'all_null', ticker, count(*) FROM bars GROUP BY ticker HAVING bool_and({_NO_PRICE})
     UNION ALL SELECT 'low_coverage', ticker, n FROM closes WHERE n < (SELECT median(n) / 2 FROM closes)
-    UNION ALL SELECT 'duplicates', ticker, count(*) - count(DISTINCT trade_date) AS n FROM bars GROUP BY ticker HAVING n > 0
-    UNION ALL SELECT 'return_outlier', ticker, count(*) FROM ({cleaned(latest_bars("bars"))}) WHERE is_outlier GROUP BY ticker
+    UNION ALL
+    SELECT 'duplicates', ticker, count(*) - count(DISTINCT trade_date) AS n FROM bars GROUP BY ticker HAVING n > 0
+    UNION ALL
+    SELECT 'return_outlier', ticker, count(*) FROM ({cleaned(latest_bars("bars"))}) WHERE is_outlier GROUP BY ticker
 )
 SELECT check_name, ticker, 'warning' AS severity, n::BIGINT AS n FROM warnings WHERE EXISTS (FROM bars)
 UNION ALL
@@ -43,7 +45,8 @@ warnings (check_name, run_date, n) AS (
 )
 SELECT run_date, check_name, 'warning' AS severity, n FROM warnings WHERE n > 0
 UNION ALL SELECT run_date, 'empty', 'critical', 0 FROM runs ANTI JOIN bars USING (run_date)
-UNION ALL SELECT run_date, 'expected_date', 'critical', 0 FROM bars GROUP BY run_date HAVING bool_and(trade_date <> run_date)
+UNION ALL
+SELECT run_date, 'expected_date', 'critical', 0 FROM bars GROUP BY run_date HAVING bool_and(trade_date <> run_date)
 UNION ALL
 SELECT run_date, 'coverage', {coverage_grade("count(DISTINCT ticker)", f"(SELECT count(*) FROM ({MEMBERS}))")},
        count(DISTINCT ticker)
@@ -52,7 +55,8 @@ FROM bars GROUP BY run_date
 
 VALIDATE_STRICT = f"""
 WITH tickers AS (
-    SELECT ticker FROM price_downloads UNION SELECT ticker FROM universes WHERE universe = 'watchlist' AND ticker IS NOT NULL
+    SELECT ticker FROM price_downloads
+    UNION SELECT ticker FROM universes WHERE universe = 'watchlist' AND ticker IS NOT NULL
 )
 SELECT ticker, count(trade_date) AS n_bars,
        n_bars - count(open_px) AS null_open, n_bars - count(high_px) AS null_high,

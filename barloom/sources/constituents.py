@@ -19,7 +19,8 @@ def export_constituents(constituents: DataFrame, export_dir: str) -> str:
 
 def read_constituents_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The latest export, character for character, except that CSV cannot tell an empty text from null."""
-    return spark.read.schema(CONSTITUENTS).options(**LOSSLESS_CSV).csv(VersionedFolder(spark, export_dir).current().path)
+    latest = VersionedFolder(spark, export_dir).current()
+    return spark.read.schema(CONSTITUENTS).options(**LOSSLESS_CSV).csv(latest.path)
 
 
 def share_classes(constituents: DataFrame, universes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV settings under which every text survives a round trip."""
+"""CSV settings under which every text reads back as it was written."""
 
 # Spark's defaults escape with a backslash, trim values when writing and guess the line ending when reading.
 LOSSLESS_CSV = {

@@ -12,7 +12,7 @@ def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_landed_strictly(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``read_landed`` for bars that must have all price and volume columns: a declared schema would hide their absence."""
+    """``read_landed`` for bars that must have all price and volume columns, whose absence a declared schema hides."""
     require_bar_columns(spark.read.parquet(_path(data_dir, table)).columns)
     return read_landed(spark, data_dir, table)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import growth
 from barloom.functions.parsing import parse_number
 from barloom.functions.timeline import SERIES_DATES
+from barloom.operators.cleaning import forward_fill
 from barloom.operators.panels import clip_dates, latest_versions, restrict_to_members
 from barloom.reporting import small_frame, warn_about
 from barloom.sources.catalogues import as_names, series_of
@@ -61,7 +62,8 @@ def fetch_report(landed: DataFrame, groups: DataFrame) -> DataFrame:
 
 def fill_and_compare(observations: DataFrame) -> DataFrame:
     """Carry each series over its missing values, and add ``was_filled`` and ``rel_change`` since its previous date."""
-    filled = observations.withColumns({"was_missing": F.isnull("obs_value"), "obs_value": SERIES_DATES.carried("obs_value")})
+    marked = observations.withColumn("was_missing", F.isnull("obs_value"))
+    filled = forward_fill(marked, ["obs_value"], SERIES_DATES)
     return filled.select(
         *observations.columns,
         F.expr("was_missing AND obs_value IS NOT NULL").alias("was_filled"),

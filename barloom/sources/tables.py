@@ -107,7 +107,8 @@ class YearlyTable(VersionedFolder):
             for name in self._children(version.path):
                 if name.startswith("year="):
                     folders.setdefault(int(name.removeprefix("year=")), f"{version.path}/{name}")
-        return self._read_parquet([path for year, path in folders.items() if years is None or year in years], self.schema)
+        wanted = [path for year, path in folders.items() if years is None or year in years]
+        return self._read_parquet(wanted, self.schema)
 
     def replace_years(self, frame: DataFrame) -> None:
         """Replace every year that occurs in ``frame`` by its rows there."""

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import functools
+import json
 import tempfile
 import uuid
 
@@ -37,3 +38,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for a result that several steps read."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def observed(frame: DataFrame, name: str) -> dict:
+    """The metrics of an ``observe(name, ...)`` step within ``frame``, once ``frame`` has been checkpointed.
+
+    An ``Observation`` would be the usual way. In Spark 4.1 it leaves the session unserialisable, after which MLlib
+    models that keep a training summary can no longer score, the caller's own included.
+    """
+    return json.loads(frame._jdf.queryExecution().observedMetrics().apply(name).json())

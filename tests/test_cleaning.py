@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from barloom.jobs.loads import clean_and_report
 from barloom.operators import cleaning
 from barloom.operators.panels import rebalance_rows, retain_recent, stack_sources
 from barloom.reporting import small_frame
@@ -49,13 +48,16 @@ def test_equal_bars_on_different_days_collapse_only_when_asked(spark):
 
 def test_every_step_is_counted_and_reported(spark, reports):
     landed = bars(spark, [*history("A", [None, 10, None, 30]), *history("A", [None]), *history("EMPTY", [None])])
-    assert tuples(cleaning.cleaning_counts(cleaning.trace_cleaning(landed))) == [(6, 1, 4, 8, 1, 4, 1, 1)]
-    assert_same_rows(clean_and_report(landed), cleaning.clean_bars(landed))
+    assert tuples(cleaning.cleaning_counts(landed)) == [(6, 1, 4, 8, 1, 4, 1, 1)]
+    assert_same_rows(cleaning.clean_and_report(landed), cleaning.clean_bars(landed))
     assert "1 repeats dropped, 4 prices filled and 8 left, 1 empty tickers dropped, 1 outliers" in reports.text
 
 
-def test_nothing_in_counts_as_zeros(spark):
-    assert tuples(cleaning.cleaning_counts(cleaning.trace_cleaning(bars(spark, [])))) == [(0,) * 8]
+def test_nothing_in_counts_as_zeros(spark, reports):
+    nothing = bars(spark, [])
+    assert tuples(cleaning.cleaning_counts(nothing)) == [(0,) * 8]
+    assert cleaning.clean_and_report(nothing).isEmpty()
+    assert "Cleaned 0 rows" in reports.text
 
 
 def test_order_layout_and_copies_do_not_matter(spark, many_partitions):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.models.scaling import standardize
 from barloom.operators import datasets, splits
 from barloom.operators.metrics import scorecard
+from barloom.operators.panels import stack_panels
 from barloom.plans import datasets as dataset_queries
 from barloom.reporting import small_frame
 from tests import brute_force
@@ -17,7 +18,8 @@ from tests.comparison import assert_same_rows
 
 def test_a_label_never_comes_from_another_ticker_or_an_unknown_future(spark, reports):
     panel = bars(spark, history("A", [10, 11, 11]) + history("B", [0, 99]))
-    assert tuples(datasets.build_dataset(panel, ["volume"]), "trade_date", "target") == [(weekday(0), 1), (weekday(1), 0)]
+    dataset = datasets.build_dataset(panel, ["volume"])
+    assert tuples(dataset, "trade_date", "target") == [(weekday(0), 1), (weekday(1), 0)]
     assert "3 incomplete rows removed, 2 remain" in reports.text
     assert column(datasets.build_dataset(panel, ["volume"], unknown_as_down=True), "target") == [1, 0, 0, 0, 0]
 
@@ -56,10 +58,17 @@ def test_walk_forward_folds_start_at_exact_steps(spark, reports):
         splits.Fold(number, *(weekday(start + offset) for offset in (0, 59, 60, 69)))
         for number, start in enumerate((0, 6, 12, 18, 24), 1)
     ]
-    assert f"Fold 5 trains on {weekday(24)} to {weekday(83)} and tests on {weekday(84)} to {weekday(93)}" in reports.text
+    assert "Fold 5 trains on {} to {} and tests on {} to {}".format(*map(weekday, (24, 83, 84, 93))) in reports.text
     assert tuples(splits.assign_folds(panel, folds).groupBy("split").count()) == [("test", 50), ("train", 300)]
 
 
+def test_a_tickers_own_folds_are_those_it_would_get_alone(spark):
+    histories = [history("A", range(100)), history("B", range(37)), history("C", range(1))]
+    panels = [bars(spark, rows) for rows in histories]
+    alone = [splits.assign_folds(panel, splits.walk_forward_folds(panel)) for panel in panels]
+    assert_same_rows(splits.own_history_folds(bars(spark, sum(histories, []))), stack_panels(alone))
+
+
 @pytest.mark.parametrize(("n_dates", "n_rows"), [(0, 0), (1, 0), (9, 25)])
 def test_a_short_calendar_has_no_test_dates(spark, n_dates, n_rows):
     panel = bars(spark, history("A", range(n_dates)))
@@ -82,7 +91,8 @@ def test_a_random_split_depends_on_the_seed_but_not_the_layout(spark):
 
 
 def test_scaling_sees_only_training_rows_and_leaves_constants_unscaled(spark):
-    rows = small_frame(spark, [("train", 1.0, 0.5), ("train", 5.0, 0.5), ("test", 103.0, 2.5)], "split string, x double, c double")
+    values = [("train", 1.0, 0.5), ("train", 5.0, 0.5), ("test", 103.0, 2.5)]
+    rows = small_frame(spark, values, "split string, x double, c double")
     assert tuples(standardize(rows, ["x", "c"])) == [("test", 50, 2), ("train", -1, 0), ("train", 1, 0)]
     assert standardize(rows.where("split = 'test'"), ["x"]).isEmpty()
 

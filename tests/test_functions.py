@@ -21,7 +21,8 @@ def evaluate(spark, expression, values, value_type="string"):
 def test_numbers_are_plain_finite_decimals(spark):
     numbers = {".5": 0.5, "7.": 7.0, "2.5E-4": 0.00025, " -3 ": -3.0, "+1e2": 100.0, "1e-9999": 0.0}
     # Deliberately malformed texts, made up for this test.
-    others = [None, "", " ", ".", "C", "NaN", "inf", "1d", "1f", "0x10", "1,204.5", "1e999", "1\n", "\t1", "١", "1 2", "e5"]
+    others = [None, "", " ", ".", "C", "NaN", "inf", "1d", "1f", "0x10", "1,204.5", "1e999", "e5"]
+    others += ["1\n", "\t1", "1 2", "\N{ARABIC-INDIC DIGIT ONE}"]
     assert evaluate(spark, parse_number, [*numbers, *others]) == [*numbers.values(), *[None] * len(others)]
 
 
@@ -43,7 +44,8 @@ def test_whole_numbers_are_exact_and_must_fit(spark):
         "PERMNO": None,
     }
     assert evaluate(spark, parse_whole, cases) == list(cases.values())
-    assert evaluate(spark, lambda text: parse_whole(text, "int"), ["2147483647", "2147483648", "3e9"]) == [2**31 - 1, None, None]
+    as_int = evaluate(spark, lambda text: parse_whole(text, "int"), ["2147483647", "2147483648", "3e9"])
+    assert as_int == [2**31 - 1, None, None]
 
 
 def test_dates_need_an_exact_layout_and_a_real_day(spark):
@@ -61,7 +63,8 @@ def test_finite_keeps_every_number_as_it_is(spark):
 
 @pytest.mark.parametrize("change", [growth, relative_gap])
 def test_a_change_from_zero_is_null(spark, change):
-    assert evaluate(spark, lambda base: change(F.lit(3.0), base), [2.0, 0.0, -0.0, None], "double") == [0.5, None, None, None]
+    changes = evaluate(spark, lambda base: change(F.lit(3.0), base), [2.0, 0.0, -0.0, None], "double")
+    assert changes == [0.5, None, None, None]
 
 
 def test_regular_hours_include_the_opening_but_not_the_close(spark):
@@ -72,9 +75,8 @@ def test_regular_hours_include_the_opening_but_not_the_close(spark):
 
 def test_intervals_ignore_daylight_saving(spark):
     skipped_in_new_york = dt.datetime(2026, 3, 8, 2, 34, 56)
-    starts = evaluate(
-        spark, lambda time: dates.interval_start(time, dates.bar_length("5 mins")), [skipped_in_new_york], "timestamp_ntz"
-    )
+    length = dates.bar_length("5 mins")
+    starts = evaluate(spark, lambda time: dates.interval_start(time, length), [skipped_in_new_york], "timestamp_ntz")
     assert starts == [dt.datetime(2026, 3, 8, 2, 30)]
 
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from barloom.errors import NotFittedError
@@ -56,7 +57,8 @@ def test_test_rows_never_influence_a_fit(dataset, name):
     spoiled = dataset.withColumns(
         {"cue": F.expr("if(split = 'test', 1e9, cue)"), "target": F.expr("if(split = 'test', 1 - target, target)")}
     )
-    scores = [evaluation.fit_model(rows, CLASSIFIERS[name], INPUTS).score(dataset.drop("target")) for rows in (dataset, spoiled)]
+    models = [evaluation.fit_model(rows, CLASSIFIERS[name], INPUTS) for rows in (dataset, spoiled)]
+    scores = [model.score(dataset.drop("target")) for model in models]
     assert_same_rows(*scores, tolerance=1e-6)
 
 
@@ -70,7 +72,8 @@ def test_logistic_fits_reach_their_minimum(dataset, c, l1_ratio):
 
 
 def test_rankings_put_the_cue_first_and_the_constant_last(spark, dataset):
-    fitted = evaluation.fit_models(dataset, {name: CLASSIFIERS[name] for name in ("logistic", "forest", "boosting")}, INPUTS)
+    explainable = {name: CLASSIFIERS[name] for name in ("logistic", "forest", "boosting")}
+    fitted = evaluation.fit_models(dataset, explainable, INPUTS)
     coefficients = to_pandas(evaluation.coefficient_ranking(spark, fitted.pop("logistic")), ["row_no"])
     assert list(coefficients.feature) == INPUTS
     for _, ranking in to_pandas(evaluation.importance_ranking(spark, fitted), ["row_no"]).groupby("model_name"):
@@ -91,6 +94,13 @@ def test_a_network_stops_when_its_loss_no_longer_improves(spark, dataset):
     assert history.training_loss.min() == pytest.approx(brute_force.log_loss(rows.target, rows.probability), abs=0.02)
 
 
+def test_scoring_works_in_a_session_that_has_used_an_observation(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    dataset = splits.time_split(small_frame(session, planted("A", 50), SCHEMA).repartition(2))
+    assert len(evaluation.fit_and_score(dataset, Logistic(), INPUTS).collect()) == 50
+
+
 def test_an_unfitted_classifier_refuses_to_answer(dataset):
     Logistic().fit(training_set(dataset, INPUTS))
     attempts = [lambda classifier=classifier: classifier.score(dataset) for classifier in CLASSIFIERS.values()]
@@ -127,12 +137,13 @@ def test_each_ticker_gets_its_own_model_and_odd_ones_stop_nothing(spark):
     rows += [(*row[:5], 1) for row in planted("ONE CLASS", 20)]
     rows += [(*row[:2], math.inf, *row[3:]) for row in planted("OVERFLOW", 20)]
     dataset = small_frame(spark, rows, SCHEMA)
-    scores = to_pandas(per_ticker_scores(dataset, INPUTS)).merge(to_pandas(dataset))
+    scores = to_pandas(per_ticker_scores(splits.own_history_split(dataset), INPUTS)).merge(to_pandas(dataset))
     assert set(scores.ticker) == {"UP", "DOWN", "SEPARABLE"}
     for _, own in scores.groupby("ticker"):
         is_training = np.arange(len(own)) < 4 * len(own) // 5
         np.testing.assert_array_equal(own.split == "train", is_training)
-        np.testing.assert_allclose(own.probability, brute_force.logistic(own[INPUTS], own.target, is_training)[1], atol=1e-6)
+        _, probability = brute_force.logistic(own[INPUTS], own.target, is_training)
+        np.testing.assert_allclose(own.probability, probability, atol=1e-6)
 
 
 @pytest.mark.parametrize("cue_leads", [True, False])

@@ -95,7 +95,9 @@ def test_equal_percentiles_all_lie_in_the_middle_band(rank):
     assert tuples(weighting.band_book(rank([1], [2])), "band", "weight_eq") == [(2, 0), (2, 0)]
 
 
-def test_a_huge_tie_and_a_null_date_rank_the_same_either_way(spark, many_partitions):
+@pytest.mark.parametrize("broadcast_limit", [0, ranking.MAX_BROADCAST_GROUPS])
+def test_a_huge_tie_and_a_null_date_rank_the_same_either_way(spark, many_partitions, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_GROUPS", broadcast_limit)
     frame = spark.range(30_000, numPartitions=6).selectExpr(
         "id", "nullif(id % 2, 1) AS day", "if(id % 3 = 0, 0, double(hash(id) % 5000)) AS signal"
     )
@@ -112,4 +114,5 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions, size):
 
 def test_a_short_panel_shows_rows_at_both_ends(spark):
     ends = preview(bars(spark, history("A", [1, 2, 3])), rows=2)
-    assert tuples(ends, "panel_end", "row_no", "close_px") == [("head", 1, 1), ("head", 2, 2), ("tail", 1, 2), ("tail", 2, 3)]
+    expected = [("head", 1, 1), ("head", 2, 2), ("tail", 1, 2), ("tail", 2, 3)]
+    assert tuples(ends, "panel_end", "row_no", "close_px") == expected

@@ -156,7 +156,8 @@ awkward_text = st.none() | st.text(alphabet=' \t\r\n",\\#\'aé漢\x00\ufeff', ma
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(st.tuples(*[awkward_text] * 4), min_size=40, max_size=60))
-@example(rows=[(None,) * 4, (None,) * 4, ("symbol", "company", "sector", "notes"), ("OFF", "007", "a\r\nb", "x" * 70_000)])
+@example(rows=[(None,) * 4, (None,) * 4, ("symbol", "company", "sector", "notes")])
+@example(rows=[("OFF", "007", "a\r\nb", "x" * 70_000)])
 @example(rows=[])
 def test_any_text_survives_the_csv_export(spark, tmp_path, rows):
     constituents.export_constituents(small_frame(spark, rows, schemas.CONSTITUENTS), str(tmp_path))
@@ -166,7 +167,8 @@ def test_any_text_survives_the_csv_export(spark, tmp_path, rows):
 
 def test_share_classes_keep_their_repeats_but_listings_do_not_multiply(spark):
     rows = [(symbol, None, None, None) for symbol in ("A.B", "A.B", "C.D.E", "PLAIN", None)]
-    found = constituents.share_classes(small_frame(spark, rows, schemas.CONSTITUENTS), universe(spark, ["A B", "A B", None]))
+    listed = universe(spark, ["A B", "A B", None])
+    found = constituents.share_classes(small_frame(spark, rows, schemas.CONSTITUENTS), listed)
     assert tuples(found, "broker_symbol", "in_universe") == [("A B", True), ("A B", True), ("C D E", False)]
 
 
@@ -175,7 +177,8 @@ def test_yaml_catalogues_keep_every_name_as_text(spark, tmp_path):
     (tmp_path / "groups.yaml").write_text("rates:\n  LONG:   # ten years\n  SHORT:  # two years\n")
     listed = catalogues.read_universe_config(spark, str(tmp_path / "universes.yaml"))
     assert tuples(catalogues.members_of(listed, "odd")) == [("007",), ("ABC B",), ("NULL",), ("ON",)]
-    assert tuples(catalogues.read_group_config(spark, str(tmp_path / "groups.yaml"))) == [("rates", "LONG"), ("rates", "SHORT")]
+    groups = catalogues.read_group_config(spark, str(tmp_path / "groups.yaml"))
+    assert tuples(groups) == [("rates", "LONG"), ("rates", "SHORT")]
 
 
 def test_an_unknown_universe_is_an_error(spark):

@@ -103,8 +103,8 @@ def test_a_failing_delivery_waits_for_the_next_passing_one(spark, site, reports)
 def test_late_and_resent_ticks_give_the_batch_bars(spark, site):
     random = np.random.default_rng(5)
     feed = [
-        tick(number, at(int(random.integers(9, 12)), int(random.integers(28, 37))), float(random.integers(0, 50)), number)
-        for number in range(200)
+        tick(number, at(hour, minute), float(price), size=number)
+        for number, (hour, minute, price) in enumerate(random.integers([9, 28, 0], [12, 37, 50], (200, 3)).tolist())
     ]
     for part in (feed[120:], feed[:60] + feed[150:160] * 3, feed[50:130], feed[:5]):
         site.land(ticks(spark, part))
@@ -127,6 +127,15 @@ def test_counters_of_a_delivery_spread_over_batches(spark, site):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize(("close_after", "n_rows"), [(None, 2), ("7 days", 1)])
+def test_an_old_delivery_is_closed_only_when_asked(spark, site, close_after, n_rows):
+    stream = DeliveryChecksStream(spark, *site.folders, close_after)
+    for arrival in ([sent("A", 0, 1, 0), sent("A", 20, 1, 20)], [sent("B", 0, 1, 0)]):
+        site.land(bars(spark, arrival))
+        stream.catch_up()
+    assert tuples(stream.read(), "delivery_date", "n_rows") == [(weekday(0), n_rows), (weekday(20), 1)]
+
+
 def test_a_running_stream_follows_new_files(spark, site):
     site.land(ticks(spark, [tick(1, at(10), 5.0)]))
     stream = TradeBarsStream(spark, *site.folders)

@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ from barloom.streaming.trade_bars import TradeBarsStream
 
 log = logging.getLogger(__name__)
 
-# Exit statuses, for schedulers to alert on.
-SUCCESS, BLOCKED, BAD_REQUEST = 0, 1, 2
+# Exit statuses, for schedulers to alert on. Python itself exits with 1 on a crash.
+SUCCESS, BAD_REQUEST, BLOCKED = 0, 2, 3
 
 Arguments = argparse.Namespace
 
@@ -53,8 +54,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"barloom {arguments.command}")
     try:
         return arguments.run(spark, arguments) or SUCCESS
-    except (ValueError, MissingTableError) as error:
-        log.error("%s", error)
+    except (ValueError, MissingTableError, AnalysisException) as error:
+        # Spark appends the whole query plan to its messages.
+        log.error("%s", str(error).partition("\n")[0])
         return BAD_REQUEST
 
 
@@ -62,6 +64,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> int:
     """Build a universe's research and production tables from its landed history."""
     landed = read_landed(spark, args.data, "daily_bars")
     result = run_backfill(landed, _universes(spark, args), args.store, args.universe, args.start, args.end)
+    if args.findings:
+        _save(result.findings, args.findings)
     return BLOCKED if result.blocked_by else SUCCESS
 
 
@@ -179,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", required=option in required.split(), **shared[option])
         return subparser
 
-    command("backfill", _backfill, "data store universe start end", "config")
+    backfill = command("backfill", _backfill, "data store universe start end", "config")
+    backfill.add_argument("--findings", help="folder of a table in which to save the findings by ticker")
 
     daily = command("daily-update", _daily_update, "data store universe as-of", "config")
     daily.add_argument("--per-ticker-marks", action="store_true", help="let lagging tickers catch up")

@@ -1,7 +1,5 @@
 """Arithmetic in which null is the only marker of a missing value."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +9,9 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def finite(value: Column | str) -> Column:
-    """Null in place of NaN and infinities.
-
-    The remainder by infinity is NaN for those and leaves any other number as it is. Unlike a conditional, it
-    evaluates a costly ``value`` only once.
-    """
-    return F.nanvl(as_column(value) % math.inf, F.lit(None))
+def finite(name: str) -> Column:
+    """A column with null for NaN and infinities. Spark orders NaN above infinity, so one comparison finds them all."""
+    return F.expr(f"if(abs(`{name}`) < double('inf'), `{name}`, NULL)")
 
 
 def growth(later: Column | str, earlier: Column | str) -> Column:

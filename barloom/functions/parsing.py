@@ -1,9 +1,11 @@
 """Strict parsing of vendor text. Whatever doesn't parse becomes null and never fails a job."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import as_column, finite
+from barloom.functions.numeric import as_column
 
 # A signed ASCII decimal with optional exponent and outer spaces. A bare cast would also take "1d" and "NaN".
 _MANTISSA = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -23,7 +25,8 @@ DATE_LAYOUTS = (
 def parse_number(text: Column | str) -> Column:
     """The finite double that ``text`` spells; null for letter codes, placeholders and malformed numbers."""
     text = as_column(text)
-    return finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+    # The remainder by infinity turns an overflow into NaN and changes nothing else. A comparison would parse twice.
+    return F.when(text.rlike(NUMBER_PATTERN), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_whole(text: Column | str, whole_type: str = "bigint") -> Column:

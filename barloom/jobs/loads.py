@@ -17,7 +17,6 @@ from barloom.reporting import warn_about
 from barloom.sources.downloads import read_downloads
 from barloom.sources.securities import parse_security_days, read_extracts
 from barloom.sources.tables import SnapshotTable
-from barloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +59,14 @@ class ScreenedFeatures(NamedTuple):
     verdicts: DataFrame
 
 
-def screen_and_build_features(downloads: DataFrame) -> ScreenedFeatures:
+def screen_and_build_features(downloads: DataFrame, verdicts_dir: str) -> ScreenedFeatures:
     """Strictly validate each ticker's downloaded prices, then clean those that pass and add the daily features.
 
-    Rejected tickers and null prices are logged. A rejected ticker doesn't hold up the others.
+    Every ticker's verdict, with its first error and its null prices, is saved to ``verdicts_dir`` and summarised in
+    the log. A rejected ticker doesn't hold up the others.
     """
     bars = latest_bars(downloads)
-    verdicts = checkpoint(strict_verdicts(bars))
+    verdicts = SnapshotTable(downloads.sparkSession, verdicts_dir).replace(strict_verdicts(bars))
     warn_about(verdicts.where("NOT is_valid").select("ticker", "first_error"), "tickers rejected")
     with_nulls = verdicts.where("null_open + null_high + null_low + null_close > 0")
     warn_about(with_nulls.select("ticker"), "tickers with null prices")

@@ -14,7 +14,7 @@ from barloom.operators.backtest import WEEKLY_QUINTILES, Strategy, long_short_re
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.datasets import build_dataset, class_balance
 from barloom.operators.features import MODEL_INPUTS, add_daily_features
-from barloom.operators.metrics import scorecard
+from barloom.operators.metrics import report_scorecard, scorecard
 from barloom.operators.panels import latest_versions
 from barloom.operators.splits import split_dataset, walk_forward_folds
 from barloom.operators.weighting import summarize_exposures
@@ -69,7 +69,7 @@ def run_direction_study(
 ) -> Study:
     """From landed bars to a classifier of the direction ``horizon`` bars ahead, with its training and test scorecard.
 
-    Logs the rows dropped, the class balance and, for a logistic model, the coefficients by size.
+    Logs the rows dropped, the class balance, the scorecard and, for a logistic model, the coefficients by size.
     """
     dataset = build_dataset(add_daily_features(clean_bars(landed)), inputs, horizon)
     log.info("Class balance: %d down, %d up, up ratio %s", *class_balance(dataset).first())
@@ -79,7 +79,7 @@ def run_direction_study(
         ranking = coefficient_ranking(landed.sparkSession, model).orderBy("row_no").collect()
         log.info("Coefficients by size: %s", ", ".join(f"{row.feature} {row.coefficient:+.5f}" for row in ranking))
     scores = score_rows(dataset, model)
-    return Study(model, scores, scorecard(scores))
+    return Study(model, scores, report_scorecard(scorecard(scores)))
 
 
 def add_out_of_sample_probability(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import day_of
+from barloom.operators.joins import as_lookup
 from barloom.operators.panels import latest_versions, null_non_finite, stack_sources
 from barloom.schemas import BAR_VALUES
 
@@ -21,9 +22,10 @@ def rows_after_high_water(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     ``after_table_mark`` is false for the rows that one mark for the whole table would lose: those with which a
     lagging ticker catches up.
     """
-    table_mark = stored.agg(F.max("trade_date")).scalar()
+    marks = as_lookup(high_water_marks(stored))
+    table_mark = F.lit(marks.agg(F.max("ticker_mark")).first()[0])
     return (
-        incoming.join(high_water_marks(stored), "ticker", "left")
+        incoming.join(marks, "ticker", "left")
         .where("ticker_mark IS NULL OR trade_date > ticker_mark")
         .withColumn("after_table_mark", F.coalesce(F.col("trade_date") > table_mark, F.lit(True)))
     )

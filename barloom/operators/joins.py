@@ -1,0 +1,18 @@
+"""Joining rows that may have a hot key to a table with one row per key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barloom.workspace import checkpoint
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare narrow per-key rows as the right side of a join.
+
+    They are counted, and broadcast if they are few. Otherwise Spark splits the join tasks of a hot key. It does so
+    only where the other side is a plain shuffle rather than an aggregation, which the checkpoint sees to.
+    """
+    per_key = checkpoint(per_key)
+    return F.broadcast(per_key) if per_key.count() <= MAX_BROADCAST_ROWS else per_key

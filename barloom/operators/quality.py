@@ -52,7 +52,7 @@ def report_findings(findings: DataFrame, subject: str) -> tuple[str, ...]:
     rows = sorted(summary.collect())
     levels = {OK: logging.INFO, WARNING: logging.WARNING, CRITICAL: logging.CRITICAL}
     for check_name, severity, count, n in rows:
-        log.log(levels[severity], "%s: %d x %s %s (n = %d)", subject, count, severity, check_name, n)
+        log.log(levels[severity], "%s: check %s, %d finding(s), n = %d", subject, check_name, count, n)
     warnings, criticals = (sum(row.findings for row in rows if row.severity == level) for level in (WARNING, CRITICAL))
     log.info("%s: %d warnings and %d critical findings", subject, warnings, criticals)
     return tuple(row.check_name for row in rows if row.severity == CRITICAL)

@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import as_lookup
 from barloom.operators.ordering import number_rows
 from barloom.operators.panels import drop_incomplete
 from barloom.workspace import checkpoint
 
 MAX_ROWS_PER_WINDOW = 250_000
-MAX_BROADCAST_GROUPS = 200_000
 QUINTILES = 5
 
 # A percentile this close to a band's edge lies on the edge.
@@ -62,7 +62,7 @@ def rank_cross_sections(
     """Rank ``value`` upwards from 1 within each cross-section. Ties share their mean rank; null rows are dropped."""
     rows = checkpoint(drop_incomplete(frame, [value]))
     is_wide = not rows.groupBy(*by).count().where(F.col("count") > max_rows_per_window).isEmpty()
-    placed = _place_by_sort(rows, value, by) if is_wide else _place_by_window(rows, value, by)
+    placed = checkpoint(_place_by_sort(rows, value, by)) if is_wide else _place_by_window(rows, value, by)
     return CrossSections(placed, tuple(by), is_wide).with_columns(signal_rank=F.expr("n_below + (n_tied + 1) / 2"))
 
 
@@ -94,17 +94,10 @@ def _place_by_sort(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 
 def _attach(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join per-group ``totals`` to their rows, null keys included.
-
-    The totals are counted, and broadcast if they are few. Otherwise Spark splits the join tasks of a hot group, which
-    it can do because the checkpoint has made the other side a plain shuffle, and the result is kept for later steps.
-    """
+    """Left-join per-group ``totals`` to their rows, null keys included."""
     renamed = {key: f"_of_{key}" for key in keys}
-    totals = checkpoint(totals.withColumnsRenamed(renamed))
     same_group = [F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys]
-    if totals.count() <= MAX_BROADCAST_GROUPS:
-        return rows.join(F.broadcast(totals), same_group, "left").drop(*renamed.values())
-    return checkpoint(rows.join(totals, same_group, "left").drop(*renamed.values()))
+    return rows.join(as_lookup(totals.withColumnsRenamed(renamed)), same_group, "left").drop(*renamed.values())
 
 
 def centred_rank() -> Column:

@@ -9,6 +9,7 @@ from barloom.operators import cleaning, features
 from barloom.plans.inputs import cleaned_panel, vendor_days
 from barloom.sources import macro, securities
 from barloom.sources.landed import read_landed, read_landed_strictly
+from barloom.workspace import scratch_folder
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature panel of the downloaded tickers that pass strict validation."""
-    return screen_and_build_features(read_landed_strictly(spark, data_dir, "price_downloads")).features
+    downloads = read_landed_strictly(spark, data_dir, "price_downloads")
+    return screen_and_build_features(downloads, scratch_folder(spark, "verdicts")).features
 
 
 def security_features(spark: SparkSession, data_dir: str) -> DataFrame:

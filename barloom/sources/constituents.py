@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.symbols import broker_spelling, has_share_class
+from barloom.operators.joins import as_lookup
 from barloom.schemas import CONSTITUENTS
 from barloom.sources.csv_files import LOSSLESS_CSV
 from barloom.sources.tables import VersionedFolder
@@ -25,7 +26,7 @@ def read_constituents_export(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def share_classes(constituents: DataFrame, universes: DataFrame) -> DataFrame:
     """The members whose symbol names a share class, with the broker's spelling and whether a universe lists it."""
-    listed = universes.select(F.col("ticker").alias("listed_ticker")).distinct()
+    listed = as_lookup(universes.select(F.col("ticker").alias("listed_ticker")).distinct())
     return (
         constituents.where(has_share_class("symbol"))
         .withColumn("broker_symbol", broker_spelling("symbol"))

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from barloom.operators import joins
 from barloom.operators.backtest import signal_periods
 from barloom.operators.cleaning import clean_closes
 from barloom.operators.features import MODEL_INPUTS, add_close_features
+from barloom.operators.incremental import rows_after_high_water
 from barloom.plans import datasets, ingestion, intraday, panels, portfolios, profiles, validation
 from barloom.sources.landed import read_landed
 
@@ -60,3 +62,16 @@ def test_filters_reach_the_scan(spark, data_dir):
 )
 def test_no_cross_join_forced_broadcast_or_python(spark, tiny_data_dir, many_partitions, query):
     assert not re.search("Cartesian|Broadcast|Python|InPandas|InArrow", plan_of(query(spark, tiny_data_dir)))
+
+
+def test_a_hot_ticker_is_split_when_the_marks_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    ticker = "if(id % 10 > 0, 'HOT', string(id)) AS ticker"
+    incoming = session.range(100_000, numPartitions=8).selectExpr("id", ticker, "DATE '2024-01-02' AS trade_date")
+    new_rows = rows_after_high_water(incoming, incoming.selectExpr("ticker", "trade_date - 1 AS trade_date"))
+    assert new_rows.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(new_rows)

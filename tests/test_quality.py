@@ -127,8 +127,10 @@ def test_a_missing_column_is_an_error_even_under_a_declared_schema(spark, tmp_pa
         quality.strict_verdicts(without_volume)
 
 
-def test_a_rejected_ticker_is_reported_and_the_others_go_on(spark, reports):
-    result = screen_and_build_features(bars(spark, history("BAD", [10, 0]) + history("GAPPY", [10, None])))
+def test_a_rejected_ticker_is_reported_and_the_others_go_on(spark, tmp_path, reports):
+    downloads = bars(spark, history("BAD", [10, 0]) + history("GAPPY", [10, None]))
+    result = screen_and_build_features(downloads, str(tmp_path))
+    assert tuples(result.verdicts, "ticker", "first_error") == [("BAD", "non_positive_open"), ("GAPPY", None)]
     assert tuples(result.features, "ticker", "close_px") == [("GAPPY", 10), ("GAPPY", 10)]
     assert "1 tickers rejected: BAD non_positive_open" in reports.text
     assert "1 tickers with null prices: GAPPY" in reports.text

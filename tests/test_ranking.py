@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.operators import ranking, weighting
+from barloom.operators import joins, ranking, weighting
 from barloom.operators.ordering import number_rows, preview
 from barloom.reporting import small_frame
 from tests.builders import NAN, bars, column, history, to_pandas, tuples, weekday
@@ -95,9 +95,9 @@ def test_equal_percentiles_all_lie_in_the_middle_band(rank):
     assert tuples(weighting.band_book(rank([1], [2])), "band", "weight_eq") == [(2, 0), (2, 0)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, ranking.MAX_BROADCAST_GROUPS])
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_ROWS])
 def test_a_huge_tie_and_a_null_date_rank_the_same_either_way(spark, many_partitions, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(ranking, "MAX_BROADCAST_GROUPS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     frame = spark.range(30_000, numPartitions=6).selectExpr(
         "id", "nullif(id % 2, 1) AS day", "if(id % 3 = 0, 0, double(hash(id) % 5000)) AS signal"
     )

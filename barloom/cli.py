@@ -229,5 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     command("stream-update", _stream_update, "data landing store universe", "config every")
 
     query = command("query", _query, "data", "output")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = (f"  {name:29}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    query.epilog = "\n".join(["queries:", *summaries])
     return parser

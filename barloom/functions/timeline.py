@@ -12,16 +12,22 @@ class Timeline:
 
     Offsets count rows, not calendar time. Use a timeline only on data with one row per key and time: a series is
     then no longer than the calendar however many copies or ticks were landed for it, and all expressions of one
-    timeline share a single shuffle and sort.
+    timeline share a single shuffle and sort. Columns in ``within`` cut each series into independent stretches.
     """
 
     key: str
     time: str
+    within: tuple[str, ...] = ()
+
+    @property
+    def series(self) -> tuple[str, ...]:
+        """The columns that all rows of one window share."""
+        return (self.key, *self.within)
 
     @property
     def window(self) -> WindowSpec:
         """One series in time order."""
-        return Window.partitionBy(self.key).orderBy(self.time)
+        return Window.partitionBy(*self.series).orderBy(self.time)
 
     def earlier(self, value: Column | str, rows: int = 1) -> Column:
         """``value`` as it was ``rows`` rows ago."""

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.errors import NotFittedError
+from barloom.functions.numeric import finite
 from barloom.models.scaling import Scaler, TrainingSet
 from barloom.operators.splits import SEED
 from barloom.workspace import shared_folder
@@ -68,9 +69,10 @@ class Classifier(ABC):
         return fitted
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` of an up move and ``predicted`` to any rows that have the inputs."""
+        """Add ``probability`` of an up move and ``predicted`` to any rows; both are null where an input is missing."""
         scored = self._fitted_model().transform(rows.withColumn("features", self._vector()))
-        probability = vector_to_array(F.col("probability"))[1]
+        is_complete = ~F.exists(F.array(*map(finite, self.scaler.inputs)), F.isnull)
+        probability = F.when(is_complete, vector_to_array(F.col("probability"))[1])
         return scored.select(*rows.columns, probability.alias("probability")).withColumn(
             "predicted", self.calls_up(F.col("probability")).cast("int")
         )

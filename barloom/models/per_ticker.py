@@ -21,7 +21,9 @@ from barloom.operators.splits import TRAIN
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_NEWTON_STEPS = 100
-_CONVERGED_GAIN = 1e-12
+
+# Once a step promises less than this, it is the last. Smaller gains would drown in the rounding of the loss.
+_CONVERGED_GAIN = 1e-9
 
 
 def per_ticker_scores(
@@ -56,7 +58,7 @@ def per_ticker_scores(
 
 
 def _fit_and_predict(values: np.ndarray, target: np.ndarray, is_training: np.ndarray, c: float) -> np.ndarray:
-    """The probability of every row; all NaN if a class is absent from training or the numbers overflow."""
+    """The probability of every row; all NaN if a class is absent from training or the arithmetic breaks down."""
     unknown = np.full(len(values), np.nan)
     if len(np.unique(target[is_training])) < 2:
         return unknown
@@ -66,7 +68,10 @@ def _fit_and_predict(values: np.ndarray, target: np.ndarray, is_training: np.nda
     if not np.isfinite(scaled).all():
         return unknown
     design = np.column_stack([np.ones(len(scaled)), scaled])
-    return _sigmoid(design @ _ridge_logistic(design[is_training], target[is_training], c))
+    try:
+        return _sigmoid(design @ _ridge_logistic(design[is_training], target[is_training], c))
+    except np.linalg.LinAlgError:
+        return unknown
 
 
 def _ridge_logistic(design: np.ndarray, target: np.ndarray, c: float) -> np.ndarray:

@@ -15,7 +15,7 @@ from barloom.functions.dates import TUESDAY, WEEKS_PER_YEAR, on_weekday
 from barloom.functions.numeric import as_column, finite
 from barloom.functions.timeline import TICKER_DAYS, Timeline
 from barloom.operators.panels import one_row_each
-from barloom.operators.ranking import MAX_ROWS_PER_WINDOW, QUINTILES, rank_cross_sections
+from barloom.operators.ranking import QUINTILES, rank_cross_sections
 from barloom.operators.weighting import QUANTILE_SCHEMES, exposure_totals, quantile_book
 
 
@@ -24,7 +24,7 @@ class Strategy:
     """The rules of a long/short portfolio.
 
     ``long_leg`` is the end bucket that is bought, ``weekday`` the rebalancing day from Monday as 0, and
-    ``cost_per_turnover`` the cost of trading one unit of weight. ``max_rows_per_window`` only affects the plan.
+    ``cost_per_turnover`` the cost of trading one unit of weight.
     """
 
     long_leg: int = QUINTILES
@@ -32,7 +32,6 @@ class Strategy:
     weekday: int = TUESDAY
     cost_per_turnover: float = 0.001
     timeline: Timeline = TICKER_DAYS
-    max_rows_per_window: int = MAX_ROWS_PER_WINDOW
 
 
 WEEKLY_QUINTILES = Strategy()
@@ -107,7 +106,7 @@ def positions(periods: DataFrame, strategy: Strategy = WEEKLY_QUINTILES, books:
     """
     key = strategy.timeline.key
     candidates = periods.select(*books, key, "rebalance_date", "signal", "period_return")
-    sections = rank_cross_sections(candidates, "signal", ["rebalance_date", *books], strategy.max_rows_per_window)
+    sections = rank_cross_sections(candidates, "signal", ["rebalance_date", *books])
     history = Window.partitionBy(key, *books).orderBy("rebalance_date")
     turnovers = {
         f"_traded_{weight}": F.abs(F.col(weight) - F.lag(weight, 1, 0.0).over(history))

@@ -15,6 +15,7 @@ from barloom.functions.dates import TRADING_DAYS_PER_YEAR
 from barloom.functions.numeric import growth, relative_gap
 from barloom.functions.timeline import CONTRACT_INTERVALS, TICKER_DAYS, Timeline
 from barloom.operators.cleaning import add_returns
+from barloom.operators.long_series import along_series
 from barloom.operators.rolling import Rolling, RollingMean, RollingStd, add_rolling
 
 Features = dict[str, Column | Rolling]
@@ -120,12 +121,16 @@ def add_intraday_features(
     bars: DataFrame, look_backs: Sequence[int] = (5, 21), rows: int = 21, timeline: Timeline = CONTRACT_INTERVALS
 ) -> DataFrame:
     """The same families on intraday bars: counted in bars, across nights and quiet spells, and not annualised."""
-    features: Features = {
-        **{f"mom_{look_back}": past_return(look_back, timeline) for look_back in look_backs},
-        f"std_{rows}": RollingStd("ret", rows),
-        f"volume_ma_{rows}": RollingMean("volume", rows),
-        "volume_ratio": F.try_divide("volume", f"volume_ma_{rows}"),
-        f"ma_{rows}": RollingMean("close_px", rows),
-        f"dist_from_ma_{rows}": relative_gap("close_px", f"ma_{rows}"),
-    }
-    return add_features(add_returns(bars, timeline=timeline), features, timeline)
+
+    def add_columns(frame: DataFrame, stretch: Timeline) -> DataFrame:
+        features: Features = {
+            **{f"mom_{look_back}": past_return(look_back, stretch) for look_back in look_backs},
+            f"std_{rows}": RollingStd("ret", rows),
+            f"volume_ma_{rows}": RollingMean("volume", rows),
+            "volume_ratio": F.try_divide("volume", f"volume_ma_{rows}"),
+            f"ma_{rows}": RollingMean("close_px", rows),
+            f"dist_from_ma_{rows}": relative_gap("close_px", f"ma_{rows}"),
+        }
+        return add_features(add_returns(frame, timeline=stretch), features, stretch)
+
+    return along_series(bars, timeline, max((rows, *look_backs)), add_columns)

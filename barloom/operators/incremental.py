@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import day_of
-from barloom.operators.joins import as_lookup
 from barloom.operators.panels import latest_versions, null_non_finite, stack_sources
+from barloom.operators.sizing import as_lookup
 from barloom.schemas import BAR_VALUES
 
 

@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.joins import as_lookup
 from barloom.operators.ordering import number_rows
 from barloom.operators.panels import drop_incomplete
+from barloom.operators.sizing import as_lookup, fits_a_window
 from barloom.workspace import checkpoint
 
-MAX_ROWS_PER_WINDOW = 250_000
 QUINTILES = 5
 
 # A percentile this close to a band's edge lies on the edge.
@@ -56,12 +55,10 @@ class CrossSections:
         return dataclasses.replace(self, rows=self.rows.drop(*names))
 
 
-def rank_cross_sections(
-    frame: DataFrame, value: str, by: Sequence[str] = ("trade_date",), max_rows_per_window: int = MAX_ROWS_PER_WINDOW
-) -> CrossSections:
+def rank_cross_sections(frame: DataFrame, value: str, by: Sequence[str] = ("trade_date",)) -> CrossSections:
     """Rank ``value`` upwards from 1 within each cross-section. Ties share their mean rank; null rows are dropped."""
     rows = checkpoint(drop_incomplete(frame, [value]))
-    is_wide = not rows.groupBy(*by).count().where(F.col("count") > max_rows_per_window).isEmpty()
+    is_wide = not fits_a_window(rows, by)
     placed = checkpoint(_place_by_sort(rows, value, by)) if is_wide else _place_by_window(rows, value, by)
     return CrossSections(placed, tuple(by), is_wide).with_columns(signal_rank=F.expr("n_below + (n_tied + 1) / 2"))
 

@@ -92,9 +92,9 @@ def _tiling(statistic: Rolling) -> list[_Piece]:
 
 def _with_pieces(frame: DataFrame, windows: Iterable[list[_Piece]], timeline: Timeline) -> DataFrame:
     """Bring every piece's summary to the current row. Spark prunes the summaries that no statistic reads."""
+    series = f"PARTITION BY {', '.join(f'`{name}`' for name in timeline.series)} ORDER BY `{timeline.time}`"
 
     def lagged(value: str, back: int) -> str:
-        series = f"PARTITION BY `{timeline.key}` ORDER BY `{timeline.time}`"
         return f"lag({value}, {back}) OVER ({series})" if back else value
 
     columns = []

@@ -1,13 +1,21 @@
-"""Joining rows that may have a hot key to a table with one row per key."""
+"""Size checks that choose between a cheap plan and one that takes any size. They never change a result."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.workspace import checkpoint
 
+MAX_ROWS_PER_WINDOW = 250_000
 MAX_BROADCAST_ROWS = 200_000
 
 
+def fits_a_window(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether every group of ``rows`` is small enough for a single task. This reads them, so checkpoint them first."""
+    return rows.groupBy(*by).count().where(F.col("count") > MAX_ROWS_PER_WINDOW).isEmpty()
+
+
 def as_lookup(per_key: DataFrame) -> DataFrame:
     """Prepare narrow per-key rows as the right side of a join.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.functions.symbols import broker_spelling, has_share_class
-from barloom.operators.joins import as_lookup
+from barloom.operators.sizing import as_lookup
 from barloom.schemas import CONSTITUENTS
 from barloom.sources.csv_files import LOSSLESS_CSV
 from barloom.sources.tables import VersionedFolder

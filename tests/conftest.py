@@ -6,7 +6,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from barloom.session import build_session
+from barloom.operators import sizing
+from barloom.session import build_session, temporary_settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -16,6 +17,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving shows up any expression that converts a wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -28,11 +30,14 @@ def spark() -> SparkSession:
 def many_partitions(spark):
     """Keep small shuffles apart and joins unbroadcast, as they would be on large data."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with temporary_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def window_limit(monkeypatch, many_partitions):
+    """A function that sets how many rows a window may hold, so that small data takes the plan for large data."""
+    return lambda rows: monkeypatch.setattr(sizing, "MAX_ROWS_PER_WINDOW", rows)
 
 
 @pytest.fixture(scope="session")

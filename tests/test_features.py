@@ -1,5 +1,7 @@
 """Rolling statistics and features, against window-by-window NumPy."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from barloom.functions.timeline import TICKER_DAYS
 from barloom.operators import features
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.rolling import RollingMean, RollingStd, add_rolling
-from tests.builders import bars, column, history, random_walks, to_pandas, weekday
+from barloom.reporting import small_frame
+from tests.builders import at, bars, column, history, random_walks, to_pandas, weekday
 from tests.comparison import assert_same_rows
 
 
@@ -63,6 +66,27 @@ def test_the_daily_features_match_brute_force(spark):
             np.testing.assert_allclose(rows[name], values, rtol=1e-11, atol=1e-12, err_msg=name)
 
 
+@pytest.mark.parametrize("rows_per_window", [1000, 100])
+def test_intraday_features_run_on_across_busy_sparse_and_empty_weeks(spark, window_limit, rows_per_window):
+    window_limit(rows_per_window)
+    random = np.random.default_rng(6)
+    bars_per_week = {1: [40, 3, 0, 1, 17, 21, 22, 20, 2, 0, 0, 60], 2: [2] * 15}
+    rows = [
+        (con_id, at(10) + dt.timedelta(weeks=week, minutes=minute), random.uniform(9, 11), int(random.integers(99)))
+        for con_id, counts in bars_per_week.items()
+        for week, count in enumerate(counts)
+        for minute in range(count)
+    ]
+    minute_bars = small_frame(spark, rows, "con_id bigint, bar_start timestamp_ntz, close_px double, volume bigint")
+    result = to_pandas(features.add_intraday_features(minute_bars), ["con_id", "bar_start"])
+    assert len(result) == len(rows)
+    for _, own in result.groupby("con_id"):
+        close = own.close_px
+        np.testing.assert_allclose(own.mom_21, close / close.shift(21) - 1)
+        np.testing.assert_allclose(own.std_21, each_window((close / close.shift() - 1).to_numpy(), 21, sample_std))
+        np.testing.assert_allclose(own.volume_ratio, own.volume / each_window(own.volume.to_numpy(), 21, np.mean))
+
+
 def test_later_days_and_other_tickers_change_nothing(spark):
     landed = bars(spark, random_walks(3, 120))
     part = (F.col("ticker") == "T1") & (F.col("trade_date") < weekday(90))

@@ -16,7 +16,7 @@ from barloom.models.scaling import training_set
 from barloom.operators import splits
 from barloom.reporting import small_frame
 from tests import brute_force
-from tests.builders import to_pandas, weekday
+from tests.builders import to_pandas, tuples, weekday
 from tests.comparison import assert_same_rows
 
 INPUTS = ["cue", "noise", "flat"]
@@ -94,6 +94,13 @@ def test_a_network_stops_when_its_loss_no_longer_improves(spark, dataset):
     assert history.training_loss.min() == pytest.approx(brute_force.log_loss(rows.target, rows.probability), abs=0.02)
 
 
+def test_new_rows_with_a_missing_input_get_no_forecast(spark, dataset):
+    values = [(cue, 0.0, 0.1) for cue in (80.0, None, math.nan)]
+    new_rows = small_frame(spark, values, "cue double, noise double, flat double")
+    for model in evaluation.fit_models(dataset, CLASSIFIERS, INPUTS).values():
+        assert tuples(model.score(new_rows.repartition(1)), "predicted") == [(None,), (None,), (1,)]
+
+
 def test_scoring_works_in_a_session_that_has_used_an_observation(spark):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()

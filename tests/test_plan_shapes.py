@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from barloom.operators import joins
+from barloom.operators import sizing
 from barloom.operators.backtest import signal_periods
 from barloom.operators.cleaning import clean_closes
 from barloom.operators.features import MODEL_INPUTS, add_close_features
@@ -65,7 +65,7 @@ def test_no_cross_join_forced_broadcast_or_python(spark, tiny_data_dir, many_par
 
 
 def test_a_hot_ticker_is_split_when_the_marks_are_too_many_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -20,3 +20,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
     expected = run_sql(statement_of(name), data_dir)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", ["intraday_features", "exposure_summary", "universe_backtests"])
+def test_the_plans_for_large_groups_match_too(spark, data_dir, window_limit, name):
+    window_limit(5)
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(statement_of(name), data_dir))

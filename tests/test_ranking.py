@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.operators import joins, ranking, weighting
+from barloom.operators import ranking, sizing, weighting
 from barloom.operators.ordering import number_rows, preview
 from barloom.reporting import small_frame
 from tests.builders import NAN, bars, column, history, to_pandas, tuples, weekday
@@ -25,10 +25,12 @@ def signals(spark, *days):
 
 
 @pytest.fixture(params=["window", "range sort"])
-def rank(request, spark, many_partitions):
+def rank(request, spark, window_limit):
+    if request.param == "range sort":
+        window_limit(0)
+
     def ranked(*days):
-        limit = ranking.MAX_ROWS_PER_WINDOW if request.param == "window" else 0
-        sections = ranking.rank_cross_sections(signals(spark, *days), "signal", max_rows_per_window=limit)
+        sections = ranking.rank_cross_sections(signals(spark, *days), "signal")
         assert sections.is_wide == (request.param == "range sort")
         return sections
 
@@ -95,13 +97,16 @@ def test_equal_percentiles_all_lie_in_the_middle_band(rank):
     assert tuples(weighting.band_book(rank([1], [2])), "band", "weight_eq") == [(2, 0), (2, 0)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_ROWS])
-def test_a_huge_tie_and_a_null_date_rank_the_same_either_way(spark, many_partitions, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", [0, sizing.MAX_BROADCAST_ROWS])
+def test_a_huge_tie_and_a_null_date_rank_the_same_either_way(spark, window_limit, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", broadcast_limit)
     frame = spark.range(30_000, numPartitions=6).selectExpr(
         "id", "nullif(id % 2, 1) AS day", "if(id % 3 = 0, 0, double(hash(id) % 5000)) AS signal"
     )
-    narrow, wide = (ranking.rank_cross_sections(frame, "signal", ["day"], limit) for limit in (15_000, 14_999))
+    window_limit(15_000)
+    narrow = ranking.rank_cross_sections(frame, "signal", ["day"])
+    window_limit(14_999)
+    wide = ranking.rank_cross_sections(frame, "signal", ["day"])
     assert (narrow.is_wide, wide.is_wide) == (False, True)
     assert_same_rows(ranking.with_zscore(wide).rows, ranking.with_zscore(narrow).rows)
 

@@ -117,14 +117,18 @@ def test_late_and_resent_ticks_give_the_batch_bars(spark, site):
 
 def test_counters_of_a_delivery_spread_over_batches(spark, site):
     site.land(bars(spark, [sent("A", 0, -1, 1), sent("A", 0, 5, 2)]))
-    stream = DeliveryChecksStream(spark, *site.folders)
-    stream.catch_up()
+    stream = DeliveryChecksStream(spark, *site.folders, state_partitions=3)
+    query = stream.start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
     assert tuples(stream.read())[0] == (weekday(1), 1, 1, 1, 0, 0, False)
     site.land(bars(spark, [sent("A", 0, -1, 1), sent("A", 1, 5, 1), sent("B", 0, NAN, 1)]))
     crash_after_storing(DeliveryChecksStream(spark, *site.folders))
     stream.catch_up()
     assert tuples(stream.read()) == [(weekday(1), 4, 2, 2, 1, 1, True), (weekday(2), 1, 1, 0, 0, 0, False)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 @pytest.mark.parametrize(("close_after", "n_rows"), [(None, 2), ("7 days", 1)])

@@ -1,7 +1,7 @@
 """Direction classifiers on MLlib, pooled over all instruments.
 
 A classifier is an immutable set of settings. ``fit`` returns a fitted copy, so one classifier can be fitted to
-many folds at once. To add a model, subclass ``Classifier`` and return any probabilistic MLlib estimator.
+many folds at once. ``Custom`` takes any other MLlib classifier.
 """
 
 import dataclasses
@@ -72,7 +72,7 @@ class Classifier(ABC):
         """Add ``probability`` of an up move and ``predicted`` to any rows; both are null where an input is missing."""
         scored = self._fitted_model().transform(rows.withColumn("features", self._vector()))
         is_complete = ~F.exists(F.array(*map(finite, self.scaler.inputs)), F.isnull)
-        probability = F.when(is_complete, vector_to_array(F.col("probability"))[1])
+        probability = F.when(is_complete, self._up_probability())
         return scored.select(*rows.columns, probability.alias("probability")).withColumn(
             "predicted", self.calls_up(F.col("probability")).cast("int")
         )
@@ -81,6 +81,9 @@ class Classifier(ABC):
         """Whether a probability counts as a forecast of an up move."""
         return probability > 0.5
 
+    def _up_probability(self) -> Column:
+        return vector_to_array(F.col("probability"))[1]
+
     def _with_model(self, model: Model) -> Self:
         return dataclasses.replace(self, model=model)
 
@@ -205,3 +208,23 @@ class NeuralNet(Classifier):
     def _with_model(self, model: Model) -> Self:
         # MLlib's history opens with the loss of the untrained network.
         return dataclasses.replace(self, model=model, losses=tuple(model.summary().objectiveHistory[1:]))
+
+
+@dataclass(frozen=True, kw_only=True)
+class Custom(Classifier):
+    """Any MLlib classifier that keeps the default column names.
+
+    One without probabilities, such as a linear SVM, is scored by the logistic function of its decision value. That
+    keeps its calls and its AUC, but is not a calibrated probability.
+    """
+
+    prototype: Estimator
+
+    def estimator(self, training: TrainingSet) -> Estimator:
+        """A copy, so that fits can run side by side."""
+        return self.prototype.copy()
+
+    def _up_probability(self) -> Column:
+        if self.prototype.hasParam("probabilityCol"):
+            return super()._up_probability()
+        return 1 / (1 + F.exp(-vector_to_array(F.col("rawPrediction"))[1]))

@@ -24,10 +24,11 @@ def read_downloads(
     """Stack the downloads of ``tickers``, or of all, from ``start`` inclusive to ``end`` exclusive. Nothing is cleaned.
 
     A download doesn't say whose prices it holds, so each lands in a folder ``<landing_dir>/ticker=<name>``, as Parquet
-    or as CSV with a header. The folder tags its rows, and one scan opens only the folders that were asked for.
+    or as CSV whose header has the declared order. The folder tags its rows, and one scan opens only the folders that
+    were asked for.
     """
     schema = StructType.fromDDL(PRICE_DOWNLOADS)
-    downloads = spark.read.schema(schema).format(file_format).option("header", True).load(landing_dir)
+    downloads = spark.read.load(landing_dir, file_format, schema, header=True, enforceSchema=False)
     # A folder name cannot hold the empty text; Spark reads its stand-in as null.
     downloads = downloads.select(*schema.names).fillna("", ["ticker"])
     if tickers is not None:

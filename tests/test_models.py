@@ -4,13 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from barloom.errors import NotFittedError
 from barloom.jobs.research import add_out_of_sample_probability, run_backtest
 from barloom.models import evaluation
-from barloom.models.classifiers import GradientBoosting, Logistic, NeuralNet, RandomForest
+from barloom.models.classifiers import Custom, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.per_ticker import per_ticker_scores
 from barloom.models.scaling import training_set
 from barloom.operators import splits
@@ -52,6 +53,15 @@ def test_every_classifier_finds_the_signal_in_held_out_rows(dataset):
         assert row.overfit_gap == row.train_accuracy - row.test_accuracy
 
 
+def test_other_mllib_classifiers_work_with_or_without_probabilities(dataset):
+    others = {
+        "tree": Custom(prototype=DecisionTreeClassifier(maxDepth=3)),
+        "svm": Custom(prototype=LinearSVC(maxIter=5)),
+    }
+    results = evaluation.compare_models(dataset, others, INPUTS).collect()
+    assert [row.test_accuracy > 0.75 and row.test_auc > 0.85 for row in results] == [True, True]
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_test_rows_never_influence_a_fit(dataset, name):
     spoiled = dataset.withColumns(

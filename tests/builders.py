@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,8 +88,9 @@ def tuples(frame: DataFrame, *names: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def to_pandas(frame: DataFrame, order: Sequence[str] = ("ticker", "trade_date")) -> pd.DataFrame:
-    return frame.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+def to_pandas(frame: DataFrame | pa.Table, order: Sequence[str] = ("ticker", "trade_date")) -> pd.DataFrame:
+    table = frame.toArrow() if isinstance(frame, DataFrame) else frame
+    return table.to_pandas().sort_values(list(order), ignore_index=True)
 
 
 def write_file(frame: DataFrame, path: Path) -> None:

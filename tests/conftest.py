@@ -2,6 +2,7 @@
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving shows up any expression that converts a wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",
@@ -50,6 +51,19 @@ def tiny_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """A function from a test's ``query`` parameter to its result on ``data_dir``.
+
+    Small queries leave most cores idle, so those of all the module's selected tests run side by side.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    queries = [item.callspec.params["query"] for item in selected if "result_of" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        running = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    return lambda query: running[query].result()
+
+
 @pytest.fixture
 def reports(caplog):
     """What the library logs during the test."""

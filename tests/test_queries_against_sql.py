@@ -9,20 +9,22 @@ from barloom.cli import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 
 
-def statement_of(name: str) -> str | None:
+def statement_of(query) -> str | None:
     """The constant named like the query, in the SQL module beside it."""
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+    module = f"{query.__module__}_sql"
+    if not importlib.util.find_spec(module):
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(statement_of(name), data_dir)
+@pytest.mark.parametrize("query", [query for query in QUERIES.values() if statement_of(query)])
+def test_query_matches_its_sql(result_of, data_dir, query):
+    expected = run_sql(statement_of(query), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(result_of(query), expected)
 
 
 @pytest.mark.parametrize("name", ["intraday_features", "exposure_summary", "universe_backtests"])
 def test_the_plans_for_large_groups_match_too(spark, data_dir, window_limit, name):
     window_limit(5)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(statement_of(name), data_dir))
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(statement_of(QUERIES[name]), data_dir))

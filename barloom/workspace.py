@@ -40,6 +40,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` as read back from a new Parquet table in the shared folder: compressed, prunable, of known size."""
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def observed(frame: DataFrame, name: str) -> dict:
     """The metrics of an ``observe(name, ...)`` step within ``frame``, once ``frame`` has been checkpointed.
 

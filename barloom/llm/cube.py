@@ -1,58 +1,59 @@
-"""The cube method (Deville and Tillé, Biometrika 91(4), 2004) for two balancing totals, documents and tokens.
+"""The cube method of balanced sampling (Deville and Tillé, Biometrika 91(4), 2004).
 
-A vector of inclusion probabilities walks at random through the null space of the two totals until it reaches a
-corner of the unit cube, or an edge from which no balanced move is left.
+Inclusion probabilities walk at random through the null space of the balancing totals until they reach a corner of
+the unit cube, or a face on which no balanced move is left. ``amounts`` has one row per unit and one column per total,
+the most important first.
 """
 
 import itertools
 import random
-from collections import deque
-from collections.abc import Sequence
 
-# Probabilities this close to 0 or 1 have reached it but for rounding.
-_EPSILON = 1e-12
+import numpy as np
 
+FLIGHTS_PER_LANDING = 8
 
-def flight(
-    chances: Sequence[float], documents: Sequence[int], tokens: Sequence[int], generator: random.Random
-) -> list[float]:
-    """Move all but at most two ``chances`` to 0 or 1, keeping each one's expectation and both expected totals.
+# Values this close to 0 or 1 have reached it but for rounding.
+_EPSILON = 1e-10
 
-    Each step moves the two largest open units against the smallest, so that large units are settled while others
-    can still make up for them, and small ones are left for the landing.
+
+def flight(chances: np.ndarray, amounts: np.ndarray, generator: random.Random) -> np.ndarray:
+    """Move ``chances`` to 0 or 1, all but one per total, keeping each one's expectation and every expected total.
+
+    Each step pushes the largest open unit and lets all others make up for it, until some unit is settled. Large units
+    therefore tend to go first, leaving small ones for the landing.
     """
-    chances = list(chances)
-    by_size = sorted(range(len(chances)), key=tokens.__getitem__)
-    still_open = deque(unit for unit in by_size if 0 < chances[unit] < 1)
-    while len(still_open) > 2:
-        largest, second, smallest = trio = still_open.pop(), still_open.pop(), still_open.popleft()
-        direction = _null_vector([documents[unit] for unit in trio], [tokens[unit] for unit in trio])
-        moves = [(unit, speed) for unit, speed in zip(trio, direction) if speed]
-        forward = min(((speed > 0) - chances[unit]) / speed for unit, speed in moves)
-        backward = min((chances[unit] - (speed < 0)) / speed for unit, speed in moves)
+    chances = np.array(chances, float)
+    units = np.argsort(-amounts[:, 0], kind="stable")
+    while len(units := units[(chances[units] > 0) & (chances[units] < 1)]) > amounts.shape[1]:
+        direction = _balanced_direction(amounts[units])
+        moving, speeds = units[direction != 0], direction[direction != 0]
+        forward = np.min(((speeds > 0) - chances[moving]) / speeds)
+        backward = np.min((chances[moving] - (speeds < 0)) / speeds)
         step = forward if generator.random() * (forward + backward) < backward else -backward
-        for unit, speed in moves:
-            moved = chances[unit] + step * speed
-            chances[unit] = moved if _EPSILON < moved < 1 - _EPSILON else float(round(moved))
-        still_open.extend(unit for unit in (second, largest) if 0 < chances[unit] < 1)
-        if 0 < chances[smallest] < 1:
-            still_open.appendleft(smallest)
+        moved = chances[moving] + step * speeds
+        chances[moving] = np.where((moved > _EPSILON) & (moved < 1 - _EPSILON), moved, moved > 0.5)
     return chances
 
 
-def landing(chances: Sequence[float], documents: Sequence[int], tokens: Sequence[int]) -> list[float]:
-    """Round the few ``chances`` that a flight left open in the way that best keeps the tokens, then the documents."""
-    still_open = [unit for unit, chance in enumerate(chances) if 0 < chance < 1]
+def landing(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Round the few ``chances`` that a flight left open in the way that changes the totals least, in their order."""
+    chances = np.array(chances, float)
+    units = np.flatnonzero((chances > 0) & (chances < 1))
+    outcomes = itertools.product((0.0, 1.0), repeat=len(units))
+    chances[units] = min(outcomes, key=lambda outcome: tuple(np.abs((outcome - chances[units]) @ amounts[units])))
+    return chances
 
-    def misses(outcome: tuple[float, ...]) -> list[float]:
-        changes = [(unit, taken - chances[unit]) for unit, taken in zip(still_open, outcome)]
-        return [abs(sum(change * total[unit] for unit, change in changes)) for total in (tokens, documents)]
 
-    best = dict(zip(still_open, min(itertools.product((0.0, 1.0), repeat=len(still_open)), key=misses)))
-    return [best.get(unit, chance) for unit, chance in enumerate(chances)]
+def fly_and_land(chances: np.ndarray, amounts: np.ndarray, generator: random.Random) -> np.ndarray:
+    """A whole draw. A flight can end with a large unit open, so the best landing of a few flights is taken."""
+    draws = (landing(flight(chances, amounts, generator), amounts) for _ in range(FLIGHTS_PER_LANDING))
+    return min(draws, key=lambda draw: abs((draw - chances) @ amounts[:, 0]))
 
 
-def _null_vector(documents: Sequence[int], tokens: Sequence[int]) -> list[int]:
-    """A move of three units that changes neither total: their cross product, or a swap if they are all alike."""
-    cross = [documents[i] * tokens[j] - documents[j] * tokens[i] for i, j in ((1, 2), (2, 0), (0, 1))]
-    return cross if any(cross) else [documents[1], -documents[0], 0]
+def _balanced_direction(amounts: np.ndarray) -> np.ndarray:
+    """The projection, on the null space of the totals, of a move of the first unit that they leave free to move."""
+    basis, _ = np.linalg.qr(amounts)
+    pivot = next(unit for unit, row in enumerate(basis) if row @ row < 1 - 1e-6)
+    direction = -basis @ basis[pivot]
+    direction[pivot] += 1
+    return direction

@@ -12,11 +12,12 @@ import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.cube import flight, landing
+from barloom.llm.cube import flight, fly_and_land
 from barloom.llm.frames import document_key, unused_name, with_lookup
 from barloom.llm.words import WORD_PATTERN
 from barloom.operators.ordering import number_rows
@@ -107,7 +108,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
         F.ceil(F.count("*") / mix.block_units).alias("n_blocks"),
     )
     sources = with_targets(mix.weighting(checkpoint(sources)), mix.share, mix.max_repeats)
-    lookup = sources.select(F.struct("source").alias("key"), F.struct("source_size", "target", "n_blocks").alias("value"))
+    lookup = sources.selectExpr("struct(source) AS key", "struct(source_size, target, n_blocks) AS value")
     units = with_lookup(units, F.struct("source"), lookup, "totals").select(*units.columns, "totals.*")
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -124,7 +125,8 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     plan = plan_mix(docs, mix).where(F.col("copies") != 1).select(key.alias("key"), F.col("copies").alias("value"))
     name = unused_name(docs, "copies")
     counted = with_lookup(docs, F.struct(document_key().alias("document"), "source"), plan, name)
-    return counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.coalesce(name, F.lit(1)).cast("int")))).drop(name)
+    copies = F.coalesce(name, F.lit(1)).cast("int")
+    return counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), copies))).drop(name)
 
 
 def _draw(units: DataFrame, most_blocks: int, mix: Mix) -> DataFrame:
@@ -146,8 +148,7 @@ def _balance_block(block: pa.Table) -> pa.Table:
     """Fly one block, and land it if it is the last of its source. Its content alone seeds the walk."""
     block = block.sort_by("lot")
     documents = block["n_rows"].to_numpy()
-    totals = documents.tolist(), (documents * block["size"].to_numpy()).tolist()
-    chances = flight(block["chance"].to_numpy().tolist(), *totals, random.Random(block["lot"][0].as_py()))
-    if block["n_blocks"][0].as_py() == 1:
-        chances = landing(chances, *totals)
-    return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances, pa.float64()))
+    amounts = np.column_stack([documents * block["size"].to_numpy(), documents]).astype(float)
+    draw = fly_and_land if block["n_blocks"][0].as_py() == 1 else flight
+    chances = draw(block["chance"].to_numpy(), amounts, random.Random(block["lot"][0].as_py()))
+    return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))

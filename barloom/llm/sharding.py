@@ -39,8 +39,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     data = F.coalesce("text", F.lit("")).cast("binary")
     name = unused_name(docs, "piece")
     piece = F.struct(F.md5(data).alias("digest"), _count_at_most(id_bounds, F.col("doc_id")).alias("id_range"))
-    rows = docs.drop("size", "group_no", "shard", "slot").withColumns({"size": F.length(data) + F.lit(1).cast("long")})
-    rows = rows.withColumn(name, piece)
+    size = F.length(data).cast("long") + 1
+    rows = docs.drop("size", "group_no", "shard", "slot").withColumns({"size": size, name: piece})
 
     sizes = rows.groupBy(F.col(name).alias("piece")).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
     pieces, n_groups = _number_pieces(sizes, min(16 * tasks, _DIGEST_PREFIXES))
@@ -154,7 +154,7 @@ def _even_cuts(boundaries: _Boundaries, shards: int, capacity: int) -> list[int]
 
 
 def _fractions(parts: int) -> list[float]:
-    return [part / parts for part in range(1, parts)]
+    return [part / parts for part in range(parts)]
 
 
 def _longs(values: Iterable[int]) -> Column:

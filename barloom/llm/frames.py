@@ -40,9 +40,10 @@ def most_frequent(counts: DataFrame, quota: int, by: Sequence[str] = ()) -> Data
     counts = counts.withColumn("group", F.struct(F.lit(0), *by))
     histogram = counts.groupBy("group", "count").agg(F.count("*").alias("rows"))
     within_quota = F.sum("rows").over(Window.partitionBy("group").orderBy(F.desc("count"))) <= quota
-    limits = (
-        histogram.withColumn("admitted", F.when(within_quota, F.col("count")))
-        .groupBy("group")
-        .agg(F.min("admitted").alias("least"), F.sum(F.col("count") * F.col("rows")).alias("total"))
-    )
-    return counts.join(as_lookup(limits), "group").where(F.col("count") >= F.col("least")).drop("group", "least")
+    limit = F.struct(F.min("admitted").alias("least"), F.sum(F.col("count") * F.col("rows")).alias("total"))
+    histogram = histogram.withColumn("admitted", F.when(within_quota, F.col("count")))
+    if by:
+        counts = counts.join(as_lookup(histogram.groupBy("group").agg(limit.alias("limit"))), "group")
+    else:
+        counts = counts.withColumn("limit", histogram.agg(limit).scalar())
+    return counts.where(F.col("count") >= F.col("limit.least")).select("*", "limit.total").drop("group", "limit")

@@ -49,7 +49,8 @@ class LanguageProfiles:
         totals = np.zeros((len(self.languages), len(texts)))
         for language in range(len(self.languages)):
             own = languages == language
-            totals[language] = words.sum_per_text(np.bincount(scored[own], gains[own], len(words.distinct))[words.codes])
+            word_scores = np.bincount(scored[own], gains[own], len(words.distinct))
+            totals[language] = words.sum_per_text(word_scores[words.codes])
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return {
             "lang_pred": np.where(has_letter, np.array(self.languages, object)[totals.argmax(axis=0)], UNDETERMINED),

@@ -37,7 +37,7 @@ _PARTIAL_SCORES = "n_tokens long, score double, n_known long, log_counts double,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``filters`` has the ``cells`` of each ``shard``, and ``vocabulary`` the exact ``count`` of each hashed ``word``."""
+    """``filters`` has the ``cells`` of each ``shard``; ``vocabulary`` the exact ``count`` of each hashed ``word``."""
 
     order: int
     n_shards: int

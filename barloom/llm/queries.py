@@ -42,7 +42,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which ones, where, and how closely."""
     found = find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_items"), "leaks")
+    return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_items", "leaks")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

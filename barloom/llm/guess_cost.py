@@ -4,6 +4,7 @@ An attacker who knows the usual patterns needs only the product of the guesses f
 estimate is therefore the cheapest way to cut it into words, dates, repeats, keyboard walks and brute-force spans.
 """
 
+import bisect
 import datetime
 import itertools
 import math
@@ -61,9 +62,11 @@ class GuessCost:
     """Estimates against ``words``, the likeliest first. Time grows in proportion to the length of a value."""
 
     def __init__(self, words: Iterable[str]):
-        distinct = dict.fromkeys(word.lower() for word in words)
-        self._ranks = {word: rank for rank, word in enumerate(distinct, 1)}
-        self._longest = max(map(len, distinct), default=0)
+        self._word_bits: dict[str, float] = {}
+        for rank, word in enumerate(dict.fromkeys(word.lower() for word in words), 1):
+            for form, bits in ((word, math.log2(rank)), (word[::-1], math.log2(rank) + 1)):
+                self._word_bits[form] = min(bits, self._word_bits.get(form, bits))
+        self._alphabetical = sorted(self._word_bits)
 
     def bits(self, value: str) -> float:
         return total_bits(self.cheapest_parts(value))
@@ -96,16 +99,22 @@ class GuessCost:
     def _words(self, value: str) -> Iterator[Part]:
         """Listed words in any case, also backwards or with stand-ins for letters, and with a separator after them."""
         for start in range(len(value)):
-            for end in range(start + 1, min(start + self._longest, len(value)) + 1):
+            for end in range(start + 1, len(value) + 1):
                 word = value[start:end].lower()
-                spellings = ((word, 0), (word[::-1], 1), (word.translate(_LEET), 2))
-                costs = [math.log2(self._ranks[form]) + extra for form, extra in spellings if form in self._ranks]
-                if costs:
-                    bits = min(costs) + _variation_bits([letter.isupper() for letter in value[start:end]])
+                spellings = {word.translate(_LEET): 2, word: 0}
+                if not any(map(self._starts_a_word, spellings)):
+                    break
+                bits = min(self._word_bits.get(form, math.inf) + extra for form, extra in spellings.items())
+                if bits < math.inf:
+                    bits += _variation_bits([letter.isupper() for letter in value[start:end]])
                     yield Part(start, end, "word", bits)
                     if value.startswith(("_", "-", ".", " "), end):
                         yield Part(start, end + 1, "word", bits + 2)
 
+    def _starts_a_word(self, letters: str) -> bool:
+        following = bisect.bisect_left(self._alphabetical, letters)
+        return following < len(self._alphabetical) and self._alphabetical[following].startswith(letters)
+
     def _repeats(self, value: str) -> Iterator[Part]:
         """A unit written twice or more, at the cost of the unit and of the number of times."""
         for period in range(1, min(len(value) // 2, LONGEST_PATTERN) + 1):

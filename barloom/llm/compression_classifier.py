@@ -4,16 +4,17 @@ A text compresses better with the dictionary of the class that it resembles. The
 over the bad one, per byte of text, are mapped to a probability by a logistic curve.
 """
 
+import math
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import Columns, as_bytes, text_struct, valid_text
+from barloom.llm.batches import Columns, as_bytes, valid_text, with_text_columns
 from barloom.llm.compression import LEVEL, chunks, size_meter
 from barloom.workspace import checkpoint
 
@@ -40,7 +41,7 @@ class CompressionClassifier:
         Each row is scored on its own, without a shuffle. Null and empty texts have a margin of 0.
         """
         logit = self.slope * F.col("margin") + self.intercept
-        return docs.withColumn("margin", _margin(self.bad, self.good)).withColumn("score", 1 / (1 + F.exp(-logit)))
+        return _with_margin(docs, self.bad, self.good).withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
 def fit_compression_classifier(
@@ -58,13 +59,13 @@ def fit_compression_classifier(
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
     known = checkpoint(known.join(docs.select("doc_id"), "doc_id", "semi"))
     class_sizes = dict(known.groupBy("quality").count().collect())
-    sample = checkpoint(_sample(docs, known, max_rows_per_class))
+    if len(class_sizes) < 2:
+        return CompressionClassifier(b"", b"", 0.0, math.log((class_sizes.get(1, 0) + 1) / (class_sizes.get(0, 0) + 1)))
 
+    sample = checkpoint(_sample(docs, known, max_rows_per_class))
     data = F.col("text").cast("binary")
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length(data) - EXCERPT_BYTES, F.lit(0)) + 1).cast("int") + 1
     excerpts = sample.select("quality", "fold", F.substring(data, start, EXCERPT_BYTES).alias("data")).collect()
-    if len(class_sizes) < 2:
-        return CompressionClassifier(b"", b"", 0.0, np.log((class_sizes.get(1, 0) + 1) / (class_sizes.get(0, 0) + 1)))
 
     def dictionaries(without_fold: int | None) -> list[bytes]:
         used = [row for row in excerpts if row.fold != without_fold]
@@ -72,7 +73,8 @@ def fit_compression_classifier(
 
     scored = []
     for fold in range(FOLDS):
-        scored += sample.where(F.col("fold") == fold).select("quality", _margin(*dictionaries(fold))).collect()
+        held_out = _with_margin(sample.where(F.col("fold") == fold), *dictionaries(fold))
+        scored += held_out.select("quality", "margin").collect()
     qualities, margins = (np.array(column) for column in zip(*sorted(scored)))
     sampled = np.bincount(qualities)
     slope, intercept = _logistic_curve(margins, qualities)
@@ -101,8 +103,8 @@ def _dictionary(excerpts: set[bytes]) -> bytes:
         return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def _margin(bad: bytes, good: bytes) -> Column:
-    """How many bytes fewer ``text`` takes with the good dictionary than with the bad one, per byte."""
+def _with_margin(docs: DataFrame, bad: bytes, good: bytes) -> DataFrame:
+    """Add how many bytes fewer ``text`` takes with the good dictionary than with the bad one, per byte."""
 
     def compute(texts: pa.Array) -> Columns:
         with_bad, with_good = size_meter(bad), size_meter(good)
@@ -113,7 +115,7 @@ def _margin(bad: bytes, good: bytes) -> Column:
             margins.append(saved / max(sum(map(len, pieces)), 1))
         return {"margin": margins}
 
-    return text_struct(compute, "margin double")["margin"]
+    return with_text_columns(docs, compute, "margin double")
 
 
 def _logistic_curve(margins: np.ndarray, qualities: np.ndarray) -> tuple[float, float]:

@@ -2,16 +2,21 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
 it kept. All but the last return the columns of ``documents``.
+
+As a script, ``corpus_pipeline.py DATA_DIR SHARDS_DIR`` runs them all and writes one folder per shard.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm.decontamination import drop_contaminated
 from barloom.llm.mixing import mix_sources
 from barloom.llm.quality_rules import drop_low_quality
 from barloom.llm.queries import SHARDS, SOURCE_MIX, read_table
-from barloom.llm.sharding import assign_shards
+from barloom.llm.sharding import assign_shards, write_shards
 from barloom.llm.simhash import drop_near_duplicates
+from barloom.session import build_session
 from barloom.workspace import written
 
 
@@ -55,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into sharded training data.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards_dir", help="new folder for the shards")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    write_shards(run(spark, arguments.data_dir), arguments.shards_dir)
+
+
+if __name__ == "__main__":
+    main()

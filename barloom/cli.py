@@ -14,6 +14,7 @@ from barloom.errors import MissingTableError
 from barloom.jobs import loads, research
 from barloom.jobs.backfill import run_backfill
 from barloom.jobs.daily import run_daily_update
+from barloom.jobs.store import UniverseStore
 from barloom.jobs.upsert import upsert_bars
 from barloom.operators.backtest import Strategy
 from barloom.operators.cleaning import clean_bars
@@ -74,6 +75,8 @@ def _daily_update(spark: SparkSession, args: Arguments) -> int:
     landed = read_landed(spark, args.data, "daily_bars")
     universes = _universes(spark, args)
     run = run_daily_update(landed, universes, args.store, args.universe, args.as_of, args.per_ticker_marks)
+    if args.offenders and run.offenders:
+        _save(run.offenders(), args.offenders)
     return BLOCKED if run.blocked_by else SUCCESS
 
 
@@ -85,10 +88,8 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 def _ingest_broker(spark: SparkSession, args: Arguments) -> None:
     """Save the broker's landed bars of one size and kind as a panel."""
     bars, instruments = read_landed(spark, args.data, "contract_bars"), read_landed(spark, args.data, "instruments")
-    panel = ingest_broker_bars(
-        bars, instruments, args.end, args.look_back, args.bar_size, args.what_to_show, not args.extended_hours
-    )
-    _save(panel, args.output)
+    request = args.end, args.look_back, args.bar_size, args.what_to_show, not args.extended_hours
+    _save(ingest_broker_bars(bars, instruments, *request, f"{args.output}/skipped").rows, args.output)
 
 
 def _ingest_downloads(spark: SparkSession, args: Arguments) -> None:
@@ -99,12 +100,13 @@ def _ingest_downloads(spark: SparkSession, args: Arguments) -> None:
 def _ingest_macro(spark: SparkSession, args: Arguments) -> None:
     """Save groups of economic series, or single series, as one long table."""
     landed = read_landed(spark, args.data, "macro_observations")
+    request = args.start, args.end, f"{args.output}/skipped"
     if args.series:
-        observations = macro.ingest_series(landed, args.series, args.start, args.end)
+        observations = macro.ingest_series(landed, args.series, *request)
     else:
         groups = read_group_config(spark, args.config) if args.config else read_landed(spark, args.data, "macro_groups")
-        observations = macro.ingest_groups(landed, groups, args.groups, args.start, args.end)
-    _save(observations, args.output)
+        observations = macro.ingest_groups(landed, groups, args.groups, *request)
+    _save(observations.rows, args.output)
 
 
 def _load_securities(spark: SparkSession, args: Arguments) -> None:
@@ -114,9 +116,8 @@ def _load_securities(spark: SparkSession, args: Arguments) -> None:
 
 def _backtest(spark: SparkSession, args: Arguments) -> None:
     """Backtest a weekly long/short quintile portfolio on any SQL expression over the feature panel."""
-    panel = add_daily_features(clean_bars(read_landed(spark, args.data, "daily_bars")))
-    strategy = Strategy(long_leg=args.long_leg, cost_per_turnover=args.cost)
-    result = research.run_backtest(panel, F.expr(args.signal), strategy, args.signal_lag)
+    strategy = Strategy(long_leg=args.long_leg, cost_per_turnover=args.cost, whole_periods=args.whole_periods)
+    result = research.run_backtest(_feature_panel(spark, args), F.expr(args.signal), strategy, args.signal_lag)
     if args.output:
         _save(result.returns, args.output)
     result.performance.orderBy("scheme").show()
@@ -124,12 +125,17 @@ def _backtest(spark: SparkSession, args: Arguments) -> None:
 
 def _study(spark: SparkSession, args: Arguments) -> None:
     """Fit a direction classifier and show its training and test scorecard."""
-    landed = read_landed(spark, args.data, "daily_bars")
-    classifier = forecasts.MODELS[args.model]
-    study = research.run_direction_study(landed, classifier, args.features, args.horizon, args.test_share)
+    panel, classifier = _feature_panel(spark, args), forecasts.MODELS[args.model]
+    study = research.run_direction_study(panel, classifier, args.features, args.horizon, args.test_share)
     study.scorecard.orderBy(F.desc("split")).show()
 
 
+def _forecast(spark: SparkSession, args: Arguments) -> None:
+    """Fit to a universe's research table and forecast the next day for the bars that production has gained since."""
+    store = UniverseStore(spark, args.store, args.universe)
+    _save(research.forecast_next_day(store, forecasts.MODELS[args.model]), args.output)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep new daily bars, trade bars or delivery counters current from a landing folder."""
     jobs = {"new-bars": NewBarsStream, "trade-bars": TradeBarsStream, "delivery-checks": DeliveryChecksStream}
@@ -151,6 +157,15 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
+def _feature_panel(spark: SparkSession, args: Arguments) -> DataFrame:
+    """The features of a universe's research table, or of all landed bars."""
+    if args.store and args.universe and not args.data:
+        return UniverseStore(spark, args.store, args.universe).research_features()
+    if args.data and not (args.store or args.universe):
+        return add_daily_features(clean_bars(read_landed(spark, args.data, "daily_bars")))
+    raise ValueError("Give either --store and --universe, or --data")
+
+
 def _universes(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_universe_config(spark, args.config) if args.config else read_landed(spark, args.data, "universes")
 
@@ -188,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command("daily-update", _daily_update, "data store universe as-of", "config")
     daily.add_argument("--per-ticker-marks", action="store_true", help="let lagging tickers catch up")
+    daily.add_argument("--offenders", help="folder of a table in which to save the tickers behind the findings")
 
     upsert = command("upsert", _upsert, "output")
     upsert.add_argument("incoming", help="Parquet file or folder of daily bars")
@@ -211,18 +227,22 @@ def _parser() -> argparse.ArgumentParser:
     securities.add_argument("extracts", nargs="+", help="CSV files, folders or globs")
     securities.add_argument("--multiline", action="store_true", help="allow line breaks inside values")
 
-    backtest = command("backtest", _backtest, "data", "output")
+    backtest = command("backtest", _backtest, "", "store universe data output")
     backtest.add_argument("--signal", default="mom_21_252")
     backtest.add_argument("--signal-lag", type=int, default=0, help="use 1 for a signal that needs its own day's bar")
     backtest.add_argument("--long-leg", type=int, choices=(1, 5), default=5, help="the quintile to buy")
     backtest.add_argument("--cost", type=float, default=Strategy.cost_per_turnover, help="per unit of turnover")
+    backtest.add_argument("--whole-periods", action="store_true", help="also earn on days without a signal")
 
-    study = command("study", _study, "data")
+    study = command("study", _study, "", "store universe data")
     study.add_argument("--model", choices=forecasts.MODELS, default="lasso_strong")
     study.add_argument("--features", nargs="+", default=MODEL_INPUTS)
     study.add_argument("--horizon", type=int, default=1, help="in bars")
     study.add_argument("--test-share", type=float, default=0.2)
 
+    forecast = command("forecast", _forecast, "store universe output")
+    forecast.add_argument("--model", choices=forecasts.MODELS, default="logistic")
+
     stream = command("stream", _stream, "landing output", "every")
     stream.add_argument("job", choices=("new-bars", "trade-bars", "delivery-checks"))
 

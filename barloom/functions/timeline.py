@@ -39,7 +39,11 @@ class Timeline:
 
     def carried(self, value: Column | str) -> Column:
         """The latest non-null ``value`` up to this row, however old."""
-        return F.last(value, ignorenulls=True).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
+        return self.so_far(F.last(value, ignorenulls=True))
+
+    def so_far(self, aggregate: Column) -> Column:
+        """``aggregate`` over the series up to this row."""
+        return aggregate.over(self.window.rowsBetween(Window.unboundedPreceding, 0))
 
     def overall(self, aggregate: Column) -> Column:
         """``aggregate`` over the row's whole series."""

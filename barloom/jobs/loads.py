@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.errors import ValidationError
@@ -13,8 +13,10 @@ from barloom.operators.cleaning import clean_history, latest_bars
 from barloom.operators.features import add_daily_features
 from barloom.operators.panels import base_columns, restrict_to_members
 from barloom.operators.quality import strict_verdicts
-from barloom.reporting import warn_about
+from barloom.reporting import report_panel_size
+from barloom.session import sibling_session
 from barloom.sources.downloads import read_downloads
+from barloom.sources.offenders import save_offenders
 from barloom.sources.securities import parse_security_days, read_extracts
 from barloom.sources.tables import SnapshotTable
 
@@ -26,13 +28,14 @@ def load_security_file(
 ) -> DataFrame:
     """Parse the research vendor's CSV extracts into one table, replacing an earlier one, and return it as read back.
 
-    The stored row count and types are verified against the extracts.
+    The extracts are read once. Their rows are counted on the way, and the stored count and types are verified.
     """
-    parsed = parse_security_days(read_extracts(spark, extracts, multiline))
+    # An Observation leaves its session unable to score some MLlib models, so the caller's session is spared.
+    parsed, passing = parse_security_days(read_extracts(sibling_session(spark), extracts, multiline)), Observation()
     table = SnapshotTable(spark, table_dir)
-    table.replace(parsed)
+    table.replace(parsed.observe(passing, F.count("*").alias("rows")))
     stored = table.read()
-    n_expected, n_stored = parsed.count(), stored.count()
+    n_expected, n_stored = passing.get["rows"], stored.count()
     if n_stored != n_expected or stored.dtypes != parsed.dtypes:
         raise ValidationError(f"Wrote {n_expected} rows of {parsed.dtypes} but read {n_stored} rows of {stored.dtypes}")
     log.info("Loaded and verified %d security days in %s", n_stored, table.path)
@@ -48,28 +51,35 @@ def load_downloads(
     tickers: str | Sequence[str] | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Save ``read_downloads`` as the raw table, replacing an earlier one, and return it as read back."""
-    return SnapshotTable(spark, table_dir).replace(read_downloads(spark, landing_dir, start, end, tickers, file_format))
+    """Save ``read_downloads`` as the raw table, replacing an earlier one, log its size and return it as read back."""
+    raw = SnapshotTable(spark, table_dir).replace(read_downloads(spark, landing_dir, start, end, tickers, file_format))
+    report_panel_size(raw, f"Raw table {table_dir}")
+    return raw
 
 
 class ScreenedFeatures(NamedTuple):
-    """The feature panel of the tickers that passed, and the verdict on every ticker."""
+    """The feature panel of the tickers that passed, the verdict on every ticker, and the two kinds of offender."""
 
     features: DataFrame
     verdicts: DataFrame
+    rejected: DataFrame
+    with_nulls: DataFrame
 
 
-def screen_and_build_features(downloads: DataFrame, verdicts_dir: str) -> ScreenedFeatures:
+def screen_and_build_features(downloads: DataFrame, report_dir: str) -> ScreenedFeatures:
     """Strictly validate each ticker's downloaded prices, then clean those that pass and add the daily features.
 
-    Every ticker's verdict, with its first error and its null prices, is saved to ``verdicts_dir`` and summarised in
-    the log. A rejected ticker doesn't hold up the others.
+    The tables ``verdicts``, ``rejected`` and ``null_prices`` are saved under ``report_dir``, and the warnings point to
+    them. A rejected ticker doesn't hold up the others.
     """
     bars = latest_bars(downloads)
-    verdicts = SnapshotTable(downloads.sparkSession, verdicts_dir).replace(strict_verdicts(bars))
-    warn_about(verdicts.where("NOT is_valid").select("ticker", "first_error"), "tickers rejected")
-    with_nulls = verdicts.where("null_open + null_high + null_low + null_close > 0")
-    warn_about(with_nulls.select("ticker"), "tickers with null prices")
+    verdicts = SnapshotTable(downloads.sparkSession, f"{report_dir}/verdicts").replace(strict_verdicts(bars))
+    rejected = verdicts.where("NOT is_valid").select("ticker", "first_error")
+    with_nulls = verdicts.where("null_open + null_high + null_low + null_close > 0").drop("first_error", "is_valid")
     accepted = restrict_to_members(base_columns(bars), verdicts.where("is_valid"))
-    panel = clean_history(accepted.withColumn("volume", F.col("volume").cast("double")))
-    return ScreenedFeatures(add_daily_features(panel), verdicts)
+    return ScreenedFeatures(
+        add_daily_features(clean_history(accepted.withColumn("volume", F.col("volume").cast("double")))),
+        verdicts,
+        save_offenders(rejected, "tickers rejected", f"{report_dir}/rejected"),
+        save_offenders(with_nulls, "tickers with null prices", f"{report_dir}/null_prices"),
+    )

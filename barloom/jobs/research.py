@@ -1,22 +1,23 @@
-"""The two research workflows: backtest a signal, and study a direction model."""
+"""The research workflows: backtest a signal, study a direction model, and forecast with one."""
 
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.numeric import as_column
 from barloom.functions.timeline import TICKER_DAYS
+from barloom.jobs.store import UniverseStore
 from barloom.models.classifiers import Classifier, Logistic
 from barloom.models.evaluation import coefficient_ranking, fit_model, score_rows, walk_forward_scores
 from barloom.operators.backtest import WEEKLY_QUINTILES, Strategy, long_short_returns, performance
-from barloom.operators.cleaning import clean_bars
 from barloom.operators.datasets import build_dataset, class_balance
-from barloom.operators.features import MODEL_INPUTS, add_daily_features
+from barloom.operators.features import MODEL_INPUTS
 from barloom.operators.metrics import report_scorecard, scorecard
 from barloom.operators.panels import latest_versions
-from barloom.operators.splits import split_dataset, walk_forward_folds
+from barloom.operators.splits import TRAIN, split_dataset, walk_forward_folds
 from barloom.operators.weighting import summarize_exposures
 from barloom.workspace import checkpoint
 
@@ -51,6 +52,13 @@ def run_backtest(
     return Backtest(returns, performance(returns))
 
 
+def backtest_universe(
+    store: UniverseStore, signal: Column | str, strategy: Strategy = WEEKLY_QUINTILES, signal_lag: int = 0
+) -> Backtest:
+    """``run_backtest`` on a universe's research table, which must exist. Nothing else is read and nothing recleaned."""
+    return run_backtest(store.research_features(), signal, strategy, signal_lag)
+
+
 class Study(NamedTuple):
     """A fitted classifier, or None if the training rows lack a class, with its scored rows and their scorecard."""
 
@@ -60,28 +68,49 @@ class Study(NamedTuple):
 
 
 def run_direction_study(
-    landed: DataFrame,
+    panel: DataFrame,
     classifier: Classifier = LASSO,
     inputs: Sequence[str] = MODEL_INPUTS,
     horizon: int = 1,
     test_share: float = 0.2,
     split_method: str = "time",
 ) -> Study:
-    """From landed bars to a classifier of the direction ``horizon`` bars ahead, with its training and test scorecard.
+    """From a feature panel to a classifier of the direction ``horizon`` bars ahead, and its scorecard by split.
 
     Logs the rows dropped, the class balance, the scorecard and, for a logistic model, the coefficients by size.
     """
-    dataset = build_dataset(add_daily_features(clean_bars(landed)), inputs, horizon)
-    log.info("Class balance: %d down, %d up, up ratio %s", *class_balance(dataset).first())
-    dataset = split_dataset(dataset, test_share, split_method)
+    dataset = split_dataset(_reported_dataset(panel, inputs, horizon), test_share, split_method)
     model = fit_model(dataset, classifier, inputs)
     if isinstance(model, Logistic):
-        ranking = coefficient_ranking(landed.sparkSession, model).orderBy("row_no").collect()
+        ranking = coefficient_ranking(panel.sparkSession, model).orderBy("row_no").collect()
         log.info("Coefficients by size: %s", ", ".join(f"{row.feature} {row.coefficient:+.5f}" for row in ranking))
     scores = score_rows(dataset, model)
     return Study(model, scores, report_scorecard(scorecard(scores)))
 
 
+def forecast_next_day(
+    store: UniverseStore, classifier: Classifier = Logistic(), inputs: Sequence[str] = MODEL_INPUTS
+) -> DataFrame:
+    """Fit to the whole research table, and score the stored features of production's rows after its last day.
+
+    Both tables must exist, and neither changes. A row that lacks an input has a null forecast. There are no rows if
+    the training rows lack a class, or while production is still as the backfill left it.
+    """
+    history, production = store.research_features(), store.production.read()
+    if not store.published_for():
+        return score_rows(production.select("ticker", "trade_date"), None)
+    model = fit_model(_reported_dataset(history, inputs).withColumn("split", F.lit(TRAIN)), classifier, inputs)
+    last_day = store.research.read().agg(F.max("trade_date")).first()[0]
+    scored = score_rows(production.where(F.col("trade_date") > last_day), model)
+    return scored.select("ticker", "trade_date", "probability", "predicted")
+
+
+def _reported_dataset(panel: DataFrame, inputs: Sequence[str], horizon: int = 1) -> DataFrame:
+    dataset = build_dataset(panel, inputs, horizon)
+    log.info("Class balance: %d down, %d up, up ratio %s", *class_balance(dataset).first())
+    return dataset
+
+
 def add_out_of_sample_probability(
     panel: DataFrame, classifier: Classifier, inputs: Sequence[str] = MODEL_INPUTS, n_folds: int = 5
 ) -> DataFrame:

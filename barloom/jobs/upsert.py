@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from barloom.operators.incremental import merge_bars
 from barloom.schemas import DAILY_BARS
-from barloom.sources.tables import YearlyTable
+from barloom.sources.tables import PartitionedTable
 
 
-def bar_table(spark: SparkSession, table_dir: str) -> YearlyTable:
-    """The stored bars. A row's ``outcome`` is that of the last merge that rewrote its year."""
-    return YearlyTable(spark, table_dir, f"{DAILY_BARS}, outcome string")
+def bar_table(spark: SparkSession, table_dir: str) -> PartitionedTable:
+    """The stored bars by year. A row's ``outcome`` is that of the last merge that rewrote its year."""
+    return PartitionedTable(spark, table_dir, f"{DAILY_BARS}, outcome string", F.year("trade_date"))
 
 
 def upsert_bars(incoming: DataFrame, table_dir: str) -> DataFrame:
@@ -20,6 +20,6 @@ def upsert_bars(incoming: DataFrame, table_dir: str) -> DataFrame:
     """
     table = bar_table(incoming.sparkSession, table_dir)
     years = [year for (year,) in incoming.select(F.year("trade_date")).distinct().collect()]
-    table.replace_years(merge_bars(table.read(years).drop("outcome"), incoming))
+    table.replace(merge_bars(table.read(years).drop("outcome"), incoming))
     outcome = F.when(F.year("trade_date").isin(years), F.col("outcome")).otherwise("kept")
     return table.read().withColumn("outcome", outcome)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from barloom.models.scaling import SMALLEST_DEVIATION
 from barloom.operators.features import MODEL_INPUTS
 from barloom.operators.splits import TRAIN
+from barloom.sources.offenders import Partial, save_offenders
+from barloom.workspace import checkpoint
 
 # The functions below travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,11 +34,13 @@ def per_ticker_scores(
     c: float = 1.0,
     by: Sequence[str] = ("ticker",),
     time: str = "trade_date",
-) -> DataFrame:
+    skipped_dir: str | None = None,
+) -> Partial:
     """Score each row of a split dataset with a ridge logistic model fitted to, and scaled by, its own training rows.
 
-    There is one model for each value of ``by``. A group whose training rows lack a class is left out, and doesn't
-    affect the others.
+    There is one model for each value of ``by``. A group that can't be fitted doesn't affect the others: it is left out
+    and saved to ``skipped_dir`` with its ``reason``, which is "one_class", "overflow", "singular" or "not_converged".
+    Only training rows decide that. A test row whose arithmetic breaks down stays, with a null probability.
     """
     if not 0 < c < np.inf:
         raise ValueError("c must be positive and finite: short histories are often separable")
@@ -45,33 +49,41 @@ def per_ticker_scores(
     def score_history(history: pa.Table) -> pa.Table:
         values = np.column_stack([history[name].to_numpy() for name in names])
         is_training = history["split"].to_numpy() == TRAIN
-        probability = _fit_and_predict(values, history["target"].to_numpy(), is_training, c)
-        return history.select(kept).append_column("probability", pa.array(probability, from_pandas=True))
-
-    return (
-        dataset.select(*kept, *names)
-        .groupBy(*by)
-        .applyInArrow(score_history, dataset.select(*kept).schema.toNullable().add("probability", "double"))
-        .where(F.isnotnull("probability"))
-        .withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+        try:
+            probability, reason = _fit_and_predict(values, history["target"].to_numpy(), is_training, c), None
+        except _Unfitted as failure:
+            history, probability, reason = history[:1], np.full(1, np.nan), str(failure)
+        scored = history.select(kept).append_column("probability", pa.array(probability, from_pandas=True))
+        return scored.append_column("reason", pa.repeat(pa.scalar(reason, pa.string()), len(scored)))
+
+    schema = dataset.select(*kept).schema.toNullable().add("probability", "double").add("reason", "string")
+    results = checkpoint(dataset.select(*kept, *names).groupBy(*by).applyInArrow(score_history, schema))
+    unfitted = results.where(F.isnotnull("reason")).select(*by, "reason")
+    return Partial(
+        results.where(F.isnull("reason")).select(*kept, "probability", F.expr("int(probability > 0.5) AS predicted")),
+        save_offenders(unfitted, "histories could not be fitted", skipped_dir),
     )
 
 
+class _Unfitted(Exception):
+    """A history has no model; the message is the reason."""
+
+
 def _fit_and_predict(values: np.ndarray, target: np.ndarray, is_training: np.ndarray, c: float) -> np.ndarray:
-    """The probability of every row; all NaN if a class is absent from training or the arithmetic breaks down."""
-    unknown = np.full(len(values), np.nan)
+    """The probability of every row, NaN where its inputs overflow."""
     if len(np.unique(target[is_training])) < 2:
-        return unknown
+        raise _Unfitted("one_class")
     with np.errstate(over="ignore", invalid="ignore"):
         deviation = values[is_training].std(axis=0)
         scaled = (values - values[is_training].mean(axis=0)) / np.where(deviation < SMALLEST_DEVIATION, 1, deviation)
-    if not np.isfinite(scaled).all():
-        return unknown
-    design = np.column_stack([np.ones(len(scaled)), scaled])
-    try:
-        return _sigmoid(design @ _ridge_logistic(design[is_training], target[is_training], c))
-    except np.linalg.LinAlgError:
-        return unknown
+        design, is_finite = np.column_stack([np.ones(len(scaled)), scaled]), np.isfinite(scaled).all(axis=1)
+        if not is_finite[is_training].all():
+            raise _Unfitted("overflow")
+        try:
+            weights = _ridge_logistic(design[is_training], target[is_training], c)
+        except np.linalg.LinAlgError as error:
+            raise _Unfitted("singular") from error
+        return np.where(is_finite, _sigmoid(design @ weights), np.nan)
 
 
 def _ridge_logistic(design: np.ndarray, target: np.ndarray, c: float) -> np.ndarray:
@@ -94,7 +106,7 @@ def _ridge_logistic(design: np.ndarray, target: np.ndarray, c: float) -> np.ndar
         while loss(weights - step) > current:
             step /= 2
         weights = weights - step
-    return weights
+    raise _Unfitted("not_converged")
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -24,7 +24,8 @@ class Strategy:
     """The rules of a long/short portfolio.
 
     ``long_leg`` is the end bucket that is bought, ``weekday`` the rebalancing day from Monday as 0, and
-    ``cost_per_turnover`` the cost of trading one unit of weight.
+    ``cost_per_turnover`` the cost of trading one unit of weight. Days without a signal earn nothing, unless
+    ``whole_periods`` holds each position until the instrument's next rebalancing day, whatever the signal does.
     """
 
     long_leg: int = QUINTILES
@@ -32,14 +33,18 @@ class Strategy:
     weekday: int = TUESDAY
     cost_per_turnover: float = 0.001
     timeline: Timeline = TICKER_DAYS
+    whole_periods: bool = False
 
 
 WEEKLY_QUINTILES = Strategy()
 
 
 def _period_start(strategy: Strategy, counts: Column) -> Column:
-    """The latest rebalancing day among the rows for which ``counts`` holds; null on all other rows."""
+    """The rebalancing day whose period a row belongs to, or null. Only rows for which ``counts`` holds start one."""
     time = F.col(strategy.timeline.time)
+    if strategy.whole_periods:
+        latest = F.when(on_weekday(time, strategy.weekday), F.struct(F.when(counts, time).alias("start")))
+        return strategy.timeline.carried(latest)["start"]
     return F.when(counts, strategy.timeline.carried(F.when(counts & on_weekday(time, strategy.weekday), time)))
 
 

@@ -1,7 +1,8 @@
 """Open-high-low-close bars from ticks and from finer bars.
 
-Both steps are aggregations that start before their shuffle. Resent ticks are dropped by tick id, which spreads the
-busiest contract over all tasks, and each task then sends one partial bar per contract and interval.
+Ticks are shuffled once. Resent ticks share their contract, time and id, so they meet in the same piece of a bar: one
+contract, one interval and one block of tick ids. A piece gathers its ticks as a set, in which copies collapse before
+the shuffle and which the block bounds however busy the contract is. Only one partial bar per piece travels further.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,12 @@ from barloom.functions.dates import bar_length, in_regular_hours, interval_start
 from barloom.functions.numeric import finite
 from barloom.operators.panels import latest_versions, null_non_finite, one_row_each
 
-QUOTE_KINDS = ("BID", "ASK", "MIDPOINT")
+TICK_BLOCK_BITS = 18
+
+_QUOTE_PRICES = {"BID": "t.bid", "ASK": "t.ask", "MIDPOINT": "(t.bid + t.ask) / 2"}
+_FINISHED_PRICES = ("first_tick.price AS open_px", "high_px", "low_px", "last_tick.price AS close_px")
+
+QUOTE_KINDS = tuple(_QUOTE_PRICES)
 
 
 def trades_by_interval(ticks: DataFrame, bar_size: str, regular_hours: bool = True) -> DataFrame:
@@ -23,33 +29,26 @@ def trades_by_interval(ticks: DataFrame, bar_size: str, regular_hours: bool = Tr
 
 
 def partial_trade_bars(trades: DataFrame) -> DataFrame:
-    """Bars of distinct ``trades_by_interval`` that remember their first and last tick, so that they can be merged."""
-    order = F.struct("tick_time", "tick_id")
-    return trades.groupBy("con_id", "bar_start").agg(
-        *(price.alias(name) for name, price in _prices(F.col("trade_px"), order).items()),
-        F.coalesce(F.sum("trade_size"), F.lit(0)).alias("volume"),
-        F.count("*").alias("n_trades"),
-        F.min(order).alias("first_tick"),
-        F.max(order).alias("last_tick"),
-    )
+    """Pieces of bars from ``trades_by_interval``. Each knows its first and last trade, so that they can be merged."""
+    volume = F.aggregate("ticks.size", F.lit(0).cast("long"), lambda total, size: total + F.coalesce(size, F.lit(0)))
+    pieces = _pieces(trades, F.col("trade_px").alias("price"), F.col("trade_size").alias("size"))
+    parts = _partial_bar(F.col("ticks")) | {"volume": volume}
+    return pieces.select("con_id", "bar_start", *(value.alias(name) for name, value in parts.items()))
 
 
 def merge_trade_bars(parts: DataFrame) -> DataFrame:
-    """Whole bars from ``partial_trade_bars`` of sets of trades that don't overlap."""
-    return parts.groupBy("con_id", "bar_start").agg(
-        F.min_by("open_px", "first_tick").alias("open_px"),
-        F.max("high_px").alias("high_px"),
-        F.min("low_px").alias("low_px"),
-        F.max_by("close_px", "last_tick").alias("close_px"),
-        F.sum("volume").alias("volume"),
-        F.sum("n_trades").alias("n_trades"),
-    )
+    """One partial bar per contract and interval from partial bars that have no trade in common."""
+    return parts.groupBy("con_id", "bar_start").agg(*_merged(), F.sum("volume").alias("volume"))
+
+
+def finish_trade_bars(merged: DataFrame) -> DataFrame:
+    """``merge_trade_bars`` with the usual columns."""
+    return merged.selectExpr("con_id", "bar_start", *_FINISHED_PRICES, "volume", "n_ticks AS n_trades")
 
 
 def trade_bars(ticks: DataFrame, bar_size: str, regular_hours: bool = True) -> DataFrame:
     """One bar per contract and interval with a trade. Trades at the same instant are ordered by tick id."""
-    trades = trades_by_interval(ticks, bar_size, regular_hours).dropDuplicates(["tick_id"])
-    return partial_trade_bars(trades).drop("first_tick", "last_tick")
+    return finish_trade_bars(merge_trade_bars(partial_trade_bars(trades_by_interval(ticks, bar_size, regular_hours))))
 
 
 def quote_bars(
@@ -59,24 +58,21 @@ def quote_bars(
     if not kinds or not set(kinds) <= set(QUOTE_KINDS):
         raise ValueError(f"Kinds of quote price must be among {QUOTE_KINDS}, not {kinds!r}")
     has_bid, has_ask = _is_usable("bid_px"), _is_usable("ask_px")
-    bid, ask = F.when(has_bid, F.col("bid_px")), F.when(has_ask, F.col("ask_px"))
-    prices = {"BID": bid, "ASK": ask, "MIDPOINT": (bid + ask) / 2}
-    quotes = ticks.where(has_bid | has_ask).select("tick_id", "con_id", "tick_time", "bid_px", "ask_px")
+    bid, ask = F.when(has_bid, F.col("bid_px")).alias("bid"), F.when(has_ask, F.col("ask_px")).alias("ask")
+    pieces = _pieces(_with_interval(ticks.where(has_bid | has_ask), bar_size, regular_hours), bid, ask)
 
-    def bar_of(price: Column) -> Column:
-        summary = _prices(price, F.when(price.isNotNull(), F.struct("tick_time", "tick_id")))
-        return F.struct(*(value.alias(name) for name, value in summary.items()), F.count(price).alias("n_ticks"))
+    def priced(price: str) -> Column:
+        with_price = f"transform(ticks, t -> named_struct('time', t.time, 'id', t.id, 'price', {price}))"
+        return F.expr(f"filter({with_price}, t -> t.price IS NOT NULL)")
 
-    # The kinds stay side by side in one row until the ticks have become bars.
+    by_kind = one_row_each("what_to_show", {kind: {"priced": priced(_QUOTE_PRICES[kind])} for kind in kinds})
     return (
-        _with_interval(quotes, bar_size, regular_hours)
-        .dropDuplicates(["tick_id"])
-        .withColumns(prices)
-        .groupBy("con_id", "bar_start")
-        .agg(*(bar_of(F.col(kind)).alias(kind) for kind in QUOTE_KINDS))
-        .select("con_id", "bar_start", one_row_each("what_to_show", {kind: {"bar": kind} for kind in kinds}))
-        .where("bar.n_ticks > 0")
-        .select("con_id", "what_to_show", "bar_start", "bar.*")
+        pieces.select("con_id", "bar_start", by_kind)
+        .where(F.size("priced") > 0)
+        .withColumns(_partial_bar(F.col("priced")))
+        .groupBy("con_id", "what_to_show", "bar_start")
+        .agg(*_merged())
+        .selectExpr("con_id", "what_to_show", "bar_start", *_FINISHED_PRICES, "n_ticks")
     )
 
 
@@ -116,10 +112,23 @@ def _with_interval(ticks: DataFrame, bar_size: str, regular_hours: bool) -> Data
     return ticks.withColumn("bar_start", interval_start("tick_time", bar_length(bar_size)))
 
 
-def _prices(price: Column, order: Column) -> dict[str, Column]:
+def _pieces(ticks: DataFrame, *values: Column) -> DataFrame:
+    """The distinct ``ticks`` of each piece of a bar, as structs of time, id and ``values`` that sort in feed order."""
+    tick = F.struct(F.col("tick_time").alias("time"), F.col("tick_id").alias("id"), *values)
+    block = F.shiftright("tick_id", TICK_BLOCK_BITS)
+    return ticks.groupBy("con_id", "bar_start", block).agg(F.collect_set(tick).alias("ticks"))
+
+
+def _partial_bar(ticks: Column) -> dict[str, Column]:
     return {
-        "open_px": F.min_by(price, order),
-        "high_px": F.max(price),
-        "low_px": F.min(price),
-        "close_px": F.max_by(price, order),
+        "first_tick": F.array_min(ticks).dropFields("size"),
+        "last_tick": F.array_max(ticks).dropFields("size"),
+        "high_px": F.array_max(ticks["price"]),
+        "low_px": F.array_min(ticks["price"]),
+        "n_ticks": F.size(ticks),
     }
+
+
+def _merged() -> list[Column]:
+    merges = {"first_tick": F.min, "last_tick": F.max, "high_px": F.max, "low_px": F.min, "n_ticks": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]

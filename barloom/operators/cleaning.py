@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numeric import growth
 from barloom.functions.timeline import TICKER_DAYS, Timeline
-from barloom.operators.panels import latest_versions, null_non_finite
+from barloom.operators.panels import latest_versions, null_non_finite, stack_sources
 from barloom.schemas import BAR_COLUMNS, BAR_VALUES, PRICES
-from barloom.workspace import checkpoint, observed
+from barloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 OUTLIER_RETURN = 0.5
 
+_REPORT = (
+    "%(subject)s: Cleaned %(rows_in)d rows: %(duplicates_dropped)d repeats dropped, %(prices_filled)d prices filled "
+    "and %(prices_unfilled)d left, %(tickers_dropped)d empty tickers dropped, %(outliers)d outliers flagged; "
+    "%(rows_out)d rows for %(tickers_out)d tickers remain"
+)
+
 
 def latest_bars(landed: DataFrame) -> DataFrame:
     """One bar per ticker and day, from the latest fetch, with non-finite numbers as null."""
@@ -87,46 +93,79 @@ def clean_closes(landed: DataFrame) -> DataFrame:
     return add_returns(forward_fill(closes, ["close_px"]))
 
 
+def clean_ends(landed: DataFrame, tickers: int) -> DataFrame:
+    """``clean_bars`` of only the first and the last ``tickers`` tickers that cleaning keeps, with whole histories."""
+    flagged = null_non_finite(landed).select("ticker", "trade_date", "fetched_at", has_price().alias("is_priced"))
+    kept = checkpoint(latest_versions(flagged, ["ticker", "trade_date"]).where("is_priced").select("ticker").distinct())
+    ends = [row.ticker for order in (F.asc, F.desc) for row in kept.orderBy(order("ticker")).take(tickers)]
+    return clean_bars(landed.where(F.col("ticker").isin(ends)))
+
+
 def cleaning_counts(landed: DataFrame) -> DataFrame:
-    """One row that accounts for what each step of ``clean_bars`` does."""
-    return _trace(landed).agg(*_account())
+    """One row that accounts for what each step of ``clean_bars`` does.
+
+    Only the close and one bit per price are shuffled: a price can be filled once its bit has been seen.
+    """
+    bits = F.expr(" + ".join(f"{1 << bit} * int({price} IS NOT NULL)" for bit, price in enumerate(PRICES)))
+    days = (
+        null_non_finite(landed)
+        .withColumn("priced", bits)
+        .groupBy("ticker", "trade_date")
+        .agg(*(F.max_by(name, "fetched_at").alias(name) for name in ("close_px", "priced")), F.count("*").alias("n"))
+    )
+    filled = forward_fill(days.withColumn("fillable", TICKER_DAYS.so_far(F.bit_or("priced"))), ["close_px"])
+    tickers = (
+        add_returns(filled)
+        .groupBy("ticker")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count("*").alias("n_bars"),
+            *(F.sum(F.bit_count(name)).alias(name) for name in ("priced", "fillable")),
+            F.count_if("is_outlier").alias("n_outliers"),
+        )
+    )
+    per_ticker = {
+        "rows_in": "n_rows",
+        "duplicates_dropped": "n_rows - n_bars",
+        "prices_filled": "fillable - priced",
+        "prices_unfilled": f"{len(PRICES)} * n_bars - fillable",
+        "tickers_dropped": "priced = 0",
+        "rows_out": "if(priced > 0, n_bars, 0)",
+        "tickers_out": "priced > 0",
+        "outliers": "n_outliers",
+    }
+    return tickers.agg(*(F.expr(f"coalesce(sum(bigint({count})), 0) AS {name}") for name, count in per_ticker.items()))
 
 
 def clean_and_report(landed: DataFrame) -> DataFrame:
-    """``clean_bars``, checkpointed, with its ``cleaning_counts`` gathered on the way and logged."""
-    cleaned = _trace(landed).observe("cleaning", *_account()).where("is_kept").select(*BAR_COLUMNS, "ret", "is_outlier")
-    stored = checkpoint(cleaned)
-    log.info(
-        "Cleaned %(rows_in)d rows: %(duplicates_dropped)d repeats dropped, %(prices_filled)d prices filled and "
-        "%(prices_unfilled)d left, %(tickers_dropped)d empty tickers dropped, %(outliers)d outliers flagged; "
-        "%(rows_out)d rows of %(tickers_out)d tickers remain",
-        observed(cleaned, "cleaning"),
-    )
-    return stored
-
-
-def _trace(landed: DataFrame) -> DataFrame:
-    """Cleaned bars that still tell what was done to them, empty tickers included."""
-    latest = (F.max_by(name, "fetched_at").alias(name) for name in BAR_VALUES)
-    bars = null_non_finite(landed.groupBy("ticker", "trade_date").agg(*latest, F.count("*").alias("n_landed")))
-    null_prices = F.expr(" + ".join(f"int({price} IS NULL)" for price in PRICES))
-    before = {
-        "nulls_before": null_prices,
-        "is_first": F.row_number().over(TICKER_DAYS.window) == 1,
-        "is_kept": TICKER_DAYS.overall(F.bool_or(has_price())),
+    """``clean_bars``, still lazy, after logging its ``cleaning_counts``."""
+    log.info(_REPORT, {"subject": "Landed bars", **cleaning_counts(landed).first().asDict()})
+    return clean_bars(landed)
+
+
+def report_cleaning(bars: DataFrame, cleaned: DataFrame, subject: str) -> dict[str, int]:
+    """Log and return the ``cleaning_counts`` of a stored result, from plain totals before and after.
+
+    ``bars`` is what ``clean_history`` was given, with ``n_rows``, the number of landed rows behind each bar.
+    """
+    n_priced = F.expr(" + ".join(f"count({price})" for price in PRICES))
+    sides = {"before": (bars, F.sum("n_rows")), "after": (cleaned, F.count_if("is_outlier"))}
+    tickers = {
+        side: panel.groupBy("ticker").agg(F.count("*").alias("bars"), n_priced.alias("priced"), own.alias("own"))
+        for side, (panel, own) in sides.items()
     }
-    return add_returns(forward_fill(bars.withColumns(before))).withColumn("nulls_after", null_prices)
-
-
-def _account() -> list[Column]:
-    per_bar = {
-        "rows_in": "n_landed",
-        "duplicates_dropped": "n_landed - 1",
-        "prices_filled": "nulls_before - nulls_after",
-        "prices_unfilled": "nulls_after",
-        "tickers_dropped": "is_first AND NOT is_kept",
-        "rows_out": "is_kept",
-        "tickers_out": "is_first AND is_kept",
-        "outliers": "is_outlier",
+    rows = stack_sources(tickers).groupBy("origin").agg(F.count("*"), *map(F.sum, ("bars", "priced", "own")))
+    totals = dict.fromkeys(sides, (0, 0, 0, 0)) | {row[0]: row[1:] for row in rows.collect()}
+    (tickers_in, bars_in, priced_in, rows_in), (tickers_out, rows_out, priced_out, outliers) = totals.values()
+    counts = {
+        "rows_in": rows_in,
+        "duplicates_dropped": rows_in - bars_in,
+        "prices_filled": priced_out - priced_in,
+        "prices_unfilled": len(PRICES) * bars_in - priced_out,
+        "tickers_dropped": tickers_in - tickers_out,
+        "rows_out": rows_out,
+        "tickers_out": tickers_out,
+        "outliers": outliers,
     }
-    return [F.expr(f"coalesce(sum(bigint({count})), 0)").alias(name) for name, count in per_bar.items()]
+    log.info(_REPORT, {"subject": subject, **counts})
+    return counts

@@ -16,6 +16,11 @@ def high_water_marks(stored: DataFrame) -> DataFrame:
     return stored.groupBy("ticker").agg(F.max("trade_date").alias("ticker_mark"))
 
 
+def rows_after_marks(incoming: DataFrame, marks: DataFrame) -> DataFrame:
+    """The incoming rows dated after their ticker's mark, if it has one, with that ``ticker_mark``."""
+    return incoming.join(marks, "ticker", "left").where("ticker_mark IS NULL OR trade_date > ticker_mark")
+
+
 def rows_after_high_water(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows dated after their ticker's last stored day, repeats included.
 
@@ -24,11 +29,8 @@ def rows_after_high_water(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     marks = as_lookup(high_water_marks(stored))
     table_mark = F.lit(marks.agg(F.max("ticker_mark")).first()[0])
-    return (
-        incoming.join(marks, "ticker", "left")
-        .where("ticker_mark IS NULL OR trade_date > ticker_mark")
-        .withColumn("after_table_mark", F.coalesce(F.col("trade_date") > table_mark, F.lit(True)))
-    )
+    after_table_mark = F.coalesce(F.col("trade_date") > table_mark, F.lit(True))
+    return rows_after_marks(incoming, marks).withColumn("after_table_mark", after_table_mark)
 
 
 def load_status(stored: DataFrame, as_of: dt.date) -> DataFrame:

@@ -5,10 +5,11 @@ collapsing the landed rows to one per ticker and day, so a ticker that was sent
 """
 
 import datetime as dt
+import itertools
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barloom.errors import ValidationError
@@ -40,7 +41,7 @@ def validate_panel(
 ) -> DataFrame:
     """The findings of the "backfill" or the "daily" checks on the bars of ``members``."""
     if mode == "backfill":
-        return backfill_findings(landed, members)
+        return backfill_findings(tally_days(landed, members), members)
     if mode == "daily":
         return daily_findings(tally_run(landed, members, expected_date))
     raise ValueError(f"Unknown validation mode {mode!r}; use 'backfill' or 'daily'")
@@ -48,19 +49,50 @@ def validate_panel(
 
 def report_findings(findings: DataFrame, subject: str) -> tuple[str, ...]:
     """Log the findings by check, with the numbers of warnings and critical ones. Return the critical checks' names."""
-    summary = findings.groupBy("check_name", "severity").agg(F.count("*").alias("findings"), F.sum("n").alias("n"))
-    rows = sorted(summary.collect())
+    return _log_summary(_summarize(findings), subject)
+
+
+def report_runs(findings: DataFrame, subject: str) -> dict[dt.date, tuple[str, ...]]:
+    """``report_findings`` for each ``run_date`` in turn, from a single job."""
+    runs = itertools.groupby(_summarize(findings, "run_date"), lambda row: row.run_date)
+    return {day: _log_summary(list(rows), f"{subject} {day}") for day, rows in runs}
+
+
+def _summarize(findings: DataFrame, *by: str) -> list[Row]:
+    by_check = findings.groupBy(*by, "check_name", "severity")
+    return sorted(by_check.agg(F.count("*").alias("findings"), F.sum("n").alias("n")).collect())
+
+
+def _log_summary(rows: list[Row], subject: str) -> tuple[str, ...]:
     levels = {OK: logging.INFO, WARNING: logging.WARNING, CRITICAL: logging.CRITICAL}
-    for check_name, severity, count, n in rows:
+    for *_, check_name, severity, count, n in rows:
         log.log(levels[severity], "%s: check %s, %d finding(s), n = %d", subject, check_name, count, n)
     warnings, criticals = (sum(row.findings for row in rows if row.severity == level) for level in (WARNING, CRITICAL))
     log.info("%s: %d warnings and %d critical findings", subject, warnings, criticals)
     return tuple(row.check_name for row in rows if row.severity == CRITICAL)
 
 
-def backfill_findings(landed: DataFrame, members: DataFrame) -> DataFrame:
-    """One warning per check and offending member. Only a history without any bar is critical, and then stands alone."""
-    days = restrict_to_members(_tally_days(landed), members)
+def tally_days(landed: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per member and day: counters over all its landed rows, and the bar of its latest fetch."""
+    days = (
+        null_non_finite(landed)
+        .groupBy(*by, "ticker", "trade_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~has_price()).alias("n_all_null"),
+            *(F.count_if(F.col(price) < 0).alias(name) for name, price in _NEGATIVE_CHECKS.items()),
+            F.bool_or(F.isnotnull("close_px")).alias("has_close"),
+            *(F.max_by(name, "fetched_at").alias(name) for name in BAR_VALUES),
+        )
+    )
+    return restrict_to_members(days, members)
+
+
+def backfill_findings(days: DataFrame, members: DataFrame) -> DataFrame:
+    """One warning per check and offending member, from their ``tally_days``.
+
+    Only a history without any bar is critical, and then stands alone.
+    """
     per_ticker = (
         add_returns(forward_fill(days, ["close_px"]))
         .groupBy("ticker")
@@ -76,7 +108,7 @@ def backfill_findings(landed: DataFrame, members: DataFrame) -> DataFrame:
     median_closes = per_ticker.agg(F.median("n_closes")).first()[0]
     if median_closes is None:
         schema = "check_name string, ticker string, severity string, n bigint"
-        return small_frame(landed.sparkSession, [("empty", "", CRITICAL, 0)], schema)
+        return small_frame(days.sparkSession, [("empty", "", CRITICAL, 0)], schema)
     checks = {
         "missing_ticker": _finding(F.isnull("n_rows"), F.lit(0)),
         **{name: _count_warning(name) for name in _NEGATIVE_CHECKS},
@@ -86,14 +118,14 @@ def backfill_findings(landed: DataFrame, members: DataFrame) -> DataFrame:
         "return_outlier": _count_warning("n_outliers"),
     }
     expected = _distinct_tickers(members).join(per_ticker, "ticker", "left")
-    return _as_findings(expected, "ticker", checks).select("check_name", "ticker", "severity", "n")
+    return _as_findings(expected, ["ticker"], checks).select("check_name", "ticker", "severity", "n")
 
 
 def tally_runs(landed: DataFrame, members: DataFrame, run_dates: Iterable[dt.date | None]) -> DataFrame:
     """One row of counters for each of ``run_dates``, over the members' bars that have it in column ``run_date``."""
     counters = ("n_rows", "n_all_null", *_NEGATIVE_CHECKS)
     tallies = (
-        restrict_to_members(_tally_days(landed, by=["run_date"]), members)
+        tally_days(landed, members, by=["run_date"])
         .groupBy(F.col("run_date").alias("tallied_date"))
         .agg(
             *_sums(*counters),
@@ -124,12 +156,37 @@ def daily_findings(tallies: DataFrame, strict_bounds: bool = False) -> DataFrame
     checks = {
         "empty": _finding(~has_rows, F.lit(0), F.lit(CRITICAL)),
         "coverage": _finding(has_rows, F.col("n_tickers"), grade),
-        **{name: _count_warning(name) for name in _NEGATIVE_CHECKS},
-        "all_null_rows": _count_warning("n_all_null"),
-        "duplicates": _count_warning("n_rows - n_bars"),
+        **_daily_row_checks(),
         "expected_date": _finding(has_rows & lacks_date, F.lit(0), F.lit(CRITICAL)),
     }
-    return _as_findings(tallies, "run_date", checks)
+    return _as_findings(tallies, ["run_date"], checks)
+
+
+def daily_offenders(landed: DataFrame, members: DataFrame, run_dates: Iterable[dt.date]) -> DataFrame:
+    """The tickers behind ``daily_findings``: one row per run, check and ticker, absent members included.
+
+    ``n`` counts the ticker's offending rows. "empty" and "expected_date" concern a whole run and have the ticker "".
+    """
+    run_dates = list(run_dates)
+    per_ticker = checkpoint(
+        tally_days(landed.where(F.col("run_date").isin(run_dates)), members, by=["run_date"])
+        .groupBy("run_date", "ticker")
+        .agg(
+            *_sums("n_rows", "n_all_null", *_NEGATIVE_CHECKS),
+            F.count("*").alias("n_bars"),
+            F.expr("bool_or(trade_date = run_date) AS is_current"),
+        )
+    )
+    has_own_day = dict(per_ticker.groupBy("run_date").agg(F.bool_or("is_current")).collect())
+    stale = [day for day in run_dates if not has_own_day.get(day)]
+    rows = [(day, "expected_date" if day in has_own_day else "empty", "", 0) for day in stale]
+    whole_runs = small_frame(landed.sparkSession, rows, "run_date date, check_name string, ticker string, n bigint")
+
+    runs_with_rows = F.lit(list(has_own_day)).cast("array<date>")
+    expected = _distinct_tickers(members).withColumn("run_date", F.explode(runs_with_rows))
+    checks = {"missing_ticker": _finding(F.isnull("n_rows"), F.lit(0)), **_daily_row_checks()}
+    by_ticker = _as_findings(expected.join(per_ticker, ["run_date", "ticker"], "left"), ["run_date", "ticker"], checks)
+    return whole_runs.union(by_ticker.select(*whole_runs.columns))
 
 
 def coverage_severity(present: Column, expected: Column, strict_bounds: bool = False) -> Column:
@@ -224,21 +281,6 @@ def time_range_coverage(landed: DataFrame, start: dt.date, end: dt.date, min_cov
     )
 
 
-def _tally_days(landed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per ticker and day: counters over all its landed rows, and the close of its latest fetch."""
-    return (
-        null_non_finite(landed)
-        .groupBy(*by, "ticker", "trade_date")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(~has_price()).alias("n_all_null"),
-            *(F.count_if(F.col(price) < 0).alias(name) for name, price in _NEGATIVE_CHECKS.items()),
-            F.bool_or(F.isnotnull("close_px")).alias("has_close"),
-            F.max_by("close_px", "fetched_at").alias("close_px"),
-        )
-    )
-
-
 def _distinct_tickers(listed: DataFrame) -> DataFrame:
     return listed.select("ticker").dropna().distinct()
 
@@ -255,5 +297,13 @@ def _count_warning(count: str) -> dict[str, Column]:
     return _finding(F.expr(count) > 0, F.expr(count))
 
 
-def _as_findings(tallies: DataFrame, subject: str, checks: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    return tallies.select(subject, one_row_each("check_name", checks)).where(F.isnotnull("severity"))
+def _daily_row_checks() -> dict[str, dict[str, Column]]:
+    return {
+        **{name: _count_warning(name) for name in _NEGATIVE_CHECKS},
+        "all_null_rows": _count_warning("n_all_null"),
+        "duplicates": _count_warning("n_rows - n_bars"),
+    }
+
+
+def _as_findings(tallies: DataFrame, subject: Sequence[str], checks: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    return tallies.select(*subject, one_row_each("check_name", checks)).where(F.isnotnull("severity"))

@@ -5,15 +5,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.jobs.research import LASSO, run_direction_study
+from barloom.jobs.daily import run_daily_update
+from barloom.jobs.research import LASSO, forecast_next_day, run_direction_study
 from barloom.models import evaluation
 from barloom.models.classifiers import Classifier, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.per_ticker import per_ticker_scores
 from barloom.operators import splits
 from barloom.operators.metrics import scorecard
 from barloom.plans.datasets import SPLIT_COLUMNS, labelled_dataset
-from barloom.plans.inputs import examples
-from barloom.sources.landed import read_landed
+from barloom.plans.inputs import backfilled, examples
+from barloom.plans.panels import feature_panel
+from barloom.plans.parameters import AS_OF, UNIVERSE
 
 MODELS = {
     "logistic": Logistic(),
@@ -35,7 +37,15 @@ MODELS = {
 
 def direction_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed bars to the training and test scorecard of a sparse logistic model."""
-    return run_direction_study(read_landed(spark, data_dir, "daily_bars"), MODELS["lasso_strong"]).scorecard
+    return run_direction_study(feature_panel(spark, data_dir), MODELS["lasso_strong"]).scorecard
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a backfill and a daily run, the next day's direction for every bar that the run added."""
+    landed, universes, store = backfilled(spark, data_dir)
+    if not store.research.exists() or run_daily_update(landed, universes, store.root, UNIVERSE, AS_OF).blocked_by:
+        return evaluation.score_rows(landed.select("ticker", "trade_date"), None)
+    return forecast_next_day(store, MODELS["logistic"])
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,19 +89,19 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_ticker_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row scored by a logistic model of its own ticker."""
-    return per_ticker_scores(splits.own_history_split(examples(spark, data_dir)))
+    return per_ticker_scores(splits.own_history_split(examples(spark, data_dir))).rows
 
 
 def per_ticker_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test scorecard of each ticker's own model."""
-    return scorecard(per_ticker_models(spark, data_dir), ["ticker", "split"])
+    return scorecard(per_ticker_models(spark, data_dir), ["ticker", "split"], small_groups=True)
 
 
 def per_ticker_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-sample scorecards of each ticker's own model over five rolling folds of its own history."""
     folds = splits.own_history_folds(examples(spark, data_dir))
-    scores = per_ticker_scores(folds, by=["ticker", "fold"])
-    return scorecard(scores.where(F.col("split") == splits.TEST), ["ticker", "fold"])
+    scores = per_ticker_scores(folds, by=["ticker", "fold"]).rows
+    return scorecard(scores.where(F.col("split") == splits.TEST), ["ticker", "fold"], small_groups=True)
 
 
 def compare_logistic_penalties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,19 +17,19 @@ def normalize_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of the broker's daily trade bars for every kind of instrument, as one panel."""
     bars, instruments = read_landed(spark, data_dir, "contract_bars"), read_landed(spark, data_dir, "instruments")
-    return broker.ingest_broker_bars(bars, instruments, AS_OF, look_back="1 Y", bar_size="1 day")
+    return broker.ingest_broker_bars(bars, instruments, AS_OF, look_back="1 Y", bar_size="1 day").rows
 
 
 def broker_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last five trading days of hourly trade bars that overlap regular hours."""
     bars, instruments = read_landed(spark, data_dir, "contract_bars"), read_landed(spark, data_dir, "instruments")
-    return broker.ingest_broker_bars(bars, instruments, AS_OF, look_back="5 D", bar_size="1 hour")
+    return broker.ingest_broker_bars(bars, instruments, AS_OF, look_back="5 D", bar_size="1 hour").rows
 
 
 def macro_group_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate and growth series since 2020 as one long, typed table."""
     landed, groups = read_landed(spark, data_dir, "macro_observations"), read_landed(spark, data_dir, "macro_groups")
-    return macro.ingest_groups(landed, groups, MACRO_GROUP_NAMES, MACRO_START)
+    return macro.ingest_groups(landed, groups, MACRO_GROUP_NAMES, MACRO_START).rows
 
 
 def macro_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Lazy starting points that several query modules share."""
+"""Starting points that several query modules share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.jobs.backfill import run_backfill
+from barloom.jobs.store import UniverseStore
 from barloom.operators.cleaning import clean_bars, clean_closes
 from barloom.operators.datasets import add_target, complete_examples
 from barloom.operators.features import add_close_features
+from barloom.plans.parameters import BACKFILL_END, BACKFILL_START, UNIVERSE
 from barloom.sources.landed import read_landed
 from barloom.sources.securities import parse_security_days
+from barloom.workspace import scratch_folder
 
 
 def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +31,11 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research vendor's parsed rows of the main exchanges."""
     return parse_security_days(read_landed(spark, data_dir, "security_days"))
+
+
+def backfilled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, UniverseStore]:
+    """The landed bars, the universes, and a store in a new scratch folder that was just backfilled from them."""
+    landed, universes = read_landed(spark, data_dir, "daily_bars"), read_landed(spark, data_dir, "universes")
+    store = UniverseStore(spark, scratch_folder(spark, "store"), UNIVERSE)
+    run_backfill(landed, universes, store.root, UNIVERSE, BACKFILL_START, BACKFILL_END)
+    return landed, universes, store

@@ -7,8 +7,46 @@ BACKFILL_UNIVERSE = f"""
 SELECT *, trade_date >= DATE '2024-03-09' AS in_production FROM ({cleaned(latest_bars(f"({BACKFILL_SELECTION})"))})
 """
 
+BACKFILLED_BARS = f"SELECT * EXCLUDE (ret, is_outlier, in_production) FROM ({BACKFILL_UNIVERSE}) WHERE in_production"
+
+
+def passes_gate(bars: str, day: str) -> str:
+    """Whether the relation ``bars`` has a bar of ``day`` and enough of the members."""
+    covers_enough = f"5 * count(DISTINCT ticker) > 4 * (SELECT count(*) FROM ({MEMBERS}))"
+    return f"(SELECT count(*) FILTER (trade_date = {day}) > 0 AND {covers_enough} FROM {bars})"
+
+
+def after_run(stored: str, added: str, day: str, passes: str) -> str:
+    """The stored bars after a run that, if it ``passes``, adds bars, keeps two years up to ``day`` and cleans them."""
+    both = f"SELECT * FROM (FROM {stored} UNION ALL FROM {added}) WHERE trade_date >= {day} - INTERVAL 2 YEAR"
+    return f"""
+    SELECT * EXCLUDE (ret, is_outlier) FROM ({cleaned(both)}) WHERE {passes}
+    UNION ALL SELECT * FROM {stored} WHERE NOT {passes}
+    """
+
+
+def _beyond_own_mark(stored: str, day: str) -> str:
+    return latest_bars(f"""(
+        SELECT * FROM daily_bars LEFT JOIN (SELECT ticker, max(trade_date) AS mark FROM {stored} GROUP BY ticker)
+                 USING (ticker)
+        WHERE ticker IN ({MEMBERS}) AND fetched_at::DATE <= {day} AND trade_date <= {day}
+          AND (mark IS NULL OR trade_date > mark)
+    )""")
+
+
+_FRIDAY, _TUESDAY = "DATE '2026-03-13'", "DATE '2026-03-17'"
+
+DAILY_UPDATE_WITH_CATCH_UP = f"""
+WITH backfilled AS ({BACKFILLED_BARS}),
+first_new AS ({_beyond_own_mark("backfilled", _FRIDAY)}),
+first_run AS ({after_run("backfilled", "first_new", _FRIDAY, passes_gate("first_new", _FRIDAY))}),
+second_new AS ({_beyond_own_mark("first_run", _TUESDAY)}),
+second_run AS ({after_run("first_run", "second_new", _TUESDAY, "true")})
+{with_features(cleaned(f"FROM second_run WHERE {passes_gate('second_new', _TUESDAY)}"))}
+"""
+
 _STORED_AND_NEW = f"""
-WITH stored AS (SELECT * EXCLUDE (ret, is_outlier, in_production) FROM ({BACKFILL_UNIVERSE}) WHERE in_production),
+WITH stored AS ({BACKFILLED_BARS}),
 fresh AS (
     SELECT * FROM ({latest_bars("daily_bars")})
     WHERE ticker IN ({MEMBERS})

@@ -15,6 +15,9 @@ RUN_DAYS = tuple(BACKFILL_END + dt.timedelta(days=offset + 1) for offset in rang
 # The first fetch day after an outage, on which lagging tickers catch up.
 CATCH_UP_DAY = dt.date(2026, 3, 12)
 
+# A day whose fetch passes the gate although it misses some tickers.
+PATCHY_DAY = dt.date(2026, 3, 13)
+
 DOWNLOAD_START = dt.date(2020, 1, 1)
 DOWNLOAD_END = dt.date(2020, 12, 31)
 EXPECTED_DOWNLOAD_END = dt.date(2021, 3, 31)

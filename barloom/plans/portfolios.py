@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from barloom.functions.dates import on_weekday
 from barloom.functions.timeline import SECURITY_DAYS, TICKER_DAYS
-from barloom.jobs.research import add_out_of_sample_probability, run_backtest
+from barloom.jobs.research import add_out_of_sample_probability, backtest_universe, run_backtest
 from barloom.models.classifiers import Logistic
 from barloom.operators import backtest, ranking, weighting
 from barloom.operators.backtest import Strategy
 from barloom.operators.cleaning import clean_closes
 from barloom.operators.features import MODEL_INPUTS, add_features, skip_momentum
 from barloom.operators.panels import rebalance_rows
-from barloom.plans.inputs import cleaned_panel, close_panel, vendor_days
+from barloom.plans.inputs import backfilled, cleaned_panel, close_panel, vendor_days
 from barloom.sources.catalogues import memberships
 from barloom.sources.landed import read_landed
 from barloom.sources.securities import security_panel
@@ -93,6 +93,16 @@ def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.with_equity(returns).select("scheme", "rebalance_date", "net_return", "equity")
 
 
+def research_table_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a backfill, the momentum portfolio's weekly returns, equity and performance from the research table."""
+    *_, store = backfilled(spark, data_dir)
+    if store.research.exists():
+        returns, performance = backtest_universe(store, MOMENTUM)
+    else:
+        returns, performance = run_backtest(store.empty_production(), MOMENTUM)
+    return backtest.with_equity(returns).select(*WEEKLY_COLUMNS, "equity").join(performance, "scheme")
+
+
 def reversal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly net returns of buying last month's losers and selling its winners."""
     result = run_backtest(_momentum_panel(spark, data_dir), LAST_MONTH, Strategy(long_leg=1))
@@ -129,8 +139,8 @@ def security_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly net returns and equity of trading the previous bar's out-of-sample logistic probability."""
-    panel = close_panel(spark, data_dir)
-    result = run_backtest(add_out_of_sample_probability(panel, Logistic()), "probability", signal_lag=1)
+    forecasts = add_out_of_sample_probability(close_panel(spark, data_dir), Logistic())
+    result = run_backtest(forecasts, "probability", Strategy(whole_periods=True), signal_lag=1)
     return backtest.with_equity(result.returns).select(*WEEKLY_COLUMNS, "equity")
 
 

@@ -4,7 +4,8 @@ The building blocks take a statement with the columns ``book``, ``ticker``, ``tr
 """
 
 from barloom.operators.features import MODEL_INPUTS
-from barloom.plans.panels_sql import CLEAN_PANEL, FEATURE_PANEL, SECURITY_FEATURES
+from barloom.plans.loading_sql import BACKFILL_UNIVERSE
+from barloom.plans.panels_sql import CLEAN_PANEL, FEATURE_PANEL, SECURITY_FEATURES, with_features
 
 
 def _ranks(signals: str) -> str:
@@ -192,6 +193,18 @@ SELECT scheme, rebalance_date, net_return,
 FROM ({MOMENTUM_BACKTEST})
 """
 
+_RESEARCH_MOMENTUM = f"""
+SELECT '' AS book, ticker, trade_date, mom_21_252 AS signal, ret FROM ({with_features(BACKFILL_UNIVERSE)})
+"""
+
+RESEARCH_TABLE_BACKTEST = f"""
+SELECT * EXCLUDE (book)
+FROM (
+    SELECT *, product(1 + net_return) OVER (PARTITION BY scheme ORDER BY rebalance_date) AS equity
+    FROM ({_weekly(_RESEARCH_MOMENTUM)})
+) JOIN ({_performance(_RESEARCH_MOMENTUM)}) USING (book, scheme)
+"""
+
 REVERSAL_BACKTEST = f"SELECT * EXCLUDE (book) FROM ({_weekly(_LAST_MONTH, direction=-1)})"
 
 SIGNAL_SWEEP = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import profiling
+from barloom.operators.cleaning import clean_ends
 from barloom.operators.features import WEEK, add_daily_features, forward_return
 from barloom.operators.ordering import preview
 from barloom.plans.ingestion import macro_group_ingest
@@ -11,6 +12,7 @@ from barloom.schemas import SECURITY_FIELDS, SECURITY_NUMERIC_FIELDS
 from barloom.sources.landed import read_landed
 
 CORRELATED = ("mom_21d", "mom_63d", "vol_21d", "dist_from_ma_21d", "future_return_5d")
+PREVIEW_ROWS = 5
 SECURITY_MEASURES = ("prc", "ret", "dlret", "vol", "shrout")
 
 
@@ -36,7 +38,7 @@ def thinnest_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five rows of the cleaned panel."""
-    return preview(cleaned_panel(spark, data_dir))
+    return preview(clean_ends(read_landed(spark, data_dir, "daily_bars"), PREVIEW_ROWS), PREVIEW_ROWS)
 
 
 def sector_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,14 +31,12 @@ def validate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily findings on each evening's fetch since the backfill."""
-    fetched_at = F.col("fetched_at")
-    fetches = (
-        read_landed(spark, data_dir, "daily_bars")
-        .where((fetched_at >= midnight(RUN_DAYS[0])) & (fetched_at < midnight(RUN_DAYS[-1] + ONE_DAY)))
-        .withColumn("run_date", day_of(fetched_at))
-    )
-    members = listed_tickers(read_landed(spark, data_dir, "universes"), UNIVERSE)
-    return quality.daily_findings(quality.tally_runs(fetches, members, RUN_DAYS))
+    return quality.daily_findings(quality.tally_runs(*_evenings(spark, data_dir), RUN_DAYS))
+
+
+def daily_check_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers behind each evening's findings, absent members included, as a list to fetch again."""
+    return quality.daily_offenders(*_evenings(spark, data_dir), RUN_DAYS)
 
 
 def validate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +60,14 @@ def daily_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker days that were delivered more than once, telling plain repeats from conflicts."""
     return quality.duplicate_days(read_landed(spark, data_dir, "daily_bars"))
+
+
+def _evenings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The bars fetched since the backfill, with their ``run_date``, and the members that they should cover."""
+    fetched_at = F.col("fetched_at")
+    fetches = (
+        read_landed(spark, data_dir, "daily_bars")
+        .where((fetched_at >= midnight(RUN_DAYS[0])) & (fetched_at < midnight(RUN_DAYS[-1] + ONE_DAY)))
+        .withColumn("run_date", day_of(fetched_at))
+    )
+    return fetches, listed_tickers(read_landed(spark, data_dir, "universes"), UNIVERSE)

@@ -31,13 +31,32 @@ UNION ALL
 SELECT 'empty', '', 'critical', 0 WHERE NOT EXISTS (FROM bars)
 """
 
-VALIDATE_DAILY = f"""
-WITH runs AS (SELECT DATE '2026-03-10' + day::INTEGER AS run_date FROM range(8) days(day)),
+_EVENINGS = f"""
+runs AS (SELECT DATE '2026-03-10' + day::INTEGER AS run_date FROM range(8) days(day)),
 bars AS (
     SELECT run_date, ticker, trade_date, {FINITE_BAR}
     FROM daily_bars JOIN runs ON fetched_at::DATE = run_date
     WHERE ticker IN ({MEMBERS})
-),
+)
+"""
+
+DAILY_CHECK_OFFENDERS = f"""
+WITH {_EVENINGS},
+counted (check_name, run_date, ticker, n) AS (
+    {_negative_prices("run_date, ticker")}
+    UNION ALL SELECT 'all_null_rows', run_date, ticker, count(*) FROM bars WHERE {_NO_PRICE} GROUP BY ALL
+    UNION ALL SELECT 'duplicates', run_date, ticker, count(*) - count(DISTINCT trade_date) FROM bars GROUP BY ALL
+)
+SELECT run_date, check_name, ticker, n FROM counted WHERE n > 0
+UNION ALL SELECT run_date, 'empty', '', 0 FROM runs ANTI JOIN bars USING (run_date)
+UNION ALL SELECT run_date, 'expected_date', '', 0 FROM bars GROUP BY run_date HAVING bool_and(trade_date <> run_date)
+UNION ALL
+SELECT run_date, 'missing_ticker', ticker, 0
+FROM (FROM (SELECT DISTINCT run_date FROM bars), ({MEMBERS})) ANTI JOIN bars USING (run_date, ticker)
+"""
+
+VALIDATE_DAILY = f"""
+WITH {_EVENINGS},
 warnings (check_name, run_date, n) AS (
     {_negative_prices("run_date")}
     UNION ALL SELECT 'all_null_rows', run_date, count(*) FROM bars WHERE {_NO_PRICE} GROUP BY run_date

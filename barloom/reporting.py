@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
-EXAMPLES_PER_WARNING = 20
-
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of settings or summaries held in Python, handed over without starting Python workers."""
@@ -21,19 +19,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), fields)
 
 
-def warn_about(offenders: DataFrame, problem: str) -> int:
-    """Log how many rows ``offenders`` has, with the first few spelled out, and return that number."""
-    labels = offenders.select(F.concat_ws(" ", *offenders.columns).alias("label"))
-    total = labels.agg(F.count("label")).scalar()
-    examples = labels.orderBy("label").limit(EXAMPLES_PER_WARNING).withColumn("total", total).collect()
-    if not examples:
-        return 0
-    count = examples[0].total
-    rest = f" and {count - len(examples)} more" if count > len(examples) else ""
-    log.warning("%d %s: %s%s", count, problem, ", ".join(row.label for row in examples), rest)
-    return count
-
-
 def report_panel_size(panel: DataFrame, name: str) -> tuple[int, int]:
     """Log and return the numbers of rows and tickers in ``panel``."""
     rows, tickers = panel.agg(F.count("*"), F.count_distinct("ticker")).first()

@@ -9,8 +9,8 @@ from barloom.functions.dates import ONE_DAY, bar_length, day_of, look_back_start
 from barloom.functions.numeric import finite
 from barloom.functions.symbols import DEFAULT_CURRENCY, DEFAULT_EXCHANGE, instrument_key
 from barloom.operators.panels import latest_versions, null_non_finite
-from barloom.reporting import warn_about
 from barloom.schemas import BAR_VALUES
+from barloom.sources.offenders import Partial, save_offenders
 
 
 def normalize_instruments(instruments: DataFrame) -> DataFrame:
@@ -43,11 +43,12 @@ def ingest_broker_bars(
     bar_size: str = "1 day",
     what_to_show: str = "TRADES",
     regular_hours: bool = True,
-) -> DataFrame:
+    skipped_dir: str | None = None,
+) -> Partial:
     """One panel of the latest fetch of each requested bar of ``instruments``, over a look-back that includes ``end``.
 
-    Daily bars are keyed by ``trade_date`` and shorter ones by ``bar_time``. Instruments without a bar are logged and
-    skipped; without any bar the panel is empty but has its columns.
+    Daily bars are keyed by ``trade_date`` and shorter ones by ``bar_time``. Instruments without a bar are skipped
+    and saved to ``skipped_dir``; without any bar the panel is empty but has its columns.
     """
     length, time = bar_length(bar_size), F.col("bar_time")
     requested = contract_bars.where(
@@ -64,6 +65,7 @@ def ingest_broker_bars(
         period, recency = "bar_time", F.col("fetched_at")
 
     silent = instruments.join(requested.select("con_id").distinct(), "con_id", "left_anti")
-    warn_about(silent.select("sec_type", "symbol", "con_id"), f"instruments without {bar_size} {what_to_show} bars")
+    problem = f"instruments without {bar_size} {what_to_show} bars"
+    skipped = save_offenders(silent.select("sec_type", "symbol", "con_id"), problem, skipped_dir)
     bars = latest_versions(requested, ["con_id", period], recency).select("con_id", period, *BAR_VALUES)
-    return name_bars(null_non_finite(bars), instruments)
+    return Partial(name_bars(null_non_finite(bars), instruments), skipped)

@@ -1,16 +1,35 @@
 """Daily prices that a public site delivers as one download per ticker."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barloom.errors import ValidationError
 from barloom.functions.dates import ONE_DAY
+from barloom.functions.parsing import parse_date, parse_number, parse_whole
 from barloom.operators.panels import clip_dates, null_non_finite
-from barloom.schemas import PRICE_DOWNLOADS
+from barloom.reporting import small_frame
+from barloom.schemas import BAR_VALUES, PRICE_DOWNLOADS, PRICES
 from barloom.sources.catalogues import as_names
+from barloom.sources.files import Files
+from barloom.workspace import checkpoint
+
+# The site's own headers, in lower case, and the raw table's columns for them.
+SITE_HEADERS = {
+    "date": "trade_date",
+    "open": "open_px",
+    "high": "high_px",
+    "low": "low_px",
+    "close": "close_px",
+    "adj close": "adj_close",
+    "volume": "volume",
+}
+
+# A folder name cannot hold the empty text, so Spark writes this instead.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_downloads(
@@ -23,14 +42,86 @@ def read_downloads(
 ) -> DataFrame:
     """Stack the downloads of ``tickers``, or of all, from ``start`` inclusive to ``end`` exclusive. Nothing is cleaned.
 
-    A download doesn't say whose prices it holds, so each lands in a folder ``<landing_dir>/ticker=<name>``, as Parquet
-    or as CSV whose header has the declared order. The folder tags its rows, and one scan opens only the folders that
-    were asked for.
+    A download doesn't say whose prices it holds, so it is named for its ticker: ``<name>.csv``, ``<name>.parquet`` or
+    any files in a folder ``ticker=<name>``. Its headers, the site's or the raw table's, say what each column is, in any
+    order and case. The adjusted close and the fetch time may be absent. A missing date, price or volume column and a
+    row without a readable date raise ``ValidationError`` straight away. If nothing has landed, there are no rows.
     """
-    schema = StructType.fromDDL(PRICE_DOWNLOADS)
-    downloads = spark.read.load(landing_dir, file_format, schema, header=True, enforceSchema=False)
-    # A folder name cannot hold the empty text; Spark reads its stand-in as null.
-    downloads = downloads.select(*schema.names).fillna("", ["ticker"])
-    if tickers is not None:
-        downloads = downloads.where(F.col("ticker").isin(as_names(tickers)))
-    return null_non_finite(clip_dates(downloads, start, end - ONE_DAY))
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"Unknown download format {file_format!r}; use 'parquet' or 'csv'")
+    has_folder = Files(spark, landing_dir).exists(landing_dir)
+    texts = spark.read.text(landing_dir, wholetext=True, recursiveFileLookup=True) if has_folder else None
+    if texts is None or texts.select("_metadata.file_name").isEmpty():
+        return small_frame(spark, [], PRICE_DOWNLOADS)
+    is_wanted = F.lit(True) if tickers is None else F.col("ticker").isin(as_names(tickers))
+    if file_format == "csv":
+        downloads = _from_csv(texts.withColumns(_origin()).where(is_wanted))
+    else:
+        stored = spark.read.parquet(landing_dir, mergeSchema=True, recursiveFileLookup=True)
+        downloads = _from_parquet(stored, landing_dir).where(is_wanted)
+    if undated := downloads.where(F.isnull("trade_date")).agg(F.min("download")).first()[0]:
+        raise ValidationError(f"{undated} has rows without a readable date")
+    return null_non_finite(clip_dates(downloads.drop("download"), start, end - ONE_DAY))
+
+
+def _origin(*stated_ticker: Column) -> dict[str, Column]:
+    """The file of each row, and the ticker that its folder, the row itself or else the file is named for."""
+
+    def unescaped(name: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+    path = unescaped(F.col("_metadata.file_path"))
+    folder, stem = F.regexp_extract(path, ".*/ticker=([^/]+)/", 1), F.regexp_extract(path, r"([^/]*)\.[^./]*$", 1)
+    from_folder = F.when(folder == _EMPTY_NAME, "").when(folder != "", unescaped(folder))
+    return {"ticker": F.coalesce(from_folder, *stated_ticker, stem), "download": path}
+
+
+def _columns_of(headers: Iterable[str], download: str) -> list[str]:
+    """The raw table's name for each header."""
+    columns = [SITE_HEADERS.get(header.strip().lower(), header.strip().lower()) for header in headers]
+    if missing := [name for name in ("trade_date", *BAR_VALUES) if name not in columns]:
+        raise ValidationError(f"{download} lacks the columns {', '.join(missing)}")
+    return columns
+
+
+def _from_parquet(stored: DataFrame, landing_dir: str) -> DataFrame:
+    """The declared columns from the union of the files' own."""
+    named = list(zip(_columns_of(stored.columns, landing_dir), stored.columns))
+
+    def sources(name: str) -> list[Column]:
+        return [F.col(f"`{header}`") for column, header in named if column == name]
+
+    values = (
+        F.coalesce(*(value.cast(field.dataType) for value in [*sources(field.name), F.lit(None)])).alias(field.name)
+        for field in StructType.fromDDL(PRICE_DOWNLOADS)[1:]
+    )
+    return stored.select(*(value.alias(name) for name, value in _origin(*sources("ticker")).items()), *values)
+
+
+def _from_csv(files: DataFrame) -> DataFrame:
+    """The declared columns from whole files, each read by its own header. The calendar bounds a download's size."""
+    lines = F.filter(F.split(F.btrim("value", F.lit("\ufeff")), "\r?\n"), lambda line: F.trim(line) != "")
+    files = checkpoint(files.select("ticker", "download", lines.alias("lines"))).where(F.size("lines") > 0)
+    files = files.withColumn("header", F.translate(F.get("lines", 0), '"', ""))
+    examples = files.groupBy("header").agg(F.min("download")).collect()
+    layouts = [(header, _columns_of(header.split(","), download)) for header, download in examples]
+
+    fields = [f"field_{position}" for position in range(max((len(columns) for _, columns in layouts), default=1))]
+    record = F.from_csv("line", ", ".join(f"{field} string" for field in fields), {"escape": '"'})
+    rows = (
+        files.join(small_frame(files.sparkSession, layouts, "header string, columns array<string>"), "header")
+        .withColumn("line", F.explode(F.slice("lines", 2, F.size("lines"))))
+        .select("ticker", "download", "columns", F.inline(F.array(record)))
+    )
+
+    def text(name: str) -> Column:
+        return F.get(F.array(*fields), (F.array_position("columns", name) - 1).cast("int"))
+
+    return rows.select(
+        "ticker",
+        "download",
+        parse_date(F.regexp_extract(F.trim(text("trade_date")), "^[^ T]*", 0)).alias("trade_date"),
+        *(parse_number(text(name)).alias(name) for name in (*PRICES, "adj_close")),
+        parse_whole(text("volume")).alias("volume"),
+        text("fetched_at").try_cast("timestamp_ntz").alias("fetched_at"),
+    )

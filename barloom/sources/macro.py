@@ -11,8 +11,9 @@ from barloom.functions.parsing import parse_number
 from barloom.functions.timeline import SERIES_DATES
 from barloom.operators.cleaning import forward_fill
 from barloom.operators.panels import clip_dates, latest_versions, restrict_to_members
-from barloom.reporting import small_frame, warn_about
+from barloom.reporting import small_frame
 from barloom.sources.catalogues import as_names, series_of
+from barloom.sources.offenders import Partial, save_offenders
 
 
 def latest_observations(landed: DataFrame) -> DataFrame:
@@ -22,14 +23,19 @@ def latest_observations(landed: DataFrame) -> DataFrame:
 
 
 def ingest_series(
-    landed: DataFrame, series: DataFrame | str | Sequence[str], start: dt.date | None = None, end: dt.date | None = None
-) -> DataFrame:
-    """The observations of ``series``, given as ids or as a table of them. Series without any are logged and skipped."""
+    landed: DataFrame,
+    series: DataFrame | str | Sequence[str],
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    skipped_dir: str | None = None,
+) -> Partial:
+    """The observations of ``series``, given as ids or as a table. Series without any are saved to ``skipped_dir``."""
     if not isinstance(series, DataFrame):
         series = small_frame(landed.sparkSession, [(name,) for name in as_names(series)], "series_id string")
     in_range = clip_dates(landed, start, end, "obs_date")
-    warn_about(series.join(in_range.select("series_id").distinct(), "series_id", "left_anti"), "series without data")
-    return restrict_to_members(latest_observations(in_range), series, "series_id")
+    silent = series.join(in_range.select("series_id").distinct(), "series_id", "left_anti")
+    skipped = save_offenders(silent, "series without data", skipped_dir)
+    return Partial(restrict_to_members(latest_observations(in_range), series, "series_id"), skipped)
 
 
 def ingest_groups(
@@ -38,9 +44,10 @@ def ingest_groups(
     group_names: str | Sequence[str],
     start: dt.date | None = None,
     end: dt.date | None = None,
-) -> DataFrame:
+    skipped_dir: str | None = None,
+) -> Partial:
     """``ingest_series`` for all series of the named groups. A series in several of them comes once."""
-    return ingest_series(landed, series_of(groups, group_names), start, end)
+    return ingest_series(landed, series_of(groups, group_names), start, end, skipped_dir)
 
 
 def fetch_report(landed: DataFrame, groups: DataFrame) -> DataFrame:

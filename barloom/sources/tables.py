@@ -1,25 +1,28 @@
 """Output folders that can be replaced while they are being read.
 
 Overwriting a folder in place destroys the old data before the new is complete, and fails outright for a job that
-reads what it replaces. So every write goes to a new numbered subfolder, which counts only once Spark has marked it
-``_SUCCESS``. A job that stops midway leaves readers with the previous version. Nothing is ever deleted here;
-expire old versions with the storage system's own rules. A table takes one writer at a time.
+reads what it replaces. So every write goes to a new subfolder, which counts only once it is complete. A job that
+stops midway leaves readers with the previous version. Nothing is ever deleted here; expire old versions with the
+storage system's own tools. A table takes one writer at a time.
 """
 
+import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from barloom.errors import MissingTableError
-from barloom.operators.panels import latest_versions
 from barloom.reporting import small_frame
+from barloom.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+MAX_FOLDERS_PER_PARTITION = 16
+
 _VERSION_NAME = re.compile(r"v([0-9]+)(?:_(.+))?")
 
 
@@ -37,13 +40,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, self.path)
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
         for version in self._attempts():
-            if self._files.exists(self._hadoop_path(version.path, "_SUCCESS")):
+            if self._files.exists(f"{version.path}/_SUCCESS"):
                 yield version
 
     def exists(self) -> bool:
@@ -56,93 +58,104 @@ class VersionedFolder:
             return version
         raise MissingTableError(f"No table has been written to {self.path}")
 
+    def next_number(self) -> int:
+        """The number that the next write will have."""
+        return 1 + max((version.number for version in self._attempts()), default=0)
+
     def save(self, writer: DataFrameWriter, label: str | None = None) -> str:
         """Run ``writer`` into the next version's folder and return that folder."""
-        number = 1 + max((version.number for version in self._attempts()), default=0)
-        path = f"{self.path}/v{number:08d}" + (f"_{label}" if label else "")
+        path = f"{self.path}/v{self.next_number():08d}" + (f"_{label}" if label else "")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, mode="errorifexists")
         log.info("Wrote %s", path)
         return path
 
-    def _children(self, path: str) -> list[str]:
-        folder = self._hadoop_path(path)
-        if not self._files.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(folder)]
-
     def _attempts(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self._children(self.path)))
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self._files.children(self.path)))
         attempts = (Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches)
         return sorted(attempts, key=lambda version: version.number, reverse=True)
 
-    def _read_parquet(self, paths: Sequence[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
-
 
 class SnapshotTable(VersionedFolder):
     """A Parquet table that is replaced as a whole."""
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The current version, or only the columns of ``schema``."""
-        path = self.current().path
-        return self._read_parquet([path], schema) if schema else self.spark.read.parquet(path)
+        return self.spark.read.load(self.current().path, "parquet", schema)
 
     def replace(self, frame: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``frame`` the current version and return it as read back."""
         return self.spark.read.schema(frame.schema).parquet(self.save(frame.write.format("parquet"), label))
 
 
-class YearlyTable(VersionedFolder):
-    """A Parquet table of which a write replaces only the years that it has rows for, all of them or none."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str = "trade_date"):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.time = time
-
-    def read(self, years: Sequence[int] | None = None) -> DataFrame:
-        """The current rows of all years, or of ``years``."""
-        folders: dict[int, str] = {}
-        for version in self.versions():
-            for name in self._children(version.path):
-                if name.startswith("year="):
-                    folders.setdefault(int(name.removeprefix("year=")), f"{version.path}/{name}")
-        wanted = [path for year, path in folders.items() if years is None or year in years]
-        return self._read_parquet(wanted, self.schema)
-
-    def replace_years(self, frame: DataFrame) -> None:
-        """Replace every year that occurs in ``frame`` by its rows there."""
-        self.save(frame.withColumn("year", F.year(self.time)).write.format("parquet").partitionBy("year"))
-
+class PartitionedTable:
+    """A Parquet table of which a write touches only some partitions, and changes all of those or none.
 
-class BatchTable(VersionedFolder):
-    """A Parquet table that a stream adds to. Writing a batch again replaces it, so a replay doubles nothing."""
+    Every write ends with a numbered manifest that lists the folders of each partition. A stream numbers its writes by
+    batch, so that a batch finds the table as the one before left it without listing any folder, and a repeated batch
+    that was already stored changes nothing. Partitions are told apart by the text of the expression ``partition``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
         self.schema = schema
-
-    def write(self, frame: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch's rows and return them as read back."""
-        stamped = frame.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return self._read_parquet([self.save(stamped.write.format("parquet"), str(batch_id))], self.schema)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        return self._read_parquet(self._batch_folders(before), self.schema)
-
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """For a table of updates: the row of the latest batch that had each key."""
-        updates = self._read_parquet(self._batch_folders(), f"{self.schema}, batch_id bigint")
-        return latest_versions(updates, keys, "batch_id").drop("batch_id")
-
-    def read_previous(self, batch_id: int) -> DataFrame:
-        """For a table of states: the rows of the last batch before ``batch_id``."""
-        previous = next((version for version in self.versions() if int(version.label) < batch_id), None)
-        return self._read_parquet([previous.path] if previous else [], self.schema)
-
-    def _batch_folders(self, before: int | None = None) -> list[str]:
-        folders: dict[int, str] = {}
-        for version in self.versions():
-            folders.setdefault(int(version.label), version.path)
-        return [path for batch_id, path in folders.items() if before is None or batch_id < before]
+        self.partition = partition
+        self._files = Files(spark, self.path)
+
+    def folders(self, before: int | None = None) -> dict[str, list[str]]:
+        """The folders of each partition, now or before the write with a given number."""
+        number = self._next_number() if before is None else before
+        return json.loads(self._files.read_text(self._manifest(number - 1))) if number else {}
+
+    def read(self, partitions: Iterable | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all partitions or of ``partitions``; no other file is opened."""
+        folders = self.folders(before)
+        wanted = folders if partitions is None else set(map(str, partitions))
+        return self._read(folders.get(name, ()) for name in wanted)
+
+    def replace(self, frame: DataFrame, number: int | None = None, clear: Iterable = ()) -> None:
+        """Replace the partitions that occur in ``frame`` by its rows there, and empty the others named in ``clear``."""
+        number = self._next_number() if number is None else number
+        if self._is_new(number):
+            cleared = set(map(str, clear))
+            kept = {name: folders for name, folders in self.folders(number).items() if name not in cleared}
+            self._files.publish_text(self._manifest(number), json.dumps(kept | self._write(frame)))
+
+    def append(self, frame: DataFrame, number: int) -> None:
+        """Add the rows of ``frame``, and compact any partition that then has over ``MAX_FOLDERS_PER_PARTITION``."""
+        if self._is_new(number):
+            folders = self.folders(number)
+            folders |= {name: folders.get(name, []) + added for name, added in self._write(frame).items()}
+            if scattered := [own for own in folders.values() if len(own) > MAX_FOLDERS_PER_PARTITION]:
+                folders |= self._write(self._read(scattered))
+            self._files.publish_text(self._manifest(number), json.dumps(folders))
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The data folders that none of the last ``keep`` manifests needs. Expire them while no writer is running."""
+        last = self._next_number()
+        manifests = (self.folders(before) for before in range(max(last - keep, 0) + 1, last + 1))
+        needed = {folder.split("/")[1] for folders in manifests for own in folders.values() for folder in own}
+        return [f"{self.path}/data/{name}" for name in self._files.children(f"{self.path}/data") if name not in needed]
+
+    def _read(self, partitions: Iterable[Iterable[str]]) -> DataFrame:
+        if paths := [f"{self.path}/{folder}" for folders in partitions for folder in folders]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return small_frame(self.spark, [], self.schema)
+
+    def _write(self, frame: DataFrame) -> dict[str, list[str]]:
+        folder = f"data/{uuid.uuid4().hex}"
+        frame.withColumn("part", self.partition).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        parts = (name for name in self._files.children(f"{self.path}/{folder}") if name.startswith("part="))
+        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in parts}
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:012d}.json"
+
+    def _next_number(self) -> int:
+        last = self._files.last_match(f"{self.path}/manifests/*.json")
+        return int(last.removesuffix(".json")) + 1 if last else 0
+
+    def _is_new(self, number: int) -> bool:
+        if self._files.exists(self._manifest(number + 1)):
+            raise RuntimeError(f"{self.path} is ahead of write {number}; was the stream's checkpoint lost?")
+        return not self._files.exists(self._manifest(number))

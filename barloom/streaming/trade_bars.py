@@ -1,30 +1,33 @@
 """Trade bars from a tick stream with late and resent ticks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.bars import merge_trade_bars, partial_trade_bars, trades_by_interval
+from barloom.operators.bars import finish_trade_bars, merge_trade_bars, partial_trade_bars, trades_by_interval
 from barloom.schemas import TICKS
-from barloom.sources.tables import BatchTable
+from barloom.sources.tables import PartitionedTable
 from barloom.streaming.base import LandingStream
+from barloom.workspace import checkpoint
 
-_TRADES = (
-    "tick_id bigint, con_id bigint, tick_time timestamp_ntz, trade_px double, trade_size bigint, "
-    "bar_start timestamp_ntz, epoch_hour int"
-)
-_TICK = "struct<tick_time: timestamp_ntz, tick_id: bigint>"
-_PARTIAL_BARS = (
-    "con_id bigint, bar_start timestamp_ntz, open_px double, high_px double, low_px double, close_px double, "
-    f"volume bigint, n_trades bigint, first_tick {_TICK}, last_tick {_TICK}"
+_SEEN = "tick_id bigint, tick_time timestamp_ntz"
+_TICK = "struct<time: timestamp_ntz, id: bigint, price: double>"
+_BARS = (
+    f"con_id bigint, bar_start timestamp_ntz, first_tick {_TICK}, last_tick {_TICK}, high_px double, low_px double, "
+    "n_ticks bigint, volume bigint"
 )
 
 
+def _hour_of(time: str) -> Column:
+    """The hour of a wall-clock time as the number yyyyMMddHH."""
+    return F.expr(f"((year({time}) * 100L + month({time})) * 100 + day({time})) * 100 + hour({time})")
+
+
 class TradeBarsStream(LandingStream):
-    """Each batch adds its unseen trades to a trade table, and their partial bars to the bar table.
+    """Each batch merges its unseen trades into a table with one bar per contract and interval.
 
     A tick must correct its bar however late it comes, so no watermark could ever clear stream state, which would
-    grow with every trade. The trade table remembers them instead. A resent tick keeps its time, so a batch is compared
-    only with the stored trades of the hours that it touches.
+    grow with every trade. A table of tick ids remembers them instead. Both tables are partitioned by hour, and a resent
+    tick keeps its time, so a batch opens only the hours that it touches, however old the stream is.
     """
 
     schema = TICKS
@@ -41,21 +44,22 @@ class TradeBarsStream(LandingStream):
         super().__init__(spark, landing_dir, output_dir, max_files_per_batch)
         self.bar_size = bar_size
         self.regular_hours = regular_hours
-        self.trades = BatchTable(spark, f"{output_dir}/trades", _TRADES)
-        self.bars = BatchTable(spark, f"{output_dir}/bars", _PARTIAL_BARS)
+        self.seen = PartitionedTable(spark, f"{output_dir}/seen", _SEEN, _hour_of("tick_time"))
+        self.bars = PartitionedTable(spark, f"{output_dir}/bars", _BARS, _hour_of("bar_start"))
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        """The trades, with their interval and their hour."""
-        epoch_hour = F.expr("24 * unix_date(date(tick_time)) + hour(tick_time)")
-        return trades_by_interval(landed, self.bar_size, self.regular_hours).withColumn("epoch_hour", epoch_hour)
+        """The trades with their interval."""
+        return trades_by_interval(landed, self.bar_size, self.regular_hours)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Only earlier batches count as seen, so a repeated batch finds the same new trades again."""
-        hours = [hour for (hour,) in batch.select("epoch_hour").distinct().collect()]
-        seen = self.trades.read(before=batch_id).where(F.col("epoch_hour").isin(hours))
-        unseen = batch.dropDuplicates(["tick_id"]).join(seen.select("tick_id"), "tick_id", "left_anti")
-        self.bars.write(partial_trade_bars(self.trades.write(unseen, batch_id)), batch_id)
+        tick_hours, bar_hours = batch.agg(*(F.collect_set(table.partition) for table in (self.seen, self.bars))).first()
+        seen = self.seen.read(tick_hours, batch_id).select("tick_id")
+        unseen = checkpoint(batch.dropDuplicates(["tick_id"]).join(seen, "tick_id", "left_anti"))
+        self.seen.append(unseen.select("tick_id", "tick_time"), batch_id)
+        parts = self.bars.read(bar_hours, batch_id).unionByName(partial_trade_bars(unseen))
+        self.bars.replace(merge_trade_bars(parts), batch_id)
 
     def read(self) -> DataFrame:
         """Every bar, with all the trades that have arrived for it."""
-        return merge_trade_bars(self.bars.read())
+        return finish_trade_bars(self.bars.read())

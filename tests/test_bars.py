@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from barloom import schemas
+from barloom.operators import bars
 from barloom.operators.bars import quote_bars, roll_up_bars, trade_bars
 from barloom.reporting import small_frame
 from tests.builders import FETCHED, INF, NAN, at, tick, ticks, tuples
@@ -17,6 +18,18 @@ def test_trades_are_ordered_by_time_then_id_and_count_once(spark):
     assert tuples(trade_bars(ticks(spark, rows), "1 min")) == [(1, at(10, 0), 4, 9, 1, 6, 3_000_000_000, 4)]
 
 
+def test_a_busy_bar_is_the_same_when_it_is_built_in_many_pieces(spark, monkeypatch, many_partitions):
+    feed = [
+        tick(number, at(10, 0, number * 7 % 60), 1.0 + number % 13, 2, bid=number or None, ask=5.0)
+        for number in range(-40, 200)
+    ]
+    landed = ticks(spark, feed + feed[:1] * 300 + feed[::3]).repartition(4)
+    whole = tuples(trade_bars(landed, "1 min")), tuples(quote_bars(landed, "1 min"))
+    monkeypatch.setattr(bars, "TICK_BLOCK_BITS", 3)
+    assert (tuples(trade_bars(landed, "1 min")), tuples(quote_bars(landed, "1 min"))) == whole
+    assert whole[0][0][-2:] == (480, 240)
+
+
 def test_extended_hours_count_only_when_asked(spark):
     day = ticks(spark, [tick(1, at(9, 29), 1.0), tick(2, at(9, 30), 2.0, None), tick(3, at(16, 0), 3.0)])
     assert tuples(trade_bars(day, "1 day")) == [(1, at(0, 0), 2, 2, 2, 2, 0, 1)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.errors import NotFittedError
 from barloom.jobs.research import add_out_of_sample_probability, run_backtest
-from barloom.models import evaluation
+from barloom.models import evaluation, per_ticker
 from barloom.models.classifiers import Custom, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.per_ticker import per_ticker_scores
 from barloom.models.scaling import training_set
@@ -154,7 +154,9 @@ def test_each_ticker_gets_its_own_model_and_odd_ones_stop_nothing(spark):
     rows += [(*row[:5], 1) for row in planted("ONE CLASS", 20)]
     rows += [(*row[:2], math.inf, *row[3:]) for row in planted("OVERFLOW", 20)]
     dataset = small_frame(spark, rows, SCHEMA)
-    scores = to_pandas(per_ticker_scores(splits.own_history_split(dataset), INPUTS)).merge(to_pandas(dataset))
+    scored, skipped = per_ticker_scores(splits.own_history_split(dataset), INPUTS)
+    scores = to_pandas(scored).merge(to_pandas(dataset))
+    assert tuples(skipped) == [("ONE CLASS", "one_class"), ("OVERFLOW", "overflow")]
     assert set(scores.ticker) == {"UP", "DOWN", "SEPARABLE"}
     for _, own in scores.groupby("ticker"):
         is_training = np.arange(len(own)) < 4 * len(own) // 5
@@ -163,6 +165,20 @@ def test_each_ticker_gets_its_own_model_and_odd_ones_stop_nothing(spark):
         np.testing.assert_allclose(own.probability, probability, atol=1e-6)
 
 
+def test_an_overflowing_test_row_loses_only_its_own_probability(spark):
+    *rows, last = planted("A", 50)
+    dataset = splits.own_history_split(small_frame(spark, [*rows, (*last[:2], math.inf, *last[3:])], SCHEMA))
+    scored, skipped = per_ticker_scores(dataset, INPUTS)
+    assert skipped.isEmpty() and list(to_pandas(scored).probability.isna()) == [False] * 49 + [True]
+
+
+def test_a_fit_that_does_not_converge_is_reported_instead_of_used(spark, monkeypatch, reports):
+    monkeypatch.setattr(per_ticker, "_MAX_NEWTON_STEPS", 1)
+    scored, skipped = per_ticker_scores(splits.own_history_split(small_frame(spark, planted("A", 50), SCHEMA)), INPUTS)
+    assert scored.isEmpty() and tuples(skipped) == [("A", "not_converged")]
+    assert "1 histories could not be fitted" in reports.text
+
+
 @pytest.mark.parametrize("cue_leads", [True, False])
 def test_a_model_signal_earns_only_from_what_was_known_the_day_before(spark, cue_leads):
     random = np.random.default_rng(4)

@@ -11,7 +11,8 @@ from barloom.operators.backtest import signal_periods
 from barloom.operators.cleaning import clean_closes
 from barloom.operators.features import MODEL_INPUTS, add_close_features
 from barloom.operators.incremental import rows_after_high_water
-from barloom.plans import datasets, ingestion, intraday, panels, portfolios, profiles, validation
+from barloom.operators.metrics import scorecard
+from barloom.plans import datasets, forecasts, ingestion, intraday, panels, portfolios, profiles, validation
 from barloom.sources.landed import read_landed
 
 
@@ -42,6 +43,38 @@ def test_a_momentum_signal_reads_only_closes(spark, data_dir):
     assert "ReadSchema: struct<ticker:string,trade_date:date,close_px:double,fetched_at:timestamp_ntz>" in plan
 
 
+def shuffle_keys(frame) -> list[list[str]]:
+    """The columns that each shuffle partitions by, in the order of execution."""
+    return [
+        re.findall(r"(\w+)#", keys) for keys in re.findall(r"Arguments: (?:hash|range)partitioning(.*)", plan_of(frame))
+    ]
+
+
+def test_the_reported_clean_panel_stays_lazy(spark, data_dir):
+    assert "EqualTo(ticker,ABC)" in plan_of(panels.clean_panel(spark, data_dir).where("ticker = 'ABC'"))
+
+
+def test_a_preview_cleans_ten_tickers_at_most(spark, data_dir):
+    pushed = re.findall(r"PushedFilters: \[In\(ticker, \[(.*?)\]", plan_of(profiles.panel_preview(spark, data_dir)))
+    assert [len(tickers.split(",")) for tickers in pushed] == [10, 10]
+
+
+@pytest.mark.parametrize("query", [intraday.trade_bars_minute, intraday.quote_bars_five_minute])
+def test_ticks_collapse_before_the_only_shuffle_that_carries_them(spark, data_dir, query):
+    ticks, partial_bars = shuffle_keys(query(spark, data_dir))
+    assert ticks[:2] == ["con_id", "bar_start"] and len(ticks) == 3 and "bar_start" in partial_bars
+    assert "partial_collect_set" in plan_of(query(spark, data_dir))
+
+
+def test_a_scorecard_shuffles_its_scores_twice_and_small_groups_once(spark, data_dir):
+    scored = spark.range(9).selectExpr(
+        "id % 2 AS split", "id % 3 AS target", "id % 4 AS predicted", "id / 9 AS probability"
+    )
+    assert shuffle_keys(scorecard(scored)) == [["split", "probability"], ["split", "_slice"], ["split"]]
+    assert shuffle_keys(forecasts.per_ticker_scorecards(spark, data_dir)) == [["ticker", "split"]]
+    assert shuffle_keys(forecasts.per_ticker_walk_forward(spark, data_dir)) == [["ticker", "fold"]]
+
+
 def test_filters_reach_the_scan(spark, data_dir):
     assert "EqualTo(ticker,ABC)" in plan_of(panels.feature_panel(spark, data_dir).where("ticker = 'ABC'"))
     hourly = plan_of(ingestion.broker_hourly_ingest(spark, data_dir))

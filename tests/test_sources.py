@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 
 from barloom import schemas
 from barloom.errors import UnknownNameError, ValidationError
-from barloom.jobs.loads import load_downloads, load_security_file
-from barloom.reporting import small_frame, warn_about
+from barloom.jobs.loads import load_downloads, load_security_file, screen_and_build_features
+from barloom.reporting import small_frame
 from barloom.sources import broker, catalogues, constituents, macro, securities
-from tests.builders import FETCHED, MONDAY, NAN, at, bars, tuples, universe, weekday, write_file
+from barloom.sources.tables import SnapshotTable
+from tests.builders import FETCHED, MONDAY, NAN, at, bar, bars, tuples, universe, weekday, write_file
 
 LATER = FETCHED + dt.timedelta(hours=1)
 
@@ -54,10 +55,11 @@ def test_daily_broker_bars_take_the_latest_fetch_then_the_latest_time(spark, rep
         contract_bar(at(0), "1 day", con_id=99),
     ]
     instruments = small_frame(spark, [instrument(1, "STK"), instrument(2, "FUT", "QUIET")], schemas.INSTRUMENTS)
-    panel = broker.ingest_broker_bars(small_frame(spark, rows, schemas.CONTRACT_BARS), instruments, MONDAY)
+    panel, skipped = broker.ingest_broker_bars(small_frame(spark, rows, schemas.CONTRACT_BARS), instruments, MONDAY)
+    assert tuples(skipped) == [("FUT", "QUIET", 2)]
     assert tuples(panel, "ticker", "trade_date", "close_px") == [("ABC", dt.date(2023, 1, 2), None), ("ABC", MONDAY, 2)]
-    assert "1 instruments without 1 day TRADES bars: FUT QUIET 2" in reports.text
-    nothing = broker.ingest_broker_bars(small_frame(spark, [], schemas.CONTRACT_BARS), instruments, MONDAY)
+    assert "1 instruments without 1 day TRADES bars" in reports.text
+    nothing, _ = broker.ingest_broker_bars(small_frame(spark, [], schemas.CONTRACT_BARS), instruments, MONDAY)
     assert (nothing.count(), nothing.dtypes) == (0, panel.dtypes)
 
 
@@ -66,7 +68,7 @@ def test_hourly_broker_bars_must_overlap_regular_hours(spark, regular_hours, kep
     starts = [at(8, 30), at(9), at(15, 59), at(16)]
     landed = small_frame(spark, [contract_bar(start, "1 hour") for start in starts], schemas.CONTRACT_BARS)
     instruments = small_frame(spark, [instrument(1, "STK")], schemas.INSTRUMENTS)
-    panel = broker.ingest_broker_bars(landed, instruments, MONDAY, "1 D", "1 hour", regular_hours=regular_hours)
+    panel, _ = broker.ingest_broker_bars(landed, instruments, MONDAY, "1 D", "1 hour", regular_hours=regular_hours)
     assert tuples(panel, "bar_time") == [(start,) for start in starts[kept]]
 
 
@@ -85,6 +87,75 @@ def test_downloads_are_tagged_by_their_folder_and_replace_the_raw_table(spark, t
     assert (nothing.count(), nothing.columns) == (0, ["ticker", *download.columns])
 
 
+SITE_HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
+
+
+def load_site(spark, folder, file_format="csv", tickers=None):
+    return load_downloads(spark, f"{folder}/landing", f"{folder}/raw", weekday(0), weekday(9), tickers, file_format)
+
+
+def land_text(folder, name, text):
+    (folder / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / "landing" / name).write_text(text, "utf-8")
+
+
+def test_the_sites_csv_headers_decide_what_each_column_is(spark, tmp_path, reports):
+    land_text(
+        tmp_path, "ABC B.csv", f"{SITE_HEADER}\n2024-01-02,1,2,0.5,1.5,null,9007199254740993\n2025-01-02,1,1,1,1,1,1\n"
+    )
+    land_text(
+        tmp_path,
+        "007+5%.DE.csv",
+        '\ufeff"volume",Close,Low,Note,High,Open,DATE\r\n7,"NaN",-1,"a,b",2,,2024-01-03 00:00:00\r\n\r\n',
+    )
+    land_text(tmp_path, "ticker=A%2FB/prices.csv", f"{SITE_HEADER}\n2024-01-04,1,1,1,1,1,1")
+    land_text(tmp_path, "QUIET.csv", SITE_HEADER)
+    assert tuples(load_site(spark, tmp_path)) == [
+        ("007+5%.DE", weekday(2), None, 2, -1, None, None, 7, None),
+        ("A/B", weekday(3), 1, 1, 1, 1, 1, 1, None),
+        ("ABC B", weekday(1), 1, 2, 0.5, 1.5, None, 2**53 + 1, None),
+    ]
+    assert "has 3 rows for 3 tickers" in reports.text
+    assert tuples(load_site(spark, tmp_path, tickers="ABC B"), "ticker") == [("ABC B",)]
+    assert load_site(spark, tmp_path, tickers=["UNKNOWN"]).isEmpty()
+
+
+def test_the_sites_headers_load_from_parquet_too(spark, tmp_path):
+    schema = "Volume long, `Adj Close` double, Close double, Low double, High double, Open double, Date timestamp_ntz"
+    write_file(small_frame(spark, [(7, 1.4, 1.5, 0.5, 2.0, 1.0, at(0))], schema), tmp_path / "landing" / "OFF.parquet")
+    assert tuples(load_site(spark, tmp_path, "parquet")) == [("OFF", MONDAY, 1, 2, 0.5, 1.5, 1.4, 7, None)]
+
+
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [
+        ("Date,Open,High,Low,Volume\n2024-01-02,1,1,1,1", "BAD.csv lacks the columns close_px"),
+        (f"{SITE_HEADER}\nsoon,1,1,1,1,1,1", "readable date"),
+    ],
+)
+def test_a_faulty_download_is_an_error_before_anything_is_written(spark, tmp_path, text, error):
+    land_text(tmp_path, "GOOD.csv", f"{SITE_HEADER}\n2024-01-02,1,1,1,1,1,1")
+    land_text(tmp_path, "BAD.csv", text)
+    with pytest.raises(ValidationError, match=error):
+        load_site(spark, tmp_path)
+    assert not (tmp_path / "raw").exists()
+
+
+def test_parquet_with_unknown_headers_is_an_error_not_an_empty_table(spark, tmp_path):
+    write_file(small_frame(spark, [(MONDAY, 1.0)], "day date, last double"), tmp_path / "landing" / "A.parquet")
+    with pytest.raises(ValidationError, match="trade_date"):
+        load_site(spark, tmp_path, "parquet")
+    assert not (tmp_path / "raw").exists()
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_missing_or_empty_landing_folder_gives_an_empty_table(spark, tmp_path, file_format):
+    for _ in range(2):
+        raw = load_site(spark, tmp_path, file_format)
+        assert (raw.count(), raw.dtypes) == (0, small_frame(spark, [], schemas.PRICE_DOWNLOADS).dtypes)
+        (tmp_path / "landing").mkdir(exist_ok=True)
+
+
 @pytest.fixture
 def observations(spark):
     rows = [
@@ -102,9 +173,10 @@ def observations(spark):
 def test_groups_expand_to_their_series_once(spark, observations, reports):
     groups = small_frame(spark, [("a", "RATE"), ("b", "RATE"), ("b", "GONE")], schemas.MACRO_GROUPS)
     expected = [("RATE", weekday(1), -2), ("RATE", weekday(2), None)]
-    assert tuples(macro.ingest_groups(observations, groups, ["a", "b"], weekday(1), weekday(2))) == expected
-    assert "1 series without data: GONE" in reports.text
-    assert tuples(macro.ingest_series(observations, "RATE", weekday(1), weekday(2))) == expected
+    rows, skipped = macro.ingest_groups(observations, groups, ["a", "b"], weekday(1), weekday(2))
+    assert (tuples(rows), tuples(skipped)) == (expected, [("GONE",)])
+    assert "1 series without data" in reports.text
+    assert tuples(macro.ingest_series(observations, "RATE", weekday(1), weekday(2)).rows) == expected
     with pytest.raises(UnknownNameError, match="'c'"):
         macro.ingest_groups(observations, groups, ["a", "c"])
 
@@ -190,6 +262,28 @@ def test_an_unknown_universe_is_an_error(spark):
         catalogues.member_bar_counts(listed, bars(spark, []), "other")
 
 
-def test_a_warning_counts_all_offenders_but_names_only_some(spark, reports):
-    assert warn_about(spark.range(1000), "things") == 1000
-    assert "1000 things: 0, 1, 10," in reports.text and "and 980 more" in reports.text
+def test_every_skipped_instrument_and_series_is_returned_and_saved(spark, tmp_path, observations, reports):
+    names = [f"Q{number:03d}" for number in range(150)]
+    quiet = small_frame(
+        spark, [instrument(number, "STK", name) for number, name in enumerate(names)], schemas.INSTRUMENTS
+    )
+    no_bars = small_frame(spark, [], schemas.CONTRACT_BARS)
+    results = {
+        "symbol": broker.ingest_broker_bars(no_bars, quiet, MONDAY, skipped_dir=f"{tmp_path}/symbol"),
+        "series_id": macro.ingest_series(observations, ["RATE", *names], skipped_dir=f"{tmp_path}/series_id"),
+    }
+    for name, result in results.items():
+        saved = SnapshotTable(spark, f"{tmp_path}/{name}")
+        assert tuples(result.skipped, name) == tuples(saved.read(), name) == [(skipped,) for skipped in names]
+        assert f"all listed in {saved.current().path}" in reports.text
+
+
+def test_every_rejected_ticker_is_reported_with_its_first_error(spark, tmp_path, reports):
+    rows = [
+        bar(f"{kind}{number}", MONDAY, close) for kind, close in (("ZERO", 0), ("NULL", None)) for number in range(120)
+    ]
+    screened = screen_and_build_features(bars(spark, [*rows, bar("GOOD", MONDAY)]), str(tmp_path))
+    expected = sorted((f"ZERO{number}", "non_positive_open") for number in range(120))
+    assert tuples(screened.rejected) == tuples(SnapshotTable(spark, f"{tmp_path}/rejected").read()) == expected
+    assert screened.with_nulls.count() == 120 and tuples(screened.features, "ticker") == [("GOOD",)]
+    assert f"120 tickers rejected, all listed in {tmp_path}/rejected" in reports.text

@@ -1,19 +1,26 @@
 """The streams give the same tables whatever their batches, and after a crash between a write and its commit."""
 
 import itertools
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barloom.errors import UnknownNameError
+from barloom.jobs.backfill import run_backfill
+from barloom.jobs.daily import run_daily_update
+from barloom.jobs.store import UniverseStore
 from barloom.operators.bars import trade_bars
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.features import add_daily_features
+from barloom.sources import tables
+from barloom.sources.tables import PartitionedTable
 from barloom.streaming.daily_update import DailyUpdateStream
 from barloom.streaming.delivery_checks import DeliveryChecksStream
 from barloom.streaming.new_bars import NewBarsStream
 from barloom.streaming.trade_bars import TradeBarsStream
-from tests.builders import NAN, at, bar, bars, evening, tick, ticks, tuples, universe, weekday, write_file
+from tests.builders import NAN, at, bar, bars, column, evening, tick, ticks, tuples, universe, weekday, write_file
 from tests.comparison import assert_same_rows
 
 
@@ -76,6 +83,64 @@ def test_only_bars_beyond_a_tickers_mark_are_accepted(spark, site, batch_ends):
     ]
 
 
+@pytest.mark.parametrize("order", [[1, 0, 2, 3, 4, 5], [5, 2, 0, 4, 3, 1]], ids=["split", "any order"])
+def test_deliveries_that_land_in_parts_give_the_bars_of_whole_ones(spark, site, tmp_path, reports, order):
+    whole = Site(tmp_path / "whole")
+    whole.land(bars(spark, itertools.chain(*DELIVERIES)))
+    expected, stream = (NewBarsStream(spark, *place.folders) for place in (whole, site))
+    expected.catch_up()
+    parts = [part for delivery in DELIVERIES for part in (delivery[::2], delivery[1::2])]
+    for number in order:
+        site.land(bars(spark, parts[number]))
+        stream.catch_up()
+    assert_same_rows(stream.read(), expected.read())
+    assert "landed late" in reports.text
+
+
+def test_the_stream_continues_a_backfill_as_the_daily_job_would(spark, site, tmp_path, reports):
+    def evening_of(day):
+        return [sent(ticker, old, close, day) for ticker in "AB" for old, close in ((day - 1, 99), (day, NAN))] * 2
+
+    listed, by_job = universe(spark, "AB"), UniverseStore(spark, str(tmp_path / "job"), "test")
+    past = bars(spark, [sent(ticker, day, 10 + day, 29) for ticker in "AB" for day in range(30)])
+    for store_dir in (site.folders[1], by_job.root):
+        run_backfill(past, listed, store_dir, "test", weekday(0), weekday(29))
+    stream = DailyUpdateStream(spark, *site.folders, listed, "test")
+    site.land(bars(spark, evening_of(30)))
+    crash_after_storing(DailyUpdateStream(spark, *site.folders, listed, "test"))
+    stream.catch_up()
+    assert "4 new rows, 2 repeats dropped" in reports.text and "8 prices filled" in reports.text
+    run_daily_update(bars(spark, evening_of(30)), listed, by_job.root, "test", weekday(30))
+    assert_same_rows(stream.read(), by_job.production.read())
+    assert stream.read().count() == 62 and len(list(stream.store.production.versions())) == 2
+
+
+def test_a_backfill_after_the_stream_started_is_kept_too(spark, site):
+    listed = universe(spark, "A")
+    stream = DailyUpdateStream(spark, *site.folders, listed, "test")
+    site.land(bars(spark, [sent("A", 5, 1, 5)]))
+    stream.catch_up()
+    run_backfill(
+        bars(spark, [sent("A", day, 2, 6) for day in range(7)]), listed, site.folders[1], "test", weekday(0), weekday(6)
+    )
+    site.land(bars(spark, [sent("A", 6, 3, 7), sent("A", 7, 3, 7)]))
+    stream.catch_up()
+    assert column(stream.read(), "close_px") == [2] * 7 + [3]
+
+
+def test_a_table_of_the_stream_alone_carries_no_price_across_its_cut(spark, site):
+    stream = DailyUpdateStream(spark, *site.folders, universe(spark, "A"), "test")
+    for delivery in ([sent("A", 0, 7, 10), sent("A", 10, NAN, 10)], [sent("A", 528, 9, 528)]):
+        site.land(bars(spark, delivery))
+        stream.catch_up()
+    assert column(stream.read(), "close_px") == [None, 9]
+
+
+def test_the_stream_refuses_an_unknown_universe(spark, site):
+    with pytest.raises(UnknownNameError, match="typo"):
+        DailyUpdateStream(spark, *site.folders, universe(spark, "A"), "typo")
+
+
 def test_a_failing_delivery_waits_for_the_next_passing_one(spark, site, reports):
     def restarted():
         return DailyUpdateStream(spark, *site.folders, universe(spark, "AB"), "test")
@@ -111,33 +176,53 @@ def test_late_and_resent_ticks_give_the_batch_bars(spark, site):
     crash_after_storing(TradeBarsStream(spark, *site.folders, max_files_per_batch=1))
     stream = TradeBarsStream(spark, *site.folders, max_files_per_batch=1)
     stream.catch_up()
-    assert {version.label for version in stream.bars.versions()} == {"0", "1", "2", "3"}
+    assert len(list(Path(stream.bars.path).glob("manifests/*.json"))) == 4
+    assert_same_rows(stream.read(), trade_bars(ticks(spark, feed), "5 mins"))
+
+
+def test_a_batch_opens_only_its_own_hours_however_old_the_stream_is(spark, site, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
+    opened, read = [], PartitionedTable.read
+
+    def noting_folders(table, *arguments):
+        rows = read(table, *arguments)
+        opened.append({file.rpartition("/")[0] for file in rows.inputFiles()})
+        return rows
+
+    feed = [
+        tick(number, at(10 + number // 5, number % 2), 1.0 + number) for number in range(11)
+    ] + [tick(11, at(10), 0.5)]
+    for arrival in feed:
+        site.land(ticks(spark, [arrival]))
+    stream = TradeBarsStream(spark, *site.folders, max_files_per_batch=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "read", noting_folders)
+        stream.catch_up()
+    assert len(opened) == 2 * len(feed) and max(map(len, opened)) == 2
+    assert all(len({folder.rpartition("=")[2] for folder in folders}) <= 1 for folders in opened)
+    assert stream.bars.read().count() == 3
     assert_same_rows(stream.read(), trade_bars(ticks(spark, feed), "5 mins"))
 
 
 def test_counters_of_a_delivery_spread_over_batches(spark, site):
     site.land(bars(spark, [sent("A", 0, -1, 1), sent("A", 0, 5, 2)]))
-    stream = DeliveryChecksStream(spark, *site.folders, state_partitions=3)
-    query = stream.start()
-    query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
+    stream = DeliveryChecksStream(spark, *site.folders)
+    stream.catch_up()
     assert tuples(stream.read())[0] == (weekday(1), 1, 1, 1, 0, 0, False)
     site.land(bars(spark, [sent("A", 0, -1, 1), sent("A", 1, 5, 1), sent("B", 0, NAN, 1)]))
     crash_after_storing(DeliveryChecksStream(spark, *site.folders))
     stream.catch_up()
     assert tuples(stream.read()) == [(weekday(1), 4, 2, 2, 1, 1, True), (weekday(2), 1, 1, 0, 0, 0, False)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-@pytest.mark.parametrize(("close_after", "n_rows"), [(None, 2), ("7 days", 1)])
-def test_an_old_delivery_is_closed_only_when_asked(spark, site, close_after, n_rows):
-    stream = DeliveryChecksStream(spark, *site.folders, close_after)
-    for arrival in ([sent("A", 0, 1, 0), sent("A", 20, 1, 20)], [sent("B", 0, 1, 0)]):
+def test_a_bar_counts_however_late_without_any_stream_state(spark, site):
+    stream = DeliveryChecksStream(spark, *site.folders)
+    for arrival in ([sent("A", 0, 1, 0), sent("A", 900, 1, 900)], [sent("B", 0, 1, 0)]):
         site.land(bars(spark, arrival))
-        stream.catch_up()
-    assert tuples(stream.read(), "delivery_date", "n_rows") == [(weekday(0), n_rows), (weekday(20), 1)]
+        query = stream.start()
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert tuples(stream.read(), "delivery_date", "n_rows") == [(weekday(0), 2), (weekday(900), 1)]
 
 
 def test_a_running_stream_follows_new_files(spark, site):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from barloom import workspace
 from barloom.errors import MissingTableError
 from barloom.reporting import small_frame
-from barloom.sources.tables import BatchTable, SnapshotTable, YearlyTable
+from barloom.sources import tables
+from barloom.sources.tables import PartitionedTable, SnapshotTable
 from tests.builders import tuples
 
 
@@ -35,24 +36,46 @@ def test_a_write_that_stops_midway_leaves_the_old_table(spark, tmp_path):
     assert tuples(table.read()) == [(5,)]
 
 
-def test_only_the_written_years_are_replaced(spark, tmp_path):
+def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     schema = "trade_date date, value int"
-    table = YearlyTable(spark, str(tmp_path), schema)
-    table.replace_years(small_frame(spark, [(dt.date(2023, 5, 1), 1), (dt.date(2024, 5, 1), 2)], schema))
+    table = PartitionedTable(spark, str(tmp_path), schema, F.year("trade_date"))
+    table.replace(small_frame(spark, [(dt.date(year, 5, 1), year) for year in (2022, 2023, 2024)], schema))
     untouched = table.read([2023]).inputFiles()
-    table.replace_years(small_frame(spark, [(dt.date(2024, 6, 1), 3)], schema))
-    assert tuples(table.read(), "value") == [(1,), (3,)]
+    table.replace(small_frame(spark, [(dt.date(2024, 6, 1), 3)], schema), clear=[2022])
+    assert tuples(table.read(), "value") == [(3,), (2023,)]
     assert table.read([2023]).inputFiles() == untouched
 
 
 def test_a_batch_written_twice_counts_once(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "name string, value int")
+    table = PartitionedTable(spark, str(tmp_path), "name string, value int", F.col("name"))
     assert table.read().isEmpty()
-    for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 2)]), (1, [("a", 3)])]:
-        table.write(small_frame(spark, rows, table.schema), batch_id)
-    assert tuples(table.read()) == [("a", 1), ("a", 3), ("b", 1)]
-    assert tuples(table.read_latest(["name"])) == [("a", 3), ("b", 1)]
-    assert tuples(table.read_previous(1)) == tuples(table.read(before=1)) == [("a", 1), ("b", 1)]
+    for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (1, [("a", 2)]), (1, [("a", 2)])]:
+        table.append(small_frame(spark, rows, table.schema), batch_id)
+    assert tuples(table.read()) == [("a", 1), ("a", 2), ("b", 1)]
+    assert tuples(table.read(before=1)) == [("a", 1), ("b", 1)]
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        table.append(table.read(), 0)
+
+
+def test_a_partitioned_write_that_stops_midway_changes_nothing(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "id long", F.col("id") % 2)
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(spark.range(100, numPartitions=4).where(F.assert_true(F.col("id") < 99, "stopped").isNull()))
+    assert tuples(table.read()) == [(0,), (1,)]
+
+
+def test_appends_are_compacted_and_the_folders_they_supersede_are_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
+    table = PartitionedTable(spark, str(tmp_path), "id long", F.lit("all"))
+    for number in range(6):
+        table.append(spark.range(number, number + 1), number)
+        assert len(table.folders()["all"]) <= 2
+    assert tuples(table.read()) == [(number,) for number in range(6)]
+    superseded = table.superseded(keep=1)
+    assert len(superseded) == 6 and not any(
+        folder in file for folder in superseded for file in table.read().inputFiles()
+    )
 
 
 def stand_in_session(master, folder):

@@ -1,5 +1,6 @@
 """The few file operations that tables need besides reading and writing rows."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,10 @@ class Files:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob."""
-        matches = self._system.globStatus(self._path(pattern))
+    def last_child(self, folder: str, suffix: str) -> str | None:
+        """The greatest name in ``folder`` that ends in ``suffix``, without handing all names over to Python."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        matches = self._system.globStatus(self._path(f"{literal}/*{suffix}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:

@@ -152,7 +152,7 @@ class PartitionedTable:
         return f"{self.path}/manifests/{number:012d}.json"
 
     def _next_number(self) -> int:
-        last = self._files.last_match(f"{self.path}/manifests/*.json")
+        last = self._files.last_child(f"{self.path}/manifests", ".json")
         return int(last.removesuffix(".json")) + 1 if last else 0
 
     def _is_new(self, number: int) -> bool:

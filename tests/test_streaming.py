@@ -136,6 +136,14 @@ def test_a_table_of_the_stream_alone_carries_no_price_across_its_cut(spark, site
     assert column(stream.read(), "close_px") == [None, 9]
 
 
+def test_a_first_batch_without_members_holds_nothing_up(spark, site):
+    stream = DailyUpdateStream(spark, *site.folders, universe(spark, "A"), "test")
+    for ticker in ("OUTSIDER", "A"):
+        site.land(bars(spark, [sent(ticker, 0, 1, 0)]))
+        stream.catch_up()
+    assert tuples(stream.read(), "ticker") == tuples(stream.accepted.read(), "ticker") == [("A",)]
+
+
 def test_the_stream_refuses_an_unknown_universe(spark, site):
     with pytest.raises(UnknownNameError, match="typo"):
         DailyUpdateStream(spark, *site.folders, universe(spark, "A"), "typo")

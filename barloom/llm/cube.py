@@ -45,7 +45,10 @@ def landing(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
 
 
 def fly_and_land(chances: np.ndarray, amounts: np.ndarray, generator: random.Random) -> np.ndarray:
-    """A whole draw. A flight can end with a large unit open, so the best landing of a few flights is taken."""
+    """A whole draw. A flight can end with a large unit open, so the best landing of a few flights is taken.
+
+    This puts the totals before the inclusion probabilities: a unit too large to fit them is drawn less often.
+    """
     draws = (landing(flight(chances, amounts, generator), amounts) for _ in range(FLIGHTS_PER_LANDING))
     return min(draws, key=lambda draw: abs((draw - chances) @ amounts[:, 0]))
 

@@ -156,7 +156,7 @@ def test_each_ticker_gets_its_own_model_and_odd_ones_stop_nothing(spark):
     dataset = small_frame(spark, rows, SCHEMA)
     scored, skipped = per_ticker_scores(splits.own_history_split(dataset), INPUTS)
     scores = to_pandas(scored).merge(to_pandas(dataset))
-    assert tuples(skipped) == [("ONE CLASS", "one_class"), ("OVERFLOW", "overflow")]
+    assert tuples(skipped) == [("LONE", "one_class"), ("ONE CLASS", "one_class"), ("OVERFLOW", "overflow")]
     assert set(scores.ticker) == {"UP", "DOWN", "SEPARABLE"}
     for _, own in scores.groupby("ticker"):
         is_training = np.arange(len(own)) < 4 * len(own) // 5

@@ -132,8 +132,8 @@ def test_a_rejected_ticker_is_reported_and_the_others_go_on(spark, tmp_path, rep
     result = screen_and_build_features(downloads, str(tmp_path))
     assert tuples(result.verdicts, "ticker", "first_error") == [("BAD", "non_positive_open"), ("GAPPY", None)]
     assert tuples(result.features, "ticker", "close_px") == [("GAPPY", 10), ("GAPPY", 10)]
-    assert "1 tickers rejected: BAD non_positive_open" in reports.text
-    assert "1 tickers with null prices: GAPPY" in reports.text
+    assert tuples(result.rejected) == [("BAD", "non_positive_open")] and "1 tickers rejected" in reports.text
+    assert tuples(result.with_nulls, "ticker") == [("GAPPY",)] and "1 tickers with null prices" in reports.text
 
 
 def test_a_time_range_counts_each_day_once_wherever_it_lies(spark):

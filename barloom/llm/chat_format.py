@@ -42,7 +42,8 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Schema], max_messages: in
     and "duplicate_result" (the first of an id is the linked one), and "incomplete_turn" for a null role or text.
 
     Repeated rows count once. Null ids form one conversation, turns without a number come last, and different turns
-    with one number are ordered by a hash of their content.
+    with one number are ordered by a hash of their content. Empty and very long texts are messages like any other, and
+    an empty table gives no records.
     """
     for schema in tools.values():
         require_supported(schema)

@@ -38,7 +38,8 @@ class CompressionClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``margin`` and ``score``, the probability of good quality, from the whole text alone.
 
-        Each row is scored on its own, without a shuffle. Null and empty texts have a margin of 0.
+        Each row is scored on its own, without a shuffle. Null and empty texts have a margin of 0, and an empty table
+        gives no rows. Other columns pass through, unless a result column has their name.
         """
         logit = self.slope * F.col("margin") + self.intercept
         return _with_margin(docs, self.bad, self.good).withColumn("score", 1 / (1 + F.exp(-logit)))

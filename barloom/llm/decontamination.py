@@ -119,6 +119,9 @@ def find_leaks(
 
     A benchmark of up to ``max_block_bytes`` is broadcast, and the documents are read once without a shuffle. A larger
     one is searched block by block, with one pass over the documents for each.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, unless a result
+    column has their name.
     """
     if not 0 <= error_percent < 100:
         raise ValueError(f"error_percent must be from 0 to 99, not {error_percent}")

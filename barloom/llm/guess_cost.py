@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 # Each part also costs the guess of which of the five patterns it follows.
 PART_BITS = math.log2(5)
+# Longer walks cost several parts, and a longer unit costs again each time it repeats. Both err towards "hard".
 LONGEST_PATTERN = 32
 
 # Characters that stand in for letters.
@@ -77,7 +78,7 @@ class GuessCost:
         for part in self.patterns(value):
             ending_at[part.end].append(part)
         per_character = brute_force_bits(value)
-        costs, last_parts, run_start = [0.0], {}, 0
+        costs, last_parts, run_start = [0.0], [], 0
         for end in range(1, len(value) + 1):
             # Brute force costs the same for each character, so only its best start so far needs remembering.
             if costs[end - 1] < costs[run_start] + (end - 1 - run_start) * per_character:
@@ -85,10 +86,10 @@ class GuessCost:
             brute_force = Part(run_start, end, "brute_force", (end - run_start) * per_character)
             best = min([*ending_at.pop(end, ()), brute_force], key=lambda part: costs[part.start] + part.bits)
             costs.append(costs[best.start] + best.bits + PART_BITS)
-            last_parts[end] = best
+            last_parts.append(best)
         parts, end = [], len(value)
         while end:
-            parts.append(last_parts[end])
+            parts.append(last_parts[end - 1])
             end = parts[-1].start
         return parts[::-1]
 

@@ -116,6 +116,9 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     Each row is judged on its own, without a shuffle. Ties, as for a script that was never seen, go to the language
     that sorts first. A null text, a text without letters, and any text if no language was learned, give "und" and 0.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, unless a result
+    column has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(profiles))
     schema = "lang_pred string, score double"

@@ -95,7 +95,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A null source is a source like any other. Null and empty texts have size 0 and are drawn like the rest, but a
     source without words gives nothing. Rows that agree in id, source and text are drawn together, as one document
-    with ``n_rows`` above 1, each ``copies`` times.
+    with ``n_rows`` above 1, each ``copies`` times. A document is taken whole however long, so a source can miss its
+    target by half of its longest one. An empty table gives no rows.
 
     The texts are read once and never shuffled. A source of any size is balanced in blocks, each of which leaves at
     most two documents open; those are pooled into new blocks until a single one is left to land.

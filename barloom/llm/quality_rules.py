@@ -88,6 +88,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``verdict`` is "ok" or the first of "empty", "repetitive", "incompressible", "repetitive_chunks" and
     "incompressible_chunks" that applies; a ratio equal to its limit passes. ``kept`` needs both tests passed. A null or
     empty text has zero counts and no ``compression_ratio``, and isn't kept.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, unless a result
+    column has their name.
     """
     return with_text_columns(docs, rules.judge, _SCHEMA)
 

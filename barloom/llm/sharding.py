@@ -31,6 +31,9 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     Texts are read twice and shuffled once, or not at all if the caller drops them. A group is handled in pieces by
     ranges of ids, so even one that holds much of the corpus is spread over all tasks.
+
+    Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, unless a result
+    column has their name.
     """
     if shards < 1:
         raise ValueError(f"at least one shard is needed, not {shards}")

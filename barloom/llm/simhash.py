@@ -66,7 +66,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     that links lead to. Null and empty texts have the fingerprint 0 and link like any other. Repeated rows each come
     back. Null ids are passed over, so only a component without any id has a null ``component_id``.
 
-    The texts are read once; only ids and fingerprints are shuffled.
+    The texts are read once and whole; only ids and fingerprints are shuffled. An empty table gives no rows.
     """
     rows = group_fingerprints(docs.select("doc_id", fingerprint(shingle_words)), max_distance)
     groups = rows.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))

@@ -1,7 +1,8 @@
 """From raw documents to sharded training data: clean, deduplicate, decontaminate, mix and shard.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
-it kept. All but the last return the columns of ``documents``.
+it kept. All but the last return the columns of ``documents`` unchanged, whatever extra ones it has. Every stage reads
+texts whole and turns an empty table into an empty one.
 
 As a script, ``corpus_pipeline.py DATA_DIR SHARDS_DIR`` runs them all and writes one folder per shard.
 """
@@ -21,27 +22,27 @@ from barloom.workspace import written
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are too short, too repetitive or incompressible."""
+    """Drop texts that are null, too short, too repetitive or incompressible. Repeated rows are judged alike."""
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep one row of each group of near duplicates or repeats: the smallest id, null last. Blank texts are a group."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
+    """Drop documents that hold an item of the ``benchmark`` table. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its weight. Repeats keep their ``doc_id``."""
+    """Leave out or repeat documents until each source, null included, has its weight. Repeats keep their id."""
     return mix_sources(docs, SOURCE_MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``shard`` and its ``slot`` there."""
+    """Give each row its ``shard`` and its ``slot`` there. Equal texts share a shard, with null as the empty text."""
     return assign_shards(docs, SHARDS)
 
 

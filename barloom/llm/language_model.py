@@ -32,6 +32,7 @@ MAX_COMMON_WORDS = 1_000_000
 _TEXT_BYTES_PER_SHARD = 2**24
 _MIN_SHARDS = 256
 _KEYS_PER_FLUSH = 2**22
+_FETCHES = 16
 _PARTIAL_SCORES = "n_tokens long, score double, n_known long, log_counts double, rare_words array<long>"
 
 
@@ -158,13 +159,20 @@ def _build_shard(packets: pa.Table) -> pa.Table:
     )
 
 
+def _whole_filter(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of all shards in one array, and each shard's bounds there. They are fetched a part at a time."""
+    sizes = dict(model.filters.select("shard", F.length("cells")).collect())
+    bounds = np.cumsum([0, *(sizes.get(shard, 0) // 8 for shard in range(model.n_shards))])
+    cells = np.empty(bounds[-1], np.uint64)
+    for shard, own in model.filters.coalesce(_FETCHES).toLocalIterator():
+        cells[bounds[shard] : bounds[shard + 1]] = np.frombuffer(own, np.uint64)
+    return cells, bounds
+
+
 def _probe_broadcast_filter(docs: DataFrame, model: LanguageModel, smoothing: Broadcast) -> DataFrame:
     """Score in one pass without a shuffle, against a copy of the whole filter in every worker."""
     order, n_shards = model.order, model.n_shards
-    filters = model.filters.toArrow()
-    parts = dict(zip(filters["shard"].to_pylist(), filters["cells"]))
-    parts = [np.frombuffer(parts[shard].as_buffer() if shard in parts else b"", np.uint64) for shard in range(n_shards)]
-    whole = docs.sparkSession.sparkContext.broadcast((np.concatenate(parts), np.cumsum([0, *map(len, parts)])))
+    whole = docs.sparkSession.sparkContext.broadcast(_whole_filter(model))
 
     def levels_of(keys: np.ndarray) -> np.ndarray:
         return probe_levels(*whole.value, scale_down(keys, n_shards), keys)

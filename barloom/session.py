@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even if the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and fits do much work per byte, so small partitions stay apart for as long as cores are idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Let Spark reclaim a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than building the expression.

@@ -6,12 +6,15 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**21
+BATCH_BYTES = 2**22
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Sequence]
 
@@ -39,6 +42,7 @@ def slices(texts: pa.Array) -> list[slice]:
 
 def text_struct(compute: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct of ``schema`` for each row. ``compute`` maps an array of texts to one value per text and field."""
+    _limit_batches(SparkSession.active())
     layout = arrow_schema(schema)
 
     def over_texts(texts: pa.Array) -> pa.Array:
@@ -59,6 +63,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Whatever rows of ``schema`` that ``compute`` yields for the slices of each partition of ``rows``."""
+    _limit_batches(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,3 +71,9 @@ def map_slices(
             yield pa.record_batch(columns, schema=layout)
 
     return rows.withColumn("text", valid_text()).mapInArrow(over_partition, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has chosen a size. Each side buffers several."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)

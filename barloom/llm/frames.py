@@ -1,7 +1,5 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,19 +29,13 @@ def with_lookup(docs: DataFrame, key: Column, lookup: DataFrame, name: str) -> D
     return docs.withColumn(key_name, key).drop(name).join(lookup, key_name, "left").drop(key_name)
 
 
-def most_frequent(counts: DataFrame, quota: int, by: Sequence[str] = ()) -> DataFrame:
-    """The rows with the highest ``count`` in each group, at most ``quota``, and the group's ``total`` of all counts.
+def most_frequent(counts: DataFrame, quota: int) -> DataFrame:
+    """The rows with the highest ``count``, at most ``quota``.
 
-    Rows that tie at the limit all go. The limit comes from how often each count occurs, so no group is ever sorted.
+    Rows that tie at the limit all go. The limit comes from how often each count occurs, so the rows are never sorted.
     ``counts`` is read twice.
     """
-    counts = counts.withColumn("group", F.struct(F.lit(0), *by))
-    histogram = counts.groupBy("group", "count").agg(F.count("*").alias("rows"))
-    within_quota = F.sum("rows").over(Window.partitionBy("group").orderBy(F.desc("count"))) <= quota
-    limit = F.struct(F.min("admitted").alias("least"), F.sum(F.col("count") * F.col("rows")).alias("total"))
-    histogram = histogram.withColumn("admitted", F.when(within_quota, F.col("count")))
-    if by:
-        counts = counts.join(as_lookup(histogram.groupBy("group").agg(limit.alias("limit"))), "group")
-    else:
-        counts = counts.withColumn("limit", histogram.agg(limit).scalar())
-    return counts.where(F.col("count") >= F.col("limit.least")).select("*", "limit.total").drop("group", "limit")
+    histogram = counts.groupBy("count").agg(F.count("*").alias("rows"))
+    within_quota = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy(F.desc("count"))) <= quota
+    admitted = histogram.select(F.when(within_quota, F.col("count")).alias("admitted"))
+    return counts.where(F.col("count") >= admitted.agg(F.min("admitted")).scalar())

@@ -2,6 +2,9 @@
 
 A word that any language knows is scored by its log frequency in each. Any other word is scored by the mean log
 frequency of its longest character n-grams that some language knows.
+
+Every feature of the training texts counts. The commonest are broadcast and looked up where the texts are read, which
+keeps them out of the joins that find the rest.
 """
 
 from collections.abc import Iterator
@@ -10,137 +13,137 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import Columns, map_slices, with_text_columns
-from barloom.llm.frames import most_frequent
-from barloom.llm.words import factorize, hash_strings, letter_words, ngram_hashes, run_positions
-from barloom.workspace import checkpoint
+from barloom.llm.batches import Columns, map_slices, text_struct, with_text_columns
+from barloom.llm.frames import document_key, most_frequent, unused_name, with_lookup
+from barloom.llm.language_features import FeatureIndex, count_features
+from barloom.operators.sizing import as_lookup
+from barloom.workspace import written
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-MAX_FEATURES = 1_000_000
-
-# Tables are numbered by the length of their character n-grams; this one holds the words.
-_WORD_TABLE = 0
+MAX_BROADCAST_ENTRIES = 1_000_000
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Features by ascending hash, once for each language that has them.
+    """The ``common`` features in memory, and all others as the table ``rare`` of ``key`` and ``gains`` by language.
 
-    ``gains`` are log frequencies above the penalty for a missing feature, which is half the least frequency stored in
-    its table. A missing feature therefore adds nothing, and needs no entry.
+    A gain is a log frequency above the penalty for a missing feature, which is half the least frequency in its table.
+    A missing feature therefore adds nothing.
     """
 
     languages: list[str]
-    longest_ngram: int
-    keys: np.ndarray
-    language_numbers: np.ndarray
-    gains: np.ndarray
-
-    def identify(self, texts: pa.Array) -> Columns:
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        words = letter_words(texts)
-        scored, entries, weights = self._evidence(words.distinct)
-        languages, gains = self.language_numbers[entries], weights * self.gains[entries]
-        totals = np.zeros((len(self.languages), len(texts)))
-        for language in range(len(self.languages)):
-            own = languages == language
-            word_scores = np.bincount(scored[own], gains[own], len(words.distinct))
-            totals[language] = words.sum_per_text(word_scores[words.codes])
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        return {
-            "lang_pred": np.where(has_letter, np.array(self.languages, object)[totals.argmax(axis=0)], UNDETERMINED),
-            "score": has_letter / np.exp(totals - totals.max(axis=0)).sum(axis=0),
-        }
-
-    def _evidence(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which entries score which of ``words``, and with what weight."""
-        evidence = [self._look_up(hash_strings(words), np.arange(len(words)))]
-        unscored = np.ones(len(words), bool)
-        unscored[evidence[0][0]] = False
-        unseen = np.flatnonzero(unscored)
-        for _, keys, owners in reversed(list(_character_ngrams(words.take(unseen), self.longest_ngram))):
-            wanted = unscored[unseen[owners]]
-            evidence.append(self._look_up(keys[wanted], unseen[owners[wanted]]))
-            unscored[evidence[-1][0]] = False
-        return tuple(map(np.concatenate, zip(*evidence)))
-
-    def _look_up(self, keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The entries of ``keys`` with the word that each belongs to, weighted to average over its known keys."""
-        distinct, codes = factorize(keys)
-        first, end = (self.keys.searchsorted(distinct, side)[codes] for side in ("left", "right"))
-        found, offsets = run_positions(end - first)
-        return owners[found], first[found] + offsets, 1 / np.bincount(owners[end > first])[owners[found]]
+    common: FeatureIndex
+    rare: DataFrame
 
 
 def fit_language_profiles(
-    docs: DataFrame, longest_ngram: int = LONGEST_NGRAM, max_features: int = MAX_FEATURES
+    docs: DataFrame, longest_ngram: int = LONGEST_NGRAM, max_broadcast_entries: int = MAX_BROADCAST_ENTRIES
 ) -> LanguageProfiles:
     """Count the words and character n-grams of every document with a ``lang``; repeated rows count each time.
 
-    The profiles hold the most frequent of them, ``max_features`` at most in equal shares per language and table, which
-    bounds what is collected and broadcast. Rarer words are scored by their n-grams. A language whose texts have no
-    letters isn't learned.
+    At most ``max_broadcast_entries`` pairs of feature and language are collected and broadcast. That bound chooses a
+    plan and never changes a prediction. A language whose texts have no letters isn't learned.
     """
 
-    def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for table, keys, counts in _features(texts, longest_ngram):
+                for table, keys, counts in count_features(texts, longest_ngram):
                     labels = {"lang": pa.repeat(language, len(keys)), "table": np.full(len(keys), table)}
                     yield {**labels, "key": keys.view(np.int64), "count": counts}
 
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "text")
-    partial = map_slices(labelled, count_features, "lang string, table int, key long, count long")
-    counts = checkpoint(partial.groupBy("lang", "table", "key").agg(F.sum("count").alias("count")))
-    quota = max_features // max(counts.select("lang", "table").distinct().count(), 1)
-    kept = most_frequent(counts, quota, by=["lang", "table"]).toArrow().sort_by("lang")
-
-    tables, frequencies = kept["table"].to_numpy(), kept["count"].to_numpy() / kept["total"].to_numpy()
-    penalties = np.ones(longest_ngram + 1)
-    np.minimum.at(penalties, tables, frequencies / 2)
-    languages = kept["lang"].combine_chunks().dictionary_encode()
-    keys = kept["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys, kind="stable")
-    entries = keys[order], languages.indices.to_numpy()[order], np.log(frequencies / penalties[tables])[order]
-    return LanguageProfiles(languages.dictionary.to_pylist(), longest_ngram, *entries)
+    partial = map_slices(labelled, count_slices, "lang string, table int, key long, count long")
+    counts = written(partial.groupBy("lang", "table", "key").agg(F.sum("count").alias("count")), "feature-counts")
+    tables = counts.groupBy("lang", "table").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
+    penalty = F.min(F.col("least") / F.col("total")).over(Window.partitionBy("table")) / 2
+    tables = as_lookup(tables.withColumn("penalty", penalty))
+    languages = sorted(tables.agg(F.collect_set("lang")).first()[0])
+
+    gain = F.log(F.col("count") / F.col("total") / F.col("penalty"))
+    gains = F.array(*(F.max(F.when(F.col("lang") == language, gain).otherwise(0.0)) for language in languages))
+    features = counts.join(tables, ["lang", "table"]).groupBy("key")
+    features = features.agg(F.sum("count").alias("count"), gains.cast("array<double>").alias("gains"))
+    features = written(features, "features")
+
+    # A feature's entries tie in their count, so they are all common or all rare.
+    entries = features.select("key", "count", F.posexplode("gains").alias("language", "gain")).where("gain > 0")
+    common = most_frequent(entries, max_broadcast_entries).toArrow()
+    rare = features.where(F.col("count") < int(common["count"].to_numpy().min())) if len(common) else features
+    keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    indexed = keys[order], common["language"].to_numpy()[order], common["gain"].to_numpy()[order]
+    return LanguageProfiles(languages, FeatureIndex(len(languages), longest_ngram, *indexed), rare.drop("count"))
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """``docs`` with ``lang_pred`` and its ``score``, the probability among the learned languages, from the text alone.
 
-    Each row is judged on its own, without a shuffle. Ties, as for a script that was never seen, go to the language
-    that sorts first. A null text, a text without letters, and any text if no language was learned, give "und" and 0.
+    Each row is judged on its own, whatever its id. Ties, as for a script that was never seen, go to the language that
+    sorts first. A null text, a text without letters, and any text if no language was learned, give "und" and 0.
+
+    Profiles without rare features need one pass and no shuffle. Otherwise the uncommon words of each text are
+    shuffled, and the results are joined back to ``docs``.
 
     Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, unless a result
     column has their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(profiles))
-    schema = "lang_pred string, score double"
-    return with_text_columns(docs, lambda texts: LanguageProfiles(**shared.value).identify(texts), schema)
-
-
-def _features(texts: pa.Array, longest_ngram: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each table's number, with the distinct keys that ``texts`` have for it and their counts."""
-    words = letter_words(texts)
-    counts = np.bincount(words.codes)
-    yield _WORD_TABLE, hash_strings(words.distinct), counts
-    for n, keys, owners in _character_ngrams(words.distinct, longest_ngram):
-        distinct, codes = factorize(keys)
-        yield n, distinct, np.bincount(codes, counts[owners])
-
-
-def _character_ngrams(words: pa.Array, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, the hashed n-grams of ``words`` with a space on either side, and the word that each is from."""
-    padded = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
-    joined = "".join(padded.to_numpy(zero_copy_only=False)).encode("utf-32-le")
-    characters = np.frombuffer(joined, "<u4").astype(np.uint64)
-    owners, positions = run_positions(pc.utf8_length(padded).to_numpy())
-    for n, keys in ngram_hashes(characters, longest):
-        whole = positions >= n - 1 if n > 1 else characters != ord(" ")
-        yield n, keys[whole], owners[whole]
+    if not profiles.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    index = docs.sparkSession.sparkContext.broadcast(vars(profiles.common))
+    name = unused_name(docs, "gains")
+    if profiles.rare.isEmpty():
+        scores = text_struct(lambda texts: FeatureIndex(**index.value).score_all_words(texts), "gains array<double>")
+        scored = docs.select("*", F.inline(F.array(scores)).alias(name))
+    else:
+        scored = with_lookup(docs, document_key(), _document_gains(docs, profiles, index), name)
+
+    best = F.array_max(name)
+    odds = F.zip_with(name, F.array_repeat(best, len(profiles.languages)), lambda gain, top: F.exp(gain - top))
+    language = F.get(F.lit(profiles.languages), F.array_position(name, best).cast("int") - 1)
+    score = 1 / F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)
+    verdict = {"lang_pred": F.coalesce(language, F.lit(UNDETERMINED)), "score": F.coalesce(score, F.lit(0.0))}
+    return scored.withColumns(verdict).drop(name)
+
+
+def _document_gains(docs: DataFrame, profiles: LanguageProfiles, index: Broadcast) -> DataFrame:
+    """For each document ``key``, the ``value`` of all its words by language: the common ones and the others."""
+    partial = with_text_columns(
+        docs.select(document_key().alias("key"), "text"),
+        lambda texts: FeatureIndex(**index.value).score_indexed_words(texts),
+        "gains array<double>, other_words array<struct<text: string, times: long>>",
+    )
+    partial = written(partial.drop("text").withColumn("row", F.monotonically_increasing_id()), "common-gains")
+    uses = partial.select("row", F.inline("other_words")).withColumn("key", F.xxhash64("text"))
+    unseen = uses.select("key", "text").dropDuplicates(["key"]).join(profiles.rare, "key", "anti")
+    words = profiles.rare.unionByName(_backed_off_gains(unseen.select("text"), profiles, index))
+    others = uses.join(words, "key").groupBy("row").agg(_sum_gains(profiles, F.col("times")).alias("others"))
+    value = F.coalesce(F.zip_with("gains", "others", lambda common, other: common + other), "gains")
+    return partial.join(others, "row", "left").select("key", value.alias("value")).dropDuplicates(["key"])
+
+
+def _backed_off_gains(words: DataFrame, profiles: LanguageProfiles, index: Broadcast) -> DataFrame:
+    """``key`` and ``gains`` of those distinct ``words`` that have a known n-gram: the mean over their longest."""
+
+    def score_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield from FeatureIndex(**index.value).score_indexed_ngrams(batch["text"])
+
+    schema = "word long, n int, known long, gains array<double>, other_ngrams array<long>"
+    common = written(map_slices(words, score_slices, schema), "ngram-gains")
+    rare = common.select("word", "n", F.lit(1).alias("known"), F.explode("other_ngrams").alias("key"))
+    evidence = common.where("known > 0").drop("other_ngrams").unionByName(rare.join(profiles.rare, "key").drop("key"))
+    sums = evidence.groupBy("word", "n").agg(F.sum("known").alias("known"), _sum_gains(profiles).alias("gains"))
+    mean = F.transform("gains", lambda gain: gain / F.col("known"))
+    return sums.groupBy(F.col("word").alias("key")).agg(F.max_by(mean, "n").alias("gains"))
+
+
+def _sum_gains(profiles: LanguageProfiles, weight: Column | int = 1) -> Column:
+    """The weighted sum of a group's ``gains``, language by language."""
+    return F.array(*(F.sum(F.col("gains")[language] * weight) for language in range(len(profiles.languages))))

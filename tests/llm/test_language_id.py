@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from barloom.llm import queries
-from barloom.llm.language_id import fit_language_profiles, identify_languages
+from barloom.llm.language_id import MAX_BROADCAST_ENTRIES, fit_language_profiles, identify_languages
 from tests.llm.corpus import by_id, documents, table_rows, with_extras, with_ids
 
 SENTENCES = [
@@ -53,9 +53,9 @@ def predictions(docs, profiles) -> list[tuple[str, float]]:
     return [(row.lang_pred, row.score) for row in by_id(identify_languages(docs, profiles))]
 
 
-@pytest.fixture(scope="module")
-def profiles(spark):
-    return fit_language_profiles(training(spark, SENTENCES))
+@pytest.fixture(scope="module", params=[MAX_BROADCAST_ENTRIES, 150], ids=["broadcast", "partly joined"])
+def profiles(request, spark):
+    return fit_language_profiles(training(spark, SENTENCES), max_broadcast_entries=request.param)
 
 
 def test_scores_match_a_direct_backoff(spark, profiles):
@@ -88,13 +88,22 @@ def test_odd_rows_have_defined_answers(spark, profiles):
 def test_profiles_keep_to_their_bound_and_ignore_unusable_rows(spark):
     pairs = [(" ".join([sentence.split()[1]] * 9 + [sentence]), language) for sentence, language in SENTENCES]
     docs = with_extras(training(spark, [*pairs, (None, "es"), ("123", "it"), ("words", None)]), "key", "count")
-    bounded = fit_language_profiles(docs, max_features=150)
-    assert bounded.languages == ["de", "en", "fr"] and len(bounded.keys) <= 150
+    bounded = fit_language_profiles(docs, max_broadcast_entries=150)
+    assert bounded.languages == ["de", "en", "fr"] and 0 < len(bounded.common.keys) <= 150
     assert [
         language for language, _ in predictions(documents(spark, ["child", "Kind", "enfant"]), bounded)
     ] == ["en", "de", "fr"]
 
 
+def test_words_seen_once_decide_even_if_nothing_is_broadcast(spark, many_partitions):
+    pairs = [("abab baba ababa", "xx"), ("cdcd dcdc babab", "yy")]
+    joined = fit_language_profiles(training(spark, pairs), max_broadcast_entries=0)
+    texts = ["babab", "babab babab abab", "bababa", "dq", *["cdcdc"] * 20]
+    found = predictions(with_extras(documents(spark, texts), "gains", "key", "row"), joined)
+    assert len(joined.common.keys) == 0 and [language for language, _ in found[:3]] == ["yy", "yy", "xx"]
+    assert found == [pytest.approx(posterior(text, pairs)) for text in texts]
+
+
 def test_empty_tables(spark, profiles):
     assert predictions(documents(spark, []), profiles) == []
     assert predictions(documents(spark, ["text"]), fit_language_profiles(training(spark, []))) == [("und", 0)]

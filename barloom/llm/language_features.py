@@ -10,10 +10,10 @@ import pyarrow.compute as pc
 import xxhash
 
 from barloom.llm.batches import Columns, as_bytes
-from barloom.llm.words import Words, factorize, letter_words, ngram_hashes, run_positions
+from barloom.llm.words import factorize, letter_words, ngram_hashes, run_positions
 
 # Tables are numbered by the length of their character n-grams; this one holds the words.
-_WORD_TABLE = 0
+WORD_TABLE = 0
 # With this seed a word's key equals Spark's ``xxhash64`` of it.
 _SPARK_SEED = 42
 
@@ -28,86 +28,60 @@ class FeatureIndex:
     languages: np.ndarray
     gains: np.ndarray
 
-    def score_all_words(self, texts: pa.Array) -> Columns:
-        """Each text's ``gains`` by language, for an index that holds every feature. They are null without a letter."""
-        words = letter_words(texts)
-        word_keys = _word_keys(words.distinct)
-        unseen = np.flatnonzero(~self._holds(word_keys))
-        evidence = [self._look_up(word_keys, np.arange(len(word_keys)))]
-        for _, keys, owners in self._back_off(words.distinct.take(unseen)):
-            evidence.append(self._look_up(keys, unseen[owners]))
-        return {"gains": self._sum_per_text(texts, words, *map(np.concatenate, zip(*evidence)))}
-
-    def score_indexed_words(self, texts: pa.Array) -> Columns:
+    def score_words(self, texts: pa.Array) -> Columns:
         """Each text's ``gains`` from the words in the index, and its ``other_words`` with how many times they occur."""
         words = letter_words(texts)
-        word_keys = _word_keys(words.distinct)
-        other = ~self._holds(word_keys)[words.codes]
-        uses, times = np.unique(words.owners[other] * len(word_keys) + words.codes[other], return_counts=True)
-        owners, codes = np.divmod(uses, len(word_keys))
+        held, scored, entries = self._look_up(_word_keys(words.distinct))
+        gains = np.zeros((len(texts), self.n_languages))
+        for language in range(self.n_languages):
+            own = self.languages[entries] == language
+            word_gains = np.bincount(scored[own], self.gains[entries[own]], len(held))
+            gains[:, language] = words.sum_per_text(word_gains[words.codes])
+        other = ~held[words.codes]
+        uses, times = np.unique(words.owners[other] * len(held) + words.codes[other], return_counts=True)
+        owners, codes = np.divmod(uses, len(held))
         other_words = pa.StructArray.from_arrays([words.distinct.take(codes), times], ["text", "times"])
-        gains = self._sum_per_text(texts, words, *self._look_up(word_keys, np.arange(len(word_keys))))
-        return {"gains": gains, "other_words": _grouped(other_words, owners, len(texts))}
+        return {
+            "has_letter": pc.match_substring_regex(texts, r"\pL"),
+            "gains": _as_lists(gains),
+            "other_words": _grouped(other_words, owners, len(texts)),
+        }
 
-    def score_indexed_ngrams(self, words: pa.Array) -> Iterator[Columns]:
-        """A row for each ``word`` and each length ``n`` that may decide its score.
+    def back_off(self, words: pa.Array) -> Iterator[tuple[np.ndarray, Columns]]:
+        """Try the n-grams of ``words`` from the longest down, each word until the index holds one of them.
 
-        It has the number of ``known`` n-grams, the sum of their ``gains``, and the ``other_ngrams``.
+        Each length ``n`` gives the positions of the words tried, and for each its number of ``known`` n-grams, the sum
+        of their ``gains``, and the keys of its ``other_ngrams``.
         """
-        word_keys = _word_keys(words).view(np.int64)
-        for n, keys, owners in self._back_off(words):
-            reached, rows = np.unique(owners, return_inverse=True)
-            held = self._holds(keys)
-            scored, entries, _ = self._look_up(keys, rows)
-            sums = np.zeros((len(reached), self.n_languages))
-            np.add.at(sums, (scored, self.languages[entries]), self.gains[entries])
-            yield {
-                "word": word_keys[reached],
-                "n": np.full(len(reached), n),
-                "known": np.bincount(rows[held], minlength=len(reached)),
-                "gains": _as_lists(sums),
-                "other_ngrams": _grouped(keys[~held].view(np.int64), rows[~held], len(reached)),
-            }
-
-    def _back_off(self, words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The n-grams of each word from the longest down, as far as the first length at which the index holds one."""
         unscored = np.ones(len(words), bool)
         for n, keys, owners in reversed(list(_character_ngrams(words, self.longest_ngram))):
             keys, owners = keys[unscored[owners]], owners[unscored[owners]]
-            yield n, keys, owners
-            unscored[owners[self._holds(keys)]] = False
-
-    def _holds(self, keys: np.ndarray) -> np.ndarray:
-        first, end = self._entry_bounds(keys)
-        return end > first
+            tried, rows = np.unique(owners, return_inverse=True)
+            held, scored, entries = self._look_up(keys)
+            gains = np.zeros((len(tried), self.n_languages))
+            np.add.at(gains, (rows[scored], self.languages[entries]), self.gains[entries])
+            unscored[owners[held]] = False
+            evidence = {
+                "n": np.full(len(tried), n),
+                "known": np.bincount(rows[held], minlength=len(tried)),
+                "gains": _as_lists(gains),
+                "other_ngrams": _grouped(keys[~held].view(np.int64), rows[~held], len(tried)),
+            }
+            yield tried, evidence
 
-    def _entry_bounds(self, keys: np.ndarray) -> list[np.ndarray]:
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which ``keys`` the index holds, and for each of their entries the key's position and the entry's own."""
         distinct, codes = np.unique(keys, return_inverse=True)
-        return [self.keys.searchsorted(distinct, side)[codes] for side in ("left", "right")]
-
-    def _look_up(self, keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The entries of ``keys`` with the word that each belongs to, weighted to average over its known keys."""
-        first, end = self._entry_bounds(keys)
-        found, offsets = run_positions(end - first)
-        return owners[found], first[found] + offsets, 1 / np.bincount(owners[end > first])[owners[found]]
-
-    def _sum_per_text(
-        self, texts: pa.Array, words: Words, scored: np.ndarray, entries: np.ndarray, weights: np.ndarray
-    ) -> pa.ListArray:
-        languages, gains = self.languages[entries], weights * self.gains[entries]
-        totals = np.zeros((len(texts), self.n_languages))
-        for language in range(self.n_languages):
-            own = languages == language
-            word_gains = np.bincount(scored[own], gains[own], len(words.distinct))
-            totals[:, language] = words.sum_per_text(word_gains[words.codes])
-        return pc.if_else(pc.match_substring_regex(texts, r"\pL"), _as_lists(totals), None)
+        first, end = (self.keys.searchsorted(distinct, side)[codes] for side in ("left", "right"))
+        positions, offsets = run_positions(end - first)
+        return end > first, positions, first[positions] + offsets
 
 
 def count_features(texts: pa.Array, longest_ngram: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each table's number, with the distinct keys that ``texts`` have for it and their counts."""
     words = letter_words(texts)
     counts = np.bincount(words.codes)
-    yield _WORD_TABLE, _word_keys(words.distinct), counts
+    yield WORD_TABLE, _word_keys(words.distinct), counts
     for n, keys, owners in _character_ngrams(words.distinct, longest_ngram):
         distinct, codes = factorize(keys)
         yield n, distinct, np.bincount(codes, counts[owners])

@@ -7,6 +7,7 @@ Every feature of the training texts counts. The commonest are broadcast and look
 keeps them out of the joins that find the rest.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import Columns, map_slices, text_struct, with_text_columns
+from barloom.llm.batches import Columns, map_slices, with_text_columns
 from barloom.llm.frames import document_key, most_frequent, unused_name, with_lookup
-from barloom.llm.language_features import FeatureIndex, count_features
-from barloom.operators.sizing import as_lookup
+from barloom.llm.language_features import WORD_TABLE, FeatureIndex, count_features
 from barloom.workspace import written
 
 UNDETERMINED = "und"
@@ -30,7 +30,7 @@ MAX_BROADCAST_ENTRIES = 1_000_000
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The ``common`` features in memory, and all others as the table ``rare`` of ``key`` and ``gains`` by language.
+    """The ``common`` features in memory, and the ``rare`` ones as rows of ``table``, ``key`` and ``gains`` by language.
 
     A gain is a log frequency above the penalty for a missing feature, which is half the least frequency in its table.
     A missing feature therefore adds nothing.
@@ -59,18 +59,13 @@ def fit_language_profiles(
                     yield {**labels, "key": keys.view(np.int64), "count": counts}
 
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "text")
+    labels = sorted(labelled.agg(F.collect_set("lang")).first()[0])
+    by_label = F.array(*(F.sum(F.when(F.col("lang") == label, F.col("count"))) for label in labels)).cast("array<long>")
     partial = map_slices(labelled, count_slices, "lang string, table int, key long, count long")
-    counts = written(partial.groupBy("lang", "table", "key").agg(F.sum("count").alias("count")), "feature-counts")
-    tables = counts.groupBy("lang", "table").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
-    penalty = F.min(F.col("least") / F.col("total")).over(Window.partitionBy("table")) / 2
-    tables = as_lookup(tables.withColumn("penalty", penalty))
-    languages = sorted(tables.agg(F.collect_set("lang")).first()[0])
-
-    gain = F.log(F.col("count") / F.col("total") / F.col("penalty"))
-    gains = F.array(*(F.max(F.when(F.col("lang") == language, gain).otherwise(0.0)) for language in languages))
-    features = counts.join(tables, ["lang", "table"]).groupBy("key")
-    features = features.agg(F.sum("count").alias("count"), gains.cast("array<double>").alias("gains"))
-    features = written(features, "features")
+    counts = written(partial.groupBy("table", "key").agg(by_label.alias("counts")), "feature-counts")
+    learned, gains = _gains_of_counts(counts, longest_ngram)
+    total = F.aggregate(F.array_compact("counts"), F.lit(0).cast("long"), lambda total, own: total + own)
+    features = counts.select("table", "key", total.alias("count"), gains.alias("gains"))
 
     # A feature's entries tie in their count, so they are all common or all rare.
     entries = features.select("key", "count", F.posexplode("gains").alias("language", "gain")).where("gain > 0")
@@ -79,7 +74,8 @@ def fit_language_profiles(
     keys = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     indexed = keys[order], common["language"].to_numpy()[order], common["gain"].to_numpy()[order]
-    return LanguageProfiles(languages, FeatureIndex(len(languages), longest_ngram, *indexed), rare.drop("count"))
+    index = FeatureIndex(len(learned), longest_ngram, *indexed)
+    return LanguageProfiles([labels[label] for label in learned], index, rare.drop("count"))
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -88,62 +84,89 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     Each row is judged on its own, whatever its id. Ties, as for a script that was never seen, go to the language that
     sorts first. A null text, a text without letters, and any text if no language was learned, give "und" and 0.
 
-    Profiles without rare features need one pass and no shuffle. Otherwise the uncommon words of each text are
-    shuffled, and the results are joined back to ``docs``.
+    The uncommon words of each text are shuffled once. The verdicts are then joined back to ``docs``, which moves
+    the texts only if the caller keeps them.
 
     Texts of any length are read whole, and an empty table gives no rows. Other columns pass through, unless a result
     column has their name.
     """
+    undetermined = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
     if not profiles.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns(undetermined)
     index = docs.sparkSession.sparkContext.broadcast(vars(profiles.common))
-    name = unused_name(docs, "gains")
-    if profiles.rare.isEmpty():
-        scores = text_struct(lambda texts: FeatureIndex(**index.value).score_all_words(texts), "gains array<double>")
-        scored = docs.select("*", F.inline(F.array(scores)).alias(name))
-    else:
-        scored = with_lookup(docs, document_key(), _document_gains(docs, profiles, index), name)
-
-    best = F.array_max(name)
-    odds = F.zip_with(name, F.array_repeat(best, len(profiles.languages)), lambda gain, top: F.exp(gain - top))
-    language = F.get(F.lit(profiles.languages), F.array_position(name, best).cast("int") - 1)
-    score = 1 / F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)
-    verdict = {"lang_pred": F.coalesce(language, F.lit(UNDETERMINED)), "score": F.coalesce(score, F.lit(0.0))}
-    return scored.withColumns(verdict).drop(name)
+    verdicts = _document_gains(docs, profiles, index).select("key", _verdict(profiles.languages).alias("value"))
+    name = unused_name(docs, "verdict")
+    judged = with_lookup(docs, document_key(), verdicts.dropDuplicates(["key"]), name)
+    found = {field: F.coalesce(F.col(name)[field], default) for field, default in undetermined.items()}
+    return judged.withColumns(found).drop(name)
 
 
-def _document_gains(docs: DataFrame, profiles: LanguageProfiles, index: Broadcast) -> DataFrame:
-    """For each document ``key``, the ``value`` of all its words by language: the common ones and the others."""
-    partial = with_text_columns(
-        docs.select(document_key().alias("key"), "text"),
-        lambda texts: FeatureIndex(**index.value).score_indexed_words(texts),
-        "gains array<double>, other_words array<struct<text: string, times: long>>",
-    )
-    partial = written(partial.drop("text").withColumn("row", F.monotonically_increasing_id()), "common-gains")
-    uses = partial.select("row", F.inline("other_words")).withColumn("key", F.xxhash64("text"))
-    unseen = uses.select("key", "text").dropDuplicates(["key"]).join(profiles.rare, "key", "anti")
-    words = profiles.rare.unionByName(_backed_off_gains(unseen.select("text"), profiles, index))
-    others = uses.join(words, "key").groupBy("row").agg(_sum_gains(profiles, F.col("times")).alias("others"))
-    value = F.coalesce(F.zip_with("gains", "others", lambda common, other: common + other), "gains")
-    return partial.join(others, "row", "left").select("key", value.alias("value")).dropDuplicates(["key"])
+def _gains_of_counts(counts: DataFrame, longest_ngram: int) -> tuple[list[int], Column]:
+    """The positions in ``counts`` of the labels that have any feature, and a feature's gains for those labels."""
+    entries = counts.select("table", F.posexplode("counts").alias("label", "count")).dropna()
+    sizes = entries.groupBy("table", "label").agg(F.sum("count"), F.min("count")).collect()
+    penalties = np.ones(longest_ngram + 1)
+    totals = defaultdict(lambda: np.ones(longest_ngram + 1))
+    for table, label, total, least in sizes:
+        penalties[table] = min(penalties[table], least / total / 2)
+        totals[label][table] = total
 
+    def gain(label: int) -> Column:
+        missing_count = F.lit((totals[label] * penalties).tolist())[F.col("table")]
+        return F.coalesce(F.log(F.col("counts")[label] / missing_count), F.lit(0.0))
 
-def _backed_off_gains(words: DataFrame, profiles: LanguageProfiles, index: Broadcast) -> DataFrame:
-    """``key`` and ``gains`` of those distinct ``words`` that have a known n-gram: the mean over their longest."""
+    return sorted(totals), F.array(*map(gain, sorted(totals))).cast("array<double>")
+
+
+def _document_gains(docs: DataFrame, profiles: LanguageProfiles, index: Broadcast) -> DataFrame:
+    """The document ``key`` and the ``gains`` of every row with a letter: of its common, rare and unseen words."""
+    common = with_text_columns(
+        docs.select(document_key().alias("document"), "text"),
+        lambda texts: FeatureIndex(**index.value).score_words(texts),
+        "has_letter boolean, gains array<double>, other_words array<struct<text: string, times: long>>",
+    )
+    common = common.where("has_letter").drop("text").withColumn("row", F.monotonically_increasing_id())
+    common = written(common, "word-gains")
+    rare_words = profiles.rare.where(F.col("table") == WORD_TABLE)
+    uses = common.select("row", F.inline("other_words")).join(rare_words, F.xxhash64("text") == F.col("key"), "left")
+    uses = written(uses.select("row", "times", "gains", F.when(F.isnull("gains"), F.col("text")).alias("text")), "uses")
+    backed_off = _back_off(uses.where(F.isnotnull("text")).drop("gains"), profiles, index)
+    others = uses.where(F.isnull("text")).drop("text").unionByName(backed_off)
+    parts = common.select("row", "document", F.lit(1).alias("times"), "gains")
+    parts = parts.unionByName(others, allowMissingColumns=True)
+    key = F.first("document", ignorenulls=True).alias("key")
+    return parts.groupBy("row").agg(key, _sum_gains(profiles, F.col("times")))
+
+
+def _back_off(unseen: DataFrame, profiles: LanguageProfiles, index: Broadcast) -> DataFrame:
+    """``row``, ``times`` and ``gains`` of each use of an unseen word: the mean over its longest known n-grams."""
 
     def score_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield from FeatureIndex(**index.value).score_indexed_ngrams(batch["text"])
-
-    schema = "word long, n int, known long, gains array<double>, other_ngrams array<long>"
-    common = written(map_slices(words, score_slices, schema), "ngram-gains")
-    rare = common.select("word", "n", F.lit(1).alias("known"), F.explode("other_ngrams").alias("key"))
-    evidence = common.where("known > 0").drop("other_ngrams").unionByName(rare.join(profiles.rare, "key").drop("key"))
-    sums = evidence.groupBy("word", "n").agg(F.sum("known").alias("known"), _sum_gains(profiles).alias("gains"))
+            for tried, evidence in FeatureIndex(**index.value).back_off(batch["text"]):
+                yield {**{name: batch[name].take(tried) for name in ("row", "word", "times")}, **evidence}
+
+    schema = "row long, word long, times long, n int, known long, gains array<double>, other_ngrams array<long>"
+    common = map_slices(unseen.withColumn("word", F.monotonically_increasing_id()), score_slices, schema)
+    common = written(common, "ngram-gains")
+    asked = common.select("row", "word", "times", "n", F.lit(1).alias("known"), F.explode("other_ngrams").alias("key"))
+    rare = asked.join(profiles.rare.where(F.col("table") != WORD_TABLE), "key").drop("key", "table")
+    evidence = common.where("known > 0").drop("other_ngrams").unionByName(rare).repartition("row")
+    sums = evidence.groupBy("row", "word", "times", "n").agg(F.sum("known").alias("known"), _sum_gains(profiles))
     mean = F.transform("gains", lambda gain: gain / F.col("known"))
-    return sums.groupBy(F.col("word").alias("key")).agg(F.max_by(mean, "n").alias("gains"))
+    return sums.groupBy("row", "word", "times").agg(F.max_by(mean, "n").alias("gains")).drop("word")
 
 
 def _sum_gains(profiles: LanguageProfiles, weight: Column | int = 1) -> Column:
     """The weighted sum of a group's ``gains``, language by language."""
-    return F.array(*(F.sum(F.col("gains")[language] * weight) for language in range(len(profiles.languages))))
+    sums = (F.sum(F.col("gains")[language] * weight) for language in range(len(profiles.languages)))
+    return F.array(*sums).alias("gains")
+
+
+def _verdict(languages: list[str]) -> Column:
+    """The first language with the highest of ``gains``, and its probability."""
+    best = F.array_max("gains")
+    language = F.get(F.lit(languages), F.array_position("gains", best).cast("int") - 1)
+    odds = F.zip_with("gains", F.array_repeat(best, len(languages)), lambda gain, top: F.exp(gain - top))
+    score = 1 / F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)
+    return F.struct(language.alias("lang_pred"), score.alias("score"))

@@ -67,15 +67,12 @@ def fit_language_profiles(
     total = F.aggregate(F.array_compact("counts"), F.lit(0).cast("long"), lambda total, own: total + own)
     features = counts.select("table", "key", total.alias("count"), gains.alias("gains"))
 
-    # A feature's entries tie in their count, so they are all common or all rare.
-    entries = features.select("key", "count", F.posexplode("gains").alias("language", "gain")).where("gain > 0")
-    common = most_frequent(entries, max_broadcast_entries).toArrow()
-    rare = features.where(F.col("count") < int(common["count"].to_numpy().min())) if len(common) else features
+    common, rare = _split_by_frequency(features, max_broadcast_entries)
     keys = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     indexed = keys[order], common["language"].to_numpy()[order], common["gain"].to_numpy()[order]
     index = FeatureIndex(len(learned), longest_ngram, *indexed)
-    return LanguageProfiles([labels[label] for label in learned], index, rare.drop("count"))
+    return LanguageProfiles([labels[label] for label in learned], index, rare)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -118,6 +115,22 @@ def _gains_of_counts(counts: DataFrame, longest_ngram: int) -> tuple[list[int],
     return sorted(totals), F.array(*map(gain, sorted(totals))).cast("array<double>")
 
 
+def _split_by_frequency(features: DataFrame, quota: int) -> tuple[pa.Table, DataFrame]:
+    """At most ``quota`` entries of the commonest features, one per language that has them, and the other features.
+
+    A word must also make up one in ``quota`` of all words. The share of a text that is left to the join then depends
+    on its language and not on the size of the corpus, and the spare room goes to n-grams.
+    """
+    is_word = F.col("table") == WORD_TABLE
+    n_words = features.where(is_word).agg(F.sum("count")).first()[0] or 0
+    eligible = ~is_word | (F.col("count") >= n_words / max(quota, 1))
+    # A feature's entries tie in their count, so they are all common or all rare.
+    entries = features.where(eligible).select("key", "count", F.posexplode("gains").alias("language", "gain"))
+    common = most_frequent(entries.where("gain > 0"), quota).toArrow()
+    is_common = eligible & (F.col("count") >= pc.min(common["count"]).as_py()) if len(common) else F.lit(False)
+    return common, features.where(~is_common).drop("count")
+
+
 def _document_gains(docs: DataFrame, profiles: LanguageProfiles, index: Broadcast) -> DataFrame:
     """The document ``key`` and the ``gains`` of every row with a letter: of its common, rare and unseen words."""
     common = with_text_columns(

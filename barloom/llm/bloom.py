@@ -49,7 +49,7 @@ def scale_down(hashes: np.ndarray, count: int | np.ndarray) -> np.ndarray:
 
 def _locate(keys: np.ndarray, level: int, n_cells: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each key at ``level``, and its bits there."""
-    hashes = scramble(keys + np.uint64(level))
+    hashes = scramble(keys.astype(np.uint64) + np.uint64(level << 32))
     masks = np.zeros_like(hashes)
     for bit in range(BITS_PER_PROBE):
         masks |= np.uint64(1) << (hashes >> 6 * bit & 63)

@@ -3,6 +3,9 @@
 Every n-gram of the training texts is counted and stored, in about two bytes. The filter is built in shards by hash
 range and grows with the corpus. While it is small enough it is broadcast; beyond that the probes travel to the shards
 instead, with the same result.
+
+The high half of a hash picks the shard, and only the low half, its fingerprint, is sent there. Fingerprints that
+collide add less than a tenth to the filter's own false hits.
 """
 
 import math
@@ -33,6 +36,7 @@ _TEXT_BYTES_PER_SHARD = 2**24
 _MIN_SHARDS = 256
 _KEYS_PER_FLUSH = 2**22
 _FETCHES = 16
+_PACKETS = "shard int, fingerprints array<int>, counts array<int>, high_halves array<int>"
 _PARTIAL_SCORES = "n_tokens long, score double, n_known long, log_counts double, rare_words array<long>"
 
 
@@ -62,9 +66,14 @@ def fit_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for ngrams in _gathered(Tokens(batch["text"], order).ngrams() for batch in batches):
             keys, counts = np.unique(ngrams, return_counts=True)
-            yield _by_shard(keys, n_shards, counts=counts.astype(np.int32))
-
-    packets = map_slices(docs.select("text"), count_ngrams, "shard int, keys array<long>, counts array<int>")
+            is_word, counts = keys & 1 == 1, counts.astype(np.int32)
+            # Words are also counted exactly, so they bring the other half of their hash.
+            high_halves = (keys[is_word] >> 32).astype(np.int32)
+            yield _by_shard(keys[is_word], n_shards, counts=counts[is_word], high_halves=high_halves)
+            longer = _by_shard(keys[~is_word], n_shards, counts=counts[~is_word])
+            yield {**longer, "high_halves": [[]] * len(longer["shard"])}
+
+    packets = map_slices(docs.select("text"), count_ngrams, _PACKETS)
     schema = "shard int, cells binary, words array<long>, counts array<long>, n_tokens long"
     shards = checkpoint(packets.groupBy("shard").applyInArrow(_build_shard, schema))
     totals = shards.agg(F.sum(F.length("cells")), F.sum("n_tokens"), F.sum(F.size("words"))).first()
@@ -132,10 +141,10 @@ def _gathered(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _by_shard(keys: np.ndarray, n_shards: int, **values: np.ndarray) -> Columns:
-    """One row per shard, with its part of the ascending ``keys`` and of their ``values`` as arrays."""
+    """One row per shard, with the fingerprints of its part of the ascending ``keys``, and their ``values``."""
     shards = scale_down(keys, n_shards)
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    arrays = {"keys": keys.view(np.int64), **values}
+    arrays = {"fingerprints": keys.astype(np.int32), **values}
     lists = {name: pa.ListArray.from_arrays([*starts, len(keys)], array) for name, array in arrays.items()}
     return {"shard": shards[starts], **lists}
 
@@ -144,17 +153,23 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, codes = factorize(keys)
+    return distinct, np.bincount(codes, counts).astype(np.int64)
+
+
 def _build_shard(packets: pa.Table) -> pa.Table:
-    keys, codes = factorize(_flat(packets["keys"]))
-    counts = np.bincount(codes, _flat(packets["counts"])).astype(np.int64)
-    is_word = keys & 1 == 1
+    fingerprints, counts = _flat(packets["fingerprints"]).view(np.uint32), _flat(packets["counts"])
+    is_word = fingerprints & 1 == 1
+    words = _flat(packets["high_halves"]).astype(np.int64) << 32 | fingerprints[is_word]
+    words, word_counts = _sum_by_key(words, counts[is_word])
     return pa.table(
         {
             "shard": packets["shard"][:1],
-            "cells": [build_filter(keys.view(np.uint64), counts).tobytes()],
-            "words": [keys[is_word]],
-            "counts": [counts[is_word]],
-            "n_tokens": [counts[is_word].sum()],
+            "cells": [build_filter(*_sum_by_key(fingerprints, counts)).tobytes()],
+            "words": [words],
+            "counts": [word_counts],
+            "n_tokens": [word_counts.sum()],
         }
     )
 
@@ -175,7 +190,7 @@ def _probe_broadcast_filter(docs: DataFrame, model: LanguageModel, smoothing: Br
     whole = docs.sparkSession.sparkContext.broadcast(_whole_filter(model))
 
     def levels_of(keys: np.ndarray) -> np.ndarray:
-        return probe_levels(*whole.value, scale_down(keys, n_shards), keys)
+        return probe_levels(*whole.value, scale_down(keys, n_shards), keys.astype(np.uint32))
 
     def score(texts: pa.Array) -> Columns:
         return Smoothing(**smoothing.value).score(Tokens(texts, order), levels_of)
@@ -191,26 +206,26 @@ def _probe_sharded_filter(docs: DataFrame, model: LanguageModel, smoothing: Broa
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield {"rows": pa.ListArray.from_arrays([0, len(batch)], batch.to_struct_array())}
+            yield {"rows": [_compressed(batch)]}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows in zip(batch["slice"], batch["rows"]):
-                asked = _by_shard(np.unique(Tokens(rows.values.field("text"), order).ngrams()), n_shards)
+                asked = _by_shard(np.unique(Tokens(_decompressed(rows)["text"], order).ngrams()), n_shards)
                 yield pa.record_batch({"slice": pa.repeat(number, len(asked["shard"])), **asked})
 
     def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = packed["rows"][0].values
-        tokens = Tokens(rows.field("text"), order)
+        rows = _decompressed(packed["rows"][0])
+        tokens = Tokens(rows["text"], order)
         asked, levels = np.unique(tokens.ngrams()), _flat(answers.sort_by("shard")["levels"])
         scores = Smoothing(**smoothing.value).score(tokens, lambda keys: levels[asked.searchsorted(keys)])
-        return pa.table({"doc_id": rows.field("doc_id"), **scores}, schema=layout)
+        return pa.table({"doc_id": rows["doc_id"], **scores}, schema=layout)
 
-    slices = map_slices(docs, pack, "rows array<struct<doc_id: long, text: string>>")
+    slices = map_slices(docs, pack, "rows binary")
     slices = checkpoint(slices.withColumn("slice", F.monotonically_increasing_id()))
     # Where more text is scored than was learned from, copies of each shard share its probes.
     copies = max(math.ceil(_shards_for(docs, order) / n_shards), 1)
-    probes = slices.mapInArrow(ask, "slice long, shard long, keys array<long>")
+    probes = slices.mapInArrow(ask, "slice long, shard long, fingerprints array<int>")
     probes = probes.withColumn("copy", F.pmod(F.hash("slice"), F.lit(copies))).groupBy("shard", "copy")
     filters = model.filters.withColumn("shard", F.col("shard").cast("long"))
     filters = filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("shard", "copy")
@@ -218,10 +233,22 @@ def _probe_sharded_filter(docs: DataFrame, model: LanguageModel, smoothing: Broa
     return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, schema)
 
 
+def _compressed(rows: pa.RecordBatch) -> bytes:
+    """``rows`` as a zstandard Arrow stream, in which texts wait for their answers."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _decompressed(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
+
+
 def _answer(probes: pa.Table, filters: pa.Table) -> pa.Table:
     """The levels of the keys that slices ask of one shard, which has no filter if training left it empty."""
     cells = np.frombuffer(b"".join(filters["cells"].to_pylist()), np.uint64)
-    keys = _flat(probes["keys"]).view(np.uint64)
+    keys = _flat(probes["fingerprints"]).view(np.uint32)
     levels = probe_levels(cells, np.array([0, len(cells)]), np.zeros(len(keys), np.int64), keys)
-    offsets = np.cumsum([0, *pc.list_value_length(probes["keys"]).to_numpy()])
+    offsets = np.cumsum([0, *pc.list_value_length(probes["fingerprints"]).to_numpy()])
     return probes.select(["slice", "shard"]).append_column("levels", pa.ListArray.from_arrays(offsets, levels))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm.frames import spread_join
 from barloom.workspace import checkpoint, written
 
 
@@ -11,7 +12,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two integer columns. Each step points every node at its lowest neighbour's lowest neighbour and
     hands its other downward links to that neighbour, so chains shorten geometrically until only stars are left.
-    Neighbours are never gathered into lists: a hub is aggregated in parts, and its side of the join can be split.
+    Neighbours are never gathered into lists: a hub is aggregated in parts, and its side of the join is salted.
     """
     edges = _downward(links)
     while True:
@@ -22,7 +23,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         if nodes.where(F.col("degree") > 1).isEmpty():
             return nodes.select("node", "root")
         moves = nodes.select("node", "root").union(edges.select("lower", "node")).toDF("fixed", "node")
-        edges = _downward(moves.join(nodes, "node", "left").select("fixed", F.coalesce("root", "node")))
+        edges = _downward(spread_join(moves, nodes.drop("degree"), ["node"]).select("fixed", F.coalesce("root", "node")))
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.operators.sizing import as_lookup
+from barloom.operators import sizing
+from barloom.workspace import checkpoint
+
+SALTS_PER_TASK = 8
 
 
 def document_key() -> Column:
@@ -25,10 +30,30 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def with_lookup(docs: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataFrame:
     """``docs`` with the ``value`` that ``lookup`` has for their ``key`` as the column ``name``, or null."""
     key_name = unused_name(docs, f"{name}_key")
-    lookup = as_lookup(lookup.select(F.col("key").alias(key_name), F.col("value").alias(name)))
+    lookup = sizing.as_lookup(lookup.select(F.col("key").alias(key_name), F.col("value").alias(name)))
     return docs.withColumn(key_name, key).drop(name).join(lookup, key_name, "left").drop(key_name)
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``rows`` joined, "left" or "inner", with the narrow row that ``lookup`` has for their non-null ``keys``.
+
+    No task gets a hot key whole. A ``lookup`` that is counted to be small is broadcast. Otherwise the rows of a hot
+    key are dealt over salts, and its ``lookup`` row is copied to each. Fewer than ``SALTS_PER_TASK`` keys per task can
+    be hot, which bounds their broadcast. ``rows`` are read repeatedly and dealt by position, so they must be stored.
+    """
+    keys, lookup = list(keys), checkpoint(lookup)
+    if lookup.count() <= sizing.MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = rows.count() // (SALTS_PER_TASK * tasks) + 1
+    hot = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts")).where(F.col("n_salts") > 1)
+    hot, n_salts = F.broadcast(checkpoint(hot)), F.coalesce("n_salts", F.lit(1))
+    dealt = rows.withColumn("salt", F.xxhash64(F.monotonically_increasing_id())).join(hot, keys, "left")
+    dealt = dealt.withColumn("salt", F.pmod("salt", n_salts)).drop("n_salts")
+    copies = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+
+
 def most_frequent(counts: DataFrame, quota: int) -> DataFrame:
     """The rows with the highest ``count``, at most ``quota``.
 

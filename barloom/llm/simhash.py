@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barloom.llm.batches import Columns, as_bytes, text_struct
 from barloom.llm.components import component_roots
 from barloom.llm.covering import BITS, MAX_BUCKET, near_links
-from barloom.llm.frames import document_key, unused_name, with_lookup
+from barloom.llm.frames import document_key, spread_join, unused_name, with_lookup
 from barloom.workspace import checkpoint
 
 SHINGLE_WORDS = 3
@@ -56,7 +56,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_
     prints = checkpoint(prints)
     links = near_links(checkpoint(prints.select("fingerprint").distinct()), max_distance, max_bucket)
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    return checkpoint(prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    return checkpoint(spread_join(prints, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -70,7 +70,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """
     rows = group_fingerprints(docs.select("doc_id", fingerprint(shingle_words)), max_distance)
     groups = rows.groupBy("root").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
-    return rows.join(checkpoint(groups.where(F.col("size") > 1)), "root", "left").select(
+    return spread_join(rows, groups.where(F.col("size") > 1), ["root"]).select(
         "doc_id",
         "fingerprint",
         F.coalesce("first_id", "doc_id").alias("component_id"),
@@ -91,7 +91,7 @@ def drop_near_duplicates(
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("first")
     groups = documents.groupBy("root").agg(first, F.sum("count").alias("size")).where(F.col("size") > 1)
     stays = F.col("key") == F.col("first")
-    exceptions = documents.join(checkpoint(groups), "root").where(~stays | (F.col("count") > 1))
+    exceptions = spread_join(documents, groups, ["root"], "inner").where(~stays | (F.col("count") > 1))
     exceptions = checkpoint(exceptions.select("key", stays.alias("value")))
 
     # The mark is null on rows that simply stay, false on duplicates, and true on repeats of a row that stays.

@@ -67,7 +67,9 @@ def test_crowded_buckets_lose_no_link(spark, many_partitions, radius, max_bucket
     ]
 
 
-def test_long_chains_hubs_and_tangles_become_components(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_long_chains_hubs_and_tangles_become_components(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("barloom.operators.sizing.MAX_BROADCAST_ROWS", broadcast_rows)
     generator = random.Random(1)
     links = list(itertools.pairwise(range(500))) + list(itertools.pairwise(generator.sample(range(1_000, 1_500), 500)))
     links += [(2_999, leaf) for leaf in range(2_000, 2_500)] + [(-5, -5), (-7, -6), (-6, -7)]

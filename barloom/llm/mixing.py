@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.cube import flight, fly_and_land
-from barloom.llm.frames import document_key, unused_name, with_lookup
+from barloom.llm.frames import document_key, spread_join, unused_name, with_lookup
 from barloom.llm.words import WORD_PATTERN
 from barloom.operators.ordering import number_rows
 from barloom.workspace import checkpoint
 
 Weighting = Callable[[DataFrame], DataFrame]
 
+REPEATS_PER_RUN = 2**16
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -109,8 +111,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
         F.ceil(F.count("*") / mix.block_units).alias("n_blocks"),
     )
     sources = with_targets(mix.weighting(checkpoint(sources)), mix.share, mix.max_repeats)
-    lookup = sources.selectExpr("struct(source) AS key", "struct(source_size, target, n_blocks) AS value")
-    units = with_lookup(units, F.struct("source"), lookup, "totals").select(*units.columns, "totals.*")
+    key = F.struct("source").alias("key")
+    totals = sources.select(key, "source_size", "target", "n_blocks")
+    units = spread_join(units.select("*", key), totals, ["key"]).drop("key")
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = units.withColumns({"copies": F.floor(rate), "chance": rate - F.floor(rate)})
@@ -120,6 +123,16 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     return drawn.select(*columns, copies.alias("copies"), (copies * F.col("size") * F.col("n_rows")).alias("taken"))
 
 
+def plan_per_row(plan: DataFrame) -> DataFrame:
+    """The result of ``plan_mix`` with each of a document's ``n_rows`` on its own, and the words ``taken`` from it.
+
+    Repeats are written out in runs of bounded length, however many there are.
+    """
+    runs = plan.withColumn("run", F.explode(F.sequence(F.lit(1), "n_rows", F.lit(REPEATS_PER_RUN))))
+    rows = runs.withColumn("run", F.explode(F.sequence("run", F.least(F.col("run") + REPEATS_PER_RUN - 1, "n_rows"))))
+    return rows.withColumn("taken", F.col("copies") * F.col("size")).drop("run", "n_rows")
+
+
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` says."""
     key = F.struct(F.struct("doc_id", "text_hash").alias("document"), "source")

@@ -9,7 +9,7 @@ from barloom.llm.compression_classifier import fit_compression_classifier
 from barloom.llm.decontamination import find_leaks
 from barloom.llm.language_id import fit_language_profiles, identify_languages
 from barloom.llm.language_model import fit_language_model, score_texts
-from barloom.llm.mixing import Mix, cycling_weights, plan_mix
+from barloom.llm.mixing import Mix, cycling_weights, plan_mix, plan_per_row
 from barloom.llm.quality_rules import judge_quality
 from barloom.llm.secret_scan import SHAPE_KINDS, find_secrets, vocabulary_words
 from barloom.llm.sharding import assign_shards
@@ -47,7 +47,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document gives to a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX)
+    plan = plan_per_row(plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

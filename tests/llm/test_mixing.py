@@ -122,6 +122,13 @@ def test_the_mix_repeats_odd_rows_as_planned(spark):
     }
 
 
+def test_the_query_lists_repeated_rows_one_by_one(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("barloom.llm.mixing.REPEATS_PER_RUN", 2)
+    sourced(spark, [(0, "a b", "small")] * 5 + [(1, "w " * 90, "tall")]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(queries.source_mix(spark, str(tmp_path)))
+    assert [row[:5] for row in rows] == [(0, 2, 10, 30, 6)] * 5 + [(1, 90, 90, 70, 90)]
+
+
 def test_sources_without_weight_give_nothing_and_exhausted_ones_fall_short(spark):
     docs = sourced(spark, [(0, "a", "wanted"), (1, "b " * 50, "other"), (2, "c", None)])
     assert [row.copies for row in by_id(plan_mix(docs, Mix(fixed_weights({"wanted": 1, None: 5}))))] == [3, 0, 3]

@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 
 from barloom.llm.batches import arrow_schema
 from barloom.llm.chat_turns import CALL_OPEN, RESULT_ROLE, Event, read_turn
+from barloom.llm.frames import spread_join
 from barloom.llm.json_values import Schema, require_supported
 from barloom.operators.ordering import number_rows
 from barloom.operators.sizing import as_lookup
-from barloom.workspace import checkpoint
+from barloom.workspace import checkpoint, written
 
 MAX_MESSAGES = 256
 
@@ -44,23 +45,24 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Schema], max_messages: in
     Repeated rows count once. Null ids form one conversation, turns without a number come last, and different turns
     with one number are ordered by a hash of their content. Empty and very long texts are messages like any other, and
     an empty table gives no records.
+
+    Linking works on ids and places alone. Messages are shuffled once, unless their conversation must be cut in parts.
     """
     for schema in tools.values():
         require_supported(schema)
     turns = turns.select("conv_id", "turn", "role", "text")
     uses_tools = F.coalesce((F.col("role") == RESULT_ROLE) | F.col("text").contains(CALL_OPEN), F.lit(False))
-    plain = _events(turns.where(~uses_tools), tools).withColumn("anchor", F.col("place"))
-    linked = checkpoint(_link(checkpoint(_events(turns.where(uses_tools), tools))))
-    order = F.struct("anchor", (F.col("kind") == "result").alias("follows"), "place")
-    events = plain.unionByName(linked).select("conversation", order.alias("order"), "kind", "message", "problems")
+    outline = written(_events(turns.where(uses_tools), tools).drop("message", "problems"), "tool-use")
+    rows = _events(turns, tools).drop("call_id", "needs").unionByName(_link(outline), allowMissingColumns=True)
 
     # A turn without tools is one message, so lengths are known without reading those turns in Python.
-    owners = turns.where(~uses_tools).select(_conversation()).union(linked.select("conversation"))
+    owners = turns.where(~uses_tools).select(_conversation()).union(outline.select("conversation"))
     long_ones = checkpoint(owners.groupBy("conversation").count().where(F.col("count") > max_messages))
     if long_ones.isEmpty():
-        return _records(events.withColumn("part", F.lit(0).cast("long")))
-    short, long = (events.join(as_lookup(long_ones), "conversation", how) for how in ("anti", "semi"))
-    return _records(short.withColumn("part", F.lit(0)).unionByName(_in_parts(long, max_messages)))
+        return _records(_in_one_part(rows))
+    long_ones = as_lookup(long_ones)
+    short, long = (rows.join(long_ones, "conversation", how) for how in ("anti", "semi"))
+    return _records(_in_one_part(short)).union(_records(_in_parts(long, max_messages)))
 
 
 def _conversation() -> Column:
@@ -90,45 +92,56 @@ def _events(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     return events.withColumn("place", F.struct("origin", "step")).drop("origin", "step")
 
 
-def _link(events: DataFrame) -> DataFrame:
-    """``events`` with the problems that only show across turns, and an ``anchor``: for a result, its call's place.
+def _link(outline: DataFrame) -> DataFrame:
+    """Notes on the calls and results at some places: their ``faults`` across turns, and a result's ``anchor`` call.
 
     Calls and results are first reduced to one per id, so an id that is used over and over can't multiply rows.
     """
     by_id = ["conversation", "call_id"]
-    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
-    calls = events.where(is_call).groupBy(*by_id).agg(F.min("place").alias("first_call"))
-    results = events.where(is_result).groupBy(*by_id).agg(F.min("place").alias("first_result"))
-    links = checkpoint(calls.join(results.hint("shuffle_hash"), by_id, "full"))
-
-    needs = events.select("conversation", "place", F.explode("needs").alias("call_id")).join(links, by_id, "left")
-    unresolved = needs.where(F.isnull("first_call") | (F.col("first_call") > F.col("place")))
-    unresolved = checkpoint(unresolved.select("conversation", "place", F.lit(True).alias("unresolved")).distinct())
-    faults = {
+    is_call, is_result, is_need = (F.col("kind") == kind for kind in ("call", "result", "need"))
+    calls = outline.where(is_call).groupBy(*by_id).agg(F.min("place").alias("first_call"))
+    results = outline.where(is_result).groupBy(*by_id).agg(F.min("place").alias("first_result"))
+    links = calls.join(results.hint("shuffle_hash"), by_id, "full")
+
+    needs = outline.select("conversation", "place", F.lit("need").alias("kind"), F.explode("needs").alias("call_id"))
+    mentions = outline.where(is_call | is_result).drop("needs").unionByName(needs)
+    checks = {
         "duplicate_call": is_call & (F.col("place") != F.col("first_call")),
         "missing_result": is_call & F.isnull("first_result"),
         "duplicate_result": is_result & (F.col("place") != F.col("first_result")),
         "orphan_result": is_result & F.isnull("first_call"),
-        "unresolved_dependency": F.col("unresolved"),
+        "unresolved_dependency": is_need & (F.isnull("first_call") | (F.col("first_call") > F.col("place"))),
     }
-    problems = F.concat("problems", F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items()))))
-    identified = events.where(is_call | is_result).join(links, by_id, "left")
-    identified = identified.join(unresolved, ["conversation", "place"], "left").withColumn("problems", problems)
-    anchor = F.coalesce(F.when(is_result, F.col("first_call")), "place").alias("anchor")
-    speech = events.where(~is_call & ~is_result).withColumn("anchor", F.col("place"))
-    return identified.select(*events.columns, anchor).unionByName(speech)
+    faults = F.array_compact(F.array(*(F.when(holds, name) for name, holds in checks.items()))).alias("faults")
+    anchor = F.when(is_result, F.col("first_call")).alias("anchor")
+    notes = spread_join(mentions, links, by_id).select("conversation", "place", anchor, faults)
+    return notes.where(F.isnotnull("anchor") | (F.size("faults") > 0))
+
+
+def _with_notes(rows: DataFrame) -> DataFrame:
+    """One event for each place among ``rows``, which are events and the notes on them, with its ``order``."""
+    shared = (F.first(name, ignorenulls=True).alias(name) for name in ("kind", "message", "problems", "anchor"))
+    events = rows.groupBy("conversation", "place").agg(*shared, F.flatten(F.collect_set("faults")).alias("faults"))
+    follows = (F.col("kind") == "result").alias("follows")
+    order = F.struct(F.coalesce("anchor", "place").alias("anchor"), follows, "place").alias("order")
+    return events.select("conversation", order, "kind", "message", F.concat("problems", "faults").alias("problems"))
+
+
+def _in_one_part(rows: DataFrame) -> DataFrame:
+    """The events of short conversations, partitioned so that their records need no further shuffle."""
+    return _with_notes(rows.repartition("conversation")).withColumn("part", F.lit(0).cast("long"))
 
 
-def _in_parts(events: DataFrame, max_messages: int) -> DataFrame:
-    """Distinct ``events`` with their ``part``, counted by a range sort that spreads a conversation over many tasks."""
-    numbered = number_rows(events.distinct(), ["conversation", "order"], "position")
+def _in_parts(rows: DataFrame, max_messages: int) -> DataFrame:
+    """The events with their ``part``, counted by a range sort that spreads a conversation over many tasks."""
+    numbered = number_rows(_with_notes(rows), ["conversation", "order"], "position")
     firsts = numbered.groupBy("conversation").agg(F.min("position").alias("first"))
     part = F.floor((F.col("position") - F.col("first")) / max_messages)
-    return numbered.join(as_lookup(firsts), "conversation").select(*events.columns, part.alias("part"))
+    return spread_join(numbered, firsts, ["conversation"]).withColumn("part", part)
 
 
 def _records(events: DataFrame) -> DataFrame:
-    gathered = F.sort_array(F.collect_set(F.struct("order", "kind", "message", "problems"))).alias("events")
+    gathered = F.sort_array(F.collect_list(F.struct("order", "kind", "message", "problems"))).alias("events")
     problems = F.sort_array(F.array_distinct(F.flatten("events.problems")))
 
     def count(kind: str) -> Column:

@@ -56,7 +56,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_
     prints = checkpoint(prints)
     links = near_links(checkpoint(prints.select("fingerprint").distinct()), max_distance, max_bucket)
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
-    return checkpoint(spread_join(prints, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = spread_join(prints, roots, ["fingerprint"])
+    return checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.operators import sizing
+from barloom.session import temporary_settings
 from barloom.workspace import checkpoint
 
 SALTS_PER_TASK = 8
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def document_key() -> Column:
     """A join key that is never null and that rows share if they agree in ``doc_id`` and text.
@@ -27,6 +30,17 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def checkpoint_and_release(frame: DataFrame) -> DataFrame:
+    """``frame`` checkpointed, after which executors free the shuffle files that led to it.
+
+    They would otherwise take up disk beside those of later steps until the JVM happens to collect garbage.
+    """
+    # A DataFrame keeps the setting that it was made under, so the session needs it for a moment only.
+    with temporary_settings(frame.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        frame = frame.select("*")
+    return checkpoint(frame)
+
+
 def with_lookup(docs: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataFrame:
     """``docs`` with the ``value`` that ``lookup`` has for their ``key`` as the column ``name``, or null."""
     key_name = unused_name(docs, f"{name}_key")

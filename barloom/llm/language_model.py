@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.batches import Columns, arrow_schema, map_slices, with_text_columns
 from barloom.llm.bloom import build_filter, probe_levels, scale_down
-from barloom.llm.frames import most_frequent
+from barloom.llm.frames import checkpoint_and_release, most_frequent
 from barloom.llm.ngrams import Smoothing, Tokens
 from barloom.llm.words import factorize
 from barloom.workspace import checkpoint
@@ -75,7 +75,7 @@ def fit_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
 
     packets = map_slices(docs.select("text"), count_ngrams, _PACKETS)
     schema = "shard int, cells binary, words array<long>, counts array<long>, n_tokens long"
-    shards = checkpoint(packets.groupBy("shard").applyInArrow(_build_shard, schema))
+    shards = checkpoint_and_release(packets.groupBy("shard").applyInArrow(_build_shard, schema))
     totals = shards.agg(F.sum(F.length("cells")), F.sum("n_tokens"), F.sum(F.size("words"))).first()
     filter_bytes, *token_totals = (total or 0 for total in totals)
     vocabulary = shards.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
@@ -109,7 +109,7 @@ def score_texts(
     shared = docs.sparkSession.sparkContext.broadcast(vars(smoothing))
     probe = _probe_broadcast_filter if model.filter_bytes <= max_broadcast_bytes else _probe_sharded_filter
     scored = probe(docs.select(F.col("doc_id").cast("long"), "text"), model, shared)
-    scored = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
+    scored = checkpoint_and_release(scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare = scored.select("row", F.explode("rare_words").alias("word")).join(model.vocabulary, "word")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))

@@ -1,11 +1,12 @@
-"""Joins that keep a hot key from landing in one task."""
+"""Joins that keep a hot key from landing in one task, and checkpoints that free the disk."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import spread_join
+from barloom.llm.frames import checkpoint_and_release, spread_join
 from barloom.llm.mixing import Mix, cycling_weights, plan_mix
 from barloom.llm.simhash import drop_near_duplicates, near_duplicates
 from barloom.operators import sizing
@@ -42,3 +43,18 @@ def test_salting_changes_no_result(spark, many_partitions, monkeypatch):
     broadcast = results()
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
     assert results() == broadcast
+
+
+def test_a_released_checkpoint_leaves_no_shuffle_files_and_no_setting(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    counts = spark.range(0, 1_000, 1, 4).groupBy(F.col("id") % 10).count()
+    files, settings = shuffle_files(), spark.conf.getAll
+    released = checkpoint_and_release(counts)
+    assert sorted(released.collect()) == sorted(released.collect()) == [(digit, 100) for digit in range(10)]
+    assert shuffle_files() <= files and spark.conf.getAll == settings
+    assert sorted(checkpoint(counts).collect()) == sorted(released.collect())
+    assert shuffle_files() - files

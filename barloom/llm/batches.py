@@ -42,7 +42,7 @@ def slices(texts: pa.Array) -> list[slice]:
 
 def text_struct(compute: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct of ``schema`` for each row. ``compute`` maps an array of texts to one value per text and field."""
-    _limit_batches(SparkSession.active())
+    limit_batches(SparkSession.active())
     layout = arrow_schema(schema)
 
     def over_texts(texts: pa.Array) -> pa.Array:
@@ -63,7 +63,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Whatever rows of ``schema`` that ``compute`` yields for the slices of each partition of ``rows``."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +73,7 @@ def map_slices(
     return rows.withColumn("text", valid_text()).mapInArrow(over_partition, schema)
 
 
-def _limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession) -> None:
     """Hand texts to Python in small batches, unless the session has chosen a size. Each side buffers several."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.compression_classifier import fit_compression_classifier
 from barloom.llm.decontamination import find_leaks
+from barloom.llm.encoders import load_encoder
 from barloom.llm.language_id import fit_language_profiles, identify_languages
 from barloom.llm.language_model import fit_language_model, score_texts
 from barloom.llm.mixing import Mix, cycling_weights, plan_mix, plan_per_row
@@ -14,11 +15,14 @@ from barloom.llm.quality_rules import judge_quality
 from barloom.llm.secret_scan import SHAPE_KINDS, find_secrets, vocabulary_words
 from barloom.llm.sharding import assign_shards
 from barloom.llm.simhash import near_duplicates
+from barloom.llm.token_counts import count_tokens
 
 SOURCE_MIX = Mix(cycling_weights([1, 2, 3]), share=1.0, max_repeats=3)
 SHARDS = 8
 GOOD_QUALITY_SCORE = 0.3
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4_096
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,6 +38,13 @@ def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold).alias("held_out")
 
 
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_dir:
+        raise ValueError(f"Pass the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(tokenizer_dir, name)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts, compression measures and whether the quality rules keep it."""
     return judge_quality(_texts(spark, data_dir)).drop("text")
@@ -122,3 +133,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows the context.
+
+    The tokenizer is read from ``tokenizer_dir``, by default ``TOKENIZER_DIR``.
+    """
+    counted = count_tokens(_texts(spark, data_dir), load_encoder(_tokenizer_file(tokenizer_dir, TOKENIZER_FILE)))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))

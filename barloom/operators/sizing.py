@@ -1,14 +1,16 @@
 """Size checks that choose between a cheap plan and one that takes any size. They never change a result."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.workspace import checkpoint
 
 MAX_ROWS_PER_WINDOW = 250_000
 MAX_BROADCAST_ROWS = 200_000
+SHARES_PER_TASK = 4
 
 
 def fits_a_window(rows: DataFrame, by: Sequence[str]) -> bool:
@@ -24,3 +26,9 @@ def as_lookup(per_key: DataFrame) -> DataFrame:
     """
     per_key = checkpoint(per_key)
     return F.broadcast(per_key) if per_key.count() <= MAX_BROADCAST_ROWS else per_key
+
+
+def task_share(spark: SparkSession, n_rows: int) -> int:
+    """How many of ``n_rows`` a group may hold unsplit. Fewer than ``SHARES_PER_TASK`` groups per task exceed it."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(n_rows / (SHARES_PER_TASK * tasks)), MAX_ROWS_PER_WINDOW)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.models.scaling import standardize
 from barloom.operators import datasets, splits
 from barloom.operators.metrics import scorecard
+from barloom.operators.slicing import with_slices
 from barloom.operators.panels import stack_panels
 from barloom.plans import datasets as dataset_queries
 from barloom.reporting import small_frame
@@ -97,7 +98,9 @@ def test_scaling_sees_only_training_rows_and_leaves_constants_unscaled(spark):
     assert standardize(rows.where("split = 'test'"), ["x"]).isEmpty()
 
 
-def test_scorecards_match_a_count_of_all_pairs(spark, many_partitions):
+@pytest.mark.parametrize("rows_per_window", [10_000, 20])
+def test_scorecards_match_a_count_of_all_pairs(spark, window_limit, rows_per_window):
+    window_limit(rows_per_window)
     random = np.random.default_rng(2)
     groups = {
         "one tie": ([0, 0, 1, 1], [0.1, 0.5, 0.5, 0.9]),
@@ -105,6 +108,8 @@ def test_scorecards_match_a_count_of_all_pairs(spark, many_partitions):
         "all tied": ([0, 1, 1], [0.0, -0.0, 0.0]),
         "coarse": (random.integers(0, 2, 600), random.integers(0, 5, 600) / 4),
         "fine": (random.integers(0, 2, 900), random.random(900)),
+        "crowded": (random.integers(0, 2, 900), 1e-7 * random.random(900) ** 9),
+        "unbounded": ([0, 1, 1, 0, 1], [-np.inf, -np.inf, 3.0, np.inf, np.inf]),
     }
     rows = [
         (name, int(target), float(score), int(score > 0.5))
@@ -116,3 +121,13 @@ def test_scorecards_match_a_count_of_all_pairs(spark, many_partitions):
     assert cards["one tie"]["roc_auc"] == 0.875
     for name, group in pd.DataFrame(rows, columns=scored.columns).groupby("split"):
         assert cards[name] == pytest.approx({"split": name, **brute_force.scorecard(group.target, group.probability)})
+
+
+@pytest.mark.parametrize("parts_per_pass", [256, 4])
+def test_no_slice_outgrows_a_task_when_scores_are_crowded(spark, window_limit, monkeypatch, parts_per_pass):
+    window_limit(100)
+    monkeypatch.setattr("barloom.operators.slicing.MAX_PARTS_PER_PASS", parts_per_pass)
+    scores = spark.range(64_000).selectExpr("if(id % 500 = 0, id / 64000, 1e-5 * pow(id / 64000, 8)) AS score")
+    slices = with_slices(scores, "score", "slice").toPandas().groupby("slice").score.agg(["size", "min", "max"])
+    assert slices["size"].sum() == 64_000 and slices["size"].max() <= 64_000 / 32
+    assert (slices["max"].to_numpy()[:-1] < slices["min"].to_numpy()[1:]).all()

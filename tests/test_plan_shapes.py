@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from barloom.operators import sizing
+from barloom.operators import sizing, slicing
 from barloom.operators.backtest import signal_periods
 from barloom.operators.cleaning import clean_closes
 from barloom.operators.features import MODEL_INPUTS, add_close_features
@@ -66,10 +66,12 @@ def test_ticks_collapse_before_the_only_shuffle_that_carries_them(spark, data_di
     assert "partial_collect_set" in plan_of(query(spark, data_dir))
 
 
-def test_a_scorecard_shuffles_its_scores_twice_and_small_groups_once(spark, data_dir):
+def test_a_scorecard_shuffles_its_scores_twice_and_small_groups_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(slicing, "checkpoint", lambda frame: frame)
     scored = spark.range(9).selectExpr(
         "id % 2 AS split", "id % 3 AS target", "id % 4 AS predicted", "id / 9 AS probability"
     )
+    monkeypatch.setattr(slicing, "task_share", lambda *_: 4)
     assert shuffle_keys(scorecard(scored)) == [["split", "probability"], ["split", "_slice"], ["split"]]
     assert shuffle_keys(forecasts.per_ticker_scorecards(spark, data_dir)) == [["ticker", "split"]]
     assert shuffle_keys(forecasts.per_ticker_walk_forward(spark, data_dir)) == [["ticker", "fold"]]

@@ -1,5 +1,6 @@
 """Windows along the time axis of a long table."""
 
+import dataclasses
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -12,22 +13,33 @@ class Timeline:
 
     Offsets count rows, not calendar time. Use a timeline only on data with one row per key and time: a series is
     then no longer than the calendar however many copies or ticks were landed for it, and all expressions of one
-    timeline share a single shuffle and sort. Columns in ``within`` cut each series into independent stretches.
+    timeline share a single shuffle and sort. Columns in ``within`` cut each series into independent stretches,
+    and those in ``ties`` order the rows of one instant.
     """
 
     key: str
     time: str
     within: tuple[str, ...] = ()
+    ties: tuple[str, ...] = ()
 
     @property
     def series(self) -> tuple[str, ...]:
         """The columns that all rows of one window share."""
         return (self.key, *self.within)
 
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns that order a series."""
+        return (self.time, *self.ties)
+
+    def cut_by(self, column: str) -> "Timeline":
+        """The same timeline with a separate stretch for each value of ``column``."""
+        return dataclasses.replace(self, within=(*self.within, column))
+
     @property
     def window(self) -> WindowSpec:
         """One series in time order."""
-        return Window.partitionBy(*self.series).orderBy(self.time)
+        return Window.partitionBy(*self.series).orderBy(*self.order)
 
     def earlier(self, value: Column | str, rows: int = 1) -> Column:
         """``value`` as it was ``rows`` rows ago."""
@@ -53,4 +65,5 @@ class Timeline:
 TICKER_DAYS = Timeline("ticker", "trade_date")
 SECURITY_DAYS = Timeline("permno", "trade_date")
 CONTRACT_INTERVALS = Timeline("con_id", "bar_start")
+CONTRACT_TICKS = Timeline("con_id", "tick_time", ties=("tick_id",))
 SERIES_DATES = Timeline("series_id", "obs_date")

@@ -24,7 +24,7 @@ QUOTE_KINDS = tuple(_QUOTE_PRICES)
 
 def trades_by_interval(ticks: DataFrame, bar_size: str, regular_hours: bool = True) -> DataFrame:
     """The ticks that have a trade price, resent ones included, with the ``bar_start`` of their interval."""
-    trades = ticks.where(_is_usable("trade_px")).select("tick_id", "con_id", "tick_time", "trade_px", "trade_size")
+    trades = ticks.where(is_usable("trade_px")).select("tick_id", "con_id", "tick_time", "trade_px", "trade_size")
     return _with_interval(trades, bar_size, regular_hours)
 
 
@@ -57,7 +57,7 @@ def quote_bars(
     """One bar per contract, kind of quote price and interval. A midpoint needs both sides, even if they cross."""
     if not kinds or not set(kinds) <= set(QUOTE_KINDS):
         raise ValueError(f"Kinds of quote price must be among {QUOTE_KINDS}, not {kinds!r}")
-    has_bid, has_ask = _is_usable("bid_px"), _is_usable("ask_px")
+    has_bid, has_ask = is_usable("bid_px"), is_usable("ask_px")
     bid, ask = F.when(has_bid, F.col("bid_px")).alias("bid"), F.when(has_ask, F.col("ask_px")).alias("ask")
     pieces = _pieces(_with_interval(ticks.where(has_bid | has_ask), bar_size, regular_hours), bid, ask)
 
@@ -101,8 +101,8 @@ def roll_up_bars(contract_bars: DataFrame, from_size: str, to_size: str) -> Data
     )
 
 
-def _is_usable(price: str) -> Column:
-    """Feeds send NaN, 0 or -1 where they have no price."""
+def is_usable(price: str) -> Column:
+    """Whether a tick has this price. Feeds send NaN, 0 or -1 where they have none."""
     return (F.col(price) > 0) & finite(price).isNotNull()
 
 

@@ -1,18 +1,20 @@
 """Backward-looking windows over series that may be too long for one task.
 
 A daily series has a few hundred rows a year, but a busy contract has an intraday bar for every minute or second of
-its life. Such a series is cut into calendar weeks, each of which gets a copy of the rows just before it to warm up on.
+its life, and far more ticks. For a bounded look-back, such a series is cut into calendar weeks, each of which gets a
+copy of the rows just before it to warm up on. A value that is carried without limit is handed from stretch to stretch.
 """
 
-import dataclasses
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import day_of
 from barloom.functions.timeline import Timeline
-from barloom.operators.sizing import fits_a_window
+from barloom.operators.cleaning import forward_fill
+from barloom.operators.sizing import fits_a_window, task_share
 from barloom.workspace import checkpoint
 
 
@@ -32,5 +34,50 @@ def along_series(
     warm_up = tails.withColumn("_weeks_ahead", F.array_remove(weeks_ahead, F.col("_week"))).select(
         *frame.columns, F.explode("_weeks_ahead").alias("_week"), F.lit(True).alias("_is_warm_up")
     )
-    weekly = dataclasses.replace(timeline, within=(*timeline.within, "_week"))
+    weekly = timeline.cut_by("_week")
     return add_columns(weeks.unionByName(warm_up), weekly).where("NOT _is_warm_up").drop("_week", "_is_warm_up")
+
+
+def fill_long_series(frame: DataFrame, columns: Sequence[str], timeline: Timeline) -> DataFrame:
+    """``forward_fill`` for series of any length. Rows that agree in series and order must be copies, and count once.
+
+    A narrow first pass counts the series. Those within a ``task_share``, copies included, are shuffled once. The others
+    are few, which bounds both broadcasts, and are filled by a scan in two phases.
+    """
+    key = F.struct(*timeline.series).alias("_series")
+    sizes = checkpoint(frame.groupBy(*timeline.series).count().select(key, "count"))
+    share = task_share(frame.sparkSession, sizes.agg(F.sum("count")).first()[0] or 0)
+    long_ones = sizes.where(F.col("count") > share)
+    n_long_rows = long_ones.agg(F.sum("count")).first()[0]
+    if not n_long_rows:
+        return _fill_whole(frame, columns, timeline)
+    keyed = frame.select("*", key)
+    short, long = (keyed.join(F.broadcast(long_ones), "_series", how).drop("_series") for how in ("anti", "semi"))
+    n_stretches = math.ceil(2 * n_long_rows / share)
+    return _fill_whole(short, columns, timeline).unionByName(_fill_in_stretches(long, columns, timeline, n_stretches))
+
+
+def _fill_whole(frame: DataFrame, columns: Sequence[str], timeline: Timeline) -> DataFrame:
+    is_first_copy = F.row_number().over(timeline.window) == F.rank().over(timeline.window)
+    filled = forward_fill(frame.withColumn("_is_first_copy", is_first_copy), columns, timeline)
+    return filled.where("_is_first_copy").drop("_is_first_copy")
+
+
+def _fill_in_stretches(frame: DataFrame, columns: Sequence[str], timeline: Timeline, n_stretches: int) -> DataFrame:
+    """Fill each range of the order on its own, and its leading gaps from the last values of the ranges before it.
+
+    Ranges part even the rows of one instant. They are sampled, so a checkpoint makes both phases see the same ones.
+    """
+    place = [*timeline.series, *timeline.order]
+    ranges = frame.dropDuplicates(place).repartitionByRange(n_stretches, *place)
+    stretches, stretch = checkpoint(ranges.withColumn("_stretch", F.spark_partition_id())), timeline.cut_by("_stretch")
+
+    last_values = (F.max_by(name, F.when(F.isnotnull(name), F.struct(*timeline.order))).alias(name) for name in columns)
+    before = Window.partitionBy(*timeline.series).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.last(name, ignorenulls=True).over(before).alias(name) for name in columns))
+    key = F.struct(*stretch.series).alias("_key")
+    handed_on = stretches.groupBy(*stretch.series).agg(*last_values).select(key, carried.alias("_carried"))
+
+    filled = forward_fill(stretches, columns, stretch).select("*", key).join(F.broadcast(handed_on), "_key")
+    completed = filled.withColumns({name: F.coalesce(name, F.col("_carried")[name]) for name in columns})
+    return completed.drop("_key", "_stretch", "_carried")

@@ -92,7 +92,8 @@ def _tiling(statistic: Rolling) -> list[_Piece]:
 
 def _with_pieces(frame: DataFrame, windows: Iterable[list[_Piece]], timeline: Timeline) -> DataFrame:
     """Bring every piece's summary to the current row. Spark prunes the summaries that no statistic reads."""
-    series = f"PARTITION BY {', '.join(f'`{name}`' for name in timeline.series)} ORDER BY `{timeline.time}`"
+    keys, order = (", ".join(f"`{name}`" for name in names) for names in (timeline.series, timeline.order))
+    series = f"PARTITION BY {keys} ORDER BY {order}"
 
     def lagged(value: str, back: int) -> str:
         return f"lag({value}, {back}) OVER ({series})" if back else value

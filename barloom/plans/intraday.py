@@ -1,12 +1,21 @@
-"""Queries that build bars from ticks and from finer bars."""
+"""Queries that fill the quotes of ticks, and build bars from ticks and from finer bars."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.dates import day_of
 from barloom.operators.bars import quote_bars, roll_up_bars, trade_bars
 from barloom.operators.features import add_intraday_features
+from barloom.operators.quotes import fill_quotes, report_quote_fill
 from barloom.sources.broker import name_bars
 from barloom.sources.landed import read_landed
+from barloom.workspace import written
+
+
+def tick_quote_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick with the bid and ask that prevail at it, however long ago they were quoted."""
+    filled = written(fill_quotes(read_landed(spark, data_dir, "ticks").drop("trade_px", "trade_size")), "quotes")
+    report_quote_fill(filled)
+    return filled
 
 
 def trade_bars_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the bar-building queries return, in DuckDB SQL."""
+"""What the tick and bar queries return, in DuckDB SQL."""
 
 from barloom.plans.panels_sql import close_before, rolling
 from barloom.plans.shared_sql import FINITE_BAR, INSTRUMENT_KEY
@@ -22,6 +22,20 @@ def trade_bars(interval: str, hours: str = "true") -> str:
     """
 
 
+TICK_QUOTE_FILL = """
+SELECT tick_id, con_id, tick_time,
+       last_value(bid IGNORE NULLS) OVER so_far AS bid_px, last_value(ask IGNORE NULLS) OVER so_far AS ask_px,
+       bid IS NULL AND count(bid) OVER so_far > 0 AS bid_filled,
+       ask IS NULL AND count(ask) OVER so_far > 0 AS ask_filled
+FROM (
+    SELECT DISTINCT tick_id, con_id, tick_time,
+           CASE WHEN isfinite(bid_px) AND bid_px > 0 THEN bid_px END AS bid,
+           CASE WHEN isfinite(ask_px) AND ask_px > 0 THEN ask_px END AS ask
+    FROM ticks
+)
+WINDOW so_far AS (PARTITION BY con_id ORDER BY tick_time, tick_id)
+"""
+
 TRADE_BARS_MINUTE = trade_bars("1 minute")
 
 QUOTE_BARS_FIVE_MINUTE = f"""

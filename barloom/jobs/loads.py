@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.errors import ValidationError
@@ -13,46 +13,120 @@ from barloom.operators.cleaning import clean_history, latest_bars
 from barloom.operators.features import add_daily_features
 from barloom.operators.panels import base_columns, restrict_to_members
 from barloom.operators.quality import strict_verdicts
+from barloom.operators.sizing import as_lookup
 from barloom.reporting import report_panel_size
-from barloom.session import sibling_session
-from barloom.sources.downloads import read_downloads
+from barloom.schemas import PRICES
+from barloom.sources.downloads import missing_headers, read_downloads, screen_downloads
 from barloom.sources.offenders import save_offenders
-from barloom.sources.securities import parse_security_days, read_extracts
+from barloom.sources.securities import LOADED, TOO_LONG, TOO_SHORT, count_outcomes, judge_records, read_extracts
 from barloom.sources.tables import SnapshotTable
+from barloom.workspace import checkpoint, written
 
 log = logging.getLogger(__name__)
 
 
+class ExtractLoad(NamedTuple):
+    """The clean ``rows`` and the ``rejected`` records as read back, and the ``accounts`` of each extract."""
+
+    rows: DataFrame
+    rejected: DataFrame
+    accounts: DataFrame
+
+    def report(self) -> DataFrame:
+        """Every rejected record with the accounts of its extract. An extract without any has one row of its own."""
+        with_rejects = self.rejected.join(as_lookup(self.accounts), "source_file")
+        return with_rejects.unionByName(self.accounts.where("n_rejected = 0"), allowMissingColumns=True)
+
+
 def load_security_file(
-    spark: SparkSession, extracts: str | Sequence[str], table_dir: str, multiline: bool = False
-) -> DataFrame:
-    """Parse the research vendor's CSV extracts into one table, replacing an earlier one, and return it as read back.
+    spark: SparkSession,
+    extracts: str | Sequence[str],
+    table_dir: str,
+    multiline: bool = False,
+    fail_on_long_records: bool = False,
+) -> ExtractLoad:
+    """Parse the research vendor's CSV extracts into one table, with ragged records in ``<table_dir>/rejected``.
+
+    Both tables replace earlier ones. A record with too many fields usually has an unquoted comma; with
+    ``fail_on_long_records`` it raises ``ValidationError`` before either table is written.
 
-    The extracts are read once. Their rows are counted on the way, and the stored count and types are verified.
+    The extracts are parsed once. Afterwards the stored types are verified, and that the stored rows, the filtered
+    records and the stored rejects add up to the records read.
     """
-    # An Observation leaves its session unable to score some MLlib models, so the caller's session is spared.
-    parsed, passing = parse_security_days(read_extracts(sibling_session(spark), extracts, multiline)), Observation()
-    table = SnapshotTable(spark, table_dir)
-    table.replace(parsed.observe(passing, F.count("*").alias("rows")))
-    stored = table.read()
-    n_expected, n_stored = passing.get["rows"], stored.count()
-    if n_stored != n_expected or stored.dtypes != parsed.dtypes:
-        raise ValidationError(f"Wrote {n_expected} rows of {parsed.dtypes} but read {n_stored} rows of {stored.dtypes}")
-    log.info("Loaded and verified %d security days in %s", n_stored, table.path)
-    return stored
+    judged = written(judge_records(read_extracts(spark, extracts, multiline)), "vendor-records")
+    outcome = F.col("outcome")
+    if fail_on_long_records and (record := judged.where(outcome == TOO_LONG).first()):
+        raise ValidationError(f"{record.source_file} has a record with too many fields: {record.record_text}")
+
+    ragged = judged.where(outcome.isin(TOO_SHORT, TOO_LONG)).withColumnRenamed("outcome", "reason").drop("day")
+    rejected = save_offenders(ragged, "records with too few or too many fields", f"{table_dir}/rejected")
+    parsed, table = judged.where(outcome == LOADED).select("day.*"), SnapshotTable(spark, table_dir)
+    table.replace(parsed)
+
+    stored, accounts = table.read(), checkpoint(count_outcomes(judged))
+    n_read, n_filtered = (total or 0 for total in accounts.agg(F.sum("n_read"), F.sum("n_filtered")).first())
+    parts = stored.count(), n_filtered, rejected.count()
+    summary = "{} records read: {} loaded, {} filtered and {} rejected".format(n_read, *parts)
+    if sum(parts) != n_read or stored.dtypes != parsed.dtypes:
+        raise ValidationError(f"{table.path} doesn't read back as written: {summary}, with the types {stored.dtypes}")
+    log.info("Loaded and verified %s, %s", table.path, summary)
+    return ExtractLoad(stored, rejected, accounts)
 
 
 def load_downloads(
     spark: SparkSession,
     landing_dir: str,
     table_dir: str,
-    start: dt.date,
-    end: dt.date,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
     tickers: str | Sequence[str] | None = None,
-    file_format: str = "parquet",
 ) -> DataFrame:
-    """Save ``read_downloads`` as the raw table, replacing an earlier one, log its size and return it as read back."""
-    raw = SnapshotTable(spark, table_dir).replace(read_downloads(spark, landing_dir, start, end, tickers, file_format))
+    """Save the downloads of ``tickers``, or all, as the raw table, and return it as read back.
+
+    It replaces an earlier one. ``end`` is exclusive. A wanted download that is incomplete or faulty is an error before
+    the table is written.
+    """
+    return _save_raw(read_downloads(screen_downloads(spark, landing_dir, tickers), start, end), table_dir)
+
+
+class Intake(NamedTuple):
+    """The raw table's ``rows`` as read back, and a ``report`` with one row per download."""
+
+    rows: DataFrame
+    report: DataFrame
+
+
+def intake_downloads(
+    spark: SparkSession,
+    landing_dir: str,
+    table_dir: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    tickers: str | Sequence[str] | None = None,
+) -> Intake:
+    """As ``load_downloads``, but incomplete downloads load nothing and are listed in ``<table_dir>/incomplete``.
+
+    The report has each ``ticker`` with its ``missing_columns``, the number of its saved rows as ``n_loaded``, their
+    ``first_date`` and ``last_date``, and the prices and volume of that last day.
+    """
+    files = screen_downloads(spark, landing_dir, tickers)
+    verdicts = missing_headers(files)
+    incomplete = verdicts.where(F.isnotnull("missing_columns"))
+    raw = _save_raw(read_downloads(files.join(incomplete, "ticker", "left_anti"), start, end), table_dir)
+    save_offenders(incomplete, "downloads without a required column", f"{table_dir}/incomplete")
+
+    values = (*PRICES, "adj_close", "volume")
+    loaded = raw.groupBy("ticker").agg(
+        F.count("*").alias("n_loaded"),
+        F.min("trade_date").alias("first_date"),
+        F.max(F.struct(F.col("trade_date").alias("last_date"), "fetched_at", *values)).alias("last"),
+    )
+    report = verdicts.join(loaded, "ticker", "left").fillna(0, ["n_loaded"])
+    return Intake(raw, report.select("*", "last.*").drop("last", "fetched_at"))
+
+
+def _save_raw(rows: DataFrame, table_dir: str) -> DataFrame:
+    raw = SnapshotTable(rows.sparkSession, table_dir).replace(rows)
     report_panel_size(raw, f"Raw table {table_dir}")
     return raw
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Windows and fits do much work per byte, so small partitions stay apart for as long as cores are idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The research table has one sorted file per bucket, so windows along time need no sort either.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Let Spark reclaim a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than building the expression.
@@ -34,14 +36,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def sibling_session(spark: SparkSession) -> SparkSession:
-    """A new session on the same cluster, with the settings that ``spark`` has now."""
-    sibling = spark.newSession()
-    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(name, value)
-    return sibling
-
-
 @contextlib.contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what the session had."""

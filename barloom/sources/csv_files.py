@@ -1,4 +1,11 @@
-"""CSV settings under which every text reads back as it was written."""
+"""CSV settings under which every text reads back as it was written, and a reader that keeps ragged records."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+RAGGED_RECORD = "_ragged_record"
 
 # Spark's defaults escape with a backslash, trim values when writing and guess the line ending when reading.
 LOSSLESS_CSV = {
@@ -14,3 +21,21 @@ LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
 }
+
+
+def read_text_fields(spark: SparkSession, paths: str | list[str], names: Sequence[str], **options) -> DataFrame:
+    """The fields below the header as text, and as ``RAGGED_RECORD`` the whole of a record with fewer or more of them.
+
+    The other fields of a ragged record may be shifted, and must not be used. Blank lines are no records.
+    """
+    schema = StructType([StructField(name, StringType()) for name in (*names, RAGGED_RECORD)])
+    strict = {
+        "header": True,
+        "escape": '"',
+        "recursiveFileLookup": True,
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": RAGGED_RECORD,
+        # Spark counts a record's fields only if it tokenises them all, also those that the query doesn't use.
+        "columnPruning": False,
+    }
+    return spark.read.schema(schema).options(**strict | options).csv(paths)

@@ -1,127 +1,118 @@
-"""Daily prices that a public site delivers as one download per ticker."""
+"""Daily prices that a public site delivers as one download per ticker, in layouts that change over the years.
+
+Every wanted file is first screened for its layout. The files of each layout are then read together, by Spark's own
+reader and with a declared schema, so that no file's columns or types can affect another's.
+"""
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import ValidationError
-from barloom.functions.dates import ONE_DAY
 from barloom.functions.parsing import parse_date, parse_number, parse_whole
-from barloom.operators.panels import clip_dates, null_non_finite
+from barloom.operators.panels import null_non_finite, stack_panels
 from barloom.reporting import small_frame
-from barloom.schemas import BAR_VALUES, PRICE_DOWNLOADS, PRICES
+from barloom.schemas import PRICE_DOWNLOADS
 from barloom.sources.catalogues import as_names
-from barloom.sources.files import Files
-from barloom.workspace import checkpoint
-
-# The site's own headers, in lower case, and the raw table's columns for them.
-SITE_HEADERS = {
-    "date": "trade_date",
-    "open": "open_px",
-    "high": "high_px",
-    "low": "low_px",
-    "close": "close_px",
-    "adj close": "adj_close",
-    "volume": "volume",
+from barloom.sources.csv_files import RAGGED_RECORD, read_text_fields
+from barloom.sources.files import Files, literal_path
+from barloom.sources.layouts import SITE_HEADERS, Layout, layout_of
+from barloom.sources.naming import file_path, named_for
+from barloom.workspace import checkpoint, written
+
+REQUIRED_HEADERS = ("Date", "Open", "High", "Low", "Close", "Volume")
+
+_TEXT_PARSERS = {
+    "date": lambda text: parse_date(F.regexp_extract(F.trim(text), "^[^ T]*", 0)),
+    "double": parse_number,
+    "bigint": parse_whole,
 }
 
-# A folder name cannot hold the empty text, so Spark writes this instead.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-
 
-def read_downloads(
-    spark: SparkSession,
-    landing_dir: str,
-    start: dt.date,
-    end: dt.date,
-    tickers: str | Sequence[str] | None = None,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Stack the downloads of ``tickers``, or of all, from ``start`` inclusive to ``end`` exclusive. Nothing is cleaned.
+def screen_downloads(spark: SparkSession, landing_dir: str, tickers: str | Sequence[str] | None = None) -> DataFrame:
+    """``ticker``, ``path``, ``layout`` and the ``missing`` required headers of every file of ``tickers``, or of all.
 
     A download doesn't say whose prices it holds, so it is named for its ticker: ``<name>.csv``, ``<name>.parquet`` or
-    any files in a folder ``ticker=<name>``. Its headers, the site's or the raw table's, say what each column is, in any
-    order and case. The adjusted close and the fetch time may be absent. A missing date, price or volume column and a
-    row without a readable date raise ``ValidationError`` straight away. If nothing has landed, there are no rows.
+    any files in a folder ``ticker=<name>``. Its content tells its format, and its headers, the site's or the raw
+    table's, say what each column is, in any order and case. Other tickers' files are never opened. A file without a
+    single byte hasn't landed yet, and neither has anything in a folder that is absent.
+    """
+    if Files(spark, landing_dir).exists(landing_dir):
+        files = spark.read.load(literal_path(landing_dir), "binaryFile", recursiveFileLookup=True)
+        files = files.select(named_for("ticker").alias("ticker"), "path", "content")
+    else:
+        files = small_frame(spark, [], "ticker string, path string, content binary")
+    if tickers is not None:
+        files = files.where(F.col("ticker").isin(as_names(tickers)))
+    screened = files.select("ticker", "path", layout_of(F.col("content"), F.col("ticker")).alias("layout"))
+    absent = (F.when(~F.array_contains("layout.columns", SITE_HEADERS[name]), name) for name in REQUIRED_HEADERS)
+    return checkpoint(screened).withColumn("missing", F.array_compact(F.array(*absent)))
+
+
+def missing_headers(files: DataFrame) -> DataFrame:
+    """One row per ``ticker`` of ``screen_downloads``. ``missing_columns`` lists what its files lack, or is null."""
+    missing = F.array_intersect(F.lit(list(REQUIRED_HEADERS)), F.flatten(F.collect_set("missing")))
+    return files.groupBy("ticker").agg(F.nullif(F.array_join(missing, ","), F.lit("")).alias("missing_columns"))
+
+
+def read_downloads(files: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Stack ``files`` of ``screen_downloads``, from ``start`` inclusive to ``end`` exclusive. Nothing is cleaned.
+
+    The adjusted close and the fetch time may be absent. A missing required column, a row without a readable date and
+    a record with too few or too many fields raise ``ValidationError`` straight away. Each file is parsed once.
     """
-    if file_format not in ("parquet", "csv"):
-        raise ValueError(f"Unknown download format {file_format!r}; use 'parquet' or 'csv'")
-    has_folder = Files(spark, landing_dir).exists(landing_dir)
-    texts = spark.read.text(landing_dir, wholetext=True, recursiveFileLookup=True) if has_folder else None
-    if texts is None or texts.select("_metadata.file_name").isEmpty():
+    spark = files.sparkSession
+    if incomplete := files.where(F.size("missing") > 0).orderBy("path").first():
+        raise ValidationError(f"{incomplete.path} lacks the columns {', '.join(incomplete.missing)}")
+    # Spark plans a scan from the list of its files, so that list is all that has to be collected.
+    groups = files.groupBy("layout").agg(F.collect_list("path")).collect()
+    if not groups:
         return small_frame(spark, [], PRICE_DOWNLOADS)
-    is_wanted = F.lit(True) if tickers is None else F.col("ticker").isin(as_names(tickers))
-    if file_format == "csv":
-        downloads = _from_csv(texts.withColumns(_origin()).where(is_wanted))
+    rows = stack_panels(_read_layout(spark, Layout(*layout), paths) for layout, paths in groups)
+    is_outside = F.coalesce((F.col("trade_date") < start) | (F.col("trade_date") >= end), F.lit(False))
+    rows = written(rows.where(~is_outside | F.isnotnull("suspect")), "downloads")
+
+    suspects = rows.where(F.isnotnull("suspect")).groupBy("suspect").count().select("suspect.*", "count")
+    if faulty := suspects.where("is_ragged OR count > label_rows").orderBy("path").first():
+        fault = "records with too few or too many fields" if faulty.is_ragged else "rows without a readable date"
+        raise ValidationError(f"{faulty.path} has {fault}")
+    return rows.where(F.isnull("suspect")).drop("suspect")
+
+
+def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
+    """The raw table's columns, and ``suspect`` on the rows that are either further header rows or faulty."""
+    paths = list(map(literal_path, paths))
+    fields = StructType.fromDDL(layout.schema).fields
+    if layout.file_format == "csv":
+        is_filled = F.trim(F.concat_ws("", *(field.name for field in fields))) != ""
+        rows = read_text_fields(spark, paths, [field.name for field in fields], multiLine=True).where(is_filled)
+        is_ragged = F.isnotnull(RAGGED_RECORD)
     else:
-        stored = spark.read.parquet(landing_dir, mergeSchema=True, recursiveFileLookup=True)
-        downloads = _from_parquet(stored, landing_dir).where(is_wanted)
-    if undated := downloads.where(F.isnull("trade_date")).agg(F.min("download")).first()[0]:
-        raise ValidationError(f"{undated} has rows without a readable date")
-    return null_non_finite(clip_dates(downloads.drop("download"), start, end - ONE_DAY))
-
-
-def _origin(*stated_ticker: Column) -> dict[str, Column]:
-    """The file of each row, and the ticker that its folder, the row itself or else the file is named for."""
-
-    def unescaped(name: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-    path = unescaped(F.col("_metadata.file_path"))
-    folder, stem = F.regexp_extract(path, ".*/ticker=([^/]+)/", 1), F.regexp_extract(path, r"([^/]*)\.[^./]*$", 1)
-    from_folder = F.when(folder == _EMPTY_NAME, "").when(folder != "", unescaped(folder))
-    return {"ticker": F.coalesce(from_folder, *stated_ticker, stem), "download": path}
-
-
-def _columns_of(headers: Iterable[str], download: str) -> list[str]:
-    """The raw table's name for each header."""
-    columns = [SITE_HEADERS.get(header.strip().lower(), header.strip().lower()) for header in headers]
-    if missing := [name for name in ("trade_date", *BAR_VALUES) if name not in columns]:
-        raise ValidationError(f"{download} lacks the columns {', '.join(missing)}")
-    return columns
-
-
-def _from_parquet(stored: DataFrame, landing_dir: str) -> DataFrame:
-    """The declared columns from the union of the files' own."""
-    named = list(zip(_columns_of(stored.columns, landing_dir), stored.columns))
-
-    def sources(name: str) -> list[Column]:
-        return [F.col(f"`{header}`") for column, header in named if column == name]
-
-    values = (
-        F.coalesce(*(value.cast(field.dataType) for value in [*sources(field.name), F.lit(None)])).alias(field.name)
-        for field in StructType.fromDDL(PRICE_DOWNLOADS)[1:]
-    )
-    return stored.select(*(value.alias(name) for name, value in _origin(*sources("ticker")).items()), *values)
-
-
-def _from_csv(files: DataFrame) -> DataFrame:
-    """The declared columns from whole files, each read by its own header. The calendar bounds a download's size."""
-    lines = F.filter(F.split(F.btrim("value", F.lit("\ufeff")), "\r?\n"), lambda line: F.trim(line) != "")
-    files = checkpoint(files.select("ticker", "download", lines.alias("lines"))).where(F.size("lines") > 0)
-    files = files.withColumn("header", F.translate(F.get("lines", 0), '"', ""))
-    examples = files.groupBy("header").agg(F.min("download")).collect()
-    layouts = [(header, _columns_of(header.split(","), download)) for header, download in examples]
-
-    fields = [f"field_{position}" for position in range(max((len(columns) for _, columns in layouts), default=1))]
-    record = F.from_csv("line", ", ".join(f"{field} string" for field in fields), {"escape": '"'})
-    rows = (
-        files.join(small_frame(files.sparkSession, layouts, "header string, columns array<string>"), "header")
-        .withColumn("line", F.explode(F.slice("lines", 2, F.size("lines"))))
-        .select("ticker", "download", "columns", F.inline(F.array(record)))
-    )
-
-    def text(name: str) -> Column:
-        return F.get(F.array(*fields), (F.array_position("columns", name) - 1).cast("int"))
-
-    return rows.select(
-        "ticker",
-        "download",
-        parse_date(F.regexp_extract(F.trim(text("trade_date")), "^[^ T]*", 0)).alias("trade_date"),
-        *(parse_number(text(name)).alias(name) for name in (*PRICES, "adj_close")),
-        parse_whole(text("volume")).alias("volume"),
-        text("fetched_at").try_cast("timestamp_ntz").alias("fetched_at"),
-    )
+        rows, is_ragged = spark.read.schema(layout.schema).parquet(*paths), F.lit(False)
+
+    def value(column: str, kind: str) -> Column:
+        if column not in layout.columns:
+            return F.lit(None).cast(kind)
+        field = fields[layout.columns.index(column)]
+        return _converted(F.col(f"`{field.name}`"), field.dataType.simpleString(), kind)
+
+    columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(PRICE_DOWNLOADS)[1:]}
+    values = {column: value(column, kind) for column, kind in columns.items()}
+    label_rows = F.lit(layout.label_rows).alias("label_rows")
+    note = F.struct(file_path().alias("path"), is_ragged.alias("is_ragged"), label_rows)
+    values["suspect"] = F.when(is_ragged | F.isnull(values["trade_date"]), note)
+    tagged = {"ticker": named_for("ticker"), **values}
+    return null_non_finite(rows.select(*(value.alias(name) for name, value in tagged.items())))
+
+
+def _converted(value: Column, stored: str, wanted: str) -> Column:
+    """``value`` as the ``wanted`` type; null where it is malformed, or has a fraction that the type can't hold."""
+    is_written_out = stored == "string" or (wanted == "date" and stored.endswith("int"))
+    if is_written_out and wanted in _TEXT_PARSERS:
+        return _TEXT_PARSERS[wanted](value.cast("string"))
+    if wanted == "bigint" and not stored.endswith("int"):
+        return F.when(value.try_cast(wanted) == value, value.try_cast(wanted))
+    return value.try_cast(wanted)

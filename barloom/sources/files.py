@@ -6,6 +6,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that a reader would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds ``root``, which may be any that Spark can reach."""
 
@@ -24,8 +29,7 @@ class Files:
 
     def last_child(self, folder: str, suffix: str) -> str | None:
         """The greatest name in ``folder`` that ends in ``suffix``, without handing all names over to Python."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        matches = self._system.globStatus(self._path(f"{literal}/*{suffix}"))
+        matches = self._system.globStatus(self._path(f"{literal_path(folder)}/*{suffix}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:

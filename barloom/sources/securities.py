@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from barloom.errors import ValidationError
 from barloom.functions.parsing import empty_to_null, parse_date, parse_number, parse_whole
@@ -13,31 +12,45 @@ from barloom.operators.cleaning import forward_fill
 from barloom.operators.panels import stack_panels
 from barloom.schemas import SECURITY_FIELDS
 from barloom.sources.catalogues import as_names
-from barloom.sources.csv_files import LOSSLESS_CSV
+from barloom.sources.csv_files import LOSSLESS_CSV, RAGGED_RECORD, read_text_fields
+from barloom.sources.naming import named_for
 
 # The vendor's codes for the three main exchanges.
 MAIN_EXCHANGES = (1, 2, 3)
 
+LOADED, FILTERED, TOO_SHORT, TOO_LONG = "loaded", "filtered", "too_short", "too_long"
+
 _SPLITTABLE_CSV = {name: value for name, value in LOSSLESS_CSV.items() if name not in ("multiLine", "lineSep")}
+# A quoted field, up to its closing quote if it has one.
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
 def read_extracts(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False) -> DataFrame:
-    """The twelve kept fields of all extracts, as text.
+    """Every record of all extracts: ``source_file``, the twelve kept fields as text, ``reason`` and ``record_text``.
+
+    The last two are null unless a record has fewer or more fields than its header. It is then "too_short" or
+    "too_long", comes with its whole text, and has null in every field, since those may be shifted.
 
     Each path is a file, a folder or a glob whose files share a header. Between paths, columns may differ in order,
-    case and number. Spark splits large files across tasks unless ``multiline`` allows line breaks inside values.
+    case and number. An extract is named for its file, or for a folder ``source_file=<name>`` of several. Spark splits
+    large files across tasks unless ``multiline`` allows line breaks inside values.
     """
     options = LOSSLESS_CSV if multiline else _SPLITTABLE_CSV
+    record = F.col(RAGGED_RECORD)
+    n_fields = F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(",")) + 1
 
     def read(path: str) -> DataFrame:
-        header = spark.read.options(**options).csv(path).columns
+        header = spark.read.options(**options).csv(path, recursiveFileLookup=True).columns
         fields = {"date_text" if name.lower() == "date" else name.lower(): name for name in header}
         missing = [field for field in SECURITY_FIELDS if field not in fields]
         if missing:
             raise ValidationError(f"{path} lacks the columns {', '.join(missing)}")
-        as_text = StructType([StructField(name, StringType()) for name in header])
-        extract = spark.read.schema(as_text).options(**options).csv(path)
-        return extract.select(*(F.col(fields[field]).alias(field) for field in SECURITY_FIELDS))
+        return read_text_fields(spark, path, header, **options).select(
+            named_for("source_file").alias("source_file"),
+            *(F.when(F.isnull(record), F.col(fields[field])).alias(field) for field in SECURITY_FIELDS),
+            F.when(n_fields > len(header), TOO_LONG).when(F.isnotnull(record), TOO_SHORT).alias("reason"),
+            record.alias("record_text"),
+        )
 
     return stack_panels(map(read, as_names(paths)))
 
@@ -47,14 +60,39 @@ def parse_security_days(extracts: DataFrame, exchanges: Sequence[int] = MAIN_EXC
 
     The minus sign with which the vendor marks a quote midpoint is removed from the price.
     """
-    return extracts.where(parse_whole("exchcd", "int").isin(list(exchanges))).select(
+    return extracts.where(_is_listed(exchanges)).select(*_typed_fields())
+
+
+def judge_records(records: DataFrame, exchanges: Sequence[int] = MAIN_EXCHANGES) -> DataFrame:
+    """Every row of ``read_extracts`` with its ``outcome``: "loaded", "filtered" or the reason for rejecting it.
+
+    A loaded record has its row of ``parse_security_days`` as ``day``, and a rejected one keeps its ``record_text``.
+    """
+    outcome = F.coalesce("reason", F.when(_is_listed(exchanges), LOADED).otherwise(FILTERED))
+    day = F.when(F.col("outcome") == LOADED, F.struct(*_typed_fields())).alias("day")
+    return records.withColumn("outcome", outcome).select("source_file", "outcome", "record_text", day)
+
+
+def count_outcomes(judged: DataFrame) -> DataFrame:
+    """Per ``source_file`` of ``judge_records``, how many records were read, loaded, filtered and rejected."""
+    outcomes = {"n_loaded": [LOADED], "n_filtered": [FILTERED], "n_rejected": [TOO_SHORT, TOO_LONG]}
+    counts = (F.count_if(F.col("outcome").isin(own)).alias(name) for name, own in outcomes.items())
+    return judged.groupBy("source_file").agg(F.count("*").alias("n_read"), *counts)
+
+
+def _is_listed(exchanges: Sequence[int]) -> Column:
+    return parse_whole("exchcd", "int").isin(list(exchanges))
+
+
+def _typed_fields() -> list[Column]:
+    return [
         parse_whole("permno").alias("permno"),
         parse_date("date_text").alias("trade_date"),
         *(parse_whole(code, "int").alias(code) for code in ("shrcd", "exchcd", "siccd")),
         *(empty_to_null(name).alias(name) for name in ("ticker", "comnam")),
         F.abs(parse_number("prc")).alias("prc"),
         *(parse_number(measure).alias(measure) for measure in ("vol", "ret", "dlret", "shrout")),
-    )
+    ]
 
 
 def security_panel(security_days: DataFrame) -> DataFrame:

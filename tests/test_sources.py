@@ -90,8 +90,8 @@ def test_downloads_are_tagged_by_their_folder_and_replace_the_raw_table(spark, t
 SITE_HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
 
 
-def load_site(spark, folder, file_format="csv", tickers=None):
-    return load_downloads(spark, f"{folder}/landing", f"{folder}/raw", weekday(0), weekday(9), tickers, file_format)
+def load_site(spark, folder, tickers=None):
+    return load_downloads(spark, f"{folder}/landing", f"{folder}/raw", weekday(0), weekday(9), tickers)
 
 
 def land_text(folder, name, text):
@@ -123,13 +123,15 @@ def test_the_sites_csv_headers_decide_what_each_column_is(spark, tmp_path, repor
 def test_the_sites_headers_load_from_parquet_too(spark, tmp_path):
     schema = "Volume long, `Adj Close` double, Close double, Low double, High double, Open double, Date timestamp_ntz"
     write_file(small_frame(spark, [(7, 1.4, 1.5, 0.5, 2.0, 1.0, at(0))], schema), tmp_path / "landing" / "OFF.parquet")
-    assert tuples(load_site(spark, tmp_path, "parquet")) == [("OFF", MONDAY, 1, 2, 0.5, 1.5, 1.4, 7, None)]
+    assert tuples(load_site(spark, tmp_path)) == [("OFF", MONDAY, 1, 2, 0.5, 1.5, 1.4, 7, None)]
 
 
 @pytest.mark.parametrize(
     ("text", "error"),
     [
-        ("Date,Open,High,Low,Volume\n2024-01-02,1,1,1,1", "BAD.csv lacks the columns close_px"),
+        ("Date,Open,High,Low,Volume\n2024-01-02,1,1,1,1", "BAD.csv lacks the columns Close"),
+        (f"{SITE_HEADER}\n2024-01-02,1,234.5,1,1,1,1,1", "too few or too many fields"),
+        (f"{SITE_HEADER}\n,BAD,BAD,BAD,BAD,BAD,BAD\n,1,1,1,1,1,1", "readable date"),
         (f"{SITE_HEADER}\nsoon,1,1,1,1,1,1", "readable date"),
     ],
 )
@@ -143,15 +145,14 @@ def test_a_faulty_download_is_an_error_before_anything_is_written(spark, tmp_pat
 
 def test_parquet_with_unknown_headers_is_an_error_not_an_empty_table(spark, tmp_path):
     write_file(small_frame(spark, [(MONDAY, 1.0)], "day date, last double"), tmp_path / "landing" / "A.parquet")
-    with pytest.raises(ValidationError, match="trade_date"):
-        load_site(spark, tmp_path, "parquet")
+    with pytest.raises(ValidationError, match="lacks the columns Date, Open, High, Low, Close, Volume"):
+        load_site(spark, tmp_path)
     assert not (tmp_path / "raw").exists()
 
 
-@pytest.mark.parametrize("file_format", ["csv", "parquet"])
-def test_a_missing_or_empty_landing_folder_gives_an_empty_table(spark, tmp_path, file_format):
+def test_a_missing_or_empty_landing_folder_gives_an_empty_table(spark, tmp_path):
     for _ in range(2):
-        raw = load_site(spark, tmp_path, file_format)
+        raw = load_site(spark, tmp_path)
         assert (raw.count(), raw.dtypes) == (0, small_frame(spark, [], schemas.PRICE_DOWNLOADS).dtypes)
         (tmp_path / "landing").mkdir(exist_ok=True)
 
@@ -204,7 +205,7 @@ def test_extracts_of_different_layouts_load_as_one_table(spark, tmp_path):
     )
     extracts = [str(tmp_path / "old.csv"), str(tmp_path / "new.csv")]
     load_security_file(spark, extracts[0], str(tmp_path / "table"))
-    assert tuples(load_security_file(spark, extracts, str(tmp_path / "table"))) == [
+    assert tuples(load_security_file(spark, extracts, str(tmp_path / "table")).rows) == [
         (None, None, None, 1, None, None, None, None, None, 0.5, -1, None),
         (5000000001, weekday(1), 11, 3, None, "ABC", 'ABC, INC. "NEW"', 12.5, -99, None, None, 7),
     ]

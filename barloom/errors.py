@@ -13,5 +13,9 @@ class MissingTableError(FileNotFoundError):
     """A stored table that a job builds on is absent or empty."""
 
 
+class MissingModelError(FileNotFoundError):
+    """A model that a job scores with has not been saved."""
+
+
 class NotFittedError(RuntimeError):
     """A classifier was used before it was fitted."""

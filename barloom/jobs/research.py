@@ -1,5 +1,6 @@
-"""The research workflows: backtest a signal, study a direction model, and forecast with one."""
+"""The research workflows: serve features, backtest a signal, study a direction model, and forecast with one."""
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,11 +15,14 @@ from barloom.models.classifiers import Classifier, Logistic
 from barloom.models.evaluation import coefficient_ranking, fit_model, score_rows, walk_forward_scores
 from barloom.operators.backtest import WEEKLY_QUINTILES, Strategy, long_short_returns, performance
 from barloom.operators.datasets import build_dataset, class_balance
-from barloom.operators.features import MODEL_INPUTS
+from barloom.operators.features import MODEL_INPUTS, add_daily_features
 from barloom.operators.metrics import report_scorecard, scorecard
-from barloom.operators.panels import latest_versions
+from barloom.operators.panels import clip_dates, latest_versions
+from barloom.operators.skipping import read_members
 from barloom.operators.splits import TRAIN, split_dataset, walk_forward_folds
 from barloom.operators.weighting import summarize_exposures
+from barloom.sources.catalogues import members_of
+from barloom.sources.offenders import Partial, save_offenders
 from barloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -26,6 +30,27 @@ log = logging.getLogger(__name__)
 LASSO = Logistic(c=0.1, l1_ratio=1.0)
 
 
+def request_features(
+    store: UniverseStore,
+    universes: DataFrame,
+    requested: str,
+    start: dt.date,
+    end: dt.date,
+    skipped_dir: str | None = None,
+) -> Partial:
+    """The daily features of the ``requested`` universe from ``start`` to ``end``, both inclusive, without a backfill.
+
+    Bars come from the research table of ``store``, which must exist and is left unchanged; only the members' parts of
+    it are read. A member's whole stored history serves as warm-up, so no value depends on what else is requested.
+    Members without stored rows are saved and returned as ``skipped``, with a warning.
+    """
+    members = members_of(universes, requested)
+    history = read_members(store.research.read(), members)
+    absent = members.join(history.select("ticker").distinct(), "ticker", "left_anti")
+    skipped = save_offenders(absent, f"members of {requested} without rows in {store.universe}", skipped_dir)
+    return Partial(clip_dates(add_daily_features(clip_dates(history, end=end)), start), skipped)
+
+
 class Backtest(NamedTuple):
     """A strategy's returns per weighting and period, and its performance per weighting."""
 
@@ -79,7 +104,7 @@ def run_direction_study(
 
     Logs the rows dropped, the class balance, the scorecard and, for a logistic model, the coefficients by size.
     """
-    dataset = split_dataset(_reported_dataset(panel, inputs, horizon), test_share, split_method)
+    dataset = split_dataset(reported_dataset(panel, inputs, horizon), test_share, split_method)
     model = fit_model(dataset, classifier, inputs)
     if isinstance(model, Logistic):
         ranking = coefficient_ranking(panel.sparkSession, model).orderBy("row_no").collect()
@@ -99,13 +124,14 @@ def forecast_next_day(
     history, production = store.research_features(), store.production.read()
     if not store.published_for():
         return score_rows(production.select("ticker", "trade_date"), None)
-    model = fit_model(_reported_dataset(history, inputs).withColumn("split", F.lit(TRAIN)), classifier, inputs)
+    model = fit_model(reported_dataset(history, inputs).withColumn("split", F.lit(TRAIN)), classifier, inputs)
     last_day = store.research.read().agg(F.max("trade_date")).first()[0]
     scored = score_rows(production.where(F.col("trade_date") > last_day), model)
     return scored.select("ticker", "trade_date", "probability", "predicted")
 
 
-def _reported_dataset(panel: DataFrame, inputs: Sequence[str], horizon: int = 1) -> DataFrame:
+def reported_dataset(panel: DataFrame, inputs: Sequence[str], horizon: int = 1) -> DataFrame:
+    """``build_dataset`` for the direction ``horizon`` bars ahead, after logging its class balance."""
     dataset = build_dataset(panel, inputs, horizon)
     log.info("Class balance: %d down, %d up, up ratio %s", *class_balance(dataset).first())
     return dataset

@@ -35,9 +35,14 @@ def clip_dates(
     return frame
 
 
+def retention_start(as_of: dt.date, years: int = RETENTION_YEARS) -> dt.date:
+    """The first day that ``retain_recent`` keeps."""
+    return months_before(as_of, 12 * years)
+
+
 def retain_recent(panel: DataFrame, as_of: dt.date, years: int = RETENTION_YEARS) -> DataFrame:
     """Rows dated at most ``years`` calendar years before ``as_of``."""
-    return clip_dates(panel, start=months_before(as_of, 12 * years))
+    return clip_dates(panel, start=retention_start(as_of, years))
 
 
 def rebalance_rows(panel: DataFrame, weekday: int = TUESDAY, time: str = "trade_date") -> DataFrame:

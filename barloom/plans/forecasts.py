@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.jobs.daily import run_daily_update
 from barloom.jobs.research import LASSO, forecast_next_day, run_direction_study
+from barloom.jobs.scoring import score_side_by_side, train_models
 from barloom.models import evaluation
 from barloom.models.classifiers import Classifier, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.per_ticker import per_ticker_scores
@@ -16,6 +17,7 @@ from barloom.plans.datasets import SPLIT_COLUMNS, labelled_dataset
 from barloom.plans.inputs import backfilled, examples
 from barloom.plans.panels import feature_panel
 from barloom.plans.parameters import AS_OF, UNIVERSE
+from barloom.reporting import small_frame
 
 MODELS = {
     "logistic": Logistic(),
@@ -48,6 +50,17 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_next_day(store, MODELS["logistic"])
 
 
+def stored_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updated production table, scored by a logistic model and a forest that were saved before the daily run."""
+    landed, universes, store = backfilled(spark, data_dir)
+    classifiers = {"logistic": MODELS["logistic"], "forest": MODELS["forest_d5"]}
+    is_trained = store.research.exists() and train_models(store, classifiers)
+    if not is_trained or run_daily_update(landed, universes, store.root, UNIVERSE, AS_OF).blocked_by:
+        probabilities = ", ".join(f"{name}_probability double" for name in classifiers)
+        return small_frame(spark, [], f"ticker string, trade_date date, {probabilities}, trained_through date")
+    return score_side_by_side(store, list(classifiers))
+
+
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row scored by the baseline, a ridge logistic model."""
     return _scores(spark, data_dir, "logistic")

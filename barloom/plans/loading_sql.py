@@ -7,6 +7,12 @@ BACKFILL_UNIVERSE = f"""
 SELECT *, trade_date >= DATE '2024-03-09' AS in_production FROM ({cleaned(latest_bars(f"({BACKFILL_SELECTION})"))})
 """
 
+RESEARCH_TABLE_REQUEST = f"""
+SELECT * FROM ({with_features(f"SELECT * EXCLUDE (in_production) FROM ({BACKFILL_UNIVERSE})")})
+WHERE ticker IN (SELECT ticker FROM universes WHERE universe = 'watchlist')
+  AND trade_date BETWEEN DATE '2024-03-09' AND DATE '2026-03-09'
+"""
+
 BACKFILLED_BARS = f"SELECT * EXCLUDE (ret, is_outlier, in_production) FROM ({BACKFILL_UNIVERSE}) WHERE in_production"
 
 

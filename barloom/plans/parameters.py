@@ -9,6 +9,9 @@ BACKFILL_START = dt.date(2023, 1, 1)
 BACKFILL_END = dt.date(2026, 3, 9)
 AS_OF = dt.date(2026, 3, 17)
 
+# The first day for which the watchlist's features are requested.
+REQUEST_START = dt.date(2024, 3, 9)
+
 # Every calendar day after the backfill, through the as-of day.
 RUN_DAYS = tuple(BACKFILL_END + dt.timedelta(days=offset + 1) for offset in range((AS_OF - BACKFILL_END).days))
 

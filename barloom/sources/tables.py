@@ -58,14 +58,19 @@ class VersionedFolder:
             return version
         raise MissingTableError(f"No table has been written to {self.path}")
 
-    def next_number(self) -> int:
-        """The number that the next write will have."""
-        return 1 + max((version.number for version in self._attempts()), default=0)
-
-    def save(self, writer: DataFrameWriter, label: str | None = None) -> str:
-        """Run ``writer`` into the next version's folder and return that folder."""
-        path = f"{self.path}/v{self.next_number():08d}" + (f"_{label}" if label else "")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, mode="errorifexists")
+    def next_path(self, label: str | None = None) -> str:
+        """The folder for the next version."""
+        number = 1 + max((version.number for version in self._attempts()), default=0)
+        return f"{self.path}/v{number:08d}" + (f"_{label}" if label else "")
+
+    def save(self, writer: DataFrameWriter, label: str | None = None, as_table: str | None = None) -> str:
+        """Run ``writer`` into the next version's folder and return that folder. ``as_table`` also catalogues it."""
+        path = self.next_path(label)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("errorifexists")
+        if as_table:
+            writer.saveAsTable(as_table, path=path)
+        else:
+            writer.save(path)
         log.info("Wrote %s", path)
         return path
 
@@ -117,19 +122,23 @@ class PartitionedTable:
         """Replace the partitions that occur in ``frame`` by its rows there, and empty the others named in ``clear``."""
         number = self._next_number() if number is None else number
         if self._is_new(number):
-            cleared = set(map(str, clear))
-            kept = {name: folders for name, folders in self.folders(number).items() if name not in cleared}
+            kept = self._folders_without(clear, number)
             self._files.publish_text(self._manifest(number), json.dumps(kept | self._write(frame)))
 
-    def append(self, frame: DataFrame, number: int) -> None:
-        """Add the rows of ``frame``, and compact any partition that then has over ``MAX_FOLDERS_PER_PARTITION``."""
+    def append(self, frame: DataFrame, number: int, clear: Iterable = ()) -> None:
+        """Empty the partitions in ``clear``, add ``frame``, and compact any with over ``MAX_FOLDERS_PER_PARTITION``."""
         if self._is_new(number):
-            folders = self.folders(number)
+            folders = self._folders_without(clear, number)
             folders |= {name: folders.get(name, []) + added for name, added in self._write(frame).items()}
             if scattered := [own for own in folders.values() if len(own) > MAX_FOLDERS_PER_PARTITION]:
                 folders |= self._write(self._read(scattered))
             self._files.publish_text(self._manifest(number), json.dumps(folders))
 
+    def keep(self, number: int) -> None:
+        """Record that write ``number`` changes nothing, unless it has been made already."""
+        if self._is_new(number):
+            self._files.publish_text(self._manifest(number), json.dumps(self.folders(number)))
+
     def superseded(self, keep: int = 2) -> list[str]:
         """The data folders that none of the last ``keep`` manifests needs. Expire them while no writer is running."""
         last = self._next_number()
@@ -137,6 +146,10 @@ class PartitionedTable:
         needed = {folder.split("/")[1] for folders in manifests for own in folders.values() for folder in own}
         return [f"{self.path}/data/{name}" for name in self._files.children(f"{self.path}/data") if name not in needed]
 
+    def _folders_without(self, partitions: Iterable, before: int) -> dict[str, list[str]]:
+        cleared = set(map(str, partitions))
+        return {name: folders for name, folders in self.folders(before).items() if name not in cleared}
+
     def _read(self, partitions: Iterable[Iterable[str]]) -> DataFrame:
         if paths := [f"{self.path}/{folder}" for folders in partitions for folder in folders]:
             return self.spark.read.schema(self.schema).parquet(*paths)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import day_of
-from barloom.operators.panels import latest_versions, null_non_finite, stack_sources
+from barloom.functions.timeline import TICKER_DAYS
+from barloom.operators.cleaning import forward_fill, has_price
+from barloom.operators.panels import RETENTION_YEARS, latest_versions, null_non_finite, stack_sources
 from barloom.operators.sizing import as_lookup
 from barloom.schemas import BAR_VALUES
 
@@ -87,3 +89,19 @@ def first_delivered_bars(deliveries: DataFrame, marks: DataFrame) -> DataFrame:
         .where("coalesce(trade_date > greatest(_batch_mark, ticker_mark), true)")
         .select(*landed.columns)
     )
+
+
+def fill_in_turn(bars: DataFrame) -> DataFrame:
+    """Each bar as it would have entered a table that is cut to two years and cleaned after every publication.
+
+    ``published_on`` is the day that adds a bar, null if it is stored already; a ticker's later bars are never added
+    before its earlier ones. One pass stands for any number of publications. A price is carried to a bar only if the bar
+    before it survives that day's cut, and a bar is dropped if it is too old by then or its ticker has no price yet.
+    """
+    cut = F.add_months("published_on", -12 * RETENTION_YEARS)
+    entered = bars.where(F.isnull("published_on") | (F.col("trade_date") >= cut))
+    stretches = entered.withColumn("_stretch", TICKER_DAYS.earlier("trade_date") < cut)
+    stretches = stretches.withColumn("_stretch", TICKER_DAYS.so_far(F.count_if("_stretch")))
+    stretch, day = TICKER_DAYS.cut_by("_stretch"), F.expr("coalesce(published_on, DATE '0001-01-01')")
+    judged = stretches.withColumn("_is_priced", day >= stretch.overall(F.min(F.when(has_price(), day))))
+    return forward_fill(judged, timeline=stretch).where("_is_priced").drop("_stretch", "_is_priced")

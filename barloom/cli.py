@@ -10,8 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.errors import MissingTableError
-from barloom.jobs import loads, research
+from barloom.errors import MissingModelError, MissingTableError
+from barloom.jobs import loads, research, scoring
 from barloom.jobs.backfill import run_backfill
 from barloom.jobs.daily import run_daily_update
 from barloom.jobs.store import UniverseStore
@@ -19,6 +19,7 @@ from barloom.jobs.upsert import upsert_bars
 from barloom.operators.backtest import Strategy
 from barloom.operators.cleaning import clean_bars
 from barloom.operators.features import MODEL_INPUTS, add_daily_features
+from barloom.operators.quotes import fill_quotes, report_quote_fill
 from barloom.plans import datasets, forecasts, ingestion, intraday, loading, panels, portfolios, profiles, validation
 from barloom.schemas import DAILY_BARS
 from barloom.session import build_session
@@ -55,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"barloom {arguments.command}")
     try:
         return arguments.run(spark, arguments) or SUCCESS
-    except (ValueError, MissingTableError, AnalysisException) as error:
+    except (ValueError, MissingModelError, MissingTableError, AnalysisException) as error:
         # Spark appends the whole query plan to its messages.
         log.error("%s", str(error).partition("\n")[0])
         return BAD_REQUEST
@@ -93,8 +94,9 @@ def _ingest_broker(spark: SparkSession, args: Arguments) -> None:
 
 
 def _ingest_downloads(spark: SparkSession, args: Arguments) -> None:
-    """Stack per-ticker downloads into a raw table."""
-    loads.load_downloads(spark, args.landing, args.output, args.start, args.end, args.tickers, args.format)
+    """Stack per-ticker downloads of any layouts into a raw table."""
+    load = loads.intake_downloads if args.skip_incomplete else loads.load_downloads
+    load(spark, args.landing, args.output, args.start, args.end, args.tickers)
 
 
 def _ingest_macro(spark: SparkSession, args: Arguments) -> None:
@@ -110,8 +112,20 @@ def _ingest_macro(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_securities(spark: SparkSession, args: Arguments) -> None:
-    """Parse the research vendor's CSV extracts into one clean table."""
-    loads.load_security_file(spark, args.extracts, args.output, args.multiline)
+    """Parse the research vendor's CSV extracts into one clean table, setting ragged records aside."""
+    loads.load_security_file(spark, args.extracts, args.output, args.multiline, args.fail_on_long_records)
+
+
+def _fill_quotes(spark: SparkSession, args: Arguments) -> None:
+    """Save every tick once, with the bid and ask that prevail at it."""
+    report_quote_fill(SnapshotTable(spark, args.output).replace(fill_quotes(read_landed(spark, args.data, "ticks"))))
+
+
+def _request(spark: SparkSession, args: Arguments) -> None:
+    """Save a small universe's features for a range of days, from a wider universe's research table."""
+    store, request = UniverseStore(spark, args.store, args.universe), (args.members, args.start, args.end)
+    features = research.request_features(store, _universes(spark, args), *request, f"{args.output}/skipped")
+    _save(features.rows, args.output)
 
 
 def _backtest(spark: SparkSession, args: Arguments) -> None:
@@ -136,6 +150,18 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     _save(research.forecast_next_day(store, forecasts.MODELS[args.model]), args.output)
 
 
+def _train(spark: SparkSession, args: Arguments) -> int:
+    """Fit a direction classifier to a universe's research table and save it in the store."""
+    store = UniverseStore(spark, args.store, args.universe)
+    return SUCCESS if scoring.train_models(store, {args.name: forecasts.MODELS[args.model]}, args.features) else BLOCKED
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Score a universe's production table with a saved model, without fitting anything."""
+    store = UniverseStore(spark, args.store, args.universe)
+    _save(scoring.score_production(store, args.name, args.new_only), args.output)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep new daily bars, trade bars or delivery counters current from a landing folder."""
     jobs = {"new-bars": NewBarsStream, "trade-bars": TradeBarsStream, "delivery-checks": DeliveryChecksStream}
@@ -146,6 +172,8 @@ def _stream_update(spark: SparkSession, args: Arguments) -> None:
     """Keep a universe's production table current as deliveries land."""
     stream = DailyUpdateStream(spark, args.landing, args.store, _universes(spark, args), args.universe)
     stream.start(args.every).awaitTermination()
+    if args.ledger:
+        _save(stream.read_ledger(), args.ledger)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -182,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         "data": {"help": "folder of the landed tables"},
         "store": {"help": "folder of the universes' research and production tables"},
         "universe": {"help": "name of the universe"},
+        "name": {"help": "name of the saved model"},
         "config": {"help": "YAML catalogue to use instead of the landed one"},
         "landing": {"help": "folder in which files arrive"},
         "output": {"help": "folder of the table to write"},
@@ -214,9 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     broker.add_argument("--what-to-show", default="TRADES", help="the kind of price")
     broker.add_argument("--extended-hours", action="store_true")
 
-    downloads = command("ingest-downloads", _ingest_downloads, "landing output start end")
+    downloads = command("ingest-downloads", _ingest_downloads, "landing output", "start end")
     downloads.add_argument("--tickers", nargs="+")
-    downloads.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    downloads.add_argument("--skip-incomplete", action="store_true", help="list those that lack a column, and go on")
 
     series = command("ingest-macro", _ingest_macro, "data output", "config start end")
     selection = series.add_mutually_exclusive_group(required=True)
@@ -226,6 +255,12 @@ def _parser() -> argparse.ArgumentParser:
     securities = command("load-securities", _load_securities, "output")
     securities.add_argument("extracts", nargs="+", help="CSV files, folders or globs")
     securities.add_argument("--multiline", action="store_true", help="allow line breaks inside values")
+    securities.add_argument("--fail-on-long-records", action="store_true", help="stop at a record with too many fields")
+
+    command("fill-quotes", _fill_quotes, "data output")
+
+    request = command("request", _request, "data store universe start end output", "config")
+    request.add_argument("--members", required=True, help="name of the universe whose features are wanted")
 
     backtest = command("backtest", _backtest, "", "store universe data output")
     backtest.add_argument("--signal", default="mom_21_252")
@@ -243,10 +278,18 @@ def _parser() -> argparse.ArgumentParser:
     forecast = command("forecast", _forecast, "store universe output")
     forecast.add_argument("--model", choices=forecasts.MODELS, default="logistic")
 
+    train = command("train", _train, "store universe name")
+    train.add_argument("--model", choices=forecasts.MODELS, default="logistic")
+    train.add_argument("--features", nargs="+", default=MODEL_INPUTS)
+
+    score = command("score", _score, "store universe name output")
+    score.add_argument("--new-only", action="store_true", help="only the days after the model's training rows")
+
     stream = command("stream", _stream, "landing output", "every")
     stream.add_argument("job", choices=("new-bars", "trade-bars", "delivery-checks"))
 
-    command("stream-update", _stream_update, "data landing store universe", "config every")
+    update = command("stream-update", _stream_update, "data landing store universe", "config every")
+    update.add_argument("--ledger", help="folder of a table in which to save the reconciled ledger when caught up")
 
     query = command("query", _query, "data", "output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")

@@ -13,10 +13,15 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+from barloom.llm.periodic_runs import periodic_runs
+
 # Each part also costs the guess of which of the five patterns it follows.
 PART_BITS = math.log2(5)
-# Longer walks cost several parts, and a longer unit costs again each time it repeats. Both err towards "hard".
-LONGEST_PATTERN = 32
+# A walk costs one of 47 first keys and one of 6 directions, and then each further key by whether the walk turns there.
+WALK_START_BITS = math.log2(47 * 6)
+STRAIGHT_BITS = 0.5
+TURN_BITS = 2 + math.log2(5)
+SHIFT_CHANGE_BITS = 2.0
 
 # Characters that stand in for letters.
 _LEET = str.maketrans("@4310$57", "aaeiosst")
@@ -34,7 +39,6 @@ _KEYS = {
     for shifted, keys in enumerate(layers)
     for column, key in enumerate(keys)
 }
-_NEIGHBOURS = 6
 
 # Kinds of character and how many there are of each.
 _ALPHABETS = (("[a-z]", 26), ("[A-Z]", 26), ("[0-9]", 10), (r"[ -/:-@\[-`{-~]", 33), ("[^ -~]", 100))
@@ -60,7 +64,7 @@ class Part(NamedTuple):
 
 
 class GuessCost:
-    """Estimates against ``words``, the likeliest first. Time grows in proportion to the length of a value."""
+    """Estimates against ``words``, the likeliest first. Patterns may have any length, in near linear time."""
 
     def __init__(self, words: Iterable[str]):
         self._word_bits: dict[str, float] = {}
@@ -73,18 +77,15 @@ class GuessCost:
         return total_bits(self.cheapest_parts(value))
 
     def cheapest_parts(self, value: str) -> list[Part]:
-        """The segmentation of ``value`` with the least ``total_bits``."""
-        ending_at = defaultdict(list)
-        for part in self.patterns(value):
-            ending_at[part.end].append(part)
-        per_character = brute_force_bits(value)
-        costs, last_parts, run_start = [0.0], [], 0
-        for end in range(1, len(value) + 1):
-            # Brute force costs the same for each character, so only its best start so far needs remembering.
-            if costs[end - 1] < costs[run_start] + (end - 1 - run_start) * per_character:
-                run_start = end - 1
-            brute_force = Part(run_start, end, "brute_force", (end - run_start) * per_character)
-            best = min([*ending_at.pop(end, ()), brute_force], key=lambda part: costs[part.start] + part.bits)
+        """The segmentation of ``value`` with the least ``total_bits``.
+
+        Each pattern offers, for one end after another, its best parts that end there, given the ``costs`` of all
+        shorter prefixes. Stretches that can start anywhere thus never have to be listed.
+        """
+        costs, last_parts = [0.0], []
+        listed = _by_end(itertools.chain(self._words(value), _dates(value)), len(value))
+        for offers in zip(listed, _repeats(value, costs), _keyboard_walks(value, costs), _brute_force(value, costs)):
+            best = min(itertools.chain(*offers), key=lambda part: costs[part.start] + part.bits)
             costs.append(costs[best.start] + best.bits + PART_BITS)
             last_parts.append(best)
         parts, end = [], len(value)
@@ -93,10 +94,6 @@ class GuessCost:
             end = parts[-1].start
         return parts[::-1]
 
-    def patterns(self, value: str) -> Iterator[Part]:
-        """The stretches of ``value`` that follow a pattern. They may overlap."""
-        return itertools.chain(self._words(value), _dates(value), self._repeats(value), _keyboard_walks(value))
-
     def _words(self, value: str) -> Iterator[Part]:
         """Listed words in any case, also backwards or with stand-ins for letters, and with a separator after them."""
         for start in range(len(value)):
@@ -116,16 +113,6 @@ class GuessCost:
         following = bisect.bisect_left(self._alphabetical, letters)
         return following < len(self._alphabetical) and self._alphabetical[following].startswith(letters)
 
-    def _repeats(self, value: str) -> Iterator[Part]:
-        """A unit written twice or more, at the cost of the unit and of the number of times."""
-        for period in range(1, min(len(value) // 2, LONGEST_PATTERN) + 1):
-            echoes = bytes(map(str.__eq__, value, value[period:]))
-            for run in re.finditer(b"\x01{%d,}" % period, echoes):
-                for start in range(run.start(), min(run.start() + period, run.end() - period + 1)):
-                    unit, times = value[start : start + period], (run.end() - start) // period + 1
-                    if unit not in (unit + unit)[1:-1]:
-                        yield Part(start, start + times * period, "repeat", self.bits(unit) + math.log2(times))
-
 
 def total_bits(parts: Iterable[Part]) -> float:
     return math.fsum(part.bits + PART_BITS for part in parts)
@@ -137,12 +124,49 @@ def brute_force_bits(value: str) -> float:
 
 
 def _variation_bits(marked: list[bool]) -> float:
-    """The cost of guessing which characters are capitals or shifted. None, all and only the first come early."""
+    """The cost of guessing which letters are capitals. None, all and only the first come early."""
     if not any(marked):
         return 0.0
     return 1.0 if all(marked) or not any(marked[1:]) else 1 + math.log2(math.comb(len(marked), sum(marked)))
 
 
+def _by_end(parts: Iterable[Part], length: int) -> Iterator[list[Part]]:
+    ending_at = defaultdict(list)
+    for part in parts:
+        ending_at[part.end].append(part)
+    return (ending_at.pop(end, []) for end in range(1, length + 1))
+
+
+def _brute_force(value: str, costs: list[float]) -> Iterator[list[Part]]:
+    """Every character costs the same, so only the best start so far needs remembering."""
+    per_character, start = brute_force_bits(value), 0
+    for last in range(len(value)):
+        if costs[last] < costs[start] + (last - start) * per_character:
+            start = last
+        yield [Part(start, last + 1, "brute_force", (last + 1 - start) * per_character)]
+
+
+def _repeats(value: str, costs: list[float]) -> Iterator[list[Part]]:
+    """Any number of further copies of the unit just before them, which is no repeat itself, at the cost of its count.
+
+    That cost grows ever more slowly, so a start that has once fallen behind an earlier one never leads again.
+    """
+    opening = defaultdict(list)
+    for run in periodic_runs(value):
+        opening[run.start + 2 * run.period].append((run, defaultdict(list)))
+    under_way = []
+    for end in range(1, len(value) + 1):
+        under_way = [(run, phases) for run, phases in under_way if run.end >= end] + opening.pop(end, [])
+        offers = []
+        for run, phases in under_way:
+            starts = phases[end % run.period]
+            starts.append(end - run.period)
+            parts = (Part(start, end, "repeat", math.log2((end - start) // run.period + 1)) for start in starts)
+            offers.append(min(parts, key=lambda part: costs[part.start] + part.bits))
+            del starts[starts.index(offers[-1].start) + 1 :]
+        yield offers
+
+
 def _dates(value: str) -> Iterator[Part]:
     """Years, and calendar dates with the year first or last."""
     for found in re.finditer(f"(?=({_YEAR}))", value):
@@ -161,17 +185,21 @@ def _is_day_of_year(month: int, day: int) -> bool:
         return False
 
 
-def _keyboard_walks(value: str) -> Iterator[Part]:
-    """Three or more neighbouring keys, at the cost of the first key, the length, and where and how the walk turns."""
-    steps = [_keyboard_step(*pair) for pair in itertools.pairwise(value)]
-    for start in range(len(steps)):
-        turns = 0
-        for length, step in enumerate(itertools.takewhile(bool, steps[start : start + LONGEST_PATTERN]), 2):
-            if length > 2:
-                turns += step != steps[start + length - 3]
-                routes = len(_KEYS) // 2 * length * math.comb(length - 2, turns) * _NEIGHBOURS ** (turns + 1)
-                shifts = _variation_bits([_KEYS[key][2] for key in value[start : start + length]])
-                yield Part(start, start + length, "keyboard", math.log2(routes) + shifts)
+def _keyboard_walks(value: str, costs: list[float]) -> Iterator[list[Part]]:
+    """Three or more neighbouring keys. A further key adds the same to every walk, so only the best needs extending."""
+    steps = [None, *(_keyboard_step(*pair) for pair in itertools.pairwise(value))]
+    walks: list[Part] = []
+    for last, step in enumerate(steps):
+        if step and steps[last - 1]:
+            first, second, third = (_KEYS[key][2] for key in value[last - 2 : last + 1])
+            shift_changes = first + (first != second)
+            opening = Part(last - 2, last, "keyboard", WALK_START_BITS + SHIFT_CHANGE_BITS * shift_changes)
+            walk = min([*walks, opening], key=lambda part: costs[part.start] + part.bits)
+            added = (STRAIGHT_BITS if step == steps[last - 1] else TURN_BITS) + SHIFT_CHANGE_BITS * (second != third)
+            walks = [walk._replace(end=last + 1, bits=walk.bits + added)]
+        else:
+            walks = []
+        yield walks
 
 
 def _keyboard_step(first: str, second: str) -> tuple[int, bool] | None:

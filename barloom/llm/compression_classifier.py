@@ -6,6 +6,7 @@ over the bad one, per byte of text, are mapped to a probability by a logistic cu
 
 import math
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +15,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import Columns, as_bytes, valid_text, with_text_columns
+from barloom.llm.batches import Columns, as_bytes, map_slices, valid_text, with_text_columns
 from barloom.llm.compression import LEVEL, chunks, size_meter
 from barloom.workspace import checkpoint
 
 MAX_ROWS_PER_CLASS = 2_000
 DICTIONARY_BYTES = 2**16
-EXCERPT_BYTES = 2_048
+TRAINING_BLOCK_BYTES = 2**24
 # A long text soon compresses against itself, so it is cut into chunks that each start afresh from the dictionary.
 CHUNK_BYTES = 512
 FOLDS = 4
@@ -51,8 +52,8 @@ def fit_compression_classifier(
     """Learn from ``labels`` (``doc_id``, and ``quality`` 1 for good or 0 for bad) and the texts of ``docs``.
 
     The fit uses at most ``max_rows_per_class`` documents of each class, chosen by hash, and weighs them back to the
-    class shares of all labels. Each gives the dictionaries one excerpt of ``EXCERPT_BYTES``, which bounds what is
-    collected. The curve is fitted to margins of whole texts under dictionaries that were built without them.
+    class shares of all labels. The dictionaries are trained on their whole texts, by Spark tasks. The curve is fitted
+    to the margins of those texts under dictionaries that were built without them.
 
     Other labels, null ids and labels without a document are ignored. Repeated labels count once, and of several texts
     with one id the least is used. Without examples of both classes every text gets the smoothed share of good ones.
@@ -64,13 +65,10 @@ def fit_compression_classifier(
         return CompressionClassifier(b"", b"", 0.0, math.log((class_sizes.get(1, 0) + 1) / (class_sizes.get(0, 0) + 1)))
 
     sample = checkpoint(_sample(docs, known, max_rows_per_class))
-    data = F.col("text").cast("binary")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length(data) - EXCERPT_BYTES, F.lit(0)) + 1).cast("int") + 1
-    excerpts = sample.select("quality", "fold", F.substring(data, start, EXCERPT_BYTES).alias("data")).collect()
+    trained = _train_dictionaries(sample)
 
     def dictionaries(without_fold: int | None) -> list[bytes]:
-        used = [row for row in excerpts if row.fold != without_fold]
-        return [_dictionary({bytes(row.data) for row in used if row.quality == quality}) for quality in (0, 1)]
+        return [trained.get((without_fold, quality), b"") for quality in (0, 1)]
 
     scored = []
     for fold in range(FOLDS):
@@ -94,10 +92,44 @@ def _sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFram
     return texts.withColumn("fold", F.crc32(F.col("text").cast("binary")) % FOLDS)
 
 
-def _dictionary(excerpts: set[bytes]) -> bytes:
-    """A trained dictionary, or the excerpts themselves where they are too few to train on."""
-    ordered = sorted(excerpts, key=lambda excerpt: (zlib.crc32(excerpt), excerpt))
-    samples = [chunk for excerpt in ordered for chunk in chunks(excerpt, CHUNK_BYTES)]
+def _train_dictionaries(sample: DataFrame) -> dict[tuple[int | None, int], bytes]:
+    """A dictionary for each quality without each fold, and without None.
+
+    A task trains on about ``TRAINING_BLOCK_BYTES``. If there is more text, the dictionaries of its blocks are the text
+    of the next pass, so every byte has its say however long the documents are.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield {
+                "quality": batch["quality"],
+                "fold": batch["fold"],
+                "pieces": [chunks(text, DICTIONARY_BYTES) for text in as_bytes(batch["text"])],
+            }
+
+    def train(block: pa.Table) -> pa.Table:
+        return block.select(keys)[:1].append_column("data", [[_dictionary(set(block["data"].to_pylist()))]])
+
+    keys = ["without_fold", "quality"]
+    folds = F.lit([*range(FOLDS), None]).cast("array<long>")
+    pieces = (
+        map_slices(sample, cut, "quality int, fold long, pieces array<binary>")
+        .withColumn("data", F.explode("pieces"))
+        .select(F.explode(F.array_remove(folds, F.col("fold"))).alias("without_fold"), "quality", "data")
+    )
+    while True:
+        sizes = pieces.groupBy(*keys).agg(F.sum(F.length("data")).alias("bytes"))
+        n_blocks = math.ceil((sizes.agg(F.max("bytes")).first()[0] or 1) / TRAINING_BLOCK_BYTES)
+        pieces = pieces.groupBy(*keys, F.pmod(F.xxhash64("data"), F.lit(n_blocks))).applyInArrow(train, pieces.schema)
+        if n_blocks == 1:
+            return {(fold, quality): bytes(data) for fold, quality, data in pieces.collect()}
+        pieces = checkpoint(pieces)
+
+
+def _dictionary(pieces: set[bytes]) -> bytes:
+    """A trained dictionary, or the pieces themselves where they are too few to train on."""
+    ordered = sorted(pieces, key=lambda piece: (zlib.crc32(piece), piece))
+    samples = [chunk for piece in ordered for chunk in chunks(piece, CHUNK_BYTES)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8, level=LEVEL).as_bytes()
     except zstandard.ZstdError:

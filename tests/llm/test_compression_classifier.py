@@ -1,10 +1,14 @@
 """Held-out accuracy and calibration of the compression classifier, and its behaviour with scarce labels."""
 
+import random
+import zlib
+
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from barloom.llm import queries
+from barloom.llm import compression_classifier, queries
 from barloom.llm.compression_classifier import fit_compression_classifier
 from barloom.reporting import small_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table_rows, with_extras, with_ids
@@ -30,6 +34,7 @@ def examples(spark):
 def test_held_out_scores_are_accurate_calibrated_and_blind_to_their_labels(spark, data_dir, tmp_path):
     rows = by_id(queries.quality_scores(spark, data_dir))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     held_out = [
         (label.quality, rows[label.doc_id]) for label in table_rows(data_dir, "labels") if rows[label.doc_id].held_out
     ]
@@ -55,6 +60,59 @@ def test_whole_texts_are_scored_and_odd_rows_get_a_score(spark, examples):
     assert len({(row.margin, row.score) for row in scored if not row.text}) == 1 and scored[-1].margin == 0
 
 
+def plain_margin(text: str | None, bad: bytes, good: bytes) -> float:
+    data = (text or "").encode()
+    starts = [min(start, max(len(data) - 512, 0)) for start in range(0, len(data), 512)]
+
+    def size(chunk: bytes, dictionary: bytes) -> int:
+        flags = {"write_content_size": False, "write_dict_id": False}
+        frame = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **flags).compress(chunk)
+        return min(len(frame) - zstandard.frame_header_size(frame) - 3, len(chunk))
+
+    saved = sum(size(data[start : start + 512], bad) - size(data[start : start + 512], good) for start in starts)
+    return saved / max(len(starts) * min(len(data), 512), 1)
+
+
+def test_margins_and_scores_match_a_plain_computation(spark, examples):
+    classifier = fit_compression_classifier(*examples)
+    texts = [*ODD_TEXTS, *(f"{prose(words, 7)} {spam(300 - words, 8)}" for words in range(0, 300, 20))]
+    margins = np.array([plain_margin(text, classifier.bad, classifier.good) for text in texts])
+    scored = by_id(classifier.score(documents(spark, texts)))
+    assert [row.margin for row in scored] == pytest.approx(margins)
+    odds = np.exp(classifier.slope * margins + classifier.intercept)
+    assert [row.score for row in scored] == pytest.approx(odds / (1 + odds))
+
+
+def test_no_curve_on_a_grid_fits_the_margins_better():
+    generator = np.random.default_rng(1)
+    qualities = np.repeat([0, 1], [30, 70])
+    margins, targets = generator.normal(0.1 * qualities, 0.05), np.repeat([1 / 32, 71 / 72], [30, 70])
+
+    def loss(slope: float, intercept: float) -> float:
+        scores = 1 / (1 + np.exp(-slope * margins - intercept))
+        return -np.sum(targets * np.log(scores) + (1 - targets) * np.log(1 - scores))
+
+    grid = [loss(slope, intercept / 10) for slope in range(90) for intercept in range(-50, 20)]
+    assert loss(*compression_classifier._logistic_curve(margins, qualities)) <= min(grid)
+
+
+def test_text_deep_in_long_documents_reaches_the_dictionary(spark):
+    refrains = [random.Random(number).randbytes(8).hex() for number in range(3)]
+    texts = [f"{prose(100_000, seed)} {f'{refrain} ' * 400}{prose(9_000, 9)}" for seed, refrain in enumerate(refrains)]
+    docs, labels = documents(spark, [*texts, spam(500, 1)]), labelled(spark, enumerate([1, 1, 1, 0]))
+    classifier = fit_compression_classifier(docs, labels)
+    assert all(refrain.encode() in classifier.good for refrain in refrains)
+
+
+def test_texts_beyond_one_training_block_are_learned_to_their_end(spark, monkeypatch):
+    monkeypatch.setattr(compression_classifier, "TRAINING_BLOCK_BYTES", 2**18)
+    endings = [spam(30_000, 2), prose(30_000, 2)[::-1]]
+    docs = documents(spark, [f"{prose(100_000, 1)} {ending}" for ending in endings])
+    classifier = fit_compression_classifier(docs, labelled(spark, enumerate([0, 1])))
+    bad, good = (plain_margin(text, classifier.bad, classifier.good) for text in (spam(300, 3), prose(300, 3)[::-1]))
+    assert bad < -0.05 and good > 0.05
+
+
 def test_a_bounded_sample_is_weighed_back_to_the_class_shares(spark):
     docs = documents(spark, ["the same text"] * 400)
     labels = labelled(spark, [(number, int(number % 4 > 0)) for number in range(400)])

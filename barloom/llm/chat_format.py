@@ -35,12 +35,13 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Schema], max_messages: in
     The columns are ``conv_id``, ``part`` (from 0), ``n_messages``, ``n_calls``, ``n_results``, ``problems``, ``valid``
     and ``json``; no other column of ``turns`` is read. Messages are in topological order: turns by number, a turn's
     calls after those they depend on, and every result straight after the call that it was joined to by id. ``tools``
-    gives the JSON Schema of each tool's arguments.
+    gives the JSON Schema of each tool's arguments. A cut that would part a call from its result moves past it.
 
     Nothing is dropped for being wrong. ``problems`` names it, and makes the record not ``valid``: "malformed_call",
     "malformed_result", "unknown_tool", "invalid_arguments" with path and rule, "dependency_cycle",
     "unresolved_dependency" (on a call that comes later or never), "missing_result", "orphan_result", "duplicate_call"
     and "duplicate_result" (the first of an id is the linked one), and "incomplete_turn" for a null role or text.
+    A part whose calls depend on one before the cut has "dependency_in_earlier_part".
 
     Repeated rows count once. Null ids form one conversation, turns without a number come last, and different turns
     with one number are ordered by a hash of their content. Empty and very long texts are messages like any other, and
@@ -48,6 +49,8 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Schema], max_messages: in
 
     Linking works on ids and places alone. Messages are shuffled once, unless their conversation must be cut in parts.
     """
+    if max_messages < 2:
+        raise ValueError(f"a part needs room for a call and its result, not for {max_messages} message")
     for schema in tools.values():
         require_supported(schema)
     turns = turns.select("conv_id", "turn", "role", "text")
@@ -93,7 +96,7 @@ def _events(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
 
 def _link(outline: DataFrame) -> DataFrame:
-    """Notes on the calls and results at some places: their ``faults`` across turns, and a result's ``anchor`` call.
+    """Notes on the calls and results at some places: ``faults``, a result's ``anchor`` call and a ``needed`` one.
 
     Calls and results are first reduced to one per id, so an id that is used over and over can't multiply rows.
     """
@@ -114,17 +117,24 @@ def _link(outline: DataFrame) -> DataFrame:
     }
     faults = F.array_compact(F.array(*(F.when(holds, name) for name, holds in checks.items()))).alias("faults")
     anchor = F.when(is_result, F.col("first_call")).alias("anchor")
-    notes = spread_join(mentions, links, by_id).select("conversation", "place", anchor, faults)
-    return notes.where(F.isnotnull("anchor") | (F.size("faults") > 0))
+    needed = F.when(is_need, F.col("first_call")).alias("needed")
+    notes = spread_join(mentions, links, by_id).select("conversation", "place", anchor, needed, faults)
+    return notes.where(F.isnotnull(F.coalesce("anchor", "needed")) | (F.size("faults") > 0))
 
 
 def _with_notes(rows: DataFrame) -> DataFrame:
     """One event for each place among ``rows``, which are events and the notes on them, with its ``order``."""
     shared = (F.first(name, ignorenulls=True).alias(name) for name in ("kind", "message", "problems", "anchor"))
-    events = rows.groupBy("conversation", "place").agg(*shared, F.flatten(F.collect_set("faults")).alias("faults"))
-    follows = (F.col("kind") == "result").alias("follows")
-    order = F.struct(F.coalesce("anchor", "place").alias("anchor"), follows, "place").alias("order")
-    return events.select("conversation", order, "kind", "message", F.concat("problems", "faults").alias("problems"))
+    notes = F.min("needed").alias("needed"), F.flatten(F.collect_set("faults")).alias("faults")
+    events = rows.groupBy("conversation", "place").agg(*shared, *notes)
+    order = _order(F.coalesce("anchor", "place"), F.col("kind") == "result", F.col("place")).alias("order")
+    problems = F.concat("problems", "faults").alias("problems")
+    return events.select("conversation", order, "kind", "message", problems, "needed")
+
+
+def _order(anchor: Column, follows: Column, place: Column) -> Column:
+    """The sort key of an event that stands at the place ``anchor``, or ``follows`` what stands there."""
+    return F.struct(anchor.alias("anchor"), follows.alias("follows"), place.alias("place"))
 
 
 def _in_one_part(rows: DataFrame) -> DataFrame:
@@ -136,18 +146,23 @@ def _in_parts(rows: DataFrame, max_messages: int) -> DataFrame:
     """The events with their ``part``, counted by a range sort that spreads a conversation over many tasks."""
     numbered = number_rows(_with_notes(rows), ["conversation", "order"], "position")
     firsts = numbered.groupBy("conversation").agg(F.min("position").alias("first"))
-    part = F.floor((F.col("position") - F.col("first")) / max_messages)
+    # A result without a problem is the one that follows its call, and counts as standing in the call's position.
+    is_linked = (F.col("kind") == "result") & (F.size("problems") == 0)
+    part = F.floor((F.col("position") - is_linked.cast("int") - F.col("first")) / max_messages)
     return spread_join(numbered, firsts, ["conversation"]).withColumn("part", part)
 
 
 def _records(events: DataFrame) -> DataFrame:
     gathered = F.sort_array(F.collect_list(F.struct("order", "kind", "message", "problems"))).alias("events")
-    problems = F.sort_array(F.array_distinct(F.flatten("events.problems")))
+    needed = F.col("needed")
+    is_cut_off = F.isnotnull(needed) & (_order(needed, F.lit(False), needed) < F.get("events.order", 0))
+    reaches_back = F.when(is_cut_off, "dependency_in_earlier_part")
+    problems = F.sort_array(F.array_compact(F.array_union(F.flatten("events.problems"), F.array(reaches_back))))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("events.kind", lambda own: own == kind))
 
-    records = events.groupBy("conversation", "part").agg(gathered)
+    records = events.groupBy("conversation", "part").agg(gathered, F.min("needed").alias("needed"))
     return records.select(
         "conversation.conv_id",
         "part",

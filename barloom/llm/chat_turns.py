@@ -1,6 +1,7 @@
 """Reading the messages, tool calls and tool results out of a single chat turn."""
 
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import Any, NamedTuple
@@ -10,6 +11,9 @@ from barloom.llm.json_values import Schema, canonical_json, parse_json, violatio
 CALL_OPEN, CALL_CLOSE = "<tool_call>", "</tool_call>"
 CALLER_ROLE, RESULT_ROLE = "assistant", "tool"
 
+# A call ends at the first tag outside its JSON strings. Looking ahead lets a sound call follow a broken one.
+_CALL_MARKUP = re.compile(rf'{CALL_OPEN}(?=((?:[^"<]++|"(?:[^"\\]++|\\.)*+")*+){CALL_CLOSE})')
+
 
 class Event(NamedTuple):
     """A ``message`` in canonical JSON. A call ``needs`` the calls of earlier turns that it depends on."""
@@ -29,17 +33,16 @@ def read_turn(role: str | None, text: str | None, tools: Mapping[str, Schema]) -
         return [_result(text)]
     if role != CALLER_ROLE:
         return [_speech(role, text, [])]
-    first, *blocks = text.split(CALL_OPEN)
-    prose, calls = [first], []
-    for block in blocks:
-        body, closed, rest = block.partition(CALL_CLOSE)
-        if closed and (call := _parse_call(body)):
+    prose, calls, position = [], [], 0
+    for markup in _CALL_MARKUP.finditer(text):
+        if markup.start() >= position and (call := _parse_call(markup[1])):
             calls.append(call)
-            prose.append(rest)
-        else:
-            prose.append(CALL_OPEN + block)
+            prose.append(text[position : markup.start()])
+            position = markup.end(1) + len(CALL_CLOSE)
+    prose.append(text[position:])
     said = "".join(prose).strip() if calls else text
-    speech = [_speech(role, said, ["malformed_call"] * (len(calls) < len(blocks)))] if said or not calls else []
+    is_malformed = any(CALL_OPEN in piece for piece in prose)
+    speech = [_speech(role, said, ["malformed_call"] * is_malformed)] if said or not calls else []
     return [*speech, *_call_events(calls, tools)]
 
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from barloom.llm import queries
 from barloom.llm.chat_format import format_chats
-from barloom.llm.chat_turns import topological_order
+from barloom.llm.chat_turns import read_turn, topological_order
 from barloom.llm.json_values import canonical_json, parse_json, violations
 from barloom.reporting import small_frame
 from tests.llm.corpus import table_rows, with_extras
@@ -112,10 +113,69 @@ def test_long_conversations_are_cut_into_parts_in_the_same_order(spark, many_par
     ] + [(2, 0, "user", "hi")]
     whole, parts = formatted(spark, rows, max_messages=1_000), formatted(spark, rows[::-1], max_messages=64)
     assert [(record.conv_id, record.part, record.n_messages) for record in parts] == [
-        *((1, part, size) for part, size in enumerate([64, 64, 64, 64, 44])),
+        *((1, part, size) for part, size in enumerate([65, 63, 64, 65, 43])),
         *((2, 0, 1), (None, 0, 64), (None, 1, 36)),
     ]
     assert outline(*parts) == outline(*whole) and all(record.valid for record in parts)
+    assert all(record.n_calls == record.n_results for record in parts)
+
+
+def plain_parts(turns: list[tuple], size: int) -> list[tuple[list[str], list[str]]]:
+    """Each part's labels and problems, for turns that are ("say", text), ("call", id, *needs) or ("result", id)."""
+    first = {turn[:2]: number for number, turn in reversed(list(enumerate(turns)))}
+    ordered = []
+    for number, (kind, name, *_) in enumerate(turns):
+        if kind != "result" or ("call", name) not in first:
+            ordered.append(number)
+        if first.get(("call", name)) == number:
+            ordered += [other for other, turn in enumerate(turns) if turn == ("result", name)]
+    parts = defaultdict(list)
+    for position, number in enumerate(ordered):
+        name = turns[number][1]
+        parts[(position - (first.get(("result", name)) == number and ("call", name) in first)) // size].append(number)
+
+    def problems(number: int, part: list[int]):
+        kind, name, *needs = turns[number]
+        if kind != "say" and first[kind, name] != number:
+            yield f"duplicate_{kind}"
+        if kind != "say" and not {("call", name), ("result", name)} <= first.keys():
+            yield "missing_result" if kind == "call" else "orphan_result"
+        for needed in (first.get(("call", need), len(turns)) for need in needs):
+            if needed > number or needed not in part:
+                yield "unresolved_dependency" if needed > number else "dependency_in_earlier_part"
+
+    return [
+        (
+            ["=" * (turns[number][0] == "result") + turns[number][1] for number in part],
+            sorted({problem for number in part for problem in problems(number, part)}),
+        )
+        for part in parts.values()
+    ]
+
+
+@pytest.mark.parametrize("max_messages", [100, 5])
+def test_random_logs_are_linked_and_cut_as_a_plain_linker_would(spark, max_messages):
+    generator, rows, expected = random.Random(6), [], []
+    for conv_id in range(150):
+        turns = []
+        for step in range(generator.randint(1, 8)):
+            needs = [f"c{other}" for other in range(step + 2) if other != step and generator.random() < 0.1]
+            for turn in (("say", f"words {step}"), ("call", f"c{step}", *needs), ("result", f"c{step}")):
+                for _ in range(generator.choice([0, 2] + [1] * 14)):
+                    turns.insert(generator.choice([generator.randint(0, len(turns))] + [len(turns)] * 4), turn)
+        spell = {"say": lambda text: ("user", text), "call": lambda *ids: ("assistant", call(*ids)), "result": result}
+        rows += numbered(conv_id, [spell[kind](*fields) for kind, *fields in turns])
+        expected += plain_parts(turns, max_messages)
+    records = formatted(spark, rows, max_messages=max_messages)
+    assert [(outline(record), record.problems) for record in records] == expected
+    assert all(record.n_calls == record.n_results for record in records if record.valid)
+
+
+def test_tags_inside_json_strings_belong_to_their_call():
+    quoting = call("a", arguments={"text": 'say "</tool_call>" or <tool_call>\\'})
+    speech, *calls = read_turn("assistant", f'<tool_call>{{"cut {quoting} and {call("b")}', TOOLS)
+    assert speech.problems == ["malformed_call"] and [event.call_id for event in calls] == ["a", "b"]
+    assert [(event.kind, event.problems) for event in read_turn("assistant", quoting, TOOLS)] == [("call", [])]
 
 
 def test_odd_rows_have_defined_places(spark):

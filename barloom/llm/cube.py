@@ -5,13 +5,10 @@ the unit cube, or a face on which no balanced move is left. ``amounts`` has one
 the most important first.
 """
 
-import itertools
 import random
 
 import numpy as np
 
-FLIGHTS_PER_LANDING = 8
-
 # Values this close to 0 or 1 have reached it but for rounding.
 _EPSILON = 1e-10
 
@@ -35,22 +32,21 @@ def flight(chances: np.ndarray, amounts: np.ndarray, generator: random.Random) -
     return chances
 
 
-def landing(chances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """Round the few ``chances`` that a flight left open in the way that changes the totals least, in their order."""
+def landing(chances: np.ndarray, generator: random.Random) -> np.ndarray:
+    """Settle the few ``chances`` that a flight left open by one systematic draw, which keeps each one's expectation.
+
+    Two units are then drawn together as rarely as their chances allow. No other draw with those chances has a smaller
+    expected miss of any total.
+    """
     chances = np.array(chances, float)
     units = np.flatnonzero((chances > 0) & (chances < 1))
-    outcomes = itertools.product((0.0, 1.0), repeat=len(units))
-    chances[units] = min(outcomes, key=lambda outcome: tuple(np.abs((outcome - chances[units]) @ amounts[units])))
+    chances[units] = np.diff(np.floor(generator.random() + np.cumsum(chances[units])), prepend=0)
     return chances
 
 
 def fly_and_land(chances: np.ndarray, amounts: np.ndarray, generator: random.Random) -> np.ndarray:
-    """A whole draw. A flight can end with a large unit open, so the best landing of a few flights is taken.
-
-    This puts the totals before the inclusion probabilities: a unit too large to fit them is drawn less often.
-    """
-    draws = (landing(flight(chances, amounts, generator), amounts) for _ in range(FLIGHTS_PER_LANDING))
-    return min(draws, key=lambda draw: abs((draw - chances) @ amounts[:, 0]))
+    """A whole draw, in which every unit has exactly its chance."""
+    return landing(flight(chances, amounts, generator), generator)
 
 
 def _balanced_direction(amounts: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.cube import flight, fly_and_land
@@ -96,9 +96,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     the source's ``target``, ``copies`` and ``taken`` (words, repeats counted). No other column of ``docs`` is kept.
 
     A null source is a source like any other. Null and empty texts have size 0 and are drawn like the rest, but a
-    source without words gives nothing. Rows that agree in id, source and text are drawn together, as one document
-    with ``n_rows`` above 1, each ``copies`` times. A document is taken whole however long, so a source can miss its
-    target by half of its longest one. An empty table gives no rows.
+    source without words gives nothing. Rows that agree in id, source and text are one document with ``n_rows``
+    above 1; each has its own chance, and ``copies`` counts those of all. Documents are taken whole and keep their
+    chance however long they are, so a source can miss its target by up to its longest. An empty table gives no rows.
 
     The texts are read once and never shuffled. A source of any size is balanced in blocks, each of which leaves at
     most two documents open; those are pooled into new blocks until a single one is left to land.
@@ -115,32 +115,42 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     totals = sources.select(key, "source_size", "target", "n_blocks")
     units = spread_join(units.select("*", key), totals, ["key"]).drop("key")
 
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("n_rows")
     units = units.withColumns({"copies": F.floor(rate), "chance": rate - F.floor(rate)})
     drawn = _draw(units, sources.agg(F.max("n_blocks")).first()[0] or 1, mix)
     copies = F.col("copies") + F.col("chance").cast("long")
     columns = ["doc_id", "text_hash", "source", "size", "n_rows", "source_size", "target"]
-    return drawn.select(*columns, copies.alias("copies"), (copies * F.col("size") * F.col("n_rows")).alias("taken"))
+    return drawn.select(*columns, copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def plan_per_row(plan: DataFrame) -> DataFrame:
-    """The result of ``plan_mix`` with each of a document's ``n_rows`` on its own, and the words ``taken`` from it.
-
-    Repeats are written out in runs of bounded length, however many there are.
-    """
-    runs = plan.withColumn("run", F.explode(F.sequence(F.lit(1), "n_rows", F.lit(REPEATS_PER_RUN))))
-    rows = runs.withColumn("run", F.explode(F.sequence("run", F.least(F.col("run") + REPEATS_PER_RUN - 1, "n_rows"))))
-    return rows.withColumn("taken", F.col("copies") * F.col("size")).drop("run", "n_rows")
+    """The result of ``plan_mix`` with each of a document's ``n_rows`` on its own. They share its copies evenly."""
+    copies = F.expr("(copies + n_rows - repeat) div n_rows")
+    rows = _repeated(plan, F.col("n_rows"), "repeat").withColumns({"copies": copies, "taken": copies * F.col("size")})
+    return rows.drop("repeat", "n_rows")
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as many times as ``plan_mix`` says."""
-    key = F.struct(F.struct("doc_id", "text_hash").alias("document"), "source")
-    plan = plan_mix(docs, mix).where(F.col("copies") != 1).select(key.alias("key"), F.col("copies").alias("value"))
-    name = unused_name(docs, "copies")
-    counted = with_lookup(docs, F.struct(document_key().alias("document"), "source"), plan, name)
-    copies = F.coalesce(name, F.lit(1)).cast("int")
-    return counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), copies))).drop(name)
+    """The rows of ``docs``, unchanged, as many times as ``plan_mix`` says."""
+    key = F.struct(F.struct("doc_id", "text_hash").alias("document"), "source").alias("key")
+    shares = F.expr("struct(int(copies div n_rows) AS each, copies % n_rows AS extra) AS value")
+    plan = plan_mix(docs, mix).where("copies != n_rows").select(key, shares)
+    name, own_key = unused_name(docs, "copies"), F.struct(document_key().alias("document"), "source")
+    counted = with_lookup(docs, own_key, plan, name)
+    each, extra = F.coalesce(F.col(name)["each"], F.lit(1)), F.col(name)["extra"]
+    mixed = counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), each))).drop(name)
+    if plan.where("value.extra > 0").isEmpty():
+        return mixed
+    # Equal rows can't be told apart, so one of them gives the copies that they can't share evenly.
+    spare = unused_name(counted, "repeat")
+    firsts = counted.where(extra > 0).withColumn(spare, own_key).dropDuplicates([spare])
+    return mixed.union(_repeated(firsts, extra, spare).drop(name, spare))
+
+
+def _repeated(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Each row one or more ``times``, numbered from 1 in column ``name``. They are made in runs of bounded length."""
+    runs = rows.withColumn(name, F.explode(F.sequence(F.lit(1), times, F.lit(REPEATS_PER_RUN))))
+    return runs.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + REPEATS_PER_RUN - 1, times))))
 
 
 def _draw(units: DataFrame, most_blocks: int, mix: Mix) -> DataFrame:
@@ -161,8 +171,7 @@ def _draw(units: DataFrame, most_blocks: int, mix: Mix) -> DataFrame:
 def _balance_block(block: pa.Table) -> pa.Table:
     """Fly one block, and land it if it is the last of its source. Its content alone seeds the walk."""
     block = block.sort_by("lot")
-    documents = block["n_rows"].to_numpy()
-    amounts = np.column_stack([documents * block["size"].to_numpy(), documents]).astype(float)
+    amounts = np.column_stack([block["size"].to_numpy(), np.ones(len(block))])
     draw = fly_and_land if block["n_blocks"][0].as_py() == 1 else flight
     chances = draw(block["chance"].to_numpy(), amounts, random.Random(block["lot"][0].as_py()))
     return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))

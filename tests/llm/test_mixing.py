@@ -1,5 +1,6 @@
 """The cube method's invariants, targets against plain resharing, and the mix itself."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -9,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barloom.llm import queries
-from barloom.llm.cube import flight, landing
-from barloom.llm.mixing import Mix, cycling_weights, fixed_weights, mix_sources, plan_mix
+from barloom.llm.cube import flight, fly_and_land, landing
+from barloom.llm.mixing import Mix, cycling_weights, fixed_weights, mix_sources, plan_mix, plan_per_row
 from tests.llm.corpus import ODD_TEXTS, by_id, table_rows, with_extras, with_ids, words_of
 
 
@@ -50,27 +51,48 @@ def test_a_flight_keeps_both_totals_and_leaves_at_most_two_units_open(units, gen
     assert all(0 <= chance <= 1 for chance in flown) and sum(0 < chance < 1 for chance in flown) <= 2
     for total in (documents, tokens):
         assert np.dot(flown, total) == pytest.approx(np.dot(chances, total), abs=1e-5)
-    assert set(landing(flown, amounts)) <= {0, 1}
+    assert set(landing(flown, generator)) <= {0, 1}
 
 
-def test_a_flight_keeps_every_inclusion_probability():
-    chances, tokens = [0.1, 0.3, 0.3, 0.5, 0.7, 0.9, 0.4, 0.4], [900, 5, 40, 40, 40, 300, 0, 77]
-    flights = [flight(chances, np.column_stack([tokens, [1] * 8]), random.Random(seed)) for seed in range(4_000)]
-    assert np.mean(flights, axis=0) == pytest.approx(chances, abs=0.03)
+@pytest.mark.parametrize("draw", [flight, fly_and_land])
+def test_a_draw_keeps_every_inclusion_probability(draw):
+    chances, tokens = [0.3, 0.3, 0.3, 0.5, 0.7, 0.9, 0.4, 0.1], [3_000, 5, 40, 40, 40, 300, 0, 77]
+    draws = [draw(chances, np.column_stack([tokens, [1] * 8]), random.Random(seed)) for seed in range(4_000)]
+    assert np.mean(draws, axis=0) == pytest.approx(chances, abs=0.03)
 
 
-def test_landing_takes_the_outcome_nearest_in_tokens():
-    assert list(landing([1.0, 0.6, 0.3, 0.0], np.column_stack([[7, 10, 100, 7], [1] * 4]))) == [1, 1, 0, 0]
+@pytest.mark.parametrize("one, other", [(0.6, 0.3), (0.8, 0.7)])
+def test_no_fair_landing_has_a_smaller_expected_miss(one, other):
+    def miss(outcome) -> float:
+        return abs(np.dot(np.subtract(outcome, [one, other]), [70, 100]))
+
+    fair = [
+        np.dot([both, one - both, other - both, 1 - one - other + both], [*map(miss, [(1, 1), (1, 0), (0, 1), (0, 0)])])
+        for both in np.linspace(max(one + other - 1, 0), min(one, other))
+    ]
+    landed = np.mean([miss(landing([one, other], random.Random(seed))) for seed in range(4_000)])
+    assert landed == pytest.approx(min(fair), rel=0.05) and max(fair) > 1.3 * landed
+
+
+def test_equal_rows_are_drawn_one_by_one(spark):
+    docs = sourced(spark, [(1, "w " * 10, "copies")] * 1_000 + [(2, "v " * 1_000, "single")])
+    mix = Mix(fixed_weights({"copies": 9, "single": 2}), share=0.5)
+    assert Counter(row.doc_id for row in mix_sources(docs, mix).collect()) == {1: 450, 2: 1}
+    assert Counter(row.copies for row in plan_per_row(plan_mix(docs, mix)).collect()) == {0: 550, 1: 451}
 
 
-def test_the_query_meets_every_target(spark, data_dir):
+@pytest.mark.parametrize("folder, allowed_share", [("sf0.01", 1), ("sf0.1", 0.003)])
+def test_the_query_meets_every_target(spark, folder, allowed_share):
+    """Among fifty documents, one may outweigh all that is left to chance, so only its length bounds the miss."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     plan, stored = by_id(queries.source_mix(spark, data_dir)), table_rows(data_dir, "documents")
     assert [(row.doc_id, row.size) for row in plan] == [(row.doc_id, len(words_of(row.text))) for row in stored]
     sizes = {source: sum(row.size for row in rows) for source, rows in per_source(plan).items()}
     for source, rows in per_source(plan).items():
         assert {row.source_size for row in rows} == {sizes[source]}
         assert rows[0].target == pytest.approx(reshared(sizes)[source])
-        assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, rel=0.03)
+        miss = abs(sum(row.taken for row in rows) - rows[0].target)
+        assert miss < min(max(row.size for row in rows), allowed_share * rows[0].target)
     assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 3 for row in plan)
 
 
@@ -111,14 +133,15 @@ def test_the_mix_repeats_odd_rows_as_planned(spark):
     docs, mix = with_extras(sourced(spark, rows), "copies", "size", "key"), Mix(cycling_weights([1]), share=0.7)
     plan = plan_mix(docs, mix).collect()
     assert sum(row.n_rows for row in plan) == len(rows)
-    assert [(row.n_rows, row.copies, row.taken) for row in plan if row.source == "twice"] == [(2, 3, 18)]
+    assert [(row.n_rows, row.copies, row.taken) for row in plan if row.source == "twice"] == [(2, 6, 18)]
     mixed = mix_sources(docs, mix)
-    assert mixed.columns == docs.columns
+    long_copies = sum(row.copies for row in plan if row.source == "long")
+    assert mixed.columns == docs.columns and long_copies in (2, 3)
     assert Counter((row.source, row.copies) for row in mixed.collect()) == {
         ("odd", "copies"): 3 * len(ODD_TEXTS),
         (None, "copies"): 6,
         ("twice", "copies"): 6,
-        ("long", "copies"): 2,
+        ("long", "copies"): long_copies,
     }
 
 

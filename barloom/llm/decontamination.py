@@ -3,6 +3,9 @@
 An item may differ from a stretch of a document by a budget of word edits. Cut into one piece more than that budget,
 it must have a piece that no edit touches. Exact hits of pieces therefore lead to every match, and only the words
 around a hit are verified by edit distance.
+
+Benchmarks are written from templates, so thousands of items may share a piece. Those are first held against the words
+around the hit all at once: each word of an item that isn't among them needs an edit of its own.
 """
 
 import functools
@@ -28,6 +31,7 @@ MAX_BLOCK_BYTES = 2**24
 
 # A longer piece is looked up by its last words alone, which loses no hit.
 _LOOKUP_WORDS = 8
+_CROWD_ITEMS = 4
 
 
 @dataclass(frozen=True)
@@ -76,14 +80,29 @@ class _PieceIndex:
         """The matches in ``text``, given where each piece key that it holds ends."""
         candidates = defaultdict(list)
         for key, ends in hits.items():
-            for piece in range(self.piece_keys.searchsorted(key), self.piece_keys.searchsorted(key, "right")):
-                candidates[self.piece_items[piece]].append((int(self.piece_ends[piece]), ends))
+            pieces = np.arange(self.piece_keys.searchsorted(key), self.piece_keys.searchsorted(key, "right"))
+            plausible = self._plausible(pieces, text, ends) if len(pieces) > _CROWD_ITEMS else [(pieces, ends)]
+            for own_pieces, own_ends in plausible:
+                for piece in own_pieces:
+                    candidates[self.piece_items[piece]].append((int(self.piece_ends[piece]), own_ends))
         for item, pieces in candidates.items():
             pattern = self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]].tolist()
             starts = sorted({end - piece_end for piece_end, ends in pieces for end in ends})
             if match := min(_matches(pattern, int(self.budgets[item]), text, starts), default=None):
                 yield self.item_ids[item], len(pattern), *match
 
+    def _plausible(self, pieces: np.ndarray, text: np.ndarray, ends: list[int]) -> Iterator[tuple]:
+        """For each hit of equal ``pieces``, those whose items have no more words missing near it than their budget."""
+        items = self.piece_items[pieces]
+        starts, budgets = self.item_bounds[items], self.budgets[items]
+        lengths = self.item_bounds[items + 1] - starts
+        offsets = np.cumsum(lengths) - lengths
+        words = pa.array(self.item_words[np.repeat(starts - offsets, lengths) + np.arange(lengths.sum())])
+        before, after = np.max(self.piece_ends[pieces] + budgets), np.max(lengths - self.piece_ends[pieces] + budgets)
+        for end in ends:
+            is_near = pc.is_in(words, pa.array(text[max(end - before, 0) : end + after])).to_numpy(zero_copy_only=False)
+            yield pieces[lengths - np.add.reduceat(is_near, offsets, dtype=np.int32) <= budgets], [end]
+
 
 def _matches(pattern: list[int], budget: int, text: np.ndarray, starts: list[int]) -> Iterator[tuple[int, int, int]]:
     """Distance, start and end of the best match in each region around ``starts``, if it is within ``budget``."""

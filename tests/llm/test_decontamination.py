@@ -3,11 +3,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from barloom.llm import queries
+from barloom.llm import decontamination, queries
 from barloom.llm.decontamination import drop_contaminated, find_leaks
 from barloom.llm.edit_distance import closest_stretch, stretch_start
 from barloom.reporting import small_frame
@@ -66,6 +67,32 @@ def test_exactly_the_items_within_their_budget_are_found(spark, error_percent, m
         assert [(leak.item_id, leak.distance) for leak in row.leaks] == expected
 
 
+def test_items_on_one_stem_are_all_found_within_their_budget(spark):
+    generator, stem = random.Random(8), "which of the following is".split()
+    items = [
+        generator.choices("abcdefg", k=length % 2 * 5) + stem + generator.choices("abcdefg", k=length)
+        for length in [5, 10, 15] * 20
+    ]
+    texts = [
+        generator.choices("abc", k=number % 9) + edited(generator.choice(items), number % 6, generator) + stem
+        for number in range(80)
+    ]
+    found = by_id(find_leaks(documents(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items))))
+    for row, text in zip(found, texts, strict=True):
+        distances = enumerate(min(last_row(item, text)) for item in items)
+        expected = [(number, distance) for number, distance in distances if 5 * distance <= len(items[number])]
+        assert [(leak.item_id, leak.distance) for leak in row.leaks] == expected
+
+
+def test_a_stem_that_thousands_of_items_share_verifies_only_those_that_can_match(monkeypatch):
+    items = [f"which of the following is {prose(15, number)}" for number in range(5_000)]
+    index = decontamination._PieceIndex.of(pa.table({"item_id": range(len(items)), "text": items}), 20)
+    verified = []
+    monkeypatch.setattr(decontamination, "_matches", lambda pattern, *_: verified.append(pattern) or [(0, 0, 0)])
+    texts = [f"{prose(150, 9_001)} {middle} {prose(150, 9_002)}" for middle in ("which of the following is", items[77])]
+    assert [[leak[0] for leak in leaks] for leaks in index.search(pa.array(texts))] == [[], [77]] and len(verified) == 1
+
+
 def test_case_punctuation_unicode_form_and_spacing_hide_nothing(spark):
     asked = benchmark(spark, [QUESTION, "café crème", "今天天气很好我们去公园"])
     texts = [QUESTION.upper().replace(" ", " |\n"), "a CAFE\u0301—“crème”", "他说今天天气真好我们去公园吧", "cafe creme"]

@@ -4,16 +4,20 @@ Prose compresses within a narrow band that sinks as texts get longer. Loops, pad
 encoded or random data stays above it. A text made of both can average out, so its chunks are judged too.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barloom.llm.batches import Columns, as_bytes, text_struct, with_text_columns
 from barloom.llm.compression import chunks, size_meter
 from barloom.llm.text_statistics import STATISTICS_SCHEMA, text_statistics
 
+Bands = tuple[tuple[float, float, float], ...]
+
 # Length in bytes, then the least and the greatest ratio of compressed to raw size that prose of that length may have.
 PROSE_BANDS = (
     (64, 0.50, 1.00),
@@ -32,32 +36,42 @@ _SCHEMA = f"""{STATISTICS_SCHEMA}, base_failed boolean, kept boolean, verdict st
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of ``judge_quality``. Between the lengths in ``bands`` they are interpolated on a log scale."""
+    """The limits of ``judge_quality``. Between the lengths in ``bands`` they are interpolated on a log scale.
+
+    ``bands`` are wide enough for prose of any language. ``fit_bands`` adds narrower ones, ``measured`` on a corpus for
+    each ``script_widths``, by which whole texts are then judged.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     chunk_bytes: int = 1_024
     max_odd_chunk_percent: int = 30
+    measured: Mapping[int, Bands] = field(default_factory=dict)
 
     def judge(self, texts: pa.Array) -> Columns:
-        counts, bands = text_statistics(texts), self._compression_verdicts(as_bytes(texts))
+        counts, bands = text_statistics(texts), self._compression_verdicts(as_bytes(texts), script_widths(texts))
         too_short = counts["n_words"] < self.min_words
         base_failed = too_short | (100 * counts["n_repeat_words"] > self.max_repeat_percent * counts["n_words"])
         return {**counts, "base_failed": base_failed, "kept": ~base_failed & (bands["verdict"] == "ok"), **bands}
 
-    def _compression_verdicts(self, texts: np.ndarray) -> Columns:
-        ratios, below, above = self._place_in_bands(texts)
+    def _compression_verdicts(self, texts: np.ndarray, widths: np.ndarray) -> Columns:
+        sizes, ratios = compression_ratios(texts)
+        limits = band_limits(self.bands, sizes)
+        for width, bands in self.measured.items():
+            limits = np.where(widths == width, band_limits(bands, sizes), limits)
         pieces = [chunks(text, self.chunk_bytes) for text in texts]
         n_chunks = np.array([len(own) for own in pieces])
         owners = np.repeat(np.arange(len(texts)), n_chunks)
-        _, *outside = self._place_in_bands([chunk for own in pieces for chunk in own])
+        chunk_sizes, chunk_ratios = compression_ratios([chunk for own in pieces for chunk in own])
+        least, greatest = band_limits(self.bands, chunk_sizes)
+        outside = chunk_ratios < least, chunk_ratios > greatest
         n_below, n_above = (np.bincount(owners[side], minlength=len(texts)) for side in outside)
         patchy = 100 * (n_below + n_above) > self.max_odd_chunk_percent * n_chunks
         faults = {
             "empty": n_chunks == 0,
-            "repetitive": below,
-            "incompressible": above,
+            "repetitive": ratios < limits[0],
+            "incompressible": ratios > limits[1],
             "repetitive_chunks": patchy & (n_below >= n_above),
             "incompressible_chunks": patchy,
         }
@@ -69,13 +83,23 @@ class QualityRules:
             "n_incompressible_chunks": n_above,
         }
 
-    def _place_in_bands(self, pieces: np.ndarray | list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each piece's compression ratio, and whether that lies below and above the band for its length."""
-        sizes = np.maximum(np.fromiter(map(len, pieces), np.int64), 1)
-        ratios = np.fromiter(map(size_meter(), pieces), np.int64) / sizes
-        lengths, *limits = zip(*self.bands)
-        least, greatest = (np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits)
-        return ratios, ratios < least, ratios > greatest
+
+def compression_ratios(pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's size, taken to be at least 1, and its compressed size as a share of that."""
+    sizes = np.maximum(np.fromiter(map(len, pieces), np.int64), 1)
+    return sizes, np.fromiter(map(size_meter(), pieces), np.int64) / sizes
+
+
+def band_limits(bands: Bands, sizes: np.ndarray) -> np.ndarray:
+    """Two rows: the least and the greatest ratio that ``bands`` allow at each of ``sizes``."""
+    lengths, *limits = zip(*bands)
+    return np.array([np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits])
+
+
+def script_widths(texts: pa.Array) -> np.ndarray:
+    """Each text's UTF-8 bytes per code point, rounded: 1 for Latin letters, 2 for Cyrillic, 3 for Chinese."""
+    n_bytes, n_characters = pc.binary_length(texts).to_numpy(), pc.utf8_length(texts).to_numpy()
+    return np.rint(n_bytes / np.maximum(n_characters, 1)).astype(np.int32)
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.llm.band_fit import fit_bands
 from barloom.llm.compression_classifier import fit_compression_classifier
 from barloom.llm.decontamination import find_leaks
 from barloom.llm.encoders import load_encoder
@@ -46,8 +47,9 @@ def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts, compression measures and whether the quality rules keep it."""
-    return judge_quality(_texts(spark, data_dir)).drop("text")
+    """Each document's word counts, compression measures and whether bands fitted to the corpus keep it."""
+    docs = _texts(spark, data_dir)
+    return judge_quality(docs, fit_bands(docs)).drop("text")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +67,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts by kind and a digest of those found by shape.
 
-    Guesses use the words of the vocabulary in ``tokenizer_dir``, by default ``TOKENIZER_DIR``, if either is set.
+    Guesses use the words of the vocabulary in ``tokenizer_dir``, by default ``TOKENIZER_DIR``.
     """
-    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    words = vocabulary_words(os.path.join(tokenizer_dir, VOCABULARY_FILE)) if tokenizer_dir else ()
+    words = vocabulary_words(_tokenizer_file(tokenizer_dir, VOCABULARY_FILE))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -82,7 +83,7 @@ def secret_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
         F.sha2(listed(of_kind(*SHAPE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
-        F.size(of_kind("credential")).cast("long").alias("n_credential"),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("credential", "weak")),
         F.array_max("secrets.guess_bits").alias("max_guess_bits"),
     )
 

@@ -2,16 +2,20 @@
 
 import base64
 import inspect
+import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.llm import batches, queries
+from barloom.llm.band_fit import fit_bands
 from barloom.llm.compression import chunks
 from barloom.llm.quality_rules import QualityRules, drop_low_quality, judge_quality
 from barloom.llm.text_statistics import text_statistics
@@ -60,6 +64,69 @@ def test_the_query_counts_every_document_and_keeps_good_ones(spark, data_dir):
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
     good = {label.doc_id for label in table_rows(data_dir, "labels") if label.quality == 1}
     assert all(row.kept != row.base_failed for row in rows if row.doc_id in good)
+    bad = {label.doc_id for label in table_rows(data_dir, "labels") if label.quality == 0}
+    assert np.mean([row.kept for row in rows if row.doc_id in bad and not row.base_failed and row.n_words > 300]) < 0.5
+
+
+def plain_verdict(text: str, rules: QualityRules) -> tuple:
+    def side(data: bytes, bands) -> tuple[float, int]:
+        frame = zstandard.ZstdCompressor(3, write_content_size=False).compress(data)
+        ratio = min(len(frame) - zstandard.frame_header_size(frame) - 3, len(data)) / len(data)
+        below = max([bands[0], *(band for band in bands if band[0] <= len(data))])
+        above = min(band for band in bands if band[0] > len(data))
+        along = math.log(len(data) / below[0], above[0] / below[0]) if above != below else 0
+        least, greatest = (one + along * (other - one) for one, other in zip(below[1:], above[1:]))
+        return ratio, (ratio > greatest) - (ratio < least)
+
+    data = text.encode()
+    ratio, whole = side(data, rules.measured.get(round(len(data) / len(text)), rules.bands))
+    starts = [min(start, max(len(data) - 1_024, 0)) for start in range(0, len(data), 1_024)]
+    sides = [side(data[start : start + 1_024], rules.bands)[1] for start in starts]
+    low, high = sides.count(-1), sides.count(1)
+    patchy = "ok" if low + high <= 0.3 * len(sides) else "repetitive_chunks" if low >= high else "incompressible_chunks"
+    return {-1: "repetitive", 0: patchy, 1: "incompressible"}[whole], ratio, len(sides), low, high
+
+
+def menu(n_words: int, seed: int) -> str:
+    """Made-up page furniture: ordinary words, padded."""
+    return prose(n_words, seed).replace(" ", " ||| ")
+
+
+def cyrillic(text: str) -> str:
+    return text.translate({letter: letter + 0x3CF for letter in range(ord("a"), ord("z") + 1)})
+
+
+@pytest.fixture(scope="module")
+def mostly_prose() -> list[str]:
+    texts = [prose(int(100 * 1.006**seed), seed) for seed in range(600)]
+    return [*texts, *(menu(200 + 9 * seed, seed) for seed in range(40)), *ODD_TEXTS]
+
+
+def test_ratios_chunks_and_verdicts_match_a_plain_computation(spark, mostly_prose):
+    rules, generator = fit_bands(documents(spark, mostly_prose)), random.Random(2)
+    makers = [prose, prose, menu, lambda n, seed: noise(n // 3), lambda n, seed: "buy now " * n]
+    texts = [
+        " ".join(make(generator.randrange(3, 900), seed) for make in generator.choices(makers, k=seed % 3 + 1))
+        for seed in range(200)
+    ]
+    rows = by_id(judge_quality(documents(spark, [*texts, cyrillic(texts[0])]), rules))
+    assert [row[-5:] for row in rows] == [plain_verdict(row.text, rules) for row in rows]
+    assert len({row.verdict for row in rows}) == 5
+
+
+def test_measured_bands_reject_padding_but_no_other_script_or_unseen_length(spark, mostly_prose):
+    rules = fit_bands(documents(spark, mostly_prose))
+    assert verdicts(menu(600, 1_000)) + verdicts(menu(600, 1_000), rules=rules) == ["ok", "repetitive"]
+    unseen = [*(prose(60 * seed, 1_000 + seed) for seed in range(1, 99)), cyrillic(prose(600, 1)), prose(200_000, 1)]
+    assert set(verdicts(*unseen, inspect.getdoc(fit_bands), inspect.getdoc(judge_quality), rules=rules)) == {"ok"}
+
+
+def test_crowds_of_copies_and_the_order_of_rows_do_not_move_the_bands(spark, mostly_prose):
+    rules, padded = fit_bands(documents(spark, mostly_prose)), mostly_prose[620]
+    assert fit_bands(documents(spark, [*mostly_prose[::-1], *[padded] * 500])) == rules
+    crowded = fit_bands(documents(spark, [*mostly_prose, *(f"{padded} {number}" for number in range(500))]))
+    np.testing.assert_allclose(crowded.measured[1], rules.measured[1], atol=0.02)
+    assert fit_bands(documents(spark, [])) == QualityRules()
 
 
 @pytest.mark.parametrize("n_words", [50, 200, 2_000, 200_000])

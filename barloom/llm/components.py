@@ -23,7 +23,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         if nodes.where(F.col("degree") > 1).isEmpty():
             return nodes.select("node", "root")
         moves = nodes.select("node", "root").union(edges.select("lower", "node")).toDF("fixed", "node")
-        edges = _downward(spread_join(moves, nodes.drop("degree"), ["node"]).select("fixed", F.coalesce("root", "node")))
+        moved = spread_join(moves, nodes.drop("degree"), ["node"])
+        edges = _downward(moved.select("fixed", F.coalesce("root", "node")))
 
 
 def _downward(links: DataFrame) -> DataFrame:

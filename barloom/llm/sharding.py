@@ -21,13 +21,14 @@ BOUNDARIES_PER_PASS = 4_096
 _DIGEST_PREFIXES = 16**4
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, scatter: bool = False) -> DataFrame:
     """``docs`` with ``size`` (UTF-8 bytes plus 1), ``group_no``, ``shard`` and ``slot``, all three counted from 0.
 
     The capacity is the smallest for which a greedy fill needs no more than ``shards``, found by binary search. Within
     it the cuts are spread as evenly as the groups allow, and shards stay empty only if there are too few groups. Slots
     have no gaps and follow ``group_no``, then ``doc_id`` with null first; repeated rows take consecutive slots. Null
-    and empty texts form one group.
+    and empty texts form one group. With ``scatter``, rows that would be neighbours lie far apart in their shard, so
+    that a trainer who reads it in order doesn't meet the copies of a text back to back.
 
     Texts are read twice and shuffled once, or not at all if the caller drops them. A group is handled in pieces by
     ranges of ids, so even one that holds much of the corpus is spread over all tasks.
@@ -49,11 +50,14 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     pieces, n_groups = _number_pieces(sizes, min(16 * tasks, _DIGEST_PREFIXES))
     cuts = _minimax_cuts(pieces, n_groups, min(shards, n_groups)) if n_groups else []
     pieces = pieces.withColumn("shard", _count_at_most(cuts, F.col("group_no")))
-    first_rows = sorted(first for _, first in pieces.groupBy("shard").min("rows_before").collect())
-    first_slot = F.col("rows_before") - F.get(_longs(first_rows), "shard")
+    shard_rows = [n_rows for _, n_rows in sorted(pieces.groupBy("shard").sum("rows").collect())]
+    first_slot = F.col("rows_before") - F.get(_longs(itertools.accumulate(shard_rows, initial=0)), "shard")
     placed = rows.join(pieces.select(F.col("piece").alias(name), "group_no", "shard", first_slot.alias("slot")), name)
-    in_piece = F.row_number().over(Window.partitionBy(name).orderBy("doc_id")) - 1
-    return placed.withColumn("slot", F.col("slot") + in_piece).drop(name)
+    slot = F.col("slot") + F.row_number().over(Window.partitionBy(name).orderBy("doc_id")) - 1
+    if scatter:
+        stride, n_slots = (F.get(_longs(values), "shard") for values in (map(_golden_stride, shard_rows), shard_rows))
+        slot = (slot.cast("decimal(19, 0)") * stride % n_slots).cast("long")
+    return placed.withColumn("slot", slot).drop(name)
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
@@ -156,6 +160,12 @@ def _even_cuts(boundaries: _Boundaries, shards: int, capacity: int) -> list[int]
     return cuts[1:]
 
 
+def _golden_stride(n_slots: int) -> int:
+    """A step that visits every slot once. Near the golden section, any few successive steps land evenly spread."""
+    nearest = round(n_slots * (math.sqrt(5) - 1) / 2)
+    return next(stride for stride in itertools.count(nearest) if math.gcd(stride, n_slots) == 1)
+
+
 def _fractions(parts: int) -> list[float]:
     return [part / parts for part in range(parts)]
 

@@ -77,6 +77,16 @@ def test_a_hot_group_stays_whole_and_partitioning_changes_nothing(spark, many_pa
         assert by_id(assign_shards(docs.repartition(5), 8)) == rows
 
 
+def test_scattered_slots_keep_copies_in_their_shard_but_apart(spark):
+    docs = with_ids(spark, [(number, f"text {number}") for number in range(300)] * 3)
+    rows = sorted(assign_shards(docs, 4, scatter=True).collect(), key=lambda row: (row.shard, row.slot))
+    assert Counter(row[:-1] for row in rows) == Counter(row[:-1] for row in assign_shards(docs, 4).collect())
+    for _, own in itertools.groupby(rows, lambda row: row.shard):
+        slots, ids = zip(*((row.slot, row.doc_id) for row in own))
+        assert slots == tuple(range(len(slots)))
+        assert all(doc_id not in ids[slot + 1 : slot + 40] for slot, doc_id in enumerate(ids))
+
+
 def test_odd_rows_each_get_a_slot_and_read_back_in_order(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (None, "x"), (2**62, "y"), (2**62, "y"), (-3, "long " * 500_000)]
     placed = assign_shards(with_extras(with_ids(spark, rows), "piece", "range", "Shard", "slot", "size"), 3)

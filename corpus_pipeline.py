@@ -11,6 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.llm.band_fit import fit_bands
 from barloom.llm.decontamination import drop_contaminated
 from barloom.llm.mixing import mix_sources
 from barloom.llm.quality_rules import drop_low_quality
@@ -22,8 +23,11 @@ from barloom.workspace import written
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, too repetitive or incompressible. Repeated rows are judged alike."""
-    return drop_low_quality(docs)
+    """Drop texts that are null, too short, incompressible, or more repetitive than this corpus's usual prose.
+
+    Repeated rows are judged alike, and no other column counts.
+    """
+    return drop_low_quality(docs, fit_bands(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,18 +36,28 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts stay. Repeated rows all stay or all go, and no other column counts.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source, null included, has its weight. Repeats keep their id."""
+    """Leave out or repeat documents until each source, null included, has its weight. Repeats keep their id.
+
+    Null and empty texts weigh nothing and are drawn like the rest, but a source without any word gives nothing. Each of
+    several equal rows has its own chance.
+    """
     return mix_sources(docs, SOURCE_MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its ``shard`` and its ``slot`` there. Equal texts share a shard, with null as the empty text."""
-    return assign_shards(docs, SHARDS)
+    """Give each row its ``size``, ``group_no``, ``shard`` and ``slot``, replacing any columns of those names.
+
+    Equal texts, with null as the empty one, share a shard and are scattered within it. Repeated rows each get a slot.
+    """
+    return assign_shards(docs, SHARDS, scatter=True)
 
 
 STAGES = [

@@ -9,7 +9,7 @@ collide add less than a tenth to the filter's own false hits.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,20 +23,21 @@ from barloom.llm.batches import Columns, arrow_schema, map_slices, with_text_col
 from barloom.llm.bloom import build_filter, probe_levels, scale_down
 from barloom.llm.frames import checkpoint_and_release, most_frequent
 from barloom.llm.ngrams import Smoothing, Tokens
+from barloom.llm.shard_packets import PACKET_SCHEMA, ShardGroups, flat
 from barloom.llm.words import factorize
 from barloom.workspace import checkpoint
 
 ORDER = 2
 CONTEXT_WEIGHT = 0.5
-MAX_BROADCAST_BYTES = 2**28
+MAX_BROADCAST_BYTES = 2**27
 MAX_COMMON_WORDS = 1_000_000
 
 # A shard takes the n-grams of about this much text, divided by the order.
 _TEXT_BYTES_PER_SHARD = 2**24
 _MIN_SHARDS = 256
-_KEYS_PER_FLUSH = 2**22
+_BUNDLE_BYTES = 2**23
 _FETCHES = 16
-_PACKETS = "shard int, fingerprints array<int>, counts array<int>, high_halves array<int>"
+_COUNTS = "counts array<int>, high_halves array<int>"
 _PARTIAL_SCORES = "n_tokens long, score double, n_known long, log_counts double, rare_words array<long>"
 
 
@@ -62,20 +63,21 @@ def fit_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     if order < 1:
         raise ValueError(f"the order must be at least 1, not {order}")
     n_shards = max(_shards_for(docs, order), _MIN_SHARDS)
+    groups = ShardGroups(n_shards)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for ngrams in _gathered(Tokens(batch["text"], order).ngrams() for batch in batches):
-            keys, counts = np.unique(ngrams, return_counts=True)
-            is_word, counts = keys & 1 == 1, counts.astype(np.int32)
+        for bundle in _bundles(batches):
+            keys, counts = np.unique(_ngrams(Tokens(batch["text"], order) for batch in bundle), return_counts=True)
             # Words are also counted exactly, so they bring the other half of their hash.
-            high_halves = (keys[is_word] >> 32).astype(np.int32)
-            yield _by_shard(keys[is_word], n_shards, counts=counts[is_word], high_halves=high_halves)
-            longer = _by_shard(keys[~is_word], n_shards, counts=counts[~is_word])
-            yield {**longer, "high_halves": [[]] * len(longer["shard"])}
-
-    packets = map_slices(docs.select("text"), count_ngrams, _PACKETS)
-    schema = "shard int, cells binary, words array<long>, counts array<long>, n_tokens long"
-    shards = checkpoint_and_release(packets.groupBy("shard").applyInArrow(_build_shard, schema))
+            high_halves = pa.array((keys >> 32).astype(np.int32), mask=keys & 1 == 0)
+            yield groups.pack(keys, counts=pa.array(counts.astype(np.int32)), high_halves=high_halves)
+
+    def build(packets: pa.Table) -> pa.Table:
+        return _build_shards(packets, groups)
+
+    packets = map_slices(docs.select("text"), count_ngrams, f"{PACKET_SCHEMA}, {_COUNTS}")
+    schema = "shard long, cells binary, words array<long>, counts array<long>, n_tokens long"
+    shards = checkpoint_and_release(packets.groupBy("group").applyInArrow(build, schema))
     totals = shards.agg(F.sum(F.length("cells")), F.sum("n_tokens"), F.sum(F.size("words"))).first()
     filter_bytes, *token_totals = (total or 0 for total in totals)
     vocabulary = shards.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
@@ -96,6 +98,9 @@ def score_texts(
     exact add-one token counts, by which ``n_known`` tokens were seen in training. Up to ``max_common_words`` of those
     counts are broadcast, which takes all frequent words out of the join that finds the rest.
 
+    Counts are quantised to powers of two, so a context's probabilities sum only to about one. Compare texts by their
+    scores under one model, not this model's perplexity with another's.
+
     Each row is scored on its own, whatever its id. A null or empty text is one end token. A model of no texts gives
     every text the score 0.
     """
@@ -128,29 +133,25 @@ def _shards_for(docs: DataFrame, order: int) -> int:
     return math.ceil(order * text_bytes / _TEXT_BYTES_PER_SHARD)
 
 
-def _gathered(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """``arrays`` joined into fewer of about ``_KEYS_PER_FLUSH`` values."""
+def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of ``batches`` with about ``_BUNDLE_BYTES`` of text, whose keys are sent together and each only once."""
     waiting = []
-    for array in arrays:
-        waiting.append(array)
-        if sum(map(len, waiting)) >= _KEYS_PER_FLUSH:
-            joined, waiting = np.concatenate(waiting), []
-            yield joined
+    for batch in batches:
+        waiting.append(batch)
+        if sum(own.nbytes for own in waiting) >= _BUNDLE_BYTES:
+            yield waiting
+            waiting = []
     if waiting:
-        yield np.concatenate(waiting)
+        yield waiting
 
 
-def _by_shard(keys: np.ndarray, n_shards: int, **values: np.ndarray) -> Columns:
-    """One row per shard, with the fingerprints of its part of the ascending ``keys``, and their ``values``."""
-    shards = scale_down(keys, n_shards)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    arrays = {"fingerprints": keys.astype(np.int32), **values}
-    lists = {name: pa.ListArray.from_arrays([*starts, len(keys)], array) for name, array in arrays.items()}
-    return {"shard": shards[starts], **lists}
+def _ngrams(slices: Iterable[Tokens]) -> np.ndarray:
+    return np.concatenate([tokens.ngrams() for tokens in slices])
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,20 +159,18 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, np.bincount(codes, counts).astype(np.int64)
 
 
-def _build_shard(packets: pa.Table) -> pa.Table:
-    fingerprints, counts = _flat(packets["fingerprints"]).view(np.uint32), _flat(packets["counts"])
-    is_word = fingerprints & 1 == 1
-    words = _flat(packets["high_halves"]).astype(np.int64) << 32 | fingerprints[is_word]
-    words, word_counts = _sum_by_key(words, counts[is_word])
-    return pa.table(
-        {
-            "shard": packets["shard"][:1],
-            "cells": [build_filter(*_sum_by_key(fingerprints, counts)).tobytes()],
-            "words": [words],
-            "counts": [word_counts],
-            "n_tokens": [word_counts.sum()],
-        }
-    )
+def _build_shards(packets: pa.Table, groups: ShardGroups) -> pa.Table:
+    """The filter and the exact word counts of each shard of one group that has any keys."""
+    fingerprints, counts = flat(packets["fingerprints"]).view(np.uint32), flat(packets["counts"])
+    places, is_word = groups.places(packets), fingerprints & 1 == 1
+    all_words = flat(packets["high_halves"]).astype(np.int64) << 32 | fingerprints[is_word]
+    shards = []
+    for place in np.flatnonzero(np.bincount(places)).tolist():
+        own = places == place
+        words, word_counts = _sum_by_key(all_words[own[is_word]], counts[own & is_word])
+        cells = build_filter(*_sum_by_key(fingerprints[own], counts[own])).tobytes()
+        shards.append((packets["group"][0].as_py() * groups.span + place, cells, words, word_counts, word_counts.sum()))
+    return pa.table([list(column) for column in zip(*shards)], ["shard", "cells", "words", "counts", "n_tokens"])
 
 
 def _whole_filter(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -199,56 +198,63 @@ def _probe_broadcast_filter(docs: DataFrame, model: LanguageModel, smoothing: Br
 
 
 def _probe_sharded_filter(docs: DataFrame, model: LanguageModel, smoothing: Broadcast) -> DataFrame:
-    """Score against a filter of any size: slices of texts send their keys to the shards and get the levels back."""
-    order, n_shards = model.order, model.n_shards
+    """Score against a filter of any size: bundles of texts send their keys to the shards and get the levels back."""
+    order, groups = model.order, ShardGroups(model.n_shards)
     schema = f"doc_id long, {_PARTIAL_SCORES}"
     layout = arrow_schema(schema)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield {"rows": [_compressed(batch)]}
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for bundle in _bundles(batches):
+            yield {"rows": [_compressed(bundle)]}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, rows in zip(batch["slice"], batch["rows"]):
-                asked = _by_shard(np.unique(Tokens(_decompressed(rows)["text"], order).ngrams()), n_shards)
-                yield pa.record_batch({"slice": pa.repeat(number, len(asked["shard"])), **asked})
-
-    def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = _decompressed(packed["rows"][0])
-        tokens = Tokens(rows["text"], order)
-        asked, levels = np.unique(tokens.ngrams()), _flat(answers.sort_by("shard")["levels"])
-        scores = Smoothing(**smoothing.value).score(tokens, lambda keys: levels[asked.searchsorted(keys)])
-        return pa.table({"doc_id": rows["doc_id"], **scores}, schema=layout)
-
-    slices = map_slices(docs, pack, "rows binary")
-    slices = checkpoint(slices.withColumn("slice", F.monotonically_increasing_id()))
-    # Where more text is scored than was learned from, copies of each shard share its probes.
-    copies = max(math.ceil(_shards_for(docs, order) / n_shards), 1)
-    probes = slices.mapInArrow(ask, "slice long, shard long, fingerprints array<int>")
-    probes = probes.withColumn("copy", F.pmod(F.hash("slice"), F.lit(copies))).groupBy("shard", "copy")
-    filters = model.filters.withColumn("shard", F.col("shard").cast("long"))
-    filters = filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("shard", "copy")
-    answers = probes.cogroup(filters).applyInArrow(_answer, "slice long, shard long, levels array<byte>")
-    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, schema)
-
-
-def _compressed(rows: pa.RecordBatch) -> bytes:
-    """``rows`` as a zstandard Arrow stream, in which texts wait for their answers."""
+            for number, rows in zip(batch["bundle"], batch["rows"]):
+                asked = groups.pack(_distinct(_ngrams(Tokens(own["text"], order) for own in _decompressed(rows))))
+                yield pa.record_batch({"bundle": pa.repeat(number, len(asked["group"])), **asked})
+
+    def answer(probes: pa.Table, filters: pa.Table) -> pa.Table:
+        return _answer(probes, filters, groups)
+
+    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        bundle = _decompressed(stored["rows"][0])
+        slices = [Tokens(batch["text"], order) for batch in bundle]
+        asked, levels = _distinct(_ngrams(slices)), flat(answers.sort_by("group")["levels"])
+        smoothed = Smoothing(**smoothing.value)
+        scores = (smoothed.score(tokens, lambda keys: levels[asked.searchsorted(keys)]) for tokens in slices)
+        scored = ({"doc_id": batch["doc_id"], **own} for batch, own in zip(bundle, scores))
+        return pa.concat_tables(pa.table(columns, schema=layout) for columns in scored)
+
+    bundles = checkpoint(map_slices(docs, store, "rows binary").withColumn("bundle", F.monotonically_increasing_id()))
+    # Where more text is scored than was learned from, copies of each group share its probes.
+    copies = max(math.ceil(_shards_for(docs, order) / model.n_shards), 1)
+    probes = bundles.mapInArrow(ask, f"bundle long, {PACKET_SCHEMA}")
+    probes = probes.withColumn("copy", F.pmod(F.hash("bundle"), F.lit(copies))).groupBy("group", "copy")
+    filters = model.filters.withColumn("group", F.expr(f"shard div {groups.span}"))
+    filters = filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("group", "copy")
+    answers = probes.cogroup(filters).applyInArrow(answer, "bundle long, group long, levels array<byte>")
+    return bundles.groupBy("bundle").cogroup(answers.groupBy("bundle")).applyInArrow(score, schema)
+
+
+def _compressed(bundle: list[pa.RecordBatch]) -> bytes:
+    """``bundle`` as a zstandard Arrow stream, in which texts wait for their answers."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_batch(rows)
+    with pa.ipc.new_stream(sink, bundle[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        for batch in bundle:
+            stream.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def _decompressed(rows: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
+def _decompressed(rows: pa.Scalar) -> list[pa.RecordBatch]:
+    return list(pa.ipc.open_stream(rows.as_py()))
 
 
-def _answer(probes: pa.Table, filters: pa.Table) -> pa.Table:
-    """The levels of the keys that slices ask of one shard, which has no filter if training left it empty."""
-    cells = np.frombuffer(b"".join(filters["cells"].to_pylist()), np.uint64)
-    keys = _flat(probes["fingerprints"]).view(np.uint32)
-    levels = probe_levels(cells, np.array([0, len(cells)]), np.zeros(len(keys), np.int64), keys)
+def _answer(probes: pa.Table, filters: pa.Table, groups: ShardGroups) -> pa.Table:
+    """The levels of the keys that bundles ask of one group. A shard that training left empty has no filter."""
+    keys, places = flat(probes["fingerprints"]).view(np.uint32), groups.places(probes)
+    levels = np.zeros(len(keys), np.int8)
+    for shard in filters.to_pylist():
+        cells, own = np.frombuffer(shard["cells"], np.uint64), np.flatnonzero(places == shard["shard"] % groups.span)
+        levels[own] = probe_levels(cells, np.array([0, len(cells)]), np.zeros_like(own), keys[own])
     offsets = np.cumsum([0, *pc.list_value_length(probes["fingerprints"]).to_numpy()])
-    return probes.select(["slice", "shard"]).append_column("levels", pa.ListArray.from_arrays(offsets, levels))
+    return probes.select(["bundle", "group"]).append_column("levels", pa.ListArray.from_arrays(offsets, levels))

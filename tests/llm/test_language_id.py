@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -74,6 +75,7 @@ def test_unseen_words_fall_back_to_their_character_ngrams(spark, profiles):
 def test_held_out_documents_are_identified(spark, data_dir):
     rows, stored = by_id(queries.language_predictions(spark, data_dir)), table_rows(data_dir, "documents")
     assert np.mean([row.lang_pred == document.lang for row, document in zip(rows, stored) if row.held_out]) > 0.97
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
 
 

@@ -2,12 +2,14 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from barloom.llm import batches, bloom, language_model, queries
+from barloom.llm import batches, bloom, language_model, queries, shard_packets
 from barloom.llm.bloom import build_filter, probe_levels
 from barloom.llm.language_model import fit_language_model, score_texts
 from tests.llm.corpus import (
@@ -73,6 +75,7 @@ def test_levels_are_never_too_low_and_seldom_too_high():
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_a_roomy_filter_gives_the_scores_of_exact_quantised_counts(spark, monkeypatch, order):
     monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 4_096)
+    monkeypatch.setattr(shard_packets, "MIN_GROUPS", 256 // order)
     training = [*ODD_TEXTS, *(prose(150, seed) for seed in range(20)), prose(150, 0)]
     texts = [*training, *(prose(100, seed) for seed in range(30, 35))]
     rows = by_id(score_texts(documents(spark, texts), fit_language_model(documents(spark, training), order)))
@@ -82,6 +85,7 @@ def test_a_roomy_filter_gives_the_scores_of_exact_quantised_counts(spark, monkey
 def test_the_query_has_exact_baselines_and_near_exact_scores(spark, data_dir):
     rows = by_id(queries.language_model_scores(spark, data_dir))
     texts = [document.text for document in table_rows(data_dir, "documents")]
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
     training = [text for text, row in zip(texts, rows, strict=True) if not row.held_out]
     expected = np.array(exact_scores(texts, training, language_model.ORDER))
     assert {row.train_tokens for row in rows} == {sum(len(tokens(text)) for text in training)}
@@ -91,9 +95,17 @@ def test_the_query_has_exact_baselines_and_near_exact_scores(spark, data_dir):
     assert sum(row.score for row in rows) == pytest.approx(expected[:, 3].sum(), rel=0.005)
 
 
-def test_sharded_probing_and_joined_counts_give_the_broadcast_result(spark, monkeypatch, many_partitions):
+def test_packets_stay_full_as_shards_multiply():
+    keys = np.sort(np.random.default_rng(1).integers(0, 2**64, 1_200_000, np.uint64))
+    few, many = (pa.table(shard_packets.ShardGroups(n_shards).pack(keys)) for n_shards in (256, 100_000))
+    assert len(many) < len(keys) / 90 and many.nbytes < 1.15 * few.nbytes
+
+
+@pytest.mark.parametrize("min_groups", [256, 50])
+def test_sharded_probing_and_joined_counts_give_the_broadcast_result(spark, monkeypatch, many_partitions, min_groups):
     monkeypatch.setattr(batches, "SLICE_BYTES", 2_000)
-    monkeypatch.setattr(language_model, "_KEYS_PER_FLUSH", 500)
+    monkeypatch.setattr(language_model, "_BUNDLE_BYTES", 5_000)
+    monkeypatch.setattr(shard_packets, "MIN_GROUPS", min_groups)
     monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 64)
     docs = documents(spark, [*ODD_TEXTS, *(prose(150, seed) for seed in range(40))])
     model = fit_language_model(docs.where("doc_id < 9"), order=3)

@@ -10,7 +10,7 @@ around the hit all at once: each word of an item that isn't among them needs an
 
 import functools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,7 @@ MAX_BLOCK_BYTES = 2**24
 # A longer piece is looked up by its last words alone, which loses no hit.
 _LOOKUP_WORDS = 8
 _CROWD_ITEMS = 4
+_CROWDS_KEPT = 8
 
 
 @dataclass(frozen=True)
@@ -74,34 +75,43 @@ class _PieceIndex:
                 found = np.flatnonzero(pc.is_in(keys, pa.array(self.piece_keys)))
                 for position, text, key in zip(found.tolist(), words.owners[found].tolist(), keys[found]):
                     hits[text][key].append(position + 1 - bounds[text])
-        return [list(self._verify(hashes[start:end], own)) for start, end, own in zip(bounds, bounds[1:], hits)]
+        crowd = functools.lru_cache(_CROWDS_KEPT)(functools.partial(_Crowd, self))
+        return [list(self._verify(hashes[start:end], own, crowd)) for start, end, own in zip(bounds, bounds[1:], hits)]
 
-    def _verify(self, text: np.ndarray, hits: dict[np.uint64, list[int]]) -> Iterator[tuple]:
+    def _verify(self, text: np.ndarray, hits: dict[np.uint64, list[int]], crowd: Callable) -> Iterator[tuple]:
         """The matches in ``text``, given where each piece key that it holds ends."""
-        candidates = defaultdict(list)
+        candidates = defaultdict(set)
         for key, ends in hits.items():
-            pieces = np.arange(self.piece_keys.searchsorted(key), self.piece_keys.searchsorted(key, "right"))
-            plausible = self._plausible(pieces, text, ends) if len(pieces) > _CROWD_ITEMS else [(pieces, ends)]
-            for own_pieces, own_ends in plausible:
-                for piece in own_pieces:
-                    candidates[self.piece_items[piece]].append((int(self.piece_ends[piece]), own_ends))
-        for item, pieces in candidates.items():
+            pieces = range(self.piece_keys.searchsorted(key), self.piece_keys.searchsorted(key, "right"))
+            for end in ends:
+                for piece in crowd(pieces).plausible(text, end) if len(pieces) > _CROWD_ITEMS else pieces:
+                    candidates[self.piece_items[piece]].add(end - int(self.piece_ends[piece]))
+        for item, starts in candidates.items():
             pattern = self.item_words[self.item_bounds[item] : self.item_bounds[item + 1]].tolist()
-            starts = sorted({end - piece_end for piece_end, ends in pieces for end in ends})
-            if match := min(_matches(pattern, int(self.budgets[item]), text, starts), default=None):
+            if match := min(_matches(pattern, int(self.budgets[item]), text, sorted(starts)), default=None):
                 yield self.item_ids[item], len(pattern), *match
 
-    def _plausible(self, pieces: np.ndarray, text: np.ndarray, ends: list[int]) -> Iterator[tuple]:
-        """For each hit of equal ``pieces``, those whose items have no more words missing near it than their budget."""
-        items = self.piece_items[pieces]
-        starts, budgets = self.item_bounds[items], self.budgets[items]
-        lengths = self.item_bounds[items + 1] - starts
-        offsets = np.cumsum(lengths) - lengths
-        words = pa.array(self.item_words[np.repeat(starts - offsets, lengths) + np.arange(lengths.sum())])
-        before, after = np.max(self.piece_ends[pieces] + budgets), np.max(lengths - self.piece_ends[pieces] + budgets)
-        for end in ends:
-            is_near = pc.is_in(words, pa.array(text[max(end - before, 0) : end + after])).to_numpy(zero_copy_only=False)
-            yield pieces[lengths - np.add.reduceat(is_near, offsets, dtype=np.int32) <= budgets], [end]
+
+class _Crowd:
+    """The items that share a piece, indexed by their words."""
+
+    def __init__(self, index: _PieceIndex, pieces: range):
+        self._pieces = np.arange(pieces.start, pieces.stop)
+        items, piece_ends = index.piece_items[self._pieces], index.piece_ends[self._pieces]
+        starts, budgets = index.item_bounds[items], index.budgets[items]
+        lengths = index.item_bounds[items + 1] - starts
+        owners, positions = run_positions(lengths)
+        words = index.item_words[starts[owners] + positions]
+        order = np.argsort(words)
+        self._words, self._owners, self._words_needed = words[order], owners[order], lengths - budgets
+        self._before, self._after = np.max(piece_ends + budgets), np.max(lengths - piece_ends + budgets)
+
+    def plausible(self, text: np.ndarray, end: int) -> np.ndarray:
+        """The pieces whose items have no more words missing around a hit that ends at ``end`` than their budget."""
+        near = np.unique(text[max(end - self._before, 0) : end + self._after])
+        postings = zip(self._words.searchsorted(near), self._words.searchsorted(near, "right"))
+        owners = np.concatenate([self._owners[low:high] for low, high in postings])
+        return self._pieces[np.bincount(owners, minlength=len(self._pieces)) >= self._words_needed]
 
 
 def _matches(pattern: list[int], budget: int, text: np.ndarray, starts: list[int]) -> Iterator[tuple[int, int, int]]:

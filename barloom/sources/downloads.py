@@ -16,6 +16,7 @@ from barloom.functions.parsing import parse_date, parse_number, parse_whole
 from barloom.operators.panels import null_non_finite, stack_panels
 from barloom.reporting import small_frame
 from barloom.schemas import PRICE_DOWNLOADS
+from barloom.session import temporary_settings
 from barloom.sources.catalogues import as_names
 from barloom.sources.csv_files import RAGGED_RECORD, read_text_fields
 from barloom.sources.files import Files, literal_path
@@ -73,7 +74,8 @@ def read_downloads(files: DataFrame, start: dt.date | None = None, end: dt.date
         return small_frame(spark, [], PRICE_DOWNLOADS)
     rows = stack_panels(_read_layout(spark, Layout(*layout), paths) for layout, paths in groups)
     is_outside = F.coalesce((F.col("trade_date") < start) | (F.col("trade_date") >= end), F.lit(False))
-    rows = written(rows.where(~is_outside | F.isnotnull("suspect")), "downloads")
+    with temporary_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        rows = written(rows.where(~is_outside | F.isnotnull("suspect")), "downloads")
 
     suspects = rows.where(F.isnotnull("suspect")).groupBy("suspect").count().select("suspect.*", "count")
     if faulty := suspects.where("is_ragged OR count > label_rows").orderBy("path").first():
@@ -96,8 +98,11 @@ def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> D
     def value(column: str, kind: str) -> Column:
         if column not in layout.columns:
             return F.lit(None).cast(kind)
-        field = fields[layout.columns.index(column)]
-        return _converted(F.col(f"`{field.name}`"), field.dataType.simpleString(), kind)
+        position = layout.columns.index(column)
+        stored, stored_kind = F.col(f"`{fields[position].name}`"), fields[position].dataType.simpleString()
+        if zone := layout.zones[position]:
+            return _wall_clock(stored, stored_kind, zone).try_cast(kind)
+        return _converted(stored, stored_kind, kind)
 
     columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(PRICE_DOWNLOADS)[1:]}
     values = {column: value(column, kind) for column, kind in columns.items()}
@@ -108,6 +113,14 @@ def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> D
     return null_non_finite(rows.select(*(value.alias(name) for name, value in tagged.items())))
 
 
+def _wall_clock(instant: Column, stored: str, zone: str) -> Column:
+    """A timestamp in its file's own ``zone``, so that a day's midnight stays that day whatever the session's zone."""
+    if stored == "bigint":
+        microseconds = F.call_function("div", instant, F.lit(1_000))
+        instant = F.timestamp_add("MICROSECOND", microseconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), instant)
+
+
 def _converted(value: Column, stored: str, wanted: str) -> Column:
     """``value`` as the ``wanted`` type; null where it is malformed, or has a fraction that the type can't hold."""
     is_written_out = stored == "string" or (wanted == "date" and stored.endswith("int"))

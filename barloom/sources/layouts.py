@@ -1,5 +1,6 @@
 """Telling the layout of a price download from its CSV header rows or its Parquet footer."""
 
+import contextlib
 import csv
 import io
 import itertools
@@ -28,19 +29,22 @@ HEADER_BYTES = 2**14
 _COLUMNS = {header.lower(): column for header, column in SITE_HEADERS.items()} | {
     column: column for column in (*SITE_HEADERS.values(), "fetched_at")
 }
-_LAYOUT = "file_format string, schema string, columns array<string>, label_rows int"
-_PARQUET_MAGIC, _GZIP_MAGIC = b"PAR1", b"\x1f\x8b"
+_LAYOUT = "file_format string, schema string, columns array<string>, zones array<string>, label_rows int"
+_PARQUET_MAGIC = b"PAR1"
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 
 
 class Layout(NamedTuple):
     """How to read a file: the ``schema`` to declare, and for each of its fields the raw table's column or "".
 
+    ``zones`` has the time zone of each field that is a timestamp, and else "". Nanoseconds are declared as integers.
     ``label_rows`` counts the header rows below the first, which repeat the ticker or name the date column.
     """
 
     file_format: str
     schema: str
     columns: list[str]
+    zones: list[str]
     label_rows: int = 0
 
 
@@ -65,19 +69,28 @@ def layout_of(content: Column, ticker: Column) -> Column:
 def parquet_layout(footer: bytes) -> Layout:
     """The known columns with the file's own types. A footer that can't be read has no columns."""
     try:
-        fields = [field for field in pq.read_schema(pa.BufferReader(_PARQUET_MAGIC + footer)) if _column(field.name)]
+        stored = pq.ParquetFile(pa.BufferReader(_PARQUET_MAGIC + footer), coerce_int96_timestamp_unit="us").schema_arrow
     except (pa.ArrowException, OSError):
-        fields = []
-    # A column that its writer knew to be all null is stored as integers.
-    types = (pa.int32() if pa.types.is_null(field.type) else field.type for field in fields)
-    declared = (f"`{field.name}` {from_arrow_type(kind, True).simpleString()}" for field, kind in zip(fields, types))
-    return Layout("parquet", ", ".join(declared), [_column(field.name) for field in fields])
+        stored = []
+    fields = [field for field in stored if _column(field.name)]
+    schema = ", ".join(f"`{field.name}` {_declared_type(field.type)}" for field in fields)
+    zones = [field.type.tz or "UTC" if pa.types.is_timestamp(field.type) else "" for field in fields]
+    return Layout("parquet", schema, [_column(field.name) for field in fields], zones)
+
+
+def _declared_type(stored: pa.DataType) -> str:
+    """The type as which Spark can read a Parquet column."""
+    if pa.types.is_timestamp(stored):
+        return "bigint" if stored.unit == "ns" else "timestamp_ntz"
+    if pa.types.is_unsigned_integer(stored):
+        return {64: "decimal(20, 0)", 32: "bigint"}.get(stored.bit_width, "int")
+    return "int" if pa.types.is_null(stored) else from_arrow_type(stored).simpleString()
 
 
 def csv_layout(head: bytes, ticker: str) -> Layout:
     """All fields as text. The first row names them; a second may repeat the ticker, and a third then name the date."""
-    if head.startswith(_GZIP_MAGIC):
-        head = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(head, HEADER_BYTES)
+    with contextlib.suppress(zlib.error):
+        head = zlib.decompressobj(_GZIP_FORMAT).decompress(head, HEADER_BYTES)
     records = csv.reader(io.StringIO(head.decode("utf-8-sig", "replace"), newline=""))
     trimmed = ([field.strip(" ") for field in record] for record in records)
     headers, second, third = itertools.islice(itertools.chain(filter(any, trimmed), itertools.repeat([])), 3)
@@ -86,7 +99,7 @@ def csv_layout(head: bytes, ticker: str) -> Layout:
     if label_rows and third and _column(third[0]) == "trade_date" and not any(third[1:]):
         headers[0], label_rows = third[0], 2
     schema = ", ".join(f"field_{position} string" for position in range(len(headers)))
-    return Layout("csv", schema, [_column(header) for header in headers], label_rows)
+    return Layout("csv", schema, [_column(header) for header in headers], [""] * len(headers), label_rows)
 
 
 def _column(header: str) -> str:

@@ -1,7 +1,9 @@
 """Downloads of mixed layouts. All files here are made up, some of them damaged on purpose."""
 
 import gzip
+import itertools
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -58,6 +60,15 @@ def test_every_parquet_file_is_read_with_its_own_types(landing):
     assert loaded == [(MONDAY, 1, None, None), *[(MONDAY, 1, 1.5, 7)] * 3]
 
 
+def test_a_data_frames_timestamps_keep_their_day_in_any_unit_and_zone(landing):
+    for number, (unit, zone) in enumerate(itertools.product(["ns", "ms"], [None, "Asia/Tokyo", "UTC"])):
+        midnight = pd.DatetimeIndex([MONDAY], tz=zone, name="Date").as_unit(unit)
+        frame = pd.DataFrame(PRICES, midnight).drop(columns="Date").astype({"Volume": f"uint{8 << number % 4}"})
+        frame.to_parquet(landing.file(f"{number}.parquet"))
+    frame.tz_localize(None).to_parquet(landing.file("legacy.parquet"), use_deprecated_int96_timestamps=True)
+    assert tuples(load_downloads(*landing.place), "trade_date", "volume") == [(MONDAY, 7)] * 7
+
+
 def test_a_column_missing_from_one_file_fails_only_the_loads_that_ask_for_it(spark, landing):
     landing.parquet("GOOD.parquet")
     landing.parquet("THIN.parquet", "Close")

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from barloom.llm.batches import Columns
 from barloom.llm.bloom import COUNT_OF_LEVEL
-from barloom.llm.words import factorize, hash_strings, ngram_hashes, run_positions, split_words
+from barloom.llm.words import hash_strings, ngram_hashes, run_positions, split_words
 
 
 class Tokens:
@@ -51,7 +51,8 @@ class Smoothing:
 
     def score(self, tokens: Tokens, levels_of: Callable[[np.ndarray], np.ndarray]) -> Columns:
         """Each text's model score, its exact counts of common words, and the words whose counts are still to find."""
-        words, codes = factorize(tokens.keys[0])
+        # Keys are looked up in ascending order, which reads the sorted tables and the shards from one end to the other.
+        words, codes = np.unique(tokens.keys[0], return_inverse=True)
         levels = levels_of(words)[codes]
         counts = self._common_count(words)[codes]
         rare = (counts == 0) & (levels > 0)
@@ -74,7 +75,7 @@ class Smoothing:
             # An n-gram is no more frequent than either end of it, which spares probes and curbs false hits.
             levels = np.minimum(levels, contexts)
             possible = levels > 0
-            distinct, codes = factorize(keys[possible])
+            distinct, codes = np.unique(keys[possible], return_inverse=True)
             levels[possible] = np.minimum(levels[possible], levels_of(distinct)[codes])
             shares = COUNT_OF_LEVEL[levels] / np.maximum(COUNT_OF_LEVEL[contexts], 1)
             probabilities += (contexts > 0) * self.context_weight * (shares - probabilities)

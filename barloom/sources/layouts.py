@@ -4,16 +4,21 @@ import contextlib
 import csv
 import io
 import itertools
+import sys
 import zlib
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
+# Task functions travel with their code, so executors needn't have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The site's own headers and the raw table's columns for them.
 SITE_HEADERS = {
     "Date": "trade_date",

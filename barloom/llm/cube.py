@@ -5,11 +5,12 @@ the unit cube, or a face on which no balanced move is left. ``amounts`` has one
 the most important first.
 """
 
+import math
 import random
 
 import numpy as np
 
-# Values this close to 0 or 1 have reached it but for rounding.
+# Values this close to a whole number have reached it but for rounding.
 _EPSILON = 1e-10
 
 
@@ -26,9 +27,7 @@ def flight(chances: np.ndarray, amounts: np.ndarray, generator: random.Random) -
         moving, speeds = units[direction != 0], direction[direction != 0]
         forward = np.min(((speeds > 0) - chances[moving]) / speeds)
         backward = np.min((chances[moving] - (speeds < 0)) / speeds)
-        step = forward if generator.random() * (forward + backward) < backward else -backward
-        moved = chances[moving] + step * speeds
-        chances[moving] = np.where((moved > _EPSILON) & (moved < 1 - _EPSILON), moved, moved > 0.5)
+        chances[moving] = _snapped(chances[moving] + _fair_step(forward, backward, generator) * speeds)
     return chances
 
 
@@ -44,9 +43,43 @@ def landing(chances: np.ndarray, generator: random.Random) -> np.ndarray:
     return chances
 
 
-def fly_and_land(chances: np.ndarray, amounts: np.ndarray, generator: random.Random) -> np.ndarray:
-    """A whole draw, in which every unit has exactly its chance."""
-    return landing(flight(chances, amounts, generator), generator)
+def fly_and_land(
+    rates: np.ndarray,
+    amounts: np.ndarray,
+    generator: random.Random,
+    limits: np.ndarray | int = 1,
+    allowed_miss: float = math.inf,
+) -> np.ndarray:
+    """A whole draw: counts from 0 to ``limits`` whose expectations are exactly ``rates``.
+
+    Each rate is rounded up or down, unless landing could miss the first total by more than ``allowed_miss``. The
+    largest open unit then moves on, balanced in that total alone by the smaller units, which reopen and fly again. Only
+    those that could go either way take part, so no expectation changes. The draw lands once there are none.
+    """
+    counts, sizes = np.array(rates, float), amounts[:, 0]
+    while True:
+        counts = np.floor(counts) + flight(counts % 1, amounts, generator)
+        chances = counts % 1
+        open_sizes = sizes * (chances > 0)
+        unit = open_sizes.argmax()
+        leeway = np.minimum(counts, limits - counts) * ((sizes > 0) & (sizes < open_sizes[unit]))
+        room = leeway @ sizes
+        if not room or open_sizes @ np.maximum(chances, 1 - chances) <= allowed_miss:
+            return np.floor(counts) + landing(chances, generator)
+        forward, backward = (min(distance * sizes[unit], room) for distance in (1 - chances[unit], chances[unit]))
+        direction = -leeway / room
+        direction[unit] = 1 / sizes[unit]
+        counts = _snapped(counts + _fair_step(forward, backward, generator) * direction)
+
+
+def _fair_step(forward: float, backward: float, generator: random.Random) -> float:
+    """``forward`` or minus ``backward``, with an expectation of zero."""
+    return forward if generator.random() * (forward + backward) < backward else -backward
+
+
+def _snapped(values: np.ndarray) -> np.ndarray:
+    whole = np.rint(values)
+    return np.where(np.abs(values - whole) > _EPSILON, values, whole)
 
 
 def _balanced_direction(amounts: np.ndarray) -> np.ndarray:

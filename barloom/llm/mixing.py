@@ -2,7 +2,8 @@
 
 A source that must supply 2.3 times its size gives two copies of every document, and a third with probability 0.3.
 Drawing those independently would miss the target by a few long documents. The cube method draws them so that the
-source's token and document totals both hold, up to the last two documents.
+source's token and document totals both hold, up to the last two documents. Where those are long enough to matter,
+shorter ones make up for their tokens.
 """
 
 import functools
@@ -34,7 +35,8 @@ class Mix:
 
     ``weighting`` adds a ``weight`` to a table with one row per ``source`` and its ``source_size``. The mix takes
     ``share`` times the words of the corpus, and no document more than ``max_repeats`` times. A task balances about
-    ``block_units`` documents at once.
+    ``block_units`` documents at once. A document's copies are its source's rate rounded up or down, unless that could
+    miss the target by more than the share ``tolerance`` of it.
     """
 
     weighting: Weighting
@@ -42,10 +44,11 @@ class Mix:
     max_repeats: int = 3
     seed: int = 0
     block_units: int = 512
+    tolerance: float = 0.01
 
     def __post_init__(self) -> None:
-        if self.share < 0 or self.max_repeats < 1 or self.block_units < 4:
-            raise ValueError("share must be at least 0, max_repeats at least 1 and block_units at least 4")
+        if min(self.share, self.tolerance) < 0 or self.max_repeats < 1 or self.block_units < 4:
+            raise ValueError("share and tolerance must be at least 0, max_repeats at least 1 and block_units at least 4")
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weighting:
@@ -98,7 +101,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     A null source is a source like any other. Null and empty texts have size 0 and are drawn like the rest, but a
     source without words gives nothing. Rows that agree in id, source and text are one document with ``n_rows``
     above 1; each has its own chance, and ``copies`` counts those of all. Documents are taken whole and keep their
-    chance however long they are, so a source can miss its target by up to its longest. An empty table gives no rows.
+    expected copies however long they are, so a source can miss its target by more than the tolerance if it lacks short
+    ones to make up for them, but never by more than its longest. An empty table gives no rows.
 
     The texts are read once and never shuffled. A source of any size is balanced in blocks, each of which leaves at
     most two documents open; those are pooled into new blocks until a single one is left to land.
@@ -118,9 +122,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("n_rows")
     units = units.withColumns({"copies": F.floor(rate), "chance": rate - F.floor(rate)})
     drawn = _draw(units, sources.agg(F.max("n_blocks")).first()[0] or 1, mix)
-    copies = F.col("copies") + F.col("chance").cast("long")
-    columns = ["doc_id", "text_hash", "source", "size", "n_rows", "source_size", "target"]
-    return drawn.select(*columns, copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    columns = ["doc_id", "text_hash", "source", "size", "n_rows", "source_size", "target", "copies"]
+    return drawn.select(*columns, (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def plan_per_row(plan: DataFrame) -> DataFrame:
@@ -154,13 +157,16 @@ def _repeated(rows: DataFrame, times: Column, name: str) -> DataFrame:
 
 
 def _draw(units: DataFrame, most_blocks: int, mix: Mix) -> DataFrame:
-    """``units`` with every ``chance`` settled to 0 or 1."""
-    is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
-    settled = []
+    """``units`` with every ``chance`` of one more copy settled, and the outcome in ``copies``."""
+
+    def balance(block: pa.Table) -> pa.Table:
+        return _balance_block(block, mix)
+
+    is_open, settled = F.col("chance") > 0, []
     for stage in itertools.count():
         units = units.withColumn("lot", F.xxhash64(F.lit(mix.seed), F.lit(stage), "doc_id", "text_hash"))
         blocks = units.groupBy("source", F.pmod("lot", "n_blocks").alias("block"))
-        balanced = checkpoint(blocks.applyInArrow(_balance_block, units.schema))
+        balanced = checkpoint(blocks.applyInArrow(balance, units.schema))
         settled.append(balanced.where(~is_open))
         if most_blocks == 1:
             return functools.reduce(DataFrame.union, settled)
@@ -168,10 +174,17 @@ def _draw(units: DataFrame, most_blocks: int, mix: Mix) -> DataFrame:
         most_blocks = math.ceil(2 * most_blocks / mix.block_units)
 
 
-def _balance_block(block: pa.Table) -> pa.Table:
+def _balance_block(block: pa.Table, mix: Mix) -> pa.Table:
     """Fly one block, and land it if it is the last of its source. Its content alone seeds the walk."""
     block = block.sort_by("lot")
     amounts = np.column_stack([block["size"].to_numpy(), np.ones(len(block))])
-    draw = fly_and_land if block["n_blocks"][0].as_py() == 1 else flight
-    chances = draw(block["chance"].to_numpy(), amounts, random.Random(block["lot"][0].as_py()))
-    return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
+    copies, chances = block["copies"].to_numpy(), block["chance"].to_numpy()
+    generator = random.Random(block["lot"][0].as_py())
+    if block["n_blocks"][0].as_py() == 1:
+        limits, allowed_miss = mix.max_repeats * block["n_rows"].to_numpy(), mix.tolerance * block["target"][0].as_py()
+        counts = fly_and_land(copies + chances, amounts, generator, limits, allowed_miss)
+    else:
+        counts = copies + flight(chances, amounts, generator)
+    for name, values in (("copies", counts.astype(np.int64)), ("chance", counts % 1)):
+        block = block.set_column(block.column_names.index(name), name, pa.array(values))
+    return block

@@ -74,6 +74,35 @@ def test_no_fair_landing_has_a_smaller_expected_miss(one, other):
     assert landed == pytest.approx(min(fair), rel=0.05) and max(fair) > 1.3 * landed
 
 
+@pytest.mark.parametrize("rate", [0.9, 1.1, 1.9, 2.1])
+def test_short_units_make_up_for_one_that_outweighs_all_chances_and_keep_their_rates(rate):
+    tokens = np.array([500, *range(5, 130, 8)])
+    amounts, rates = np.column_stack([tokens, np.ones(len(tokens))]), np.full(len(tokens), rate)
+
+    def draws(allowed_miss: float, n_draws: int) -> np.ndarray:
+        return np.array([fly_and_land(rates, amounts, random.Random(seed), 3, allowed_miss) for seed in range(n_draws)])
+
+    rounded, made_up = draws(np.inf, 200), draws(15, 1_500)
+    assert np.abs(made_up @ tokens - rates @ tokens).max() < 125 < np.abs(rounded @ tokens - rates @ tokens).max()
+    assert made_up.mean(axis=0) == pytest.approx(rates, abs=0.08)
+    assert made_up[:, 0].mean() == pytest.approx(rate, abs=0.025)
+    assert set(made_up.flat) <= {0, 1, 2, 3} and set(made_up[:, 0]) == set(rounded.flat) == {int(rate), int(rate) + 1}
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 10**7), st.sampled_from([1, 1, 2, 10**9])), min_size=1, max_size=20),
+    st.floats(0, 3),
+    st.integers(),
+)
+def test_a_draw_that_allows_no_miss_still_ends_with_whole_counts_within_their_limits(units, rate, seed):
+    tokens, n_rows = np.array(units).T
+    amounts = np.column_stack([tokens, np.ones(len(units))])
+    counts = fly_and_land(rate * n_rows, amounts, random.Random(seed), 3 * n_rows, 0)
+    assert all(counts % 1 == 0) and all(counts >= 0) and all(counts <= 3 * n_rows)
+    assert abs((counts - rate * n_rows) @ tokens) <= tokens.max()
+
+
 def test_equal_rows_are_drawn_one_by_one(spark):
     docs = sourced(spark, [(1, "w " * 10, "copies")] * 1_000 + [(2, "v " * 1_000, "single")])
     mix = Mix(fixed_weights({"copies": 9, "single": 2}), share=0.5)
@@ -81,9 +110,8 @@ def test_equal_rows_are_drawn_one_by_one(spark):
     assert Counter(row.copies for row in plan_per_row(plan_mix(docs, mix)).collect()) == {0: 550, 1: 451}
 
 
-@pytest.mark.parametrize("folder, allowed_share", [("sf0.01", 1), ("sf0.1", 0.003)])
+@pytest.mark.parametrize("folder, allowed_share", [("sf0.01", 0.03), ("sf0.1", 0.003)])
 def test_the_query_meets_every_target(spark, folder, allowed_share):
-    """Among fifty documents, one may outweigh all that is left to chance, so only its length bounds the miss."""
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     plan, stored = by_id(queries.source_mix(spark, data_dir)), table_rows(data_dir, "documents")
     assert [(row.doc_id, row.size) for row in plan] == [(row.doc_id, len(words_of(row.text))) for row in stored]
@@ -163,3 +191,5 @@ def test_empty_tables_and_impossible_settings(spark):
         fixed_weights({"a": -1})
     with pytest.raises(ValueError, match="block_units"):
         Mix(cycling_weights([1]), block_units=2)
+    with pytest.raises(ValueError, match="tolerance"):
+        Mix(cycling_weights([1]), tolerance=-0.1)

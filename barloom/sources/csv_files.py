@@ -1,11 +1,19 @@
-"""CSV settings under which every text reads back as it was written, and a reader that keeps ragged records."""
+"""Reading CSV strictly: files told apart by their headers, texts as they were written, and ragged records kept."""
 
+import codecs
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from barloom.sources.files import head_reader
+
 RAGGED_RECORD = "_ragged_record"
+HEAD_BYTES = 2**16
+FILES_AT_ONCE = 32
 
 # Spark's defaults escape with a backslash, trim values when writing and guess the line ending when reading.
 LOSSLESS_CSV = {
@@ -23,6 +31,27 @@ LOSSLESS_CSV = {
 }
 
 
+def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[bytes, list[str]]:
+    """Every file of these files, folders and globs once, under its first line that isn't blank, line end included.
+
+    Files with nothing but white space are left out. A scan can't stop after a file's first line, so this is done while
+    planning, like the listing: it opens ``FILES_AT_ONCE`` at a time and reads ``HEAD_BYTES`` of each, however large.
+    """
+    files = sorted(map(unquote, spark.read.text(list(paths), recursiveFileLookup=True).inputFiles()))
+    read_head, groups = head_reader(spark, HEAD_BYTES), defaultdict(list)
+
+    def header_of(file: str) -> bytes | None:
+        head = read_head(file)
+        lines = head.removeprefix(codecs.BOM_UTF8).splitlines(keepends=True)
+        return next(filter(bytes.strip, lines), b"" if len(head) == HEAD_BYTES else None)
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(header_of, files)):
+            if header is not None:
+                groups[header].append(file)
+    return dict(groups)
+
+
 def read_text_fields(spark: SparkSession, paths: str | list[str], names: Sequence[str], **options) -> DataFrame:
     """The fields below the header as text, and as ``RAGGED_RECORD`` the whole of a record with fewer or more of them.
 

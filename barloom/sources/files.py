@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,24 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def head_reader(spark: SparkSession, n_bytes: int) -> Callable[[str], bytes]:
+    """A function from any path that Spark can reach to the file's first ``n_bytes``, unpacked as its name says."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    as_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def read_head(name: str) -> bytes:
+        path = as_path(name)
+        stream = path.getFileSystem(settings).open(path)
+        try:
+            if codec := codecs.getCodec(path):
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
+    return read_head
+
+
 class Files:
     """The file system that holds ``root``, which may be any that Spark can reach."""
 

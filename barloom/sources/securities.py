@@ -12,7 +12,8 @@ from barloom.operators.cleaning import forward_fill
 from barloom.operators.panels import stack_panels
 from barloom.schemas import SECURITY_FIELDS
 from barloom.sources.catalogues import as_names
-from barloom.sources.csv_files import LOSSLESS_CSV, RAGGED_RECORD, read_text_fields
+from barloom.sources.csv_files import LOSSLESS_CSV, RAGGED_RECORD, files_by_header, read_text_fields
+from barloom.sources.files import literal_path
 from barloom.sources.naming import named_for
 
 # The vendor's codes for the three main exchanges.
@@ -31,28 +32,40 @@ def read_extracts(spark: SparkSession, paths: str | Sequence[str], multiline: bo
     The last two are null unless a record has fewer or more fields than its header. It is then "too_short" or
     "too_long", comes with its whole text, and has null in every field, since those may be shifted.
 
-    Each path is a file, a folder or a glob whose files share a header. Between paths, columns may differ in order,
-    case and number. An extract is named for its file, or for a folder ``source_file=<name>`` of several. Spark splits
-    large files across tasks unless ``multiline`` allows line breaks inside values.
+    Each path is a file, a folder or a glob, and a file that several of them match counts once. Every file is read by
+    its own header, so they may differ in the order, case and number of columns, in line ends and in compression. Empty
+    files are passed over. A missing column, or no extract at all, raises ``ValidationError`` straight away.
+
+    An extract is named for its file, or for a folder ``source_file=<name>`` of several. Spark splits large files across
+    tasks unless ``multiline`` allows line breaks inside values.
     """
-    options = LOSSLESS_CSV if multiline else _SPLITTABLE_CSV
     record = F.col(RAGGED_RECORD)
     n_fields = F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(",")) + 1
 
-    def read(path: str) -> DataFrame:
-        header = spark.read.options(**options).csv(path, recursiveFileLookup=True).columns
+    def read(first_line: bytes, files: list[str]) -> DataFrame:
+        options, literals = _csv_options(first_line, multiline), list(map(literal_path, files))
+        header = spark.read.options(**_SPLITTABLE_CSV).csv(literals[0]).columns
         fields = {"date_text" if name.lower() == "date" else name.lower(): name for name in header}
         missing = [field for field in SECURITY_FIELDS if field not in fields]
         if missing:
-            raise ValidationError(f"{path} lacks the columns {', '.join(missing)}")
-        return read_text_fields(spark, path, header, **options).select(
+            raise ValidationError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        return read_text_fields(spark, literals, header, **options).select(
             named_for("source_file").alias("source_file"),
             *(F.when(F.isnull(record), F.col(fields[field])).alias(field) for field in SECURITY_FIELDS),
             F.when(n_fields > len(header), TOO_LONG).when(F.isnotnull(record), TOO_SHORT).alias("reason"),
             record.alias("record_text"),
         )
 
-    return stack_panels(map(read, as_names(paths)))
+    if not (layouts := files_by_header(spark, as_names(paths))):
+        raise ValidationError(f"There is no extract in {', '.join(as_names(paths))}")
+    return stack_panels(read(*layout) for layout in layouts.items())
+
+
+def _csv_options(first_line: bytes, multiline: bool) -> dict[str, str]:
+    """A line feed is declared as the line end, so that carriage returns in values stay. Spark detects the others."""
+    if multiline and not first_line.endswith((b"\r", b"\r\n")):
+        return LOSSLESS_CSV
+    return _SPLITTABLE_CSV | {"multiLine": str(multiline)}
 
 
 def parse_security_days(extracts: DataFrame, exchanges: Sequence[int] = MAIN_EXCHANGES) -> DataFrame:

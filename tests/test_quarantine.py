@@ -1,6 +1,8 @@
 """Ragged records in the research vendor's extracts. All records here are made up, and many damaged on purpose."""
 
+import bz2
 import csv
+import gzip
 import io
 import random
 
@@ -38,6 +40,49 @@ def test_ragged_records_are_saved_whole_and_every_record_is_accounted_for(spark,
     assert [SnapshotTable(spark, f"{tmp_path}/table{name}").read().count() for name in ("", "/rejected")] == [2, 0]
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_extract_of_a_folder_is_judged_by_its_own_header(spark, tmp_path, multiline):
+    names, fields = csv.reader([HEADER, SOUND])
+    wide, narrow = ["extra", *fields], fields[:-1]
+
+    def extract(header: list[str], *records: list[str], line_end: str = "\n") -> bytes:
+        return "".join(as_line(own) + line_end for own in (header, *records)).encode()
+
+    extracts = {
+        "usual.csv": extract(names, fields, wide),
+        "wide [1] 100%+.csv": extract(["EXTRA", *names], wide, fields),
+        "narrow.csv": b"\xef\xbb\xbf" + extract(names[:-1], narrow, fields, line_end="\r\n"),
+        "reversed.csv.gz": gzip.compress(b"\n" + extract(names[::-1], fields[::-1])),
+        "source_file=packed/part.bz2": bz2.compress(extract(HEADER.upper().split(","), fields)),
+        "blank.csv": b"\n\n",
+        "empty.csv": b"",
+    }
+    (tmp_path / "landing/source_file=packed").mkdir(parents=True)
+    for name, content in extracts.items():
+        (tmp_path / "landing" / name).write_bytes(content)
+    paths = [f"{tmp_path}/landing", f"{tmp_path}/landing/u*.csv"]
+    load = load_security_file(spark, paths, f"{tmp_path}/table", multiline)
+    assert tuples(load.rows, "permno", "comnam", "vol", "ret", "shrout") == [(1, "ABC, INC.", 100, 0.01, 7)] * 5
+    assert tuples(load.report(), "source_file", "reason", "record_text", "n_read") == [
+        ("narrow", "too_long", SOUND, 2),
+        ("packed", None, None, 1),
+        ("reversed", None, None, 1),
+        ("usual", "too_long", as_line(wide), 2),
+        ("wide [1] 100%+", "too_short", SOUND, 2),
+    ]
+
+
+def test_no_extract_or_one_without_a_kept_column_is_an_error_before_anything_is_written(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    with pytest.raises(ValidationError, match="no extract"):
+        load_security_file(spark, f"{tmp_path}/*.csv", f"{tmp_path}/table")
+    (tmp_path / "complete.csv").write_text("\n".join([HEADER, SOUND, SOUND]))
+    (tmp_path / "partial.csv").write_text(HEADER.replace(",dlret", ""))
+    with pytest.raises(ValidationError, match="partial.csv lacks the columns dlret"):
+        load_security_file(spark, f"{tmp_path}/*.csv", f"{tmp_path}/table")
+    assert not (tmp_path / "table").exists()
+
+
 def test_on_request_an_over_long_record_is_an_error_before_anything_is_written(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n".join([HEADER, SOUND, f"{ELSEWHERE},"]))
     with pytest.raises(ValidationError, match="long has a record with too many fields"):

@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -76,6 +77,14 @@ def test_the_query_counts_every_document(spark, data_dir):
     assert any(row.over_limit for row in rows)
 
 
+def test_a_unigram_model_is_refused(tmp_path):
+    # Protocol buffers merge a repeated message, so these bytes set the type of the model before them to unigram.
+    as_unigram = b"\x12\x02\x18\x01"
+    (tmp_path / "unigram.model").write_bytes(Path(tokenizer_file()).read_bytes() + as_unigram)
+    with pytest.raises(ValueError, match="is a unigram model"):
+        load_encoder(tmp_path / "unigram.model")
+
+
 def test_empty_tables_and_impossible_settings(spark):
     encoder = load_encoder(tokenizer_file())
     assert count_tokens(documents(spark, []), encoder).collect() == []

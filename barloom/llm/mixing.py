@@ -47,8 +47,10 @@ class Mix:
     tolerance: float = 0.01
 
     def __post_init__(self) -> None:
-        if min(self.share, self.tolerance) < 0 or self.max_repeats < 1 or self.block_units < 4:
-            raise ValueError("share and tolerance must be at least 0, max_repeats at least 1 and block_units at least 4")
+        if self.share < 0 or self.tolerance < 0:
+            raise ValueError("share and tolerance can't be negative")
+        if self.max_repeats < 1 or self.block_units < 4:
+            raise ValueError("max_repeats must be at least 1 and block_units at least 4")
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weighting:

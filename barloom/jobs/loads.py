@@ -16,9 +16,10 @@ from barloom.operators.quality import strict_verdicts
 from barloom.operators.sizing import as_lookup
 from barloom.reporting import report_panel_size
 from barloom.schemas import PRICES
-from barloom.sources.downloads import missing_headers, read_downloads, screen_downloads
-from barloom.sources.offenders import save_offenders
-from barloom.sources.securities import LOADED, TOO_LONG, TOO_SHORT, count_outcomes, judge_records, read_extracts
+from barloom.sources.csv_files import TOO_LONG, TOO_SHORT
+from barloom.sources.downloads import missing_headers, parse_downloads, require_sound, screen_downloads
+from barloom.sources.offenders import Partial, save_offenders
+from barloom.sources.securities import LOADED, count_outcomes, judge_records, read_extracts
 from barloom.sources.tables import SnapshotTable
 from barloom.workspace import checkpoint, written
 
@@ -80,20 +81,30 @@ def load_downloads(
     start: dt.date | None = None,
     end: dt.date | None = None,
     tickers: str | Sequence[str] | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Save the downloads of ``tickers``, or all, as the raw table, and return it as read back.
 
     It replaces an earlier one. ``end`` is exclusive. A wanted download that is incomplete or faulty is an error before
-    the table is written.
+    the table is written. With ``quarantine``, faulty records go to ``<table_dir>/rejected`` and the others load.
     """
-    return _save_raw(read_downloads(screen_downloads(spark, landing_dir, tickers), start, end), table_dir)
+    files = screen_downloads(spark, landing_dir, tickers)
+    return _save_raw(parse_downloads(files, start, end), table_dir, quarantine).rows
 
 
 class Intake(NamedTuple):
-    """The raw table's ``rows`` as read back, and a ``report`` with one row per download."""
+    """The raw table's ``rows`` and the ``rejected`` records as read back, and a ``report`` with a row per download."""
 
     rows: DataFrame
     report: DataFrame
+    rejected: DataFrame
+
+    def accounts(self) -> DataFrame:
+        """Every rejected record with its ticker's ``n_loaded`` and ``n_rejected``. A ticker without any has one row."""
+        counts = self.rejected.groupBy("ticker").agg(F.count("*").alias("n_rejected"))
+        totals = checkpoint(self.report.select("ticker", "n_loaded").join(counts, "ticker", "left").fillna(0))
+        with_rejects = self.rejected.drop("path").join(as_lookup(totals), "ticker")
+        return with_rejects.unionByName(totals.where("n_rejected = 0"), allowMissingColumns=True)
 
 
 def intake_downloads(
@@ -103,6 +114,7 @@ def intake_downloads(
     start: dt.date | None = None,
     end: dt.date | None = None,
     tickers: str | Sequence[str] | None = None,
+    quarantine: bool = False,
 ) -> Intake:
     """As ``load_downloads``, but incomplete downloads load nothing and are listed in ``<table_dir>/incomplete``.
 
@@ -112,7 +124,8 @@ def intake_downloads(
     files = screen_downloads(spark, landing_dir, tickers)
     verdicts = missing_headers(files)
     incomplete = verdicts.where(F.isnotnull("missing_columns"))
-    raw = _save_raw(read_downloads(files.join(incomplete, "ticker", "left_anti"), start, end), table_dir)
+    complete = files.join(incomplete, "ticker", "left_anti")
+    raw, rejected = _save_raw(parse_downloads(complete, start, end), table_dir, quarantine)
     save_offenders(incomplete, "downloads without a required column", f"{table_dir}/incomplete")
 
     values = (*PRICES, "adj_close", "volume")
@@ -122,13 +135,17 @@ def intake_downloads(
         F.max(F.struct(F.col("trade_date").alias("last_date"), "fetched_at", *values)).alias("last"),
     )
     report = verdicts.join(loaded, "ticker", "left").fillna(0, ["n_loaded"])
-    return Intake(raw, report.select("*", "last.*").drop("last", "fetched_at"))
+    return Intake(raw, report.select("*", "last.*").drop("last", "fetched_at"), rejected)
 
 
-def _save_raw(rows: DataFrame, table_dir: str) -> DataFrame:
-    raw = SnapshotTable(rows.sparkSession, table_dir).replace(rows)
+def _save_raw(parsed: Partial, table_dir: str, quarantine: bool) -> Partial:
+    """Both tables as read back. The rejects are always replaced, so that none of an earlier load remain."""
+    if not quarantine:
+        require_sound(parsed.skipped)
+    rejected = save_offenders(parsed.skipped, "faulty records of downloads", f"{table_dir}/rejected")
+    raw = SnapshotTable(parsed.rows.sparkSession, table_dir).replace(parsed.rows)
     report_panel_size(raw, f"Raw table {table_dir}")
-    return raw
+    return Partial(raw, rejected)
 
 
 class ScreenedFeatures(NamedTuple):

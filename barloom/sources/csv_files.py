@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barloom.sources.files import head_reader
 
 RAGGED_RECORD = "_ragged_record"
+TOO_SHORT, TOO_LONG = "too_short", "too_long"
 HEAD_BYTES = 2**16
 FILES_AT_ONCE = 32
 
@@ -30,6 +32,9 @@ LOSSLESS_CSV = {
     "enforceSchema": "false",
 }
 
+# A quoted field, up to its closing quote if it has one.
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
+
 
 def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[bytes, list[str]]:
     """Every file of these files, folders and globs once, under its first line that isn't blank, line end included.
@@ -68,3 +73,9 @@ def read_text_fields(spark: SparkSession, paths: str | list[str], names: Sequenc
         "columnPruning": False,
     }
     return spark.read.schema(schema).options(**strict | options).csv(paths)
+
+
+def ragged_reason(n_headers: int) -> Column:
+    """Whether a record of ``read_text_fields`` is ``TOO_SHORT`` or ``TOO_LONG`` for its header; null if it fits."""
+    n_fields = F.regexp_count(F.regexp_replace(RAGGED_RECORD, _QUOTED_FIELD, ""), F.lit(",")) + 1
+    return F.when(n_fields > n_headers, TOO_LONG).when(F.isnotnull(RAGGED_RECORD), TOO_SHORT)

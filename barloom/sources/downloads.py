@@ -7,7 +7,7 @@ reader and with a declared schema, so that no file's columns or types can affect
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,14 +18,18 @@ from barloom.reporting import small_frame
 from barloom.schemas import PRICE_DOWNLOADS
 from barloom.session import temporary_settings
 from barloom.sources.catalogues import as_names
-from barloom.sources.csv_files import RAGGED_RECORD, read_text_fields
+from barloom.sources.csv_files import RAGGED_RECORD, ragged_reason, read_text_fields
 from barloom.sources.files import Files, literal_path
 from barloom.sources.layouts import SITE_HEADERS, Layout, layout_of
 from barloom.sources.naming import file_path, named_for
+from barloom.sources.offenders import Partial
 from barloom.workspace import checkpoint, written
 
 REQUIRED_HEADERS = ("Date", "Open", "High", "Low", "Close", "Volume")
+NO_DATE = "no_date"
 
+_FAULTY_RECORDS = "ticker string, path string, reason string, record_text string"
+_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _TEXT_PARSERS = {
     "date": lambda text: parse_date(F.regexp_extract(F.trim(text), "^[^ T]*", 0)),
     "double": parse_number,
@@ -59,11 +63,12 @@ def missing_headers(files: DataFrame) -> DataFrame:
     return files.groupBy("ticker").agg(F.nullif(F.array_join(missing, ","), F.lit("")).alias("missing_columns"))
 
 
-def read_downloads(files: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+def parse_downloads(files: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> Partial:
     """Stack ``files`` of ``screen_downloads``, from ``start`` inclusive to ``end`` exclusive. Nothing is cleaned.
 
-    The adjusted close and the fetch time may be absent. A missing required column, a row without a readable date and
-    a record with too few or too many fields raise ``ValidationError`` straight away. Each file is parsed once.
+    The adjusted close and the fetch time may be absent, but a missing required column raises ``ValidationError``.
+    Faulty records are ``skipped`` whatever their date, with their ``ticker``, ``path``, ``record_text`` and the
+    ``reason`` "too_short", "too_long" or "no_date". Each file is parsed once.
     """
     spark = files.sparkSession
     if incomplete := files.where(F.size("missing") > 0).orderBy("path").first():
@@ -71,27 +76,38 @@ def read_downloads(files: DataFrame, start: dt.date | None = None, end: dt.date
     # Spark plans a scan from the list of its files, so that list is all that has to be collected.
     groups = files.groupBy("layout").agg(F.collect_list("path")).collect()
     if not groups:
-        return small_frame(spark, [], PRICE_DOWNLOADS)
+        return Partial(small_frame(spark, [], PRICE_DOWNLOADS), small_frame(spark, [], _FAULTY_RECORDS))
     rows = stack_panels(_read_layout(spark, Layout(*layout), paths) for layout, paths in groups)
     is_outside = F.coalesce((F.col("trade_date") < start) | (F.col("trade_date") >= end), F.lit(False))
     with temporary_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
         rows = written(rows.where(~is_outside | F.isnotnull("suspect")), "downloads")
 
-    suspects = rows.where(F.isnotnull("suspect")).groupBy("suspect").count().select("suspect.*", "count")
-    if faulty := suspects.where("is_ragged OR count > label_rows").orderBy("path").first():
-        fault = "records with too few or too many fields" if faulty.is_ragged else "rows without a readable date"
-        raise ValidationError(f"{faulty.path} has {fault}")
-    return rows.where(F.isnull("suspect")).drop("suspect")
+    suspects = rows.where(F.isnotnull("suspect")).select("ticker", "suspect.*")
+    numbered = suspects.withColumn("number", F.row_number().over(Window.partitionBy("path").orderBy("position")))
+    faulty = numbered.where((F.col("number") > F.col("label_rows")) | (F.col("reason") != NO_DATE))
+    sound = rows.where(F.isnull("suspect")).drop("suspect")
+    return Partial(sound, faulty.select(StructType.fromDDL(_FAULTY_RECORDS).names))
+
+
+def require_sound(faulty: DataFrame) -> None:
+    """Raise ``ValidationError`` for the first file among the records that ``parse_downloads`` skipped."""
+    if record := faulty.select("path", "reason").orderBy("path", F.desc("reason")).first():
+        is_ragged = record.reason != NO_DATE
+        fault = "records with too few or too many fields" if is_ragged else "rows without a readable date"
+        raise ValidationError(f"{record.path} has {fault}")
 
 
 def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> DataFrame:
     """The raw table's columns, and ``suspect`` on the rows that are either further header rows or faulty."""
     paths = list(map(literal_path, paths))
     fields = StructType.fromDDL(layout.schema).fields
+    reason = F.lit(NO_DATE)
+    text = F.to_csv(F.struct(*(F.col(f"`{field.name}`").cast("string") for field in fields)), _AS_WRITTEN)
     if layout.file_format == "csv":
         is_filled = F.trim(F.concat_ws("", *(field.name for field in fields))) != ""
         rows = read_text_fields(spark, paths, [field.name for field in fields], multiLine=True).where(is_filled)
         is_ragged = F.isnotnull(RAGGED_RECORD)
+        reason, text = F.coalesce(ragged_reason(len(fields)), reason), F.coalesce(RAGGED_RECORD, text)
     else:
         rows, is_ragged = spark.read.schema(layout.schema).parquet(*paths), F.lit(False)
 
@@ -106,8 +122,14 @@ def _read_layout(spark: SparkSession, layout: Layout, paths: Sequence[str]) -> D
 
     columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(PRICE_DOWNLOADS)[1:]}
     values = {column: value(column, kind) for column, kind in columns.items()}
-    label_rows = F.lit(layout.label_rows).alias("label_rows")
-    note = F.struct(file_path().alias("path"), is_ragged.alias("is_ragged"), label_rows)
+    note = F.struct(
+        file_path().alias("path"),
+        # One task reads a whole CSV file, so its further header rows have the lowest positions.
+        F.monotonically_increasing_id().alias("position"),
+        F.lit(layout.label_rows).alias("label_rows"),
+        reason.alias("reason"),
+        text.alias("record_text"),
+    )
     values["suspect"] = F.when(is_ragged | F.isnull(values["trade_date"]), note)
     tagged = {"ticker": named_for("ticker"), **values}
     return null_non_finite(rows.select(*(value.alias(name) for name, value in tagged.items())))

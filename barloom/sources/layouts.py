@@ -1,9 +1,10 @@
 """Telling the layout of a price download from its CSV header rows or its Parquet footer."""
 
-import contextlib
 import csv
+import gzip
 import io
 import itertools
+import re
 import sys
 import zlib
 from typing import NamedTuple
@@ -36,7 +37,9 @@ _COLUMNS = {header.lower(): column for header, column in SITE_HEADERS.items()} |
 }
 _LAYOUT = "file_format string, schema string, columns array<string>, zones array<string>, label_rows int"
 _PARQUET_MAGIC = b"PAR1"
-_GZIP_FORMAT = zlib.MAX_WBITS | 16
+_GZIP_MAGIC = b"\x1f\x8b"
+# What vendors put between a symbol and its share class.
+_CLASS_SEPARATOR = re.compile("[ ./-]")
 
 
 class Layout(NamedTuple):
@@ -54,13 +57,17 @@ class Layout(NamedTuple):
 
 
 def layout_of(content: Column, ticker: Column) -> Column:
-    """The ``Layout`` of a file with this ``content``. Only its footer or its first ``HEADER_BYTES`` leave the JVM."""
+    """The ``Layout`` of a file with this ``content``.
+
+    Only its footer or its first ``HEADER_BYTES`` leave the JVM, unless it is gzipped: its checksum needs all of it.
+    """
+    is_gzip = F.substring(content, 1, len(_GZIP_MAGIC)) == _GZIP_MAGIC
     is_parquet = F.substring(content, 1, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
     # A Parquet file ends with its footer, the footer's length in four bytes from low to high, and the magic number.
     digits = F.concat(*(F.hex(F.substring(content, -position, 1)) for position in range(5, 9)))
     footer_bytes = F.least(F.conv(digits, 16, 10).cast("long") + 8, F.length(content))
     footer = F.substring(content, -footer_bytes, footer_bytes)
-    sample = F.when(is_parquet, footer).otherwise(F.substring(content, 1, HEADER_BYTES))
+    sample = F.when(is_parquet, footer).when(is_gzip, content).otherwise(F.substring(content, 1, HEADER_BYTES))
     result = StructType.fromDDL(_LAYOUT)
 
     def read_layouts(flags: pa.Array, samples: pa.Array, tickers: pa.Array) -> pa.Array:
@@ -72,17 +79,25 @@ def layout_of(content: Column, ticker: Column) -> Column:
 
 
 def parquet_layout(footer: bytes) -> Layout:
-    """The known columns with the file's own types. A footer that can't be read has no columns."""
+    """The known columns that hold numbers, dates or text, with their own types. An unreadable footer has none."""
     try:
         stored = pq.ParquetFile(pa.BufferReader(_PARQUET_MAGIC + footer), coerce_int96_timestamp_unit="us").schema_arrow
     except (pa.ArrowException, OSError):
         stored = []
-    fields = [field for field in stored if _column(field.name)]
+    fields = [field for field in stored if _column(field.name) and _is_convertible(field.type)]
     schema = ", ".join(f"`{field.name}` {_declared_type(field.type)}" for field in fields)
     zones = [field.type.tz or "UTC" if pa.types.is_timestamp(field.type) else "" for field in fields]
     return Layout("parquet", schema, [_column(field.name) for field in fields], zones)
 
 
+def _is_convertible(stored: pa.DataType) -> bool:
+    if pa.types.is_dictionary(stored):
+        return _is_convertible(stored.value_type)
+    numbers = pa.types.is_integer, pa.types.is_float32, pa.types.is_float64, pa.types.is_decimal128
+    others = pa.types.is_date, pa.types.is_timestamp, pa.types.is_string, pa.types.is_large_string, pa.types.is_null
+    return any(is_kind(stored) for is_kind in (*numbers, *others))
+
+
 def _declared_type(stored: pa.DataType) -> str:
     """The type as which Spark can read a Parquet column."""
     if pa.types.is_timestamp(stored):
@@ -94,12 +109,12 @@ def _declared_type(stored: pa.DataType) -> str:
 
 def csv_layout(head: bytes, ticker: str) -> Layout:
     """All fields as text. The first row names them; a second may repeat the ticker, and a third then name the date."""
-    with contextlib.suppress(zlib.error):
-        head = zlib.decompressobj(_GZIP_FORMAT).decompress(head, HEADER_BYTES)
+    if head.startswith(_GZIP_MAGIC):
+        head = _unpacked_head(head)
     records = csv.reader(io.StringIO(head.decode("utf-8-sig", "replace"), newline=""))
     trimmed = ([field.strip(" ") for field in record] for record in records)
     headers, second, third = itertools.islice(itertools.chain(filter(any, trimmed), itertools.repeat([])), 3)
-    repeats_ticker = {field.casefold() for field in second[1:]} == {ticker.strip(" ").casefold()}
+    repeats_ticker = set(map(_spelling, second[1:])) == {_spelling(ticker)}
     label_rows = int(repeats_ticker and not second[0][:1].isdigit())
     if label_rows and third and _column(third[0]) == "trade_date" and not any(third[1:]):
         headers[0], label_rows = third[0], 2
@@ -107,5 +122,20 @@ def csv_layout(head: bytes, ticker: str) -> Layout:
     return Layout("csv", schema, [_column(header) for header in headers], [""] * len(headers), label_rows)
 
 
+def _unpacked_head(packed: bytes) -> bytes:
+    """The first ``HEADER_BYTES`` of a gzip file. One that is cut short or fails its checksum has none."""
+    try:
+        with gzip.GzipFile(fileobj=io.BytesIO(packed)) as file:
+            head = file.read(HEADER_BYTES)
+            file.seek(0, io.SEEK_END)
+    except (EOFError, OSError, zlib.error):
+        return b""
+    return head
+
+
+def _spelling(ticker: str) -> str:
+    return _CLASS_SEPARATOR.sub(" ", ticker.strip(" ")).casefold()
+
+
 def _column(header: str) -> str:
     return _COLUMNS.get(header.strip().lower(), "")

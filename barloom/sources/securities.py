@@ -12,18 +12,24 @@ from barloom.operators.cleaning import forward_fill
 from barloom.operators.panels import stack_panels
 from barloom.schemas import SECURITY_FIELDS
 from barloom.sources.catalogues import as_names
-from barloom.sources.csv_files import LOSSLESS_CSV, RAGGED_RECORD, files_by_header, read_text_fields
+from barloom.sources.csv_files import (
+    LOSSLESS_CSV,
+    RAGGED_RECORD,
+    TOO_LONG,
+    TOO_SHORT,
+    files_by_header,
+    ragged_reason,
+    read_text_fields,
+)
 from barloom.sources.files import literal_path
 from barloom.sources.naming import named_for
 
 # The vendor's codes for the three main exchanges.
 MAIN_EXCHANGES = (1, 2, 3)
 
-LOADED, FILTERED, TOO_SHORT, TOO_LONG = "loaded", "filtered", "too_short", "too_long"
+LOADED, FILTERED = "loaded", "filtered"
 
 _SPLITTABLE_CSV = {name: value for name, value in LOSSLESS_CSV.items() if name not in ("multiLine", "lineSep")}
-# A quoted field, up to its closing quote if it has one.
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
 def read_extracts(spark: SparkSession, paths: str | Sequence[str], multiline: bool = False) -> DataFrame:
@@ -40,7 +46,6 @@ def read_extracts(spark: SparkSession, paths: str | Sequence[str], multiline: bo
     tasks unless ``multiline`` allows line breaks inside values.
     """
     record = F.col(RAGGED_RECORD)
-    n_fields = F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(",")) + 1
 
     def read(first_line: bytes, files: list[str]) -> DataFrame:
         options, literals = _csv_options(first_line, multiline), list(map(literal_path, files))
@@ -52,7 +57,7 @@ def read_extracts(spark: SparkSession, paths: str | Sequence[str], multiline: bo
         return read_text_fields(spark, literals, header, **options).select(
             named_for("source_file").alias("source_file"),
             *(F.when(F.isnull(record), F.col(fields[field])).alias(field) for field in SECURITY_FIELDS),
-            F.when(n_fields > len(header), TOO_LONG).when(F.isnotnull(record), TOO_SHORT).alias("reason"),
+            ragged_reason(len(header)).alias("reason"),
             record.alias("record_text"),
         )
 

@@ -126,6 +126,26 @@ def test_late_parts_undo_publications_and_their_cuts(spark, tmp_path, has_histor
         assert closes_of(desk.deliver(part)) == whole_deliveries(landed, "AB", history)
 
 
+def test_a_shuffled_backlog_taken_file_by_file_ends_as_whole_deliveries_would(spark, tmp_path):
+    generator, members = random.Random(3), "ABCDEF"
+    history = [sent(ticker, day, day + 1, 2) for ticker in members for day in range(3)]
+    fetches = [(ticker, day, hour) for ticker in members for day in range(3, 12) for hour in (18, 21)]
+    rows = [
+        sent(ticker, bar_day, generator.choice([None, *range(1, 9)]), day, hour=hour)
+        for ticker, day, hour in generator.sample(fetches, 64)
+        for bar_day in range(day - generator.randrange(3), day + 1)
+    ]
+    generator.shuffle(rows)
+    desk = Desk(spark, tmp_path, members, history)
+    for first in range(3):
+        desk.land(bars(spark, rows[first::3]))
+    stream = DailyUpdateStream(spark, *desk.folders, desk.listed, "test", max_files_per_batch=1)
+    stream.catch_up()
+    assert stream.store.streamed_batch() == 2
+    assert closes_of(stream) == whole_deliveries(rows, members, history)
+    assert stream.ledger.read().groupBy().sum("n_rows").first()[0] == len(rows)
+
+
 def test_production_returns_to_the_backfill_if_its_only_passing_delivery_is_overturned(spark, tmp_path):
     desk = Desk(spark, tmp_path, "A", [sent("A", 0, 1, 0)])
     stream = desk.deliver([sent("A", 600, 2, 600)], [sent("A", 600, 3, 599)])

@@ -1,5 +1,6 @@
 """Train direction models once, and score production with the saved models as often as it changes."""
 
+import datetime as dt
 import logging
 from collections.abc import Mapping, Sequence
 
@@ -11,37 +12,47 @@ from barloom.jobs.store import UniverseStore
 from barloom.models.classifiers import Classifier
 from barloom.models.evaluation import fit_models
 from barloom.models.storage import StoredModel
-from barloom.operators.features import MODEL_INPUTS
+from barloom.operators.datasets import add_target
+from barloom.operators.features import MODEL_INPUTS, add_daily_features
+from barloom.operators.metrics import scorecard
+from barloom.operators.panels import clip_dates, stack_panels
 from barloom.operators.splits import TRAIN
+from barloom.workspace import written
 
 log = logging.getLogger(__name__)
 
 
 def train_models(
-    store: UniverseStore, classifiers: Mapping[str, Classifier], inputs: Sequence[str] = MODEL_INPUTS
+    store: UniverseStore,
+    classifiers: Mapping[str, Classifier],
+    inputs: Sequence[str] = MODEL_INPUTS,
+    as_of: dt.date | None = None,
 ) -> dict[str, StoredModel]:
-    """Fit each classifier to next-day direction on the whole research table, and save it in the store under its name.
+    """Fit each classifier to next-day direction on the research table, and save it in the store under its name.
 
-    If the training rows lack a class, nothing is saved or returned, and earlier versions of the models stay current.
+    Bars after ``as_of`` are not read, not even for a label. If the training rows lack a class, nothing is saved or
+    returned, and earlier versions of the models stay current.
     """
-    dataset = reported_dataset(store.research_features(), inputs)
+    bars = clip_dates(store.research.read(), end=as_of)
+    dataset = reported_dataset(add_daily_features(bars), inputs)
     trained_through, n_rows = dataset.agg(F.max("trade_date"), F.count("*")).first()
+    known_through = bars.agg(F.max("trade_date")).first()[0]
     fitted = fit_models(dataset.withColumn("split", F.lit(TRAIN)), classifiers, inputs)
-    models = {name: StoredModel(classifier, trained_through, n_rows) for name, classifier in fitted.items()}
+    models = {name: StoredModel(fit, trained_through, n_rows, known_through) for name, fit in fitted.items()}
     for name, model in models.items():
         store.model(name).store(model)
         log.info("Saved model %s of %s, trained through %s", name, store.universe, trained_through)
     return models
 
 
-def score_production(store: UniverseStore, name: str, new_only: bool = False) -> DataFrame:
+def score_production(store: UniverseStore, name: str, new_only: bool = False, version: int | None = None) -> DataFrame:
     """``probability``, ``predicted`` and ``trained_through`` for every row of production, by the saved model ``name``.
 
     Nothing is fitted, and neither labels nor the research table are needed. A row that lacks an input has a null
     forecast. ``new_only`` keeps the days after the training rows. A missing model, table or input column is an error;
-    production has its features once a daily run has published it.
+    production has its features once a daily run has published it. An earlier ``version`` rolls a retraining back.
     """
-    model, rows = store.model(name).load(), store.production.read()
+    model, rows = store.model(name).load(version), store.production.read()
     scored = model.score(rows.where(F.col("trade_date") > model.trained_through) if new_only else rows)
     trained_through = F.lit(model.trained_through).alias("trained_through")
     return scored.select("ticker", "trade_date", "probability", "predicted", trained_through)
@@ -58,3 +69,32 @@ def score_side_by_side(store: UniverseStore, names: Sequence[str]) -> DataFrame:
         rows = model.score(rows).withColumnRenamed("probability", f"{name}_probability").drop("predicted")
     trained_through = max(model.trained_through for model in models.values())
     return rows.drop(*stored_columns).withColumn("trained_through", F.lit(trained_through))
+
+
+def score_point_in_time(store: UniverseStore, name: str) -> DataFrame:
+    """Every row of production with the forecast that the saved model ``name`` could have made on its day.
+
+    That is the forecast of the ``model_version`` that knew the most without knowing a later bar, so none has seen its
+    ``target``, the direction that followed. Rows before every version have no forecast, and a ticker's last has no
+    target. Production is read once and set apart by version, so the work doesn't grow with the number of retrainings.
+    """
+    folder = store.model(name)
+    newest_first = reversed(folder.succession().items())
+    in_force = F.coalesce(*(F.when(F.col("trade_date") >= day, number) for day, number in newest_first))
+    rows = add_target(store.production.read()).withColumn("model_version", in_force)
+    numbers = rows.agg(F.collect_set("model_version")).first()[0]
+    models = {number: folder.load(number) for number in numbers}
+
+    inputs = {column for model in models.values() for column in model.classifier.scaler.inputs}
+    kept = ["ticker", "trade_date", "model_version", "target"]
+    rows = written(rows.select(*kept, *sorted(inputs.intersection(rows.columns))), "rows-by-model", "model_version")
+    too_early = rows.where(F.isnull("model_version")).withColumns(
+        {"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("int")}
+    )
+    scored = (model.score(rows.where(F.col("model_version") == number)) for number, model in models.items())
+    return stack_panels([too_early, *scored]).select(*kept, "probability", "predicted")
+
+
+def track_record(forecasts: DataFrame) -> DataFrame:
+    """The ``scorecard`` of each ``model_version`` of ``score_point_in_time``, on the forecasts with a known outcome."""
+    return scorecard(forecasts.dropna(subset=["probability", "target"]), ["model_version"])

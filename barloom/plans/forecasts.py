@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.jobs.daily import run_daily_update
 from barloom.jobs.research import LASSO, forecast_next_day, run_direction_study
-from barloom.jobs.scoring import score_side_by_side, train_models
+from barloom.jobs.scoring import score_point_in_time, score_side_by_side, train_models
 from barloom.models import evaluation
 from barloom.models.classifiers import Classifier, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.per_ticker import per_ticker_scores
@@ -16,7 +16,7 @@ from barloom.operators.metrics import scorecard
 from barloom.plans.datasets import SPLIT_COLUMNS, labelled_dataset
 from barloom.plans.inputs import backfilled, examples
 from barloom.plans.panels import feature_panel
-from barloom.plans.parameters import AS_OF, UNIVERSE
+from barloom.plans.parameters import AS_OF, RETRAINING_DAYS, UNIVERSE
 from barloom.reporting import small_frame
 
 MODELS = {
@@ -61,6 +61,18 @@ def stored_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_side_by_side(store, list(classifiers))
 
 
+def point_in_time_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updated production table, each day scored by the half-yearly saved model that was in force on it."""
+    landed, universes, store = backfilled(spark, data_dir)
+    for day in RETRAINING_DAYS if store.research.exists() else ():
+        train_models(store, {"logistic": MODELS["logistic"]}, as_of=day)
+    is_trained = store.model("logistic").exists()
+    if not is_trained or run_daily_update(landed, universes, store.root, UNIVERSE, AS_OF).blocked_by:
+        columns = "ticker string, trade_date date, model_version int, target int, probability double, predicted int"
+        return small_frame(spark, [], columns)
+    return score_point_in_time(store, "logistic")
+
+
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row scored by the baseline, a ridge logistic model."""
     return _scores(spark, data_dir, "logistic")

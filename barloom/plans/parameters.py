@@ -12,6 +12,9 @@ AS_OF = dt.date(2026, 3, 17)
 # The first day for which the watchlist's features are requested.
 REQUEST_START = dt.date(2024, 3, 9)
 
+# The days on whose closes the saved direction model is trained anew.
+RETRAINING_DAYS = (dt.date(2024, 12, 31), dt.date(2025, 6, 30), dt.date(2025, 12, 31))
+
 # Every calendar day after the backfill, through the as-of day.
 RUN_DAYS = tuple(BACKFILL_END + dt.timedelta(days=offset + 1) for offset in range((AS_OF - BACKFILL_END).days))
 

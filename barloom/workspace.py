@@ -40,10 +40,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame, purpose: str) -> DataFrame:
+def written(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """``frame`` as read back from a new Parquet table in the shared folder: compressed, prunable, of known size."""
     path = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

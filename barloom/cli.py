@@ -96,7 +96,7 @@ def _ingest_broker(spark: SparkSession, args: Arguments) -> None:
 def _ingest_downloads(spark: SparkSession, args: Arguments) -> None:
     """Stack per-ticker downloads of any layouts into a raw table."""
     load = loads.intake_downloads if args.skip_incomplete else loads.load_downloads
-    load(spark, args.landing, args.output, args.start, args.end, args.tickers)
+    load(spark, args.landing, args.output, args.start, args.end, args.tickers, args.quarantine)
 
 
 def _ingest_macro(spark: SparkSession, args: Arguments) -> None:
@@ -152,25 +152,33 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> int:
     """Fit a direction classifier to a universe's research table and save it in the store."""
-    store = UniverseStore(spark, args.store, args.universe)
-    return SUCCESS if scoring.train_models(store, {args.name: forecasts.MODELS[args.model]}, args.features) else BLOCKED
+    store, classifiers = UniverseStore(spark, args.store, args.universe), {args.name: forecasts.MODELS[args.model]}
+    return SUCCESS if scoring.train_models(store, classifiers, args.features, args.as_of) else BLOCKED
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score a universe's production table with a saved model, without fitting anything."""
     store = UniverseStore(spark, args.store, args.universe)
-    _save(scoring.score_production(store, args.name, args.new_only), args.output)
+    _save(scoring.score_production(store, args.name, args.new_only, args.version), args.output)
+
+
+def _track_record(spark: SparkSession, args: Arguments) -> None:
+    """Save each production day's forecast by the model version then in force, and show every version's scorecard."""
+    scored = scoring.score_point_in_time(UniverseStore(spark, args.store, args.universe), args.name)
+    scoring.track_record(SnapshotTable(spark, args.output).replace(scored)).orderBy(F.desc("model_version")).show()
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep new daily bars, trade bars or delivery counters current from a landing folder."""
     jobs = {"new-bars": NewBarsStream, "trade-bars": TradeBarsStream, "delivery-checks": DeliveryChecksStream}
-    jobs[args.job](spark, args.landing, args.output).start(args.every).awaitTermination()
+    stream = jobs[args.job](spark, args.landing, args.output, max_files_per_batch=args.batch_files)
+    stream.start(args.every).awaitTermination()
 
 
 def _stream_update(spark: SparkSession, args: Arguments) -> None:
     """Keep a universe's production table current as deliveries land."""
-    stream = DailyUpdateStream(spark, args.landing, args.store, _universes(spark, args), args.universe)
+    universes = _universes(spark, args)
+    stream = DailyUpdateStream(spark, args.landing, args.store, universes, args.universe, args.batch_files)
     stream.start(args.every).awaitTermination()
     if args.ledger:
         _save(stream.read_ledger(), args.ledger)
@@ -215,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         "landing": {"help": "folder in which files arrive"},
         "output": {"help": "folder of the table to write"},
         "every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
+        "batch-files": {"type": int, "help": "take at most this many landed files in one batch"},
         "start": day,
         "end": day,
         "as-of": day,
@@ -246,6 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     downloads = command("ingest-downloads", _ingest_downloads, "landing output", "start end")
     downloads.add_argument("--tickers", nargs="+")
     downloads.add_argument("--skip-incomplete", action="store_true", help="list those that lack a column, and go on")
+    downloads.add_argument("--quarantine", action="store_true", help="set ragged and undated records aside, and go on")
 
     series = command("ingest-macro", _ingest_macro, "data output", "config start end")
     selection = series.add_mutually_exclusive_group(required=True)
@@ -278,17 +288,20 @@ def _parser() -> argparse.ArgumentParser:
     forecast = command("forecast", _forecast, "store universe output")
     forecast.add_argument("--model", choices=forecasts.MODELS, default="logistic")
 
-    train = command("train", _train, "store universe name")
+    train = command("train", _train, "store universe name", "as-of")
     train.add_argument("--model", choices=forecasts.MODELS, default="logistic")
     train.add_argument("--features", nargs="+", default=MODEL_INPUTS)
 
     score = command("score", _score, "store universe name output")
     score.add_argument("--new-only", action="store_true", help="only the days after the model's training rows")
+    score.add_argument("--version", type=int, help="number of an earlier version to use instead of the newest")
+
+    command("track-record", _track_record, "store universe name output")
 
-    stream = command("stream", _stream, "landing output", "every")
+    stream = command("stream", _stream, "landing output", "every batch-files")
     stream.add_argument("job", choices=("new-bars", "trade-bars", "delivery-checks"))
 
-    update = command("stream-update", _stream_update, "data landing store universe", "config every")
+    update = command("stream-update", _stream_update, "data landing store universe", "config every batch-files")
     update.add_argument("--ledger", help="folder of a table in which to save the reconciled ledger when caught up")
 
     query = command("query", _query, "data", "output")

@@ -91,7 +91,7 @@ def test_an_intake_loads_the_complete_downloads_and_names_what_the_others_lack(s
     landing.file("QUIET.csv").write_text(",".join(PRICES))
     landing.file("TORN.parquet").write_bytes(b"PAR1 and no more")
     landing.file("PAGE.csv").write_text("<html>Too many requests</html>")
-    raw, report = intake_downloads(*landing.place)
+    raw, report, _ = intake_downloads(*landing.place)
     nothing, everything = (0, *[None] * 8), "Date,Open,High,Low,Close,Volume"
     assert tuples(report) == [
         ("PAGE", everything, *nothing),
@@ -110,3 +110,62 @@ def test_the_command_line_skips_incomplete_downloads_only_on_request(spark, land
     command = ["ingest-downloads", "--landing", landing.place[1], "--output", landing.place[2]]
     assert [main(command), main([*command, "--skip-incomplete"])] == [BAD_REQUEST, SUCCESS]
     assert SnapshotTable(spark, landing.place[2]).read().isEmpty()
+
+
+def test_a_second_header_row_may_spell_a_share_class_its_own_way(landing):
+    headers, row = ",".join(PRICES), "2024-01-01,1,2,0.5,1.5,7"
+    landing.file("ABC B.csv").write_text(f"{headers}\n{',abc-B' * 5}\n{row}\n")
+    assert tuples(load_downloads(*landing.place), "ticker", "close_px") == [("ABC B", 1.5)]
+    landing.file("ABC C.csv").write_text(f"{headers}\n{',ABC-B' * 5}\n{row}\n")
+    with pytest.raises(ValidationError, match="ABC C.csv has rows without a readable date"):
+        load_downloads(*landing.place)
+
+
+def test_torn_archives_and_columns_of_unusable_types_count_as_incomplete(landing):
+    lines = [",".join(PRICES), *(f"{weekday(day)},1,2,0.5,1.5,{day}" for day in range(5_000))]
+    packed = gzip.compress("\n".join(lines).encode())
+    landing.file("WHOLE.csv.gz").write_bytes(packed)
+    landing.file("CUT.csv.gz").write_bytes(packed[:-100])
+    landing.file("FLIPPED.csv.gz").write_bytes(packed[:-8] + bytes([packed[-8] ^ 1]) + packed[-7:])
+    landing.parquet("NESTED.parquet", Close=[1.5], Volume={"shares": 7})
+    everything = ",".join(PRICES)
+    assert tuples(intake_downloads(*landing.place).report, "ticker", "missing_columns", "n_loaded") == [
+        ("CUT", everything, 0),
+        ("FLIPPED", everything, 0),
+        ("NESTED", "Close,Volume", 0),
+        ("WHOLE", None, 5_000),
+    ]
+
+
+def test_a_quarantine_keeps_faulty_records_whole_and_loads_the_rest(spark, landing, reports):
+    headers, sound = ",".join(PRICES), "2024-01-01,1,2,0.5,1.5,7"
+    faulty = {
+        ",A,A,A,A,A": "no_date",
+        '2024-02-30," 1,5",2,0.5,1.5,7': "no_date",
+        "1999-01-04,1,2,0.5,1.5,7,000": "too_long",
+        '2024-01-03,"1,2,3,4,5,6"': "too_short",
+    }
+    landing.file("A.csv").write_text("\r\n".join([headers, ",A" * 5, *faulty, sound, *faulty]))
+    landing.file("B.csv").write_text(f"Price,Open,High,Low,Close,Volume\nTicker{',B' * 5}\nDate,,,,,\n{sound}\n")
+    landing.parquet("C.parquet", Date="soon")
+    with pytest.raises(ValidationError, match="A.csv has records with too few or too many fields"):
+        intake_downloads(*landing.place)
+    assert not (landing.folder.parent / "raw").exists()
+
+    intake = intake_downloads(*landing.place, start=MONDAY, quarantine=True)
+    assert tuples(intake.rows) == [(ticker, MONDAY, 1, 2, 0.5, 1.5, None, 7, None) for ticker in "AB"]
+    assert tuples(intake.accounts()) == [
+        *(("A", reason, text, 1, 8) for text, reason in faulty.items() for _ in range(2)),
+        ("B", None, None, 1, 0),
+        ("C", "no_date", "soon,1.0,2.0,0.5,1.5,7", 0, 1),
+    ]
+    assert "9 faulty records of downloads" in reports.text
+
+
+def test_a_sound_load_clears_the_rejects_of_the_one_before(spark, landing):
+    landing.parquet("A.parquet", Date=None)
+    command = ["ingest-downloads", "--landing", landing.place[1], "--output", landing.place[2]]
+    rejected = SnapshotTable(spark, f"{landing.place[2]}/rejected")
+    assert [main(command), main([*command, "--quarantine"]), rejected.read().count()] == [BAD_REQUEST, SUCCESS, 1]
+    landing.parquet("A.parquet")
+    assert [main(command), rejected.read().count()] == [SUCCESS, 0]

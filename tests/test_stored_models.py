@@ -10,13 +10,14 @@ from pyspark.ml.classification import LinearSVC
 from barloom.cli import BAD_REQUEST, BLOCKED, SUCCESS, main
 from barloom.errors import MissingModelError, NotFittedError, ValidationError
 from barloom.jobs.daily import run_daily_update
-from barloom.jobs.scoring import score_production
+from barloom.jobs.scoring import score_production, track_record
 from barloom.jobs.store import UniverseStore
 from barloom.models.classifiers import Classifier, Custom, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.scaling import TrainingSet
 from barloom.models.storage import ModelFolder, StoredModel
 from barloom.operators.features import MODEL_INPUTS
 from barloom.plans import forecasts, loading_sql, panels_sql
+from barloom.plans.parameters import RETRAINING_DAYS
 from barloom.sources.tables import SnapshotTable
 from tests import brute_force
 from tests.builders import MONDAY, bar, bars, history, random_walks, to_pandas, tuples, universe, weekday
@@ -65,6 +66,16 @@ def test_only_complete_saves_of_fitted_models_count(spark, tmp_path, training):
     assert folder.load().trained_through == weekday(1)
 
 
+def test_versions_take_over_in_the_order_of_what_they_knew(spark, tmp_path, training):
+    folder, fitted = ModelFolder(spark, tmp_path), Logistic(max_iterations=1).fit(training)
+    for trained_through, known_through in ((7, weekday(9)), (0, None), (8, weekday(9))):
+        folder.store(StoredModel(fitted, weekday(trained_through), 400, known_through))
+    assert list(folder.succession().items()) == [(weekday(1), 2), (weekday(9), 3)]
+    assert folder.load(1)[1:] == (weekday(7), 400, weekday(9))
+    with pytest.raises(MissingModelError, match="no complete version 4"):
+        folder.load(4)
+
+
 def test_scoring_needs_only_the_saved_model_and_production(spark, tmp_path, monkeypatch):
     members = [f"T{number}" for number in range(5)]
     rows = random_walks(5, 40) + [bar(ticker, weekday(40)) for ticker in members]
@@ -83,6 +94,10 @@ def test_scoring_needs_only_the_saved_model_and_production(spark, tmp_path, monk
     assert main(["score", *place, "--output", f"{tmp_path}/scores", "--new-only"]) == SUCCESS
     newest = SnapshotTable(spark, f"{tmp_path}/scores").read()
     assert tuples(newest) == tuples(scored.where("trade_date > trained_through"))
+    assert main(["score", *place, "--output", f"{tmp_path}/scores", "--version", "2"]) == BAD_REQUEST
+    assert main(["track-record", *place, "--output", f"{tmp_path}/record"]) == SUCCESS
+    record = SnapshotTable(spark, f"{tmp_path}/record").read().where("model_version = 1")
+    assert tuples(record, *newest.columns[:4]) == tuples(newest.drop("trained_through"))
 
 
 def test_nothing_is_saved_without_both_classes(spark, tmp_path):
@@ -108,3 +123,33 @@ def test_the_query_scores_all_of_production_as_a_fit_to_the_research_table_would
     seen = scored.merge(learned[[*day, "change"]]).dropna()
     logistic, forest = (brute_force.scorecard(seen.change > 0, seen[name])["roc_auc"] for name in scored.columns[2:4])
     assert forest > logistic - 0.03
+
+
+def test_each_day_is_scored_by_a_fit_to_the_bars_known_before_it(spark, data_dir):
+    inputs, day = list(MODEL_INPUTS), ["ticker", "trade_date"]
+    research = to_pandas(run_sql(panels_sql.with_features(loading_sql.BACKFILL_UNIVERSE), data_dir))
+    production = to_pandas(run_sql(loading_sql.DAILY_UPDATE, data_dir))
+
+    def change(panel):
+        return panel.groupby("ticker").close_px.shift(-1) / panel.close_px.replace(0, np.nan) - 1
+
+    for number, as_of in enumerate(RETRAINING_DAYS, 1):
+        known = research[research.trade_date <= as_of]
+        learned = known.assign(change=change).dropna(subset=[*inputs, "change"])
+        values = np.vstack([learned[inputs], production[inputs]])
+        target = np.concatenate([learned.change > 0, np.zeros(len(production))])
+        _, expected = brute_force.logistic(values, target, np.arange(len(values)) < len(learned))
+        is_later = production.trade_date >= known.trade_date.max()
+        production.loc[is_later, "probability"] = expected[len(learned) :][is_later]
+        production.loc[is_later, "model_version"] = number
+
+    result = forecasts.point_in_time_forecasts(spark, data_dir)
+    scored = to_pandas(result)
+    assert scored[[*day, "model_version"]].equals(production[[*day, "model_version"]])
+    np.testing.assert_allclose(scored.probability, production.probability, atol=5e-5)
+    np.testing.assert_array_equal(scored.target, np.sign(change(production)).clip(lower=0))
+    judged, cards = scored.dropna().groupby("model_version"), track_record(result).orderBy("model_version").collect()
+    assert len(cards) == len(RETRAINING_DAYS)
+    for card, (number, rows) in zip(cards, judged):
+        expected = {"model_version": number, **brute_force.scorecard(rows.target, rows.probability)}
+        assert card.asDict() == pytest.approx(expected)

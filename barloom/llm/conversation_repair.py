@@ -38,6 +38,7 @@ from barloom.operators.sizing import as_lookup
 from barloom.workspace import checkpoint, written
 
 PART_TURNS = 256
+PART_BYTES = 2**22
 COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -48,7 +49,9 @@ _PART = ["conversation", "part"]
 _PACKED = "array<array<array<long>>>"
 
 
-def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), part_turns: int = PART_TURNS) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, costs: EditCosts = EditCosts(), part_turns: int = PART_TURNS, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """The cheapest repair of every conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     A turn's first fault counts: *blank* (only ASCII white space), *duplicate* (role and text seen earlier) or
@@ -56,10 +59,11 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), part_
     or given to the user or the assistant, and empty turns may be inserted, until the roles' initials match
     ``(s?(ua)+)?``. Of equally cheap repairs, that with the least audit in ASCII order is chosen.
 
-    There is one row per ``conv_id`` and ``part`` (from 0, of ``n_parts``) of ``part_turns`` logged turns; the cut never
-    changes the repair. It has the ``repaired`` turns as ``role``, ``text`` and logged ``turn``, the ``audit`` of the
-    initials of Delete, Insert, Keep and Rerole, and counts that add up over parts: ``gaps`` (missing turn numbers),
-    ``blank``, ``duplicate``, ``truncated``, ``illegal`` (neighbouring initials other than su, ua and au) and ``cost``.
+    There is one row per ``conv_id`` and ``part`` (from 0, of ``n_parts``). It has the ``repaired`` turns as ``role``,
+    ``text`` and logged ``turn``, the ``audit`` of the initials of Delete, Insert, Keep and Rerole, and counts that add
+    up over parts: ``gaps`` (missing turn numbers), ``blank``, ``duplicate``, ``truncated``, ``illegal`` (neighbouring
+    initials other than su, ua and au) and ``cost``. A part holds at most ``part_turns`` logged turns and, unless it is
+    a single turn, at most ``part_bytes`` of their text. The cut bounds memory and never changes the repair.
 
     Turns are ordered by number, null first, then by role and text. Null ids form one conversation, and a null role or
     text counts as empty. Repeated rows are duplicates. Texts may be of any length, no other column is read, and an
@@ -70,16 +74,17 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), part_
     limit_batches(turns.sparkSession)
     role = F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role")
     rows = turns.select(F.struct("conv_id").alias("conversation"), F.col("turn").cast("long"), role, valid_text())
-    long_ones = checkpoint(rows.groupBy("conversation").count().where(F.col("count") > part_turns))
-    longest = long_ones.agg(F.max("count")).first()[0]
-    if longest is None:
+    cut = _cut(part_turns, part_bytes)
+    long_ones = checkpoint(rows.groupBy("conversation").agg(*cut).where("n_parts > 1"))
+    most_parts = long_ones.agg(F.max("n_parts")).first()[0]
+    if most_parts is None:
         return _repaired(_whole_conversations(rows), costs)
 
     long_ones = as_lookup(long_ones)
     short, long = (rows.join(long_ones, "conversation", how) for how in ("anti", "semi"))
-    parts = written(_parts_of_conversations(long, part_turns), "conversation-parts")
+    parts = written(_parts_of_conversations(long, cut), "conversation-parts")
     matrices = parts.select(*_PART, _per_batch(functools.partial(_matrices, costs), _PACKED, "symbols").alias("matrix"))
-    routed = parts.join(_states(matrices, math.ceil(longest / part_turns), part_turns), _PART)
+    routed = parts.join(_states(matrices, most_parts, part_turns), _PART)
     return _repaired(_whole_conversations(short), costs).union(_repaired(routed, costs))
 
 
@@ -123,6 +128,14 @@ def _chained(parts: Iterable[dict]) -> dict:
     return {**totals, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
 
 
+def _cut(part_turns: int, part_bytes: int) -> list[Column]:
+    """Aggregates of a conversation's rows: the ``span`` of turns that a part of it can hold, and its ``n_parts``."""
+    size = F.octet_length("text")
+    affordable = F.when(F.sum(size) > part_bytes, F.floor(F.try_divide(F.lit(part_bytes), F.max(size))))
+    span = F.greatest(F.least(affordable, F.lit(part_turns)), F.lit(1))
+    return [span.alias("span"), F.ceil(F.count("*") / span).alias("n_parts")]
+
+
 def _whole_conversations(rows: DataFrame) -> DataFrame:
     """Conversations that were counted to fit one part."""
     gathered = rows.groupBy("conversation").agg(_ordered_turns())
@@ -133,21 +146,22 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     return _diagnosed(gathered.withColumn("contents", contents).withColumns(place), repeats, previous)
 
 
-def _parts_of_conversations(rows: DataFrame, part_turns: int) -> DataFrame:
+def _parts_of_conversations(rows: DataFrame, cut: list[Column]) -> DataFrame:
     """Conversations of any length, cut by a range sort that spreads even copies of one row over many tasks."""
     stored = written(rows.withColumn("copy", F.monotonically_increasing_id()), "long-conversations")
     numbered = number_rows(stored, ["conversation", "turn", "role", "text", "copy"], "position")
-    extent = F.min("position").alias("first"), F.ceil(F.count("*") / part_turns).alias("n_parts")
+    extent = F.min("position").alias("first"), *cut
     digested = numbered.withColumn("digest", F.sha2("text", 256))
     placed = spread_join(digested, numbered.groupBy("conversation").agg(*extent), ["conversation"])
     placed = placed.withColumn("position", F.col("position") - F.col("first"))
-
-    part = F.expr(f"position div {part_turns}").alias("part")
-    firsts = placed.groupBy("conversation", "role", "digest").agg(F.min("position").alias("position"))
-    originals = firsts.groupBy("conversation", part).agg(F.collect_list("position").alias("originals"))
-    last_turns = placed.where((F.col("position") + 1) % part_turns == 0)
-    lead_ins = last_turns.select("conversation", (part + 1).alias("part"), F.struct("turn", "role").alias("previous"))
-    gathered = placed.groupBy("conversation", part).agg(_ordered_turns("position"), F.max("n_parts").alias("n_parts"))
+    placed = placed.withColumn("part", F.expr("position div span"))
+
+    earliest = F.min("position").alias("position"), F.min("part").alias("part")
+    firsts = placed.groupBy("conversation", "role", "digest").agg(*earliest)
+    originals = firsts.groupBy(*_PART).agg(F.collect_list("position").alias("originals"))
+    last_turns = placed.where("(position + 1) % span = 0").withColumn("part", F.col("part") + 1)
+    lead_ins = last_turns.select(*_PART, F.struct("turn", "role").alias("previous"))
+    gathered = placed.groupBy(*_PART).agg(_ordered_turns("position"), F.max("n_parts").alias("n_parts"))
     parts = gathered.join(originals, _PART, "left").join(lead_ins, _PART, "left")
     repeats = F.transform("turns.position", lambda own: ~F.coalesce(F.array_contains("originals", own), F.lit(False)))
     return _diagnosed(parts, repeats, F.col("previous")).drop("originals", "previous")

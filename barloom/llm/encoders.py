@@ -5,22 +5,30 @@ Two overlapping chunks may be spliced at the start of a *unit* that both found a
 * Under SentencePiece BPE a unit is a token. A token sequence is the encoding of its text exactly if every two
   neighbours encode to themselves (Berglund and van der Merwe, NCMA 2023). After a splice at a shared token, all
   neighbours are neighbours in one of the two encodings, so the spliced sequence is the encoding of the whole.
-* Under a ``tokenizers`` file a unit is a pre-token, which the model encodes on its own. Pre-tokenizers scan from left
-  to right, so two scans that start a pre-token at the same offset agree from there on.
+* Under a ``tokenizers`` or tiktoken file a unit is a pre-token, which the model encodes on its own. Pre-tokenizers scan
+  from left to right, so two scans that start a pre-token at the same offset agree from there on.
+
+A SentencePiece unigram model weighs whole segmentations, so under it a shared token proves nothing.
 """
 
+import base64
 import functools
 from abc import ABC, abstractmethod
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import regex
 import sentencepiece
+import tiktoken
 import tokenizers
 
 # Normalisers and patterns look a few characters around. Units this near to a chunk's cut edge aren't trusted.
 EDGE_CHARS = 32
 
+# tiktoken's own pattern matcher overflows its stack on a pre-token of about twice this length.
+_LONGEST_MATCH = 2**19
+
 
 class Units(NamedTuple):
     """The units of an encoding: their offsets in code points, and the number of tokens before each."""
@@ -36,11 +44,15 @@ class Encoder(ABC):
 
     edge_chars = EDGE_CHARS
 
-    def __init__(self, model: bytes):
-        self._model = model
+    def __init__(self, model: bytes, *settings: str):
+        self._arguments = model, *settings
 
     def __reduce__(self) -> tuple:
-        return type(self), (self._model,)
+        return type(self), self._arguments
+
+    def can_splice(self) -> bool:
+        """Whether a unit that two chunks share is proven to be one of the whole text."""
+        return True
 
     @abstractmethod
     def count(self, texts: list[str]) -> list[int]:
@@ -56,12 +68,12 @@ class SentencePieceEncoder(Encoder):
         super().__init__(model)
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
 
-    def is_unigram(self) -> bool:
-        """Whether the model weighs whole segmentations, as only one that can list the best few does."""
+    def can_splice(self) -> bool:
+        """False for a unigram model, the only kind that can list the best few segmentations."""
         try:
-            return bool(self._processor.nbest_encode("a", nbest_size=2))
+            return not self._processor.nbest_encode("a", nbest_size=2)
         except RuntimeError:
-            return False
+            return True
 
     def count(self, texts: list[str]) -> list[int]:
         return [len(ids) for ids in self._processor.encode_as_numpy(texts, num_threads=1)]
@@ -91,17 +103,51 @@ class TokenizersEncoder(Encoder):
         return Units(len(offsets), offsets[firsts, 0], offsets[lasts, 1], firsts)
 
 
-def load_encoder(path: str | Path) -> Encoder:
-    """The encoder of a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file, which executors needn't have."""
+class TiktokenEncoder(Encoder):
+    def __init__(self, model: bytes, pattern: str):
+        super().__init__(model, pattern)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, model.strip().splitlines())}
+        self._with_pattern = functools.partial(tiktoken.Encoding, "ranks", mergeable_ranks=ranks, special_tokens={})
+        self._encoding = self._with_pattern(pat_str=pattern)
+        self._pre_token = regex.compile(pattern)
+
+    def count(self, texts: list[str]) -> list[int]:
+        return [len(self._tokens(text)) for text in texts]
+
+    def units(self, text: str) -> Units:
+        """tiktoken doesn't tell its pre-tokens, so they are found again, and count only where its tokens agree."""
+        tokens = self._encoding.decode_tokens_bytes(self._tokens(text))
+        token_starts = np.cumsum([0, *map(len, tokens)])
+        is_continuation = np.frombuffer(f"{text}\0".encode(), np.uint8) >> 6 == 0b10
+        offsets = _as_offsets([match.span() for match in self._pre_token.finditer(text)])
+        byte_offsets = np.flatnonzero(~is_continuation)[offsets]
+        agrees = np.isin(byte_offsets, token_starts).all(axis=1)
+        return Units(len(tokens), *offsets[agrees].T, token_starts.searchsorted(byte_offsets[agrees, 0]))
+
+    def _tokens(self, text: str) -> list[int]:
+        pieces = [match[0] for match in self._pre_token.finditer(text)] if len(text) > _LONGEST_MATCH else []
+        if all(len(piece) <= _LONGEST_MATCH for piece in pieces):
+            return self._encoding.encode_ordinary(text)
+        unsplit = self._with_pattern(pat_str="(?s).+")
+        return [token for piece in pieces for token in unsplit.encode_ordinary(piece)]
+
+
+def load_encoder(path: str | Path, pattern: str | None = None) -> Encoder:
+    """The encoder of a SentencePiece ``.model``, ``tokenizers`` ``.json`` or ``.tiktoken`` file.
+
+    The last holds only ranks, and needs the ``pattern`` that splits texts for it. Executors needn't have the file.
+    """
     path = Path(path)
-    if path.suffix == ".json":
-        return TokenizersEncoder(path.read_bytes())
-    if path.suffix != ".model":
-        raise ValueError(f"{path} is neither a .model nor a .json file")
-    encoder = SentencePieceEncoder(path.read_bytes())
-    if encoder.is_unigram():
-        raise ValueError(f"{path} is a unigram model, under which a shared token doesn't prove a splice")
-    return encoder
+    if (path.suffix == ".tiktoken") != (pattern is not None):
+        raise ValueError(f"a .tiktoken file needs a pattern, and no other takes one: {path}")
+    match path.suffix:
+        case ".model":
+            return SentencePieceEncoder(path.read_bytes())
+        case ".json":
+            return TokenizersEncoder(path.read_bytes())
+        case ".tiktoken":
+            return TiktokenEncoder(path.read_bytes(), pattern)
+    raise ValueError(f"{path} is neither a .model, a .json nor a .tiktoken file")
 
 
 def _as_offsets(pairs: list[tuple[int, int]]) -> np.ndarray:

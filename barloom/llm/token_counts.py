@@ -36,7 +36,8 @@ def count_tokens(
 
     Texts of up to ``chunk_chars`` bytes are counted where they are read, without a shuffle. Longer ones are stored once
     and encoded in chunks of that many code points. Both settings choose only the plan. A stretch that never lets two
-    encodings agree, such as a long run of one character, ends up within one chunk.
+    encodings agree, such as a long run of one character, ends up within one chunk. An encoder that can't splice, as a
+    unigram model can't, counts all texts in one piece where they are read.
 
     Each row is counted on its own, whatever its id. Null and empty texts have no bytes and no tokens, and an empty
     table gives no rows. Other columns pass through, unless a result column has their name.
@@ -50,6 +51,8 @@ def count_tokens(
     def count(texts: pa.Array) -> Columns:
         return {"n_tokens": encoder.count(texts.to_pylist())}
 
+    if not encoder.can_splice():
+        return with_text_columns(docs, count, "n_tokens long")
     name = unused_name(docs, "text_no")
     huge = written(docs.where(is_huge).withColumn(name, F.monotonically_increasing_id()), "huge-texts")
     texts = huge.select(F.col(name).alias("text_no"), valid_text())

@@ -1,11 +1,13 @@
 """Spliced token counts against the tokenizers' own counts of whole texts."""
 
+import base64
 import os
 import random
 from pathlib import Path
 
 import pytest
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from barloom.llm import queries, token_counts
@@ -15,6 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table_rows, wit
 
 # Made-up fragments that tokenizers merge, normalise or treat specially.
 FRAGMENTS = [" ", "   ", "\n", "'ll", "the", "é", "İ", "😀", "𒀀", "漢字", "▁", "<s>", "<|endoftext|>", "12345", "--"]
+# How texts are split for the rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"]
 
 
 def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
@@ -25,11 +30,16 @@ def whole_counts(path: str, texts) -> list[int]:
     if path.endswith(".json"):
         tokenizer = tokenizers.Tokenizer.from_file(path)
         return [len(tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts]
+    if path.endswith(".tiktoken"):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = tiktoken.Encoding("whole", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return [len(encoding.encode_ordinary(text or "")) for text in texts]
     processor = sentencepiece.SentencePieceProcessor(model_file=path)
     return [len(processor.encode(text or "")) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", FILES)
 def test_spliced_chunks_count_what_the_whole_text_counts(spark, name):
     generator = random.Random(1)
     texts = [*ODD_TEXTS, prose(3_000, 1), "é" * 300, "x" * 400, "x" * 401, " " * 3_001, "b" + "a" * 5_000]
@@ -39,7 +49,9 @@ def test_spliced_chunks_count_what_the_whole_text_counts(spark, name):
             "".join(generator.choice(FRAGMENTS) * generator.choice(repeats) for _ in range(generator.randrange(900)))
             for _ in range(15)
         ]
-    counted = by_id(count_tokens(documents(spark, texts), load_encoder(tokenizer_file(name)), 400, 128))
+    encoder = load_encoder(tokenizer_file(name), PATTERN if name.endswith(".tiktoken") else None)
+    counted = by_id(count_tokens(documents(spark, texts), encoder, 400, 128))
+    assert encoder.can_splice()
     assert [row.n_tokens for row in counted] == whole_counts(tokenizer_file(name), texts)
     assert [row.n_bytes for row in counted] == [len((text or "").encode()) for text in texts]
 
@@ -58,6 +70,13 @@ def test_only_the_chunks_at_a_failed_overlap_are_encoded_again(spark, monkeypatc
     assert len(passes[0]) == 8 and passes[1:] == [[(10_000, 16_800), (13_400, 20_200)]]
 
 
+def test_rank_files_count_a_run_of_spaces_that_tiktoken_alone_cannot_split():
+    text = f"Before{' ' * 1_200_000}and after."
+    encoder = load_encoder(tokenizer_file("byte_bpe_50k.tiktoken"), PATTERN)
+    expected = whole_counts(tokenizer_file("byte_bpe_50k.json"), [text])
+    assert encoder.count([text]) == [encoder.units(text).n_tokens] == expected
+
+
 def test_null_ids_repeats_huge_texts_and_clashing_columns(spark):
     huge = prose(300_000, 1)
     rows = [(1, huge), (1, huge), (2, "short"), (2, "short"), (3, None), (None, huge[5:])]
@@ -77,12 +96,14 @@ def test_the_query_counts_every_document(spark, data_dir):
     assert any(row.over_limit for row in rows)
 
 
-def test_a_unigram_model_is_refused(tmp_path):
+def test_a_unigram_model_counts_long_texts_without_splicing(spark, tmp_path, monkeypatch):
     # Protocol buffers merge a repeated message, so these bytes set the type of the model before them to unigram.
     as_unigram = b"\x12\x02\x18\x01"
     (tmp_path / "unigram.model").write_bytes(Path(tokenizer_file()).read_bytes() + as_unigram)
-    with pytest.raises(ValueError, match="is a unigram model"):
-        load_encoder(tmp_path / "unigram.model")
+    monkeypatch.delattr(token_counts, "_spliced_counts")
+    texts, path = [*ODD_TEXTS, prose(3_000, 1)], f"{tmp_path}/unigram.model"
+    counted = by_id(count_tokens(documents(spark, texts), load_encoder(path), 400, 128))
+    assert [row.n_tokens for row in counted] == whole_counts(path, texts)
 
 
 def test_empty_tables_and_impossible_settings(spark):
@@ -91,4 +112,6 @@ def test_empty_tables_and_impossible_settings(spark):
     with pytest.raises(ValueError, match="overlap_chars"):
         count_tokens(documents(spark, []), encoder, 100, 101)
     with pytest.raises(ValueError, match="neither"):
+        load_encoder("vocabulary.txt")
+    with pytest.raises(ValueError, match="needs a pattern"):
         load_encoder(tokenizer_file("byte_bpe_50k.tiktoken"))

@@ -7,7 +7,7 @@ import time
 import numpy as np
 import pytest
 
-from barloom.models import blocks, classifiers, evaluation, network
+from barloom.models import blocks, classifiers, evaluation, network, trees
 from barloom.models.classifiers import Classifier, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.scaling import TrainingSet
 from barloom.models.storage import ModelFolder, StoredModel
@@ -63,3 +63,11 @@ def test_the_gradient_of_a_network_is_that_of_its_loss():
     ]
     gradient = network._loss_and_gradient(layers, weights, *block)[1:]
     np.testing.assert_allclose(gradient, np.array(changes) / 2e-5, atol=1e-5)
+
+
+def test_a_binned_row_takes_a_byte_per_input_and_bins_are_even(spark):
+    examples = spark.range(64_000, numPartitions=5).selectExpr("exp(id / 1e3)", "double(least(id, 900))", "id % 2")
+    edges, binned = trees._binned(examples, 64_000)
+    bins = np.hstack([own for own, _ in binned.collect()])
+    assert bins.nbytes == 2 * 64_000 and np.abs(np.bincount(bins[0]) - 2_000).max() < 100
+    assert 850 < edges[1][np.isfinite(edges[1])].max() < 900

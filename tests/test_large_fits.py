@@ -71,3 +71,9 @@ def test_a_binned_row_takes_a_byte_per_input_and_bins_are_even(spark):
     bins = np.hstack([own for own, _ in binned.collect()])
     assert bins.nbytes == 2 * 64_000 and np.abs(np.bincount(bins[0]) - 2_000).max() < 100
     assert 850 < edges[1][np.isfinite(edges[1])].max() < 900
+
+
+def test_a_large_forest_ranks_the_cue_first_and_the_constant_last(fit_as_large):
+    shares = fit_as_large(RandomForest(trees=20, max_depth=2)).importances()
+    assert sum(shares.values()) == pytest.approx(1) and shares["cue"] > shares["noise"] > shares["flat"] == 0
+    assert not any(fit_as_large(RandomForest(trees=2, min_leaf_rows=5_000)).importances().values())

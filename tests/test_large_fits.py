@@ -77,3 +77,9 @@ def test_a_large_forest_ranks_the_cue_first_and_the_constant_last(fit_as_large):
     shares = fit_as_large(RandomForest(trees=20, max_depth=2)).importances()
     assert sum(shares.values()) == pytest.approx(1) and shares["cue"] > shares["noise"] > shares["flat"] == 0
     assert not any(fit_as_large(RandomForest(trees=2, min_leaf_rows=5_000)).importances().values())
+
+
+def test_a_large_forest_scores_alike_once_saved_and_loaded(spark, tmp_path, fit_as_large, training):
+    fitted = fit_as_large(RandomForest(trees=3, max_depth=2))
+    ModelFolder(spark, tmp_path).store(StoredModel(fitted, MONDAY, training.n_rows))
+    assert tuples(ModelFolder(spark, tmp_path).load().score(training.rows)) == tuples(fitted.score(training.rows))

@@ -65,6 +65,13 @@ def test_the_gradient_of_a_network_is_that_of_its_loss():
     np.testing.assert_allclose(gradient, np.array(changes) / 2e-5, atol=1e-5)
 
 
+def test_a_large_network_records_falling_losses_and_stops_early(fit_as_large, training):
+    net = NeuralNet(hidden_layers=(2,), max_iterations=100, tolerance=1e-3)
+    losses = fit_as_large(net).loss_history()
+    assert 1 < len(losses) < 100 and losses == sorted(losses, reverse=True) and losses[-1] < 0.5
+    assert losses[-1] == pytest.approx(net.fit(training).losses[-1], abs=0.015)
+
+
 def test_a_binned_row_takes_a_byte_per_input_and_bins_are_even(spark):
     examples = spark.range(64_000, numPartitions=5).selectExpr("exp(id / 1e3)", "double(least(id, 900))", "id % 2")
     edges, binned = trees._binned(examples, 64_000)

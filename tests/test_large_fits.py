@@ -80,6 +80,18 @@ def test_a_binned_row_takes_a_byte_per_input_and_bins_are_even(spark):
     assert 850 < edges[1][np.isfinite(edges[1])].max() < 900
 
 
+def test_a_tree_has_one_bootstrap_at_every_level_and_no_small_leaf(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "task_count", lambda *_: 2)
+    examples = spark.range(5_000, numPartitions=2).selectExpr("sin(id)", "cos(3.7 * id)", "pmod(hash(id), 2)")
+    forest = trees.grow_forest(examples, 5_000, 4, 7, 20, seed=1)
+    assert len({tree["count"][1] for tree in forest}) > 1 and any(tree["gain"][64:].any() for tree in forest)
+    for tree in forest:
+        split = np.flatnonzero(tree["gain"])
+        left, right = tree[2 * split], tree[2 * split + 1]
+        assert min(left["count"].min(), right["count"].min()) >= 20
+        assert all((left[name] + right[name] == tree[name][split]).all() for name in ("count", "total"))
+
+
 def test_a_large_forest_ranks_the_cue_first_and_the_constant_last(fit_as_large):
     shares = fit_as_large(RandomForest(trees=20, max_depth=2)).importances()
     assert sum(shares.values()) == pytest.approx(1) and shares["cue"] > shares["noise"] > shares["flat"] == 0

@@ -80,6 +80,16 @@ def test_a_binned_row_takes_a_byte_per_input_and_bins_are_even(spark):
     assert 850 < edges[1][np.isfinite(edges[1])].max() < 900
 
 
+def test_a_large_forest_keeps_its_settings_and_learns_as_the_estimator_does(fit_as_large, training, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_CELLS", 25 * 2**3 * 2 * trees.BINS)
+    forest = RandomForest(trees=50, max_depth=3, min_leaf_rows=100)
+    fitted = fit_as_large(forest)
+    assert len(fitted.model.trees) == 50 and max(tree.depth for tree in fitted.model.trees) == 3
+    results = (scores(model, training) for model in (fitted, forest.fit(training)))
+    auc, expected = (brute_force.scorecard(rows.target, rows.probability)["roc_auc"] for rows in results)
+    assert auc == pytest.approx(expected, abs=0.01)
+
+
 def test_a_tree_has_one_bootstrap_at_every_level_and_no_small_leaf(spark, monkeypatch):
     monkeypatch.setattr(blocks, "task_count", lambda *_: 2)
     examples = spark.range(5_000, numPartitions=2).selectExpr("sin(id)", "cos(3.7 * id)", "pmod(hash(id), 2)")

@@ -7,6 +7,7 @@ from barloom.jobs.store import UniverseStore
 from barloom.operators.cleaning import clean_bars, clean_closes
 from barloom.operators.datasets import add_target, complete_examples
 from barloom.operators.features import add_close_features
+from barloom.operators.sizing import Spread
 from barloom.plans.parameters import BACKFILL_END, BACKFILL_START, UNIVERSE
 from barloom.sources.landed import read_landed
 from barloom.sources.securities import parse_security_days
@@ -19,8 +20,9 @@ def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned closes and volumes with their features."""
-    return add_close_features(clean_closes(read_landed(spark, data_dir, "daily_bars")))
+    """The cleaned closes and volumes with their features, in tasks of a bounded number of bars."""
+    landed = read_landed(spark, data_dir, "daily_bars")
+    return add_close_features(clean_closes(landed, Spread.of(landed)))
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,13 @@ def test_a_large_network_records_falling_losses_and_stops_early(fit_as_large, tr
     assert losses[-1] == pytest.approx(net.fit(training).losses[-1], abs=0.015)
 
 
+def test_a_large_network_scores_with_the_loss_that_it_recorded(fit_as_large, training):
+    fitted = fit_as_large(NeuralNet(hidden_layers=(4, 3), max_iterations=20))
+    rows = scores(fitted, training)
+    assert len(fitted.losses) == 20 and fitted.losses[-1] < 0.5
+    assert brute_force.log_loss(rows.target, rows.probability) == pytest.approx(fitted.losses[-1], abs=1e-6)
+
+
 def test_a_binned_row_takes_a_byte_per_input_and_bins_are_even(spark):
     examples = spark.range(64_000, numPartitions=5).selectExpr("exp(id / 1e3)", "double(least(id, 900))", "id % 2")
     edges, binned = trees._binned(examples, 64_000)

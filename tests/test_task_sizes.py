@@ -12,6 +12,7 @@ from barloom.operators.sizing import Spread
 from barloom.plans import inputs
 from barloom.reporting import small_frame
 from barloom.sources.tables import SnapshotTable
+from barloom.streaming.delivery_checks import TALLIES, ticker_totals
 from tests.builders import bar, bars, random_walks, tuples, universe, weekday
 from tests.test_plan_shapes import count_nodes, plan_of, shuffle_keys
 from tests.test_research import backfilled
@@ -37,3 +38,11 @@ def test_the_copies_of_a_hot_ticker_collapse_before_they_meet(spark, monkeypatch
     collapsed = Spread.of(landed).collapse(landed, latest_bars)
     assert shuffle_keys(collapsed) == [["ticker", "trade_date"], ["ticker"]]
     assert tuples(collapsed) == tuples(latest_bars(landed))
+
+
+def test_tallies_are_dealt_out_before_their_days_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 2)
+    rows = [(weekday(1), ticker, weekday(day), 2, 1, 0) for ticker, day in (("A", 0), ("A", 0), ("A", 1), ("B", 0))]
+    totals = ticker_totals(small_frame(spark, rows, TALLIES))
+    assert shuffle_keys(totals) == [["ticker"]]
+    assert tuples(totals) == [(weekday(1), "A", 6, 3, 0, 2, True), (weekday(1), "B", 2, 1, 0, 1, False)]

@@ -87,6 +87,14 @@ def test_a_binned_row_takes_a_byte_per_input_and_bins_are_even(spark):
     assert 850 < edges[1][np.isfinite(edges[1])].max() < 900
 
 
+def test_large_boosting_grows_the_trees_of_the_estimator(fit_as_large, training, monkeypatch):
+    monkeypatch.setattr(trees, "_MIN_STRETCH_TREES", 2)
+    boosting = GradientBoosting(trees=5, min_leaf_rows=150)
+    fitted, expected = fit_as_large(boosting), boosting.fit(training)
+    np.testing.assert_allclose(scores(fitted, training).probability, scores(expected, training).probability, atol=1e-12)
+    assert fitted.importances() == pytest.approx(expected.importances(), abs=1e-9)
+
+
 def test_a_large_forest_keeps_its_settings_and_learns_as_the_estimator_does(fit_as_large, training, monkeypatch):
     monkeypatch.setattr(trees, "MAX_CELLS", 25 * 2**3 * 2 * trees.BINS)
     forest = RandomForest(trees=50, max_depth=3, min_leaf_rows=100)

@@ -24,10 +24,13 @@ log = logging.getLogger(__name__)
 
 CONCURRENT_FITS = 5
 
+# Every running fit caches its training rows, so fewer run at once where together they would exceed this.
+MAX_CACHED_ROWS_PER_CORE = 4_000_000
+
 
 def fit_together(fits: Sequence[tuple[Classifier, TrainingSet]]) -> list[Classifier]:
     """Run distributed fits side by side, so that executors stay busy while one of them is between iterations."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(min([CONCURRENT_FITS, *(_room_for(training) for _, training in fits)])) as pool:
         running = [
             pool.submit(inheritable_thread_target(training.rows.sparkSession)(classifier.fit), training)
             for classifier, training in fits
@@ -148,6 +151,12 @@ def training_history(spark: SparkSession, fitted: NeuralNet | None) -> DataFrame
     return small_frame(spark, rows, "iteration int, training_loss double, improvement double, stopped_early boolean")
 
 
+def _room_for(training: TrainingSet) -> int:
+    """How many fits to that many rows may run at once."""
+    cores = training.rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores * MAX_CACHED_ROWS_PER_CORE // max(training.n_rows, 1), 1)
+
+
 def _by_size(values: Mapping[str, float]) -> list[tuple[int, str, float]]:
     names = sorted(values, key=lambda name: (-abs(values[name]), name))
     return [(row_no, name, values[name]) for row_no, name in enumerate(names, 1)]

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
+    LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
     RandomForestClassificationModel,
 )
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ def network_model(spark: SparkSession, layers: Sequence[int], weights: np.ndarra
     return _load(spark, MultilayerPerceptronClassificationModel, {"layers": list(layers)}, {"data": data})
 
 
+def logistic_model(spark: SparkSession, intercept: float, coefficients: np.ndarray) -> Model:
+    """A logistic model of two classes."""
+    row = Row(
+        numClasses=2,
+        numFeatures=len(coefficients),
+        interceptVector=DenseVector([intercept]),
+        coefficientMatrix=DenseMatrix(1, len(coefficients), coefficients, isTransposed=True),
+        isMultinomial=False,
+    )
+    sizes = {name: F.col(name).cast("int") for name in ("numClasses", "numFeatures")}
+    return _load(spark, LogisticRegressionModel, {}, {"data": spark.createDataFrame([row]).withColumns(sizes)})
+
+
 def forest_model(spark: SparkSession, trees: Sequence[np.ndarray], n_inputs: int) -> Model:
     """A forest of ``trees`` whose totals count the up rows."""
     share = F.col("total") / F.col("count")

@@ -127,3 +127,18 @@ def test_a_large_forest_scores_alike_once_saved_and_loaded(spark, tmp_path, fit_
     fitted = fit_as_large(RandomForest(trees=3, max_depth=2))
     ModelFolder(spark, tmp_path).store(StoredModel(fitted, MONDAY, training.n_rows))
     assert tuples(ModelFolder(spark, tmp_path).load().score(training.rows)) == tuples(fitted.score(training.rows))
+
+
+@pytest.mark.parametrize(("c", "l1_ratio"), [(1.0, 0.0), (0.02, 1.0), (0.05, 0.5), (math.inf, 0.0)])
+def test_large_logistic_fits_reach_their_minimum(fit_as_large, training, c, l1_ratio):
+    fitted = fit_as_large(Logistic(c=c, l1_ratio=l1_ratio))
+    rows = scores(fitted, training)
+    coefficients, probability = brute_force.logistic(rows[INPUTS[:2]], rows.target, rows.id >= 0, c, l1_ratio)
+    np.testing.assert_allclose(list(fitted.coefficients().values()), [*coefficients, 0], atol=1e-6)
+    np.testing.assert_allclose(rows.probability, probability, atol=1e-6)
+
+
+def test_fits_take_turns_where_their_rows_would_crowd_the_cache(training, monkeypatch):
+    monkeypatch.setattr(evaluation, "MAX_CACHED_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(Classifier, "fit", lambda *_: time.sleep(0.2) or threading.get_ident())
+    assert len(set(evaluation.fit_together([(Logistic(), training)] * 3))) == 1

@@ -46,3 +46,9 @@ def test_tallies_are_dealt_out_before_their_days_are_told_apart(spark, monkeypat
     totals = ticker_totals(small_frame(spark, rows, TALLIES))
     assert shuffle_keys(totals) == [["ticker"]]
     assert tuples(totals) == [(weekday(1), "A", 6, 3, 0, 2, True), (weekday(1), "B", 2, 1, 0, 1, False)]
+
+
+def test_tables_that_are_rewritten_whole_are_packed_tightly(spark, tmp_path):
+    SnapshotTable(spark, tmp_path).replace(spark.range(9, numPartitions=1))
+    (file,) = tmp_path.glob("*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"

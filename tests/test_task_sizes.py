@@ -40,6 +40,13 @@ def test_the_copies_of_a_hot_ticker_collapse_before_they_meet(spark, monkeypatch
     assert tuples(collapsed) == tuples(latest_bars(landed))
 
 
+def test_folds_of_own_histories_stay_in_the_bounded_tasks(spark, tmp_path, monkeypatch):
+    bars(spark, random_walks(200, 10)).write.parquet(f"{tmp_path}/daily_bars.parquet")
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 200)
+    folds = splits.own_history_folds(inputs.close_panel(spark, str(tmp_path)))
+    assert shuffle_keys(folds) == [["ticker"]] and largest_task(folds) <= 2 * 200 * 3.5
+
+
 def test_tallies_are_dealt_out_before_their_days_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 2)
     rows = [(weekday(1), ticker, weekday(day), 2, 1, 0) for ticker, day in (("A", 0), ("A", 0), ("A", 1), ("B", 0))]

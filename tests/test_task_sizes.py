@@ -55,6 +55,24 @@ def test_tallies_are_dealt_out_before_their_days_are_told_apart(spark, monkeypat
     assert tuples(totals) == [(weekday(1), "A", 6, 3, 0, 2, True), (weekday(1), "B", 2, 1, 0, 1, False)]
 
 
+def test_a_large_backfill_writes_the_same_tables_with_a_file_per_bucket(spark, tmp_path, monkeypatch, many_partitions):
+    rows, members = random_walks(20, 10) * 2, [f"T{number}" for number in range(2, 25)]
+    small = backfilled(spark, tmp_path / "small", rows, members, 9)
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 100)
+    large = backfilled(spark, tmp_path / "large", rows, members, 9)
+    assert tuples(large.research.read()) == tuples(small.research.read())
+    assert tuples(large.production.read()) == tuples(small.production.read())
+    buckets = [file.name.split("_")[-1] for file in Path(large.research.current().path).glob("*.parquet")]
+    assert len(set(buckets)) == len(buckets) > 1
+    assert not backfilled(spark, tmp_path / "none", rows, ["ABSENT"], 9).research.exists()
+
+
+def test_a_large_backfill_cleans_its_days_without_another_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 10)
+    days, _ = backfill._stored_days(bars(spark, random_walks(4, 10)), universe(spark, ["T1", "T2"]))
+    assert count_nodes(plan_of(clean_history(days)), "Exchange") == 0
+
+
 def test_tables_that_are_rewritten_whole_are_packed_tightly(spark, tmp_path):
     SnapshotTable(spark, tmp_path).replace(spark.range(9, numPartitions=1))
     (file,) = tmp_path.glob("*/*.parquet")

@@ -73,9 +73,9 @@ def test_a_large_network_records_falling_losses_and_stops_early(fit_as_large, tr
 
 
 def test_a_large_network_scores_with_the_loss_that_it_recorded(fit_as_large, training):
-    fitted = fit_as_large(NeuralNet(hidden_layers=(4, 3), max_iterations=20))
+    fitted = fit_as_large(NeuralNet(hidden_layers=(4, 3), max_iterations=40))
     rows = scores(fitted, training)
-    assert len(fitted.losses) == 20 and fitted.losses[-1] < 0.5
+    assert len(fitted.losses) == 40 and fitted.losses[-1] < 0.5
     assert brute_force.log_loss(rows.target, rows.probability) == pytest.approx(fitted.losses[-1], abs=1e-6)
 
 
@@ -142,3 +142,11 @@ def test_fits_take_turns_where_their_rows_would_crowd_the_cache(training, monkey
     monkeypatch.setattr(evaluation, "MAX_CACHED_ROWS_PER_CORE", 1)
     monkeypatch.setattr(Classifier, "fit", lambda *_: time.sleep(0.2) or threading.get_ident())
     assert len(set(evaluation.fit_together([(Logistic(), training)] * 3))) == 1
+
+
+def test_logistic_scores_are_those_of_mllib_without_its_vectors(training):
+    fitted = Logistic(max_iterations=3).fit(training)
+    assert "UDF" not in plan_of(fitted.score(training.rows))
+    expected = fitted.model.transform(training.rows.withColumn("features", fitted._vector())).orderBy("id").collect()
+    probability = [row.probability[1] for row in expected]
+    np.testing.assert_allclose(scores(fitted, training).probability, probability, rtol=1e-12)

@@ -36,6 +36,9 @@ _SKETCH_POINTS = 4_096
 # Up to this many nodes, a mask for each is quicker than a lookup for each row.
 _FEW_NODES = 16
 
+# Two inputs are counted in one go while their joint histogram has no more cells than this.
+_MAX_JOINT_CELLS = 2**14
+
 # Boosting caches the rows' margins anew after a stretch of trees. Few stretches keep the lineage short.
 _MIN_STRETCH_TREES = 10
 _MAX_STRETCHES = 20
@@ -178,6 +181,19 @@ def _descend(bins: np.ndarray, tree: np.ndarray, depth: int) -> np.ndarray:
     return node
 
 
+def _weighted_histograms(
+    group: np.ndarray, n_groups: int, columns: Sequence[np.ndarray], weights: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each column of bins, the rows' ``weights`` summed by group and bin."""
+    first_cell, size = group * BINS, n_groups * BINS
+    n_joint = len(columns) // 2 * 2 if size * BINS <= _MAX_JOINT_CELLS else 0
+    for first, second in zip(columns[:n_joint:2], columns[1:n_joint:2], strict=True):
+        joint = np.bincount((first_cell + first) * BINS + second, weights, size * BINS).reshape(n_groups, BINS, BINS)
+        yield from (np.einsum(margin, joint).ravel() for margin in ("gab->ga", "gab->gb"))
+    for bins in columns[n_joint:]:
+        yield np.bincount(first_cell + bins, weights, size)
+
+
 def _forest_splits(
     blocks: RDD,
     trees: Mapping[int, np.ndarray],
@@ -197,12 +213,13 @@ def _forest_splits(
             random = np.random.default_rng([seed, zlib.crc32(bins), zlib.crc32(target)])
             starts = random.choice(len(target) + n_trees, n_trees, replace=False)
             draws = random.poisson(size=2 * len(target) + n_trees).astype(float)
-            by_class = target.astype(np.intp) * 2**level
+            by_class = target.astype(np.int32) * 2**level
             for number, top in tops.items():
                 node, weights = _descend(bins, top, level), draws[starts[number] :][: len(target)]
-                first_cell = (by_class + node) * BINS
-                for cells, inputs in zip(counts[number], tried[number], strict=True):
-                    cells += np.bincount(first_cell + _bins_by_node(bins, node, inputs), weights, len(cells))
+                columns = [_bins_by_node(bins, node, inputs) for inputs in tried[number]]
+                histograms = _weighted_histograms(by_class + node, 2 * 2**level, columns, weights)
+                for cells, histogram in zip(counts[number], histograms, strict=True):
+                    cells += histogram
         while counts:
             number, cells = counts.popitem()
             yield number, cells.astype(np.min_scalar_type(int(cells.max())))

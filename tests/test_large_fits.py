@@ -150,3 +150,14 @@ def test_logistic_scores_are_those_of_mllib_without_its_vectors(training):
     expected = fitted.model.transform(training.rows.withColumn("features", fitted._vector())).orderBy("id").collect()
     probability = [row.probability[1] for row in expected]
     np.testing.assert_allclose(scores(fitted, training).probability, probability, rtol=1e-12)
+
+
+@pytest.mark.parametrize(("n_groups", "n_passes"), [(8, 3), (4_096, 5)])
+def test_the_top_levels_of_a_forest_count_two_inputs_in_a_pass(monkeypatch, n_groups, n_passes):
+    random, bincount, passes = np.random.default_rng(1), np.bincount, []
+    group, weights = random.integers(n_groups, size=900, dtype=np.int32), random.poisson(size=900).astype(float)
+    columns = random.integers(trees.BINS, size=(5, 900), dtype=np.uint8)
+    expected = [bincount(group * trees.BINS + bins, weights, n_groups * trees.BINS) for bins in columns]
+    monkeypatch.setattr(np, "bincount", lambda *arguments: passes.append(1) or bincount(*arguments))
+    np.testing.assert_array_equal(list(trees._weighted_histograms(group, n_groups, columns, weights)), expected)
+    assert len(passes) == n_passes

@@ -7,8 +7,10 @@ import sys
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from barloom.models.blocks import array_blocks, cached, sigmoid, summed_log_loss, total
 
@@ -40,6 +42,27 @@ def fit_network(
         return _minimize(objective, np.concatenate(start), max_iterations, tolerance)
 
 
+def network_margin(layers: Sequence[int], weights: np.ndarray, inputs: Sequence[Column]) -> Column:
+    """The log odds of an up move, worked out in double precision for a batch of rows at a time."""
+
+    def margins(*columns: pa.Array) -> pa.Array:
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
+        chunks = np.split(values, range(_CHUNK_ROWS, values.shape[1], _CHUNK_ROWS), axis=1)
+        with np.errstate(over="ignore", invalid="ignore"):
+            return pa.array(np.concatenate([_margins(layers, weights, chunk) for chunk in chunks]))
+
+    return F.arrow_udf(margins, "double")(*(value.cast("double") for value in inputs))
+
+
+def _margins(layers: Sequence[int], weights: np.ndarray, signal: np.ndarray) -> np.ndarray:
+    """Terms are added one input at a time: a matrix product may round equal rows differently by their position."""
+    for number, (matrix, bias) in enumerate(_by_layer(layers, weights)):
+        inputs, signal = sigmoid(signal) if number else signal, bias[:, None].repeat(signal.shape[1], axis=1)
+        for own_weights, own_values in zip(matrix, inputs, strict=True):
+            signal += own_weights[:, None] * own_values
+    return signal[1] - signal[0]
+
+
 def _by_layer(layers: Sequence[int], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Views of each layer's matrix, of inputs by units, and of its biases."""
     ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in itertools.pairwise(layers)])

@@ -13,7 +13,7 @@ from barloom.models.scaling import TrainingSet
 from barloom.models.storage import ModelFolder, StoredModel
 from tests import brute_force
 from tests.builders import MONDAY, to_pandas, tuples
-from tests.test_plan_shapes import plan_of
+from tests.test_plan_shapes import count_nodes, plan_of
 
 INPUTS = ["cue", "noise", "flat"]
 
@@ -161,3 +161,14 @@ def test_the_top_levels_of_a_forest_count_two_inputs_in_a_pass(monkeypatch, n_gr
     monkeypatch.setattr(np, "bincount", lambda *arguments: passes.append(1) or bincount(*arguments))
     np.testing.assert_array_equal(list(trees._weighted_histograms(group, n_groups, columns, weights)), expected)
     assert len(passes) == n_passes
+
+
+def test_network_scores_are_those_of_mllib_but_come_in_batches(training):
+    fitted = NeuralNet(max_iterations=3).fit(training)
+    assert count_nodes(plan_of(fitted.score(training.rows)), "ArrowEvalPython") == 1
+    expected = fitted.model.transform(training.rows.withColumn("features", fitted._vector())).orderBy("id").collect()
+    rows = scores(fitted, training)
+    np.testing.assert_allclose(rows.probability, [row.probability[1] for row in expected], rtol=1e-12)
+    assert (rows.groupby(INPUTS).probability.nunique() == 1).all()
+    gaps = training.rows.selectExpr("array(NULL, double('NaN'), double('inf'))[id % 3] AS cue", "noise", "flat")
+    assert set(tuples(fitted.score(gaps), "probability", "predicted")) == {(None, None)}

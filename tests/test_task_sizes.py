@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from barloom.jobs import backfill
@@ -11,8 +12,9 @@ from barloom.operators.cleaning import clean_history, latest_bars
 from barloom.operators.sizing import Spread
 from barloom.plans import inputs
 from barloom.reporting import small_frame
-from barloom.sources.tables import SnapshotTable
+from barloom.sources.tables import PartitionedTable, SnapshotTable
 from barloom.streaming.delivery_checks import TALLIES, ticker_totals
+from barloom.streaming.new_bars import NewBarsStream
 from tests.builders import bar, bars, random_walks, tuples, universe, weekday
 from tests.test_plan_shapes import count_nodes, plan_of, shuffle_keys
 from tests.test_research import backfilled
@@ -22,6 +24,23 @@ def largest_task(frame) -> int:
     return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+@pytest.fixture
+def replacements(monkeypatch):
+    """The frame that last replaced each table, by the name of the table's folder."""
+    frames = {}
+
+    def noting(replace):
+        def note(table, frame, *arguments, **options):
+            frames[Path(table.path).name] = frame
+            return replace(table, frame, *arguments, **options)
+
+        return note
+
+    for kind in (PartitionedTable, SnapshotTable):
+        monkeypatch.setattr(kind, "replace", noting(kind.replace))
+    return frames
+
+
 def test_features_are_computed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     bars(spark, random_walks(200, 10)).write.parquet(f"{tmp_path}/daily_bars.parquet")
     expected = tuples(inputs.close_panel(spark, str(tmp_path)))
@@ -77,3 +96,13 @@ def test_tables_that_are_rewritten_whole_are_packed_tightly(spark, tmp_path):
     SnapshotTable(spark, tmp_path).replace(spark.range(9, numPartitions=1))
     (file,) = tmp_path.glob("*/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_large_delivery_is_accepted_in_one_shuffle_and_can_grow(spark, tmp_path, monkeypatch, replacements):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 5)
+    rows = [bar(ticker, weekday(day)) for day in range(6) for ticker in "ABC"]
+    stream = NewBarsStream(spark, f"{tmp_path}/landing", f"{tmp_path}/output")
+    (day,) = stream.accept(bars(spark, rows[:9] * 2), 0)
+    assert shuffle_keys(replacements["accepted"]) == [["ticker"]]
+    assert stream.accept(bars(spark, rows[6:]), 1) == [day]
+    assert tuples(stream.read()) == sorted(rows)

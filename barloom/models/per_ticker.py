@@ -17,7 +17,7 @@ from barloom.models.scaling import SMALLEST_DEVIATION
 from barloom.operators.features import MODEL_INPUTS
 from barloom.operators.splits import TRAIN
 from barloom.sources.offenders import Partial, save_offenders
-from barloom.workspace import checkpoint
+from barloom.workspace import written
 
 # The functions below travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,7 +57,8 @@ def per_ticker_scores(
         return scored.append_column("reason", pa.repeat(pa.scalar(reason, pa.string()), len(scored)))
 
     schema = dataset.select(*kept).schema.toNullable().add("probability", "double").add("reason", "string")
-    results = checkpoint(dataset.select(*kept, *names).groupBy(*by).applyInArrow(score_history, schema))
+    # Stored by column, a history's keys take next to no room, and a reader opens only the columns that it needs.
+    results = written(dataset.select(*kept, *names).groupBy(*by).applyInArrow(score_history, schema), "own-scores")
     unfitted = results.where(F.isnotnull("reason")).select(*by, "reason")
     return Partial(
         results.where(F.isnull("reason")).select(*kept, "probability", F.expr("int(probability > 0.5) AS predicted")),

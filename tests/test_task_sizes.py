@@ -1,12 +1,14 @@
 """Large tables are dealt out by their number of rows, which changes no result."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.jobs import backfill
+from barloom.models.per_ticker import per_ticker_scores
 from barloom.operators import sizing, splits
 from barloom.operators.cleaning import clean_history, latest_bars
 from barloom.operators.sizing import Spread
@@ -106,3 +108,11 @@ def test_a_large_delivery_is_accepted_in_one_shuffle_and_can_grow(spark, tmp_pat
     assert shuffle_keys(replacements["accepted"]) == [["ticker"]]
     assert stream.accept(bars(spark, rows[6:]), 1) == [day]
     assert tuples(stream.read()) == sorted(rows)
+
+
+def test_the_scores_of_own_histories_take_little_more_room_than_their_probabilities(spark):
+    keys = ("concat('T', id div 500) AS ticker", "date_add(DATE '2024-01-01', int(id % 500)) AS trade_date")
+    dataset = spark.range(40_000).selectExpr(*keys, "'train' AS split", "sin(id) AS cue", "int(id % 3 = 0) AS target")
+    rows = per_ticker_scores(dataset, ["cue"]).rows
+    n_bytes = sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+    assert rows.count() == 40_000 and 0 < n_bytes < 12 * 40_000

@@ -1,5 +1,6 @@
 """Large tables are dealt out by their number of rows, which changes no result."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,16 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.jobs import backfill
+from barloom.jobs.daily import run_daily_update
 from barloom.models.per_ticker import per_ticker_scores
 from barloom.operators import sizing, splits
-from barloom.operators.cleaning import clean_history, latest_bars
+from barloom.operators.cleaning import clean_bars, clean_history, latest_bars
+from barloom.operators.features import add_daily_features
+from barloom.operators.incremental import fill_before, fill_in_turn
 from barloom.operators.sizing import Spread
 from barloom.plans import inputs
 from barloom.reporting import small_frame
+from barloom.schemas import STORED_BARS
 from barloom.sources.tables import PartitionedTable, SnapshotTable
 from barloom.streaming.delivery_checks import TALLIES, ticker_totals
 from barloom.streaming.new_bars import NewBarsStream
-from tests.builders import bar, bars, random_walks, tuples, universe, weekday
+from tests.builders import bar, bars, evening, history, random_walks, tuples, universe, weekday
+from tests.test_delivery_ledger import Desk
 from tests.test_plan_shapes import count_nodes, plan_of, shuffle_keys
 from tests.test_research import backfilled
 
@@ -116,3 +122,39 @@ def test_the_scores_of_own_histories_take_little_more_room_than_their_probabilit
     rows = per_ticker_scores(dataset, ["cue"]).rows
     n_bytes = sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
     assert rows.count() == 40_000 and 0 < n_bytes < 12 * 40_000
+
+
+def moves_only_new_bars(panel) -> bool:
+    """Whether the plan's only shuffle comes before the new bars meet the stored ones, which are read by bucket."""
+    plan = plan_of(panel)
+    steps = re.findall(r"^\(\d+\) (Exchange|Union)$", plan, re.MULTILINE)
+    return steps == ["Exchange", "Union"] and "Bucketed: true" in plan
+
+
+def test_a_large_production_table_takes_new_bars_without_being_shuffled(spark, tmp_path, monkeypatch, replacements):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 20)
+    stored = [row for ticker in "ABC" for row in history(ticker, range(1, 9))]
+    closes = {weekday(8): 9, weekday(9): None, weekday(10): 7}
+    new = [bar(ticker, day, close, evening(day)) for day, close in closes.items() for ticker in "ABC"]
+    desk = Desk(spark, tmp_path, "ABC", stored)
+    stream = desk.deliver(new[:6])
+    assert moves_only_new_bars(replacements["production"]) and stream.store.streamed_batch() == 0
+    assert tuples(stream.read()) == tuples(add_daily_features(clean_bars(bars(spark, stored + new[:6]))))
+    run_daily_update(bars(spark, new), desk.listed, stream.store.root, "test", weekday(10))
+    assert "Bucketed: true" in plan_of(replacements["production"]) and stream.store.published_for() == weekday(10)
+    assert tuples(stream.read()) == tuples(add_daily_features(clean_bars(bars(spark, stored + new))))
+
+
+def test_a_bucketed_table_without_rows_keeps_its_columns(spark, tmp_path):
+    table, nothing = SnapshotTable(spark, tmp_path), bars(spark, [])
+    table.replace(nothing, n_buckets=2)
+    assert table.read().columns == nothing.columns and table.read().isEmpty()
+
+
+def test_early_bars_are_filled_as_they_are_in_the_whole_table(spark):
+    closes = {"LATE": [None, None, 3], "GAP": [1, None, 3], "FULL": [1, 2, 3], "EMPTY": [None] * 3}
+    rows = [(*row[:-1], None) for ticker, own in closes.items() for row in history(ticker, own)]
+    rows += [(*row[:-1], row[1]) for row in history("ADDED", [None, 2, 3])]
+    stored = small_frame(spark, rows, f"{STORED_BARS}, published_on date")
+    expected = [row for row in tuples(fill_in_turn(stored)) if row[1] < weekday(2)]
+    assert tuples(fill_before(stored, weekday(2))) == expected and len(expected) == 7

@@ -1,5 +1,6 @@
 """Large tables are dealt out by their number of rows, which changes no result."""
 
+import datetime as dt
 import re
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,12 +16,13 @@ from barloom.operators import sizing, splits
 from barloom.operators.cleaning import clean_bars, clean_history, latest_bars
 from barloom.operators.features import add_daily_features
 from barloom.operators.incremental import fill_before, fill_in_turn
+from barloom.operators.quality import tally_runs
 from barloom.operators.sizing import Spread
 from barloom.plans import inputs
 from barloom.reporting import small_frame
 from barloom.schemas import STORED_BARS
 from barloom.sources.tables import PartitionedTable, SnapshotTable
-from barloom.streaming.delivery_checks import TALLIES, ticker_totals
+from barloom.streaming.delivery_checks import TALLIES, count_repeats, ticker_totals
 from barloom.streaming.new_bars import NewBarsStream
 from tests.builders import bar, bars, evening, history, random_walks, tuples, universe, weekday
 from tests.test_delivery_ledger import Desk
@@ -158,3 +160,30 @@ def test_early_bars_are_filled_as_they_are_in_the_whole_table(spark):
     stored = small_frame(spark, rows, f"{STORED_BARS}, published_on date")
     expected = [row for row in tuples(fill_in_turn(stored)) if row[1] < weekday(2)]
     assert tuples(fill_before(stored, weekday(2))) == expected and len(expected) == 7
+
+
+def test_bars_without_repeats_are_tallied_without_shuffling_their_days(spark):
+    rows = history("A", [1, -2, None]) + history("B", [float("inf")]) + history("OUTSIDER", [1, 2, 3])
+    landed = bars(spark, rows).withColumn("run_date", F.lit(weekday(2)))
+    members, days = universe(spark, "ABC"), [weekday(2), weekday(3)]
+    tallies = tally_runs(landed, members, days, has_repeats=False)
+    assert not any("trade_date" in keys for keys in shuffle_keys(tallies))
+    assert tuples(tallies) == tuples(tally_runs(landed, members, days))
+    assert tuples(tallies, "n_bars", "n_tickers", "n_all_null", "n_current") == [(0, 0, 0, 0), (4, 2, 2, 1)]
+
+
+def test_repeats_are_counted_exactly_without_shuffling_their_days(spark):
+    days = [dt.date(1969, 10, 1) + dt.timedelta(number) for number in range(200)]
+    rows = [bar(ticker, day) for ticker in "AB" for day in days]
+    counts = count_repeats(bars(spark, [*rows, *rows[:70], bar("A", days[0], fetched=evening(weekday(0)))]))
+    assert not any("trade_date" in keys for keys in shuffle_keys(counts))
+    assert tuples(counts) == [(471, 70)] and tuples(count_repeats(bars(spark, []))) == [(0, 0)]
+
+
+def test_a_large_delivered_history_is_published_without_another_shuffle(spark, tmp_path, monkeypatch, replacements):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 20)
+    rows = [bar(ticker, weekday(day), 1 + day, evening(weekday(max(day, 7)))) for day in range(9) for ticker in "ABC"]
+    stream = Desk(spark, tmp_path, "ABC").deliver(rows[3:24], rows[:3] + rows[24:])
+    assert moves_only_new_bars(replacements["production"])
+    assert tuples(stream.read()) == tuples(add_daily_features(clean_bars(bars(spark, rows))))
+    assert tuples(stream.read_ledger(), "n_accepted", "close_total") == [(1, 9)] * 3 + [(8, 36)] * 3

@@ -132,7 +132,11 @@ def forecast_next_day(
 
 def reported_dataset(panel: DataFrame, inputs: Sequence[str], horizon: int = 1) -> DataFrame:
     """``build_dataset`` for the direction ``horizon`` bars ahead, after logging its class balance."""
-    dataset = build_dataset(panel, inputs, horizon)
+    return report_class_balance(build_dataset(panel, inputs, horizon))
+
+
+def report_class_balance(dataset: DataFrame) -> DataFrame:
+    """``dataset``, after logging its class balance."""
     log.info("Class balance: %d down, %d up, up ratio %s", *class_balance(dataset).first())
     return dataset
 

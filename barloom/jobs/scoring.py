@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.jobs.research import reported_dataset
+from barloom.functions.timeline import TICKER_DAYS
+from barloom.jobs.research import report_class_balance
 from barloom.jobs.store import UniverseStore
 from barloom.models.classifiers import Classifier
 from barloom.models.evaluation import fit_models
 from barloom.models.storage import StoredModel
-from barloom.operators.datasets import add_target
+from barloom.operators.datasets import add_target, build_dataset
 from barloom.operators.features import MODEL_INPUTS, add_daily_features
 from barloom.operators.metrics import scorecard
 from barloom.operators.panels import clip_dates, stack_panels
@@ -22,19 +23,33 @@ from barloom.workspace import written
 log = logging.getLogger(__name__)
 
 
+def research_examples(
+    store: UniverseStore, inputs: Sequence[str] = MODEL_INPUTS, as_of: dt.date | None = None
+) -> DataFrame:
+    """The next-day direction dataset of the research bars through ``as_of``, with the day each row is ``labelled_on``.
+
+    No feature looks ahead, so the rows labelled by an earlier day are exactly the dataset as of that day.
+    """
+    panel = add_daily_features(clip_dates(store.research.read(), end=as_of))
+    return build_dataset(panel.withColumn("labelled_on", TICKER_DAYS.later("trade_date")), [*inputs, "labelled_on"])
+
+
 def train_models(
     store: UniverseStore,
     classifiers: Mapping[str, Classifier],
     inputs: Sequence[str] = MODEL_INPUTS,
     as_of: dt.date | None = None,
+    examples: DataFrame | None = None,
 ) -> dict[str, StoredModel]:
     """Fit each classifier to next-day direction on the research table, and save it in the store under its name.
 
-    Bars after ``as_of`` are not read, not even for a label. If the training rows lack a class, nothing is saved or
-    returned, and earlier versions of the models stay current.
+    Bars after ``as_of`` are not used, not even for a label. If the training rows lack a class, nothing is saved or
+    returned, and earlier versions of the models stay current. Trainings as of several days can share their
+    ``examples``: pass the ``research_examples`` of the last of those days.
     """
     bars = clip_dates(store.research.read(), end=as_of)
-    dataset = reported_dataset(add_daily_features(bars), inputs)
+    examples = research_examples(store, inputs, as_of) if examples is None else examples
+    dataset = report_class_balance(clip_dates(examples, end=as_of, time="labelled_on"))
     trained_through, n_rows = dataset.agg(F.max("trade_date"), F.count("*")).first()
     known_through = bars.agg(F.max("trade_date")).first()[0]
     fitted = fit_models(dataset.withColumn("split", F.lit(TRAIN)), classifiers, inputs)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.jobs.daily import run_daily_update
 from barloom.jobs.research import LASSO, forecast_next_day, run_direction_study
-from barloom.jobs.scoring import score_point_in_time, score_side_by_side, train_models
+from barloom.jobs.scoring import research_examples, score_point_in_time, score_side_by_side, train_models
 from barloom.models import evaluation
 from barloom.models.classifiers import Classifier, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.per_ticker import per_ticker_scores
@@ -64,8 +64,10 @@ def stored_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updated production table, each day scored by the half-yearly saved model that was in force on it."""
     landed, universes, store = backfilled(spark, data_dir)
-    for day in RETRAINING_DAYS if store.research.exists() else ():
-        train_models(store, {"logistic": MODELS["logistic"]}, as_of=day)
+    if store.research.exists():
+        labelled = research_examples(store, as_of=max(RETRAINING_DAYS))
+        for day in RETRAINING_DAYS:
+            train_models(store, {"logistic": MODELS["logistic"]}, as_of=day, examples=labelled)
     is_trained = store.model("logistic").exists()
     if not is_trained or run_daily_update(landed, universes, store.root, UNIVERSE, AS_OF).blocked_by:
         columns = "ticker string, trade_date date, model_version int, target int, probability double, predicted int"

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LinearSVC
 from barloom.cli import BAD_REQUEST, BLOCKED, SUCCESS, main
 from barloom.errors import MissingModelError, NotFittedError, ValidationError
 from barloom.jobs.daily import run_daily_update
-from barloom.jobs.scoring import score_production, track_record
+from barloom.jobs.scoring import research_examples, score_production, track_record, train_models
 from barloom.jobs.store import UniverseStore
 from barloom.models.classifiers import Classifier, Custom, GradientBoosting, Logistic, NeuralNet, RandomForest
 from barloom.models.scaling import TrainingSet
@@ -153,3 +153,15 @@ def test_each_day_is_scored_by_a_fit_to_the_bars_known_before_it(spark, data_dir
     for card, (number, rows) in zip(cards, judged):
         expected = {"model_version": number, **brute_force.scorecard(rows.target, rows.probability)}
         assert card.asDict() == pytest.approx(expected)
+
+
+def test_trainings_that_share_their_examples_see_no_later_label(spark, tmp_path):
+    paused = [bar("PAUSED", weekday(day), 10 + day % 3) for day in (*range(15), *range(25, 30))]
+    store = backfilled(spark, tmp_path, random_walks(2, 30) + paused, ["T0", "T1", "PAUSED"], 29)
+    examples, training = research_examples(store, ["mom_5d"]), (store, {"model": Logistic()}, ["mom_5d"], weekday(20))
+    alone, shared = train_models(*training)["model"], train_models(*training, examples)["model"]
+    assert (shared.trained_through, shared.known_through) == (alone.trained_through, weekday(20))
+    # Each ticker's last row by that day is labelled only later.
+    n_labelled = examples.where(examples.trade_date <= weekday(20)).count() - 3
+    assert shared.n_training_rows == alone.n_training_rows == n_labelled
+    assert shared.classifier.coefficients() == pytest.approx(alone.classifier.coefficients(), abs=1e-12)

@@ -17,8 +17,9 @@ from barloom.models.blocks import array_blocks, cached, sigmoid, summed_log_loss
 # The functions below travel with the task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The activations of this many rows stay in the processor's cache.
-_CHUNK_ROWS = 1_000
+# The activations of this many rows stay in the processor's cache, and fill whole lines of it.
+_CHUNK_ROWS = 1_200
+_CACHE_LINE_BYTES = 64
 
 _REMEMBERED_STEPS = 10
 _PATIENCE = 20
@@ -71,29 +72,55 @@ def _by_layer(layers: Sequence[int], weights: np.ndarray) -> list[tuple[np.ndarr
 
 
 def _loss_and_gradient(layers: Sequence[int], weights: np.ndarray, values: np.ndarray, up: np.ndarray) -> np.ndarray:
-    """A block's summed log loss, followed by its gradient. Sums are kept in double precision."""
-    sums = np.zeros(1 + len(weights))
-    parameters, gradients = _by_layer(layers, weights), _by_layer(layers, sums[1:])
+    """A block's summed log loss, followed by its gradient. Sums are kept in double precision.
+
+    The sigmoid of z is (1 + tanh(z / 2)) / 2. Those halves and ones, the biases and the difference of the two outputs
+    are applied to the few weights instead of to every row.
+    """
+    matrices = [
+        np.vstack([matrix / 2, bias + matrix.sum(axis=0) / 2] if number else [matrix, bias]) / 2
+        for number, (matrix, bias) in enumerate(_by_layer(layers, weights))
+    ]
+    margin, slopes = _propagate([*matrices[:-1], np.diff(matrices[-1])], values, up)
+    slopes[-1] = slopes[-1] * [-1, 1]
+    for slope in slopes[1:]:
+        slope[:-1] = (slope[:-1] + slope[-1]) / 2
+    return np.concatenate([[summed_log_loss(margin, up)], *(slope.ravel() / 2 for slope in slopes)])
+
+
+def _propagate(matrices: Sequence[np.ndarray], values: np.ndarray, up: np.ndarray) -> tuple[np.ndarray, list]:
+    """The rows' log odds, and the gradient of their summed log loss by each matrix of a network of tanh layers.
+
+    The last row of a matrix holds its biases. The network's single output is half the log odds.
+    """
+    dtype, forward = matrices[0].dtype, [matrix.T.copy() for matrix in matrices]
+    output, sign = np.empty((1, len(up)), dtype), 2 * up.astype(dtype) - 1
+    slopes, width = [np.zeros(matrix.shape) for matrix in matrices], 0
     for start in range(0, len(up), _CHUNK_ROWS):
-        signal, target = values[:, start : start + _CHUNK_ROWS], up[start : start + _CHUNK_ROWS]
-        inputs, ones = [], np.ones(len(target), weights.dtype)
-        for matrix, bias in parameters:
-            inputs.append(sigmoid(signal) if inputs else signal)
-            signal = matrix.T @ inputs[-1]
-            signal += bias[:, None]
-        margin = signal[1] - signal[0]
-        sums[0] += summed_log_loss(margin, target)
-        miss = sigmoid(margin) - target
-        error = np.stack([-miss, miss])
-        for (matrix, _), (of_matrix, of_bias) in zip(reversed(parameters), reversed(gradients), strict=True):
-            signal = inputs.pop()
-            of_matrix += signal @ error.T
-            of_bias += error @ ones
-            if inputs:
-                error = matrix @ error
-                error *= signal
-                error *= np.subtract(1, signal, out=signal)
-    return sums
+        rows = slice(start, start + _CHUNK_ROWS)
+        if width != len(up[rows]):
+            width = len(up[rows])
+            signals = [_aligned_ones(len(matrix), width, dtype) for matrix in matrices]
+            errors = [_aligned_ones(len(matrix), width, dtype) for matrix in forward]
+            units = [signal[:-1] for signal in signals]
+        units[0][:] = values[:, rows]
+        for number, hidden in enumerate(units[1:]):
+            np.tanh(np.matmul(forward[number], signals[number], out=hidden), out=hidden)
+        np.tanh(np.matmul(forward[-1], signals[-1], out=output[:, rows]), out=errors[-1])
+        errors[-1] -= sign[rows]
+        for number in reversed(range(len(matrices))):
+            slopes[number] += signals[number] @ errors[number].T
+            if number:
+                hidden, error = units[number], np.dot(matrices[number][:-1], errors[number], out=errors[number - 1])
+                error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+    return 2 * output[0], slopes
+
+
+def _aligned_ones(height: int, width: int, dtype: np.dtype) -> np.ndarray:
+    """A matrix of ones that starts on a cache line, so that vector instructions don't straddle two."""
+    room = np.ones(height * width + _CACHE_LINE_BYTES, dtype)
+    start = -room.ctypes.data % _CACHE_LINE_BYTES // room.itemsize
+    return room[start : start + height * width].reshape(height, width)
 
 
 def _minimize(

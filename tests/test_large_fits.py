@@ -172,3 +172,19 @@ def test_network_scores_are_those_of_mllib_but_come_in_batches(training):
     assert (rows.groupby(INPUTS).probability.nunique() == 1).all()
     gaps = training.rows.selectExpr("array(NULL, double('NaN'), double('inf'))[id % 3] AS cue", "noise", "flat")
     assert set(tuples(fitted.score(gaps), "probability", "predicted")) == {(None, None)}
+
+
+@pytest.mark.parametrize("layers", [[3, 2], [3, 1, 2], [3, 5, 4, 2]])
+def test_a_network_measures_any_number_of_rows_in_one_array_per_layer(monkeypatch, layers):
+    random, n_rows, tanh, activations = np.random.default_rng(1), 5 * network._CHUNK_ROWS, np.tanh, []
+    weights = random.normal(size=np.add(layers[:-1], 1) @ layers[1:])
+    values, up = random.normal(size=(3, n_rows)), random.integers(2, size=n_rows, dtype=np.uint8)
+
+    def loss(own_weights):
+        return blocks.summed_log_loss(network._margins(layers, own_weights, values), up)
+
+    gradient = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in 1e-5 * np.eye(len(weights))]
+    expected = [loss(weights), *gradient]
+    monkeypatch.setattr(np, "tanh", lambda signal, out: activations.append(out) or tanh(signal, out=out))
+    np.testing.assert_allclose(network._loss_and_gradient(layers, weights, values, up), expected, atol=1e-5)
+    assert len({array.ctypes.data for array in activations}) == len(layers) - 1

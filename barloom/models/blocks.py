@@ -23,15 +23,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 30_000
 ROWS_PER_TASK = 2_000_000
+BYTES_PER_TASK = 2**26
 
 # The sums of more tasks than this are combined on the executors first.
 _MAX_COLLECTED_SUMS = 128
 
 
-def array_blocks(examples: DataFrame, n_rows: int, pack: Callable[[np.ndarray, np.ndarray], tuple]) -> RDD:
+def array_blocks(
+    examples: DataFrame, n_rows: int, pack: Callable[[np.ndarray, np.ndarray], tuple], value_bytes: int = 1
+) -> RDD:
     """What ``pack`` makes of each block of ``examples``, whose last column is the target.
 
-    It is given the values, with one row per input, and the targets. Tasks hold about ``ROWS_PER_TASK`` rows at most.
+    It is given the values, with one row per input, and the targets. Tasks hold about ``ROWS_PER_TASK`` rows at most,
+    and fewer where those would exceed ``BYTES_PER_TASK`` at ``value_bytes`` for each packed value.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +45,8 @@ def array_blocks(examples: DataFrame, n_rows: int, pack: Callable[[np.ndarray, n
                 raise ValueError("Training rows need finite inputs and a target of 0 or 1")
             yield pa.record_batch({"block": [pickle.dumps(pack(columns[:-1], columns[-1].astype(np.uint8)))]})
 
-    n_tasks = task_count(examples.sparkSession, n_rows, ROWS_PER_TASK)
+    row_bytes = (len(examples.columns) - 1) * value_bytes + 1
+    n_tasks = task_count(examples.sparkSession, n_rows, min(ROWS_PER_TASK, BYTES_PER_TASK // row_bytes))
     numbered = examples.toDF(*(f"_{number}" for number in range(len(examples.columns))))
     blocks = numbered.coalesce(n_tasks).mapInArrow(packed, "block binary")
     if 2 * blocks.rdd.getNumPartitions() <= n_tasks:

@@ -25,7 +25,7 @@ def fit_logistic(
     size = len(examples.columns)
     penalty = np.r_[0.0, np.full(size - 1, 1 / (c * n_rows))]
     lasso, ridge = l1_ratio * penalty, (1 - l1_ratio) * penalty
-    with cached(array_blocks(examples, n_rows, lambda *arrays: arrays)) as blocks:
+    with cached(array_blocks(examples, n_rows, lambda *arrays: arrays, value_bytes=8)) as blocks:
 
         def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
             means = total(blocks, functools.partial(_derivatives, weights)) / n_rows

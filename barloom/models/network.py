@@ -34,7 +34,8 @@ def fit_network(
     """The weights that L-BFGS reaches, and the mean log loss after each of its iterations."""
     random = np.random.default_rng(seed)
     start = [random.uniform(-2.4, 2.4, (n_in + 1) * n_out) / n_in**0.5 for n_in, n_out in itertools.pairwise(layers)]
-    with cached(array_blocks(examples, n_rows, lambda values, target: (values.astype(np.float32), target))) as blocks:
+    packed = array_blocks(examples, n_rows, lambda values, target: (values.astype(np.float32), target), value_bytes=4)
+    with cached(packed) as blocks:
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             means = total(blocks, functools.partial(_loss_and_gradient, layers, weights.astype(np.float32))) / n_rows
